@@ -65,3 +65,17 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str])
     versions = list_versions(spark, root)
     target = f"{root}/version={(versions[-1] + 1 if versions else 1):08d}"
     return write_table(merged, target)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (durable once ``close`` returns)."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of ``folder`` (empty when it does not exist)."""
+    fs, hpath, _ = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath)]
