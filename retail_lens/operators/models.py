@@ -72,13 +72,14 @@ def train_return_model(lines: DataFrame):
     together).  Returns ``(model, test_predictions)``.
     """
     data = return_features(lines)
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                            handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(data.where(~F.col("is_test")))
+    model = Pipeline(stages=[indexer, encoder, assembler, scaler, lr]).fit(data.where(~F.col("is_test")))
     return model, model.transform(data.where(F.col("is_test")))
 
 

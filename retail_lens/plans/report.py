@@ -58,6 +58,9 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
     selected lines, whose partial aggregation runs before the shuffle.  The
     rankings, shares, Pareto curve and matrices are then computed from that
     small grouped result.  Order-level panels come from one order roll-up.
+    The grouped result and the roll-up are persisted (recomputable from
+    lineage if an executor is lost); the caller may ``unpersist`` them via
+    ``spark.catalog.clearCache()`` once the report has been consumed.
     """
     roles = resolve_roles(lines.columns, overrides)
     selected = apply_filters(_with_band(lines, roles), selection or {})
@@ -104,7 +107,9 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
     grouped = prepared.groupingSets([[F.col(f"k_{k}") for k in s] for s in sets],
                                     *[F.col(f"k_{k}") for k in key_names]).agg(
         *aggs, F.grouping_id().alias("gid"))
+    # Materialise once: every panel and its subqueries read this small result.
     grouped = grouped.persist()
+    grouped.count()
 
     def cells(*names: str) -> DataFrame:
         mask = 0
@@ -203,8 +208,10 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
             parts.append(_long(total, "price_vs_quantity", None, None, metric.replace("fit_", ""), v))
 
     if roles.get("order_id") and "customer_id" in keys:
+        # The roll-up feeds three panels and their min/max subqueries: computed once.
         orders = order_ops.order_rollup(selected, order_id=roles["order_id"], customer=roles["customer_id"],
-                                        timestamp=ts, measure=rev, quantity=roles.get("quantity"))
+                                        timestamp=ts, measure=rev, quantity=roles.get("quantity")).persist()
+        orders.count()
         if ts:
             share = order_ops.new_customer_share(order_ops.first_purchase_flags(
                 orders if roles.get("quantity") else orders.withColumn("order_units", F.lit(None).cast("bigint"))))
