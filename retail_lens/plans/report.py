@@ -35,20 +35,42 @@ def digest(df: DataFrame, dimensions: list[str], measure: str | Column, n: int =
 
 LONG_SCHEMA = "panel string, key1 string, key2 string, metric string, value double, text string"
 
-#: Single-key panels of the report: (panel, role, top N or None for all groups).
-_RANKED = [("department", "department", 15), ("city", "city", 15), ("brand", "brand", 15),
-           ("category", "category", 25)]
+#: Single-key panels: grouping key -> how many top groups the ranking shows.
+RANKED_TOP = {"department": 15, "city": 15, "brand": 15, "category": 25}
+#: Single-key panels shown as top-8 shares with an Others row.
+SHARED = ["channel", "nationality_group"]
+#: Single-key panels with a top-contributor caption.
+CAPTIONED = ["department", "city", "brand", "category", "channel", "nationality_group"]
+SINGLE_KEYS = ["department", "city", "brand", "category", "channel", "store_format", "nationality_group",
+               "order_month", "discount"]
+PAIR_KEYS = [("gender", "age_group"), ("day_index", "hour_of_day"), ("category", "gender"), ("city", "store_format")]
 
 
-def _long(df: DataFrame, panel: str, key1: Column | None, key2: Column | None, metric: str,
+def _long(df: DataFrame, panel: Column | str, key1: Column | None, key2: Column | None, metric: Column | str,
           value: Column, text: Column | None = None) -> DataFrame:
-    return df.select(F.lit(panel).alias("panel"),
+    def lit_or(c):
+        return F.lit(c) if isinstance(c, str) else c
+    return df.select(lit_or(panel).cast("string").alias("panel"),
                      (key1 if key1 is not None else F.lit(None)).cast("string").alias("key1"),
                      (key2 if key2 is not None else F.lit(None)).cast("string").alias("key2"),
-                     F.lit(metric).alias("metric"), value.cast("double").alias("value"),
+                     lit_or(metric).cast("string").alias("metric"), value.cast("double").alias("value"),
                      (text if text is not None else F.lit(None)).cast("string").alias("text"))
 
 
+def _grouping_set_names(key_names: list[str], sets: list[list[str]]) -> Column:
+    """Name of the grouping set of each row ("" for the grand total, "a|b" for pairs)."""
+    expr = None
+    for names in sets:
+        mask = 0
+        for i, k in enumerate(key_names):
+            if k not in names:
+                mask |= 1 << (len(key_names) - 1 - i)
+        cond = F.col("gid") == mask
+        label = F.lit("|".join(names))
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return expr
+
+
 def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None = None,
                      overrides: dict[str, str | None] | None = None) -> DataFrame:
     """Every dashboard panel whose roles exist, for one facet selection, as one long table.
@@ -56,10 +78,11 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
     Rows ``(panel, key1, key2, metric, value, text)``.  All single- and
     two-key sums come from one scan: a ``GROUPING SETS`` aggregate over the
     selected lines, whose partial aggregation runs before the shuffle.  The
-    rankings, shares, Pareto curve and matrices are then computed from that
-    small grouped result.  Order-level panels come from one order roll-up.
-    The grouped result and the roll-up are persisted (recomputable from
-    lineage if an executor is lost); the caller may ``unpersist`` them via
+    rankings, shares, captions, Pareto curve and matrices are computed from
+    that small grouped result with one window per panel family.  Customer
+    KPIs and order-level panels come from one customer aggregate and one
+    order roll-up.  The grouped result and the roll-up are persisted
+    (recomputable from lineage if an executor is lost); release them with
     ``spark.catalog.clearCache()`` once the report has been consumed.
     """
     roles = resolve_roles(lines.columns, overrides)
@@ -69,157 +92,156 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
         raise ValueError("the report needs a revenue column")
     rev = nan_to_null(F.col(revenue_col).cast("double"))
     ts = roles["order_datetime"]
-    keys = {}
+    keys: dict[str, Column] = {}
     for role in ["department", "city", "brand", "category", "channel", "store_format", "nationality_group",
-                 "gender", "customer_id"]:
+                 "gender", "age_group"]:
         if roles.get(role):
             keys[role] = F.col(roles[role]).cast("string")
-    if roles.get("age_group"):
-        keys["age_group"] = F.col(roles["age_group"]).cast("string")
     if ts:
         keys["order_month"] = month_key(ts)
         keys["day_index"] = weekday_index(ts)
         keys["hour_of_day"] = hour_of_day(ts)
     if roles.get("discount"):
         keys["discount"] = nan_to_null(F.col(roles["discount"]).cast("double"))
-    qty = F.col(roles["quantity"]).cast("bigint") if roles.get("quantity") else F.lit(None).cast("bigint")
+    has_qty = bool(roles.get("quantity"))
+    qty = F.col(roles["quantity"]).cast("bigint") if has_qty else F.lit(None).cast("bigint")
     price = nan_to_null(F.col(roles["unit_price"]).cast("double")) if roles.get("unit_price") else None
-    prepared = selected.select(*[c.alias(f"k_{k}") for k, c in keys.items()], rev.alias("rev"), qty.alias("qty"),
+    prepared = selected.select(*[c.alias(k) for k, c in keys.items()], rev.alias("rev"), qty.alias("qty"),
                                *([price.alias("price")] if price is not None else []))
 
-    sets = [[]]
-    for one in ["department", "city", "brand", "category", "channel", "store_format", "nationality_group",
-                "order_month", "discount", "customer_id"]:
-        if one in keys:
-            sets.append([one])
-    for pair in [("gender", "age_group"), ("day_index", "hour_of_day"), ("category", "gender"),
-                 ("city", "store_format")]:
-        if all(p in keys for p in pair):
-            sets.append(list(pair))
     key_names = list(keys)
+    sets = [[]] + [[k] for k in SINGLE_KEYS if k in keys] + [list(p) for p in PAIR_KEYS if all(k in keys for k in p)]
     aggs = [F.sum("rev").alias("rev_sum"), F.count("rev").alias("rev_n"), F.sum("qty").alias("qty_sum"),
-            F.count("qty").alias("qty_n"), F.count("*").alias("lines")]
+            F.count("qty").alias("qty_n")]
     if price is not None:
         y, x = F.col("qty").cast("double"), F.col("price")
         aggs += [F.regr_count(y, x).alias("fit_n"), F.regr_slope(y, x).alias("fit_slope"),
                  F.regr_intercept(y, x).alias("fit_intercept"), F.regr_r2(y, x).alias("fit_r2"),
                  F.var_pop(F.when(y.isNotNull(), x)).alias("fit_varx")]
-    grouped = prepared.groupingSets([[F.col(f"k_{k}") for k in s] for s in sets],
-                                    *[F.col(f"k_{k}") for k in key_names]).agg(
-        *aggs, F.grouping_id().alias("gid"))
-    # Materialise once: every panel and its subqueries read this small result.
-    grouped = grouped.persist()
-    grouped.count()
-
-    def cells(*names: str) -> DataFrame:
-        mask = 0
-        for i, k in enumerate(key_names):
-            if k not in names:
-                mask |= 1 << (len(key_names) - 1 - i)
-        return grouped.where(F.col("gid") == mask)
+    grouped = (prepared.groupingSets([[F.col(k) for k in st] for st in sets], *[F.col(k) for k in key_names])
+               .agg(*aggs, F.grouping_id().alias("gid")))
+    grouped = grouped.withColumn("set", _grouping_set_names(key_names, sets)).persist()
+    grouped.count()  # materialise once; every panel below reads this small result
 
     value = F.coalesce(F.col("rev_sum"), F.lit(0.0))
-    parts = []
-    total = cells()
-    parts.append(_long(total, "kpis", None, None, "total_revenue", value))
-    parts.append(_long(total, "kpis", None, None, "avg_order_value", F.col("rev_sum") / F.col("rev_n")))
-    if roles.get("quantity"):
-        parts.append(_long(total, "kpis", None, None, "total_units", F.coalesce("qty_sum", F.lit(0))))
-        parts.append(_long(total, "kpis", None, None, "avg_units_per_order", F.col("qty_sum") / F.col("qty_n")))
-    if "customer_id" in keys:
-        cust = cells("customer_id").where(F.col("k_customer_id").isNotNull()).agg(
-            F.count("*").alias("n"), F.avg((F.col("lines") > 1).cast("int")).alias("rate"))
-        parts.append(_long(cust, "kpis", None, None, "unique_customers", F.col("n")))
-        parts.append(_long(cust, "kpis", None, None, "repeat_customer_rate", F.col("rate")))
-
-    for panel, role, n in _RANKED:
-        if role not in keys:
-            continue
-        g = cells(role).select(F.col(f"k_{role}").alias("k"), value.alias("v"))
-        top = g.orderBy(F.desc("v"), F.asc_nulls_last("k")).limit(n)
-        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("v"), F.asc_nulls_last("k"))))
-        parts.append(_long(ranked, panel, F.col("k"), F.col("rank"), "revenue", F.col("v")))
-        if panel == "category":
-            run = F.sum("v").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
-            whole = F.sum("v").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding,
-                                                                       Window.unboundedFollowing))
-            parts.append(_long(ranked, "category_pareto", F.col("k"), F.col("rank"), "cumulative_pct",
-                               F.when(whole != 0, run * 100.0 / whole)))
-        named = g.where(F.col("k").isNotNull())
-        lead = named.agg(F.min_by("k", F.struct(-F.col("v"), F.col("k"))).alias("k"), F.max("v").alias("v"),
-                         F.sum("v").alias("t"))
-        share = F.when(F.col("t") == 0, F.lit(0.0)).otherwise(F.col("v") * 100.0 / F.col("t"))
-        note = F.concat(F.lit("Top contributor: **"), F.col("k"), F.lit("** at **"),
-                        F.regexp_replace(F.format_number(share, 1), ",", ""),
-                        F.lit(f"%** of {revenue_col}."))
-        parts.append(_long(lead.where(F.col("k").isNotNull()), f"{panel}_top_contributor", F.col("k"), None,
-                           "share_pct", share, note))
-
-    for role in ["channel", "nationality_group"]:
-        if role in keys:
-            g = cells(role).select(F.col(f"k_{role}").alias("k"), value.alias("v"))
-            top = g.orderBy(F.desc("v"), F.asc_nulls_last("k")).limit(8)
-            rest = g.join(F.broadcast(top.select(F.col("k").alias("t"))), F.col("k").eqNullSafe(F.col("t")),
-                          "left_anti").agg(F.coalesce(F.sum("v"), F.lit(0.0)).alias("v"))
-            tot = g.agg(F.sum("v")).scalar()
-            shares = top.select("k", "v").unionByName(rest.select(F.lit("Others").alias("k"), "v"))
-            parts.append(_long(shares, f"{role}_share", F.col("k"), None, "share_pct",
-                               F.when(tot != 0, F.col("v") * 100.0 / tot)))
-    for role in ["channel", "store_format"]:
-        if role in keys:
-            g = cells(role)
-            parts.append(_long(g, f"avg_value_by_{role}", F.col(f"k_{role}"), None, "aov",
-                               F.col("rev_sum") / F.col("rev_n")))
-    if "order_month" in keys:
-        parts.append(_long(cells("order_month"), "monthly_trend", F.col("k_order_month"), None, "revenue", value))
-    if "discount" in keys:
-        d = cells("discount").where(F.col("k_discount").isNotNull())
-        parts.append(_long(d, "discount_response", F.col("k_discount"), None, "aov",
-                           F.col("rev_sum") / F.col("rev_n")))
+    parts: list[DataFrame] = []
+
+    # KPIs and the price fit: one row, unpivoted.
+    total = grouped.where(F.col("set") == "")
+    kpis = [("total_revenue", value), ("avg_order_value", F.col("rev_sum") / F.col("rev_n"))]
+    if has_qty:
+        kpis += [("total_units", F.coalesce(F.col("qty_sum"), F.lit(0))),
+                 ("avg_units_per_order", F.col("qty_sum") / F.col("qty_n"))]
+    fit = []
+    if price is not None:
+        usable = (F.col("fit_n") >= 2) & (F.col("fit_varx") > 0)
+        fit = [("n", F.col("fit_n"))] + [(m, F.when(usable, F.col(f"fit_{m}"))) for m in ["slope", "intercept", "r2"]]
+    rows = F.array(*[F.struct(F.lit("kpis").alias("p"), F.lit(m).alias("m"), v.cast("double").alias("v"))
+                     for m, v in kpis],
+                   *[F.struct(F.lit("price_vs_quantity").alias("p"), F.lit(m).alias("m"), v.cast("double").alias("v"))
+                     for m, v in fit])
+    exploded = total.select(F.explode(rows).alias("r"))
+    parts.append(_long(exploded, F.col("r.p"), None, None, F.col("r.m"), F.col("r.v")))
+
+    # Single-key panels: one windowed frame with ranks and per-panel totals.
+    singles_present = [k for k in SINGLE_KEYS if k in keys]
+    key_expr = None
+    for k in singles_present:
+        cond = F.col("set") == k
+        key_expr = F.when(cond, F.col(k).cast("string")) if key_expr is None else key_expr.when(
+            cond, F.col(k).cast("string"))
+    singles = grouped.where(F.col("set").isin(singles_present)).select(
+        "set", key_expr.alias("k"), value.alias("v"), "rev_sum", "rev_n", F.coalesce("qty_sum", F.lit(0)).alias("u"))
+    by_set = Window.partitionBy("set")
+    ranked = singles.select(
+        "*",
+        F.row_number().over(by_set.orderBy(F.desc("v"), F.asc_nulls_last("k"))).alias("rank"),
+        F.row_number().over(by_set.orderBy(F.desc("u"), F.asc_nulls_last("k"))).alias("urank"),
+        F.sum("v").over(by_set).alias("set_total"))
+    top_n = F.coalesce(*[F.when(F.col("set") == k, F.lit(n)) for k, n in RANKED_TOP.items()], F.lit(0))
+    top = ranked.where(F.col("rank") <= top_n)
+    parts.append(_long(top, F.col("set"), F.col("k"), F.col("rank"), "revenue", F.col("v")))
+    if "category" in keys:
+        cat = top.where(F.col("set") == "category")
+        run = F.sum("v").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
+        whole = F.sum("v").over(Window.partitionBy())
+        parts.append(_long(cat, "category_pareto", F.col("k"), F.col("rank"), "cumulative_pct",
+                           F.when(whole != 0, run * 100.0 / whole)))
+        if has_qty:
+            units = ranked.where((F.col("set") == "category") & (F.col("urank") <= 15))
+            parts.append(_long(units, "units_by_category", F.col("k"), F.col("urank"), "units", F.col("u")))
+    shared = ranked.where(F.col("set").isin([k for k in SHARED if k in keys]))
+    if SHARED and any(k in keys for k in SHARED):
+        share = F.when(F.col("set_total") != 0, F.col("v") * 100.0 / F.col("set_total"))
+        parts.append(_long(shared.where(F.col("rank") <= 8), F.concat(F.col("set"), F.lit("_share")), F.col("k"),
+                           F.col("rank"), "share_pct", share))
+        others = shared.groupBy("set").agg(F.coalesce(F.sum(F.when(F.col("rank") > 8, F.col("v"))), F.lit(0.0)).alias("v"),
+                                           F.sum("v").alias("set_total"), F.least(F.count("*"), F.lit(8)).alias("n"))
+        parts.append(_long(others, F.concat(F.col("set"), F.lit("_share")), F.lit("Others"), F.col("n") + 1,
+                           "share_pct", F.when(F.col("set_total") != 0, F.col("v") * 100.0 / F.col("set_total"))))
+    named = ranked.where(F.col("set").isin([k for k in CAPTIONED if k in keys]) & F.col("k").isNotNull())
+    lead = named.groupBy("set").agg(F.min_by("k", F.struct(-F.col("v"), F.col("k"))).alias("k"),
+                                    F.max("v").alias("v"), F.sum("v").alias("t"))
+    pct = F.when(F.col("t") == 0, F.lit(0.0)).otherwise(F.col("v") * 100.0 / F.col("t"))
+    note = F.concat(F.lit("Top contributor: **"), F.col("k"), F.lit("** at **"),
+                    F.regexp_replace(F.format_number(pct, 1), ",", ""), F.lit(f"%** of {revenue_col}."))
+    parts.append(_long(lead, F.concat(F.col("set"), F.lit("_top_contributor")), F.col("k"), None, "share_pct",
+                       pct, note))
+    averaged = singles.where(F.col("set").isin("channel", "store_format"))
+    parts.append(_long(averaged, F.concat(F.lit("avg_value_by_"), F.col("set")), F.col("k"), None, "aov",
+                       F.col("rev_sum") / F.col("rev_n")))
+    parts.append(_long(singles.where(F.col("set") == "order_month"), "monthly_trend", F.col("k"), None,
+                       "revenue", F.col("v")))
+    parts.append(_long(singles.where((F.col("set") == "discount") & F.col("k").isNotNull()), "discount_response",
+                       F.col("k"), None, "aov", F.col("rev_sum") / F.col("rev_n")))
+
+    # Two-key panels.
     if "category" in keys and "gender" in keys:
-        cg = cells("category", "gender").where(F.col("k_category").isNotNull())
-        top12 = (cg.groupBy("k_category").agg(F.sum(value).alias("t"))
-                 .orderBy(F.desc("t"), F.asc("k_category")).limit(12).select("k_category"))
-        parts.append(_long(cg.join(F.broadcast(top12), "k_category", "left_semi"), "category_by_gender",
-                           F.col("k_category"), F.col("k_gender"), "revenue", value))
+        kept = (singles.where((F.col("set") == "category") & F.col("k").isNotNull())
+                .orderBy(F.desc("v"), F.asc("k")).limit(12).select(F.col("k").alias("category")))
+        cg = grouped.where(F.col("set") == "category|gender")
+        parts.append(_long(cg.join(F.broadcast(kept), "category", "left_semi"), "category_by_gender",
+                           F.col("category"), F.col("gender"), "revenue", value))
     if "gender" in keys and "age_group" in keys:
-        parts.append(_long(cells("gender", "age_group"), "gender_by_age_group", F.col("k_gender"),
-                           F.col("k_age_group"), "revenue", value))
+        parts.append(_long(grouped.where(F.col("set") == "gender|age_group"), "gender_by_age_group",
+                           F.col("gender"), F.col("age_group"), "revenue", value))
     if "city" in keys and "store_format" in keys:
-        cs = cells("city", "store_format").where(F.col("k_city").isNotNull() & F.col("k_store_format").isNotNull())
-        parts.append(_long(cs, "city_by_store_format", F.col("k_city"), F.col("k_store_format"), "revenue", value))
+        cs = grouped.where((F.col("set") == "city|store_format") & F.col("city").isNotNull()
+                           & F.col("store_format").isNotNull())
+        parts.append(_long(cs, "city_by_store_format", F.col("city"), F.col("store_format"), "revenue", value))
     if "day_index" in keys:
-        dh = cells("day_index", "hour_of_day").where(F.col("k_day_index").isNotNull())
-        names = F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.col("k_day_index") + 1)
-        parts.append(_long(dh, "weekday_by_hour", names, F.col("k_hour_of_day"), "revenue", value))
-        by_day = dh.groupBy("k_day_index").agg(F.sum(value).alias("v"))
+        dh = grouped.where((F.col("set") == "day_index|hour_of_day") & F.col("day_index").isNotNull())
+        names = F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.col("day_index") + 1)
+        parts.append(_long(dh, "weekday_by_hour", names, F.col("hour_of_day"), "revenue", value))
+        by_day = dh.groupBy("day_index").agg(F.sum(value).alias("v"))
         parts.append(_long(by_day, "weekday", F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]),
-                                                             F.col("k_day_index") + 1), None, "revenue", F.col("v")))
-        by_hour = dh.groupBy("k_hour_of_day").agg(F.sum(value).alias("v"))
-        parts.append(_long(by_hour, "hour", F.col("k_hour_of_day"), None, "revenue", F.col("v")))
-    if roles.get("quantity") and "category" in keys:
-        u = cells("category").select(F.col("k_category").alias("k"), F.coalesce("qty_sum", F.lit(0)).alias("u"))
-        parts.append(_long(u.orderBy(F.desc("u"), F.asc_nulls_last("k")).limit(15), "units_by_category",
-                           F.col("k"), None, "units", F.col("u")))
-    if price is not None:
-        constant = (F.col("fit_n") < 2) | (F.col("fit_varx") == 0)
-        for metric in ["fit_n", "fit_slope", "fit_intercept", "fit_r2"]:
-            v = F.col(metric) if metric == "fit_n" else F.when(~constant, F.col(metric))
-            parts.append(_long(total, "price_vs_quantity", None, None, metric.replace("fit_", ""), v))
-
-    if roles.get("order_id") and "customer_id" in keys:
-        # The roll-up feeds three panels and their min/max subqueries: computed once.
-        orders = order_ops.order_rollup(selected, order_id=roles["order_id"], customer=roles["customer_id"],
-                                        timestamp=ts, measure=rev, quantity=roles.get("quantity")).persist()
-        orders.count()
+                                                             F.col("day_index") + 1), None, "revenue", F.col("v")))
+        by_hour = dh.groupBy("hour_of_day").agg(F.sum(value).alias("v"))
+        parts.append(_long(by_hour, "hour", F.col("hour_of_day"), None, "revenue", F.col("v")))
+
+    # Customers and orders.
+    customer = roles.get("customer_id")
+    if customer:
+        per_customer = (selected.where(F.col(customer).isNotNull()).groupBy(customer).agg(F.count("*").alias("n"))
+                        .agg(F.count("*").alias("c"), F.avg((F.col("n") > 1).cast("double")).alias("r")))
+        pair = F.array(F.struct(F.lit("unique_customers").alias("m"), F.col("c").cast("double").alias("v")),
+                       F.struct(F.lit("repeat_customer_rate").alias("m"), F.col("r").alias("v")))
+        parts.append(_long(per_customer.select(F.explode(pair).alias("x")), "kpis", None, None,
+                           F.col("x.m"), F.col("x.v")))
+    if roles.get("order_id") and customer:
+        orders = order_ops.order_rollup(selected, order_id=roles["order_id"], customer=customer,
+                                        timestamp=ts, measure=rev, quantity=roles.get("quantity"))
+        if not has_qty:
+            orders = orders.withColumn("order_units", F.lit(None).cast("bigint"))
+        orders = orders.persist()
+        orders.count()  # the roll-up feeds three panels and their min/max subqueries
         if ts:
-            share = order_ops.new_customer_share(order_ops.first_purchase_flags(
-                orders if roles.get("quantity") else orders.withColumn("order_units", F.lit(None).cast("bigint"))))
+            share = order_ops.new_customer_share(order_ops.first_purchase_flags(orders))
             parts.append(_long(share, "new_customer_share", F.col("order_month"), None, "share",
                                F.col("new_customer_share")))
         hist = order_ops.histogram(orders, "order_revenue", 30)
         parts.append(_long(hist, "order_revenue_histogram", F.col("bin"), None, "count", F.col("count")))
-        if roles.get("quantity"):
+        if has_qty:
             hist_u = order_ops.histogram(orders, "order_units", 30)
             parts.append(_long(hist_u, "order_units_histogram", F.col("bin"), None, "count", F.col("count")))
 
