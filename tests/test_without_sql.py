@@ -89,4 +89,8 @@ def test_report_reconciles_with_panels(spark, small_dir):
     assert sum(r.value for r in by["channel_share"]) == pytest.approx(100.0)
     assert max(r.value for r in by["category_pareto"]) == pytest.approx(100.0)
     hist = sum(r.value for r in by["order_revenue_histogram"])
-    assert hist == sum(r.value for r in by["new_customer_share"] if False) or hist > 0
+    orders = duckdb_result(small_dir, "SELECT count(*) AS n FROM (SELECT DISTINCT order_id, "
+                                      "strftime(order_datetime, '%Y-%m'), user_id FROM order_lines "
+                                      "WHERE user_id IS NOT NULL AND channel IN ('In-Store POS', 'Online App'))").n[0]
+    assert hist == orders
+    assert len(by["weekday"]) <= 7 and all(r.metric == "revenue" for r in by["city"])
