@@ -20,7 +20,7 @@ from retail_lens.streaming import jobs
 from retail_lens.streaming.incremental import IncrementalLineLoader
 
 #: Day batches written per Spark job while catching up on history.
-CATCH_UP_DAYS = 92
+CATCH_UP_DAYS = 184
 
 
 def _loader(spark: SparkSession, tables_dir: str, run: str) -> IncrementalLineLoader:
@@ -50,9 +50,9 @@ def _replay(spark: SparkSession, tables_dir: str, job: str,
     days = loader.source_days()
     lines_dir, sink, checkpoint = f"{run}/lines", f"{run}/sink", f"{run}/checkpoint"
     loader.run(until=days[len(days) // 2] if days else None)
-    start(jobs.line_stream(spark, lines_dir), sink, checkpoint)
+    start(jobs.line_stream(spark, lines_dir, loader.table_schema()), sink, checkpoint)
     loader.run()
-    start(jobs.line_stream(spark, lines_dir), sink, checkpoint)
+    start(jobs.line_stream(spark, lines_dir, loader.table_schema()), sink, checkpoint)
     return sink
 
 

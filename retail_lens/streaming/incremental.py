@@ -4,14 +4,15 @@ The source is taken in ``ingested_at`` order, one calendar day of
 ``ingested_at`` per batch.  A batch is written into the lines table under
 its own partition ``ingest_day=D`` (inside ``purchase_month=YYYY-MM``), with
 dynamic partition overwrite, and only then recorded as committed by a marker
-file ``_progress/D``.  On restart the loader skips committed days and
+file ``_progress/<first day>_<last day>`` naming the days the commit covers.  On restart the loader skips committed days and
 rewrites any day that was written but not recorded, replacing rather than
 adding its rows: nothing is lost and nothing doubled, whatever the point at
 which a run stopped.  Readers see only committed days.
 
 During a catch-up (many pending days) several consecutive day batches may be
-written by one Spark job (``days_per_commit``); each keeps its own partition
-and its own progress marker, so the guarantees are unchanged.
+written by one Spark job (``days_per_commit``); each keeps its own partition,
+and the commit's marker covers exactly those days, so the guarantees are
+unchanged.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from retail_lens.functions.columns import month_key
 from retail_lens.sources import storage
@@ -35,17 +37,28 @@ class IncrementalLineLoader:
         self.source = source
         self.target = target.rstrip("/")
         self.days_per_commit = max(1, days_per_commit)
+        self._days: list[dt.date] | None = None
 
     # progress ---------------------------------------------------------------
     def committed_days(self) -> list[dt.date]:
+        """Days recorded as committed (a marker covers the source days of its range)."""
         names = storage.list_names(self.spark, f"{self.target}/{PROGRESS}")
-        return sorted(dt.date.fromisoformat(n) for n in names if len(n) == 10)
+        ranges = []
+        for name in names:
+            parts = name.split("_")
+            if len(parts) == 2 and all(len(p) == 10 for p in parts):
+                ranges.append((dt.date.fromisoformat(parts[0]), dt.date.fromisoformat(parts[1])))
+        if not ranges:
+            return []
+        return [d for d in self.source_days() if any(lo <= d <= hi for lo, hi in ranges)]
 
     def source_days(self) -> list[dt.date]:
-        # One row per calendar day that has arrivals: bounded by the calendar, not the data.
-        rows = (self.source.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
-                .distinct().orderBy("d").collect())
-        return [r["d"] for r in rows]
+        """Calendar days with arrivals (one row per day: bounded by the calendar, not the data)."""
+        if self._days is None:
+            rows = (self.source.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
+                    .distinct().orderBy("d").collect())
+            self._days = [r["d"] for r in rows]
+        return self._days
 
     def pending_days(self) -> list[dt.date]:
         done = set(self.committed_days())
@@ -66,8 +79,8 @@ class IncrementalLineLoader:
          .partitionBy("purchase_month", "ingest_day").parquet(self.target))
 
     def commit_days(self, days: list[dt.date]) -> None:
-        for d in days:
-            storage.touch(self.spark, f"{self.target}/{PROGRESS}/{d.isoformat()}")
+        """Record ``days`` (consecutive pending days) as committed with one marker file."""
+        storage.touch(self.spark, f"{self.target}/{PROGRESS}/{days[0].isoformat()}_{days[-1].isoformat()}")
 
     def run(self, max_commits: int | None = None, until: dt.date | None = None) -> int:
         """Load pending days in order; stop after ``max_commits`` commits or before ``until``.
@@ -86,8 +99,13 @@ class IncrementalLineLoader:
         return commits
 
     # reading ----------------------------------------------------------------
+    def table_schema(self) -> StructType:
+        """Schema of the lines table: the source columns, then the two partition columns."""
+        return StructType(self.source.schema.fields + [StructField("purchase_month", StringType()),
+                                                        StructField("ingest_day", DateType())])
+
     def read(self) -> DataFrame:
         """The lines table, committed days only, source columns as loaded."""
         days = [d.isoformat() for d in self.committed_days()]
-        table = self.spark.read.parquet(self.target)
+        table = self.spark.read.schema(self.table_schema()).parquet(self.target)
         return table.where(F.col("ingest_day").cast("string").isin(days)).drop("purchase_month", "ingest_day")

@@ -18,13 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from retail_lens.functions.columns import month_key, revenue
 
 
-def line_stream(spark: SparkSession, lines_dir: str) -> DataFrame:
-    """The lines table as a stream (schema taken from the table)."""
-    schema = spark.read.parquet(lines_dir).schema
+def line_stream(spark: SparkSession, lines_dir: str, schema: StructType) -> DataFrame:
+    """The lines table as a stream; ``schema`` is the table's, partition columns last."""
     return spark.readStream.schema(schema).parquet(lines_dir).drop("purchase_month", "ingest_day")
 
 
