@@ -51,7 +51,7 @@ def hour_matrix(df: DataFrame, row: str, timestamp: str, measure: str | Column)
     return pivot_matrix(with_hour, row, "hour_of_day", measure, max_columns=24)
 
 
-def weekday_hour_matrix(df: DataFrame, timestamp: str, measure: str | Column) -> DataFrame:
+def daypart_matrix(df: DataFrame, timestamp: str, measure: str | Column) -> DataFrame:
     """Weekday x observed hour, weekdays forced Monday..Sunday.
 
     Empty cells of a weekday that has lines are 0; every cell of a weekday

@@ -132,7 +132,7 @@ FROM order_lines GROUP BY 1, 2"""
 def gender_age_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per gender x age band with zero rows for unobserved bands."""
     lines = _lines(spark, tables_dir).withColumn("age_group", age_band("age"))
-    return aggregates.gender_age_breakdown(lines, "gender", "age_group", revenue())
+    return aggregates.cohort_breakdown(lines, "gender", "age_group", revenue())
 
 
 GENDER_AGE_REVENUE_SQL = f"""
@@ -290,7 +290,7 @@ LEFT JOIN c ON c.city = r.city AND c.store_format = k.store_format"""
 
 def weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue by weekday (forced Monday..Sunday) and observed hour of purchase."""
-    return matrices.weekday_hour_matrix(_lines(spark, tables_dir), "order_datetime", revenue())
+    return matrices.daypart_matrix(_lines(spark, tables_dir), "order_datetime", revenue())
 
 
 WEEKDAY_HOUR_MATRIX_SQL = f"""

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.functions.columns import (
-    age_band, hour_of_day, month_key, nan_to_null, revenue, weekday_name)
+from retail_lens.functions.columns import age_band, month_key, nan_to_null
 from retail_lens.operators import lines as line_ops
+from retail_lens.operators.features import calendar_features
 from retail_lens.operators import quality
 from retail_lens.operators.filters import apply_filters as filter_lines
 from retail_lens.operators.filters import facet_values as facet_value_rows
@@ -28,17 +28,6 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.order_lines(spark, tables_dir)
 
 
-def calendar_features(df: DataFrame, timestamp: str = "order_datetime") -> DataFrame:
-    """Replace the stored calendar copies with values derived from the purchase time."""
-    t = F.col(timestamp)
-    return df.withColumns({
-        "order_date": F.to_date(t),
-        "order_month": month_key(t),
-        "day_of_week": weekday_name(t),
-        "hour_of_day": hour_of_day(t),
-    })
-
-
 def prepared_lines(df: DataFrame) -> DataFrame:
     """Lines with calendar fields derived from ``order_datetime`` and the age band."""
     return calendar_features(df).withColumn("age_group", age_band("age"))

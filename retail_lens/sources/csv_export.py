@@ -34,6 +34,9 @@ READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "mode": "FAILFAST",
+    # An unquoted empty field is NULL; a quoted empty field is the empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 

@@ -60,7 +60,7 @@ def test_monthly_trend_keeps_undated_month(edge):
 
 
 def test_gender_age_grid(edge):
-    out = aggregates.gender_age_breakdown(edge.withColumn("age_group", age_band("age")), "gender", "age_group",
+    out = aggregates.cohort_breakdown(edge.withColumn("age_group", age_band("age")), "gender", "age_group",
                                           "revenue").collect()
     assert len(out) == 24
     nonzero = {(r.gender, r.age_group): r.value for r in out if r.value}
@@ -100,7 +100,7 @@ def test_pivot_matrix(edge):
 
 
 def test_weekday_hour_matrix(edge):
-    out = matrices.weekday_hour_matrix(edge, "order_datetime", "revenue").collect()
+    out = matrices.daypart_matrix(edge, "order_datetime", "revenue").collect()
     assert len(out) == 28
     nulls = {r.day_of_week for r in out if r.value is None}
     assert nulls == {"Thursday", "Friday", "Sunday"} and sum(r.value is None for r in out) == 12
