@@ -31,6 +31,11 @@ def pair_counts(b: DataFrame, min_orders) -> DataFrame:
     """Pairs ``sku_a < sku_b`` held by at least ``min_orders`` baskets: ``(sku_a, sku_b, orders)``."""
     support = item_support(b)
     frequent = support.where(F.col("orders") >= min_orders).select("sku_id")
+    # The frequent SKUs number at most (basket items) / threshold and never
+    # more than the catalog.  No hint here: adaptive execution measures the
+    # materialised list and broadcasts it when small (so a SKU on a tenth of
+    # the baskets never piles into one partition), else keeps the shuffle
+    # join with skew splitting.  An explicit count would recompute the baskets.
     pruned = b.join(frequent, "sku_id", "left_semi")
     left = pruned.select("order_id", F.col("sku_id").alias("sku_a"))
     right = pruned.select("order_id", F.col("sku_id").alias("sku_b"))
