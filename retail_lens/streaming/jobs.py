@@ -12,12 +12,8 @@ its own output instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from retail_lens.functions.columns import month_key, revenue
@@ -117,25 +113,46 @@ def read_monthly_kpis(spark: SparkSession, sink: str) -> DataFrame:
 DEDUPED_SCHEMA = "order_id string, line_no int, ingested_at timestamp_ntz, sku_id string, line_value_aed double"
 
 
-def _first_delivery(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first = batch.sort_values("ingested_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[["order_id", "line_no", "ingested_at", "sku_id", "line_value_aed"]]
+def first_delivery_stream(stream: DataFrame) -> DataFrame:
+    """Per order line, its earliest delivery and its latest load time so far.
 
+    The state holds one row per order line seen.  Rows equal in key and
+    ``ingested_at`` are identical, so ``min`` over a struct led by
+    ``ingested_at`` is the first delivery.
+    """
+    first = F.min(F.struct("ingested_at", "sku_id", "line_value_aed"))
+    return (stream.groupBy("order_id", "line_no")
+            .agg(first.alias("f"), F.max("ingested_at").alias("latest"))
+            .select("order_id", "line_no", F.col("f.ingested_at").alias("ingested_at"),
+                    F.col("f.sku_id").alias("sku_id"), F.col("f.line_value_aed").alias("line_value_aed"),
+                    "latest"))
 
-def first_delivery_stream(stream: DataFrame) -> DataFrame:
-    """Each order line once, its earliest delivery; seen keys live in checkpointed state."""
-    return (stream.select("order_id", "line_no", "ingested_at", "sku_id", "line_value_aed")
-            .groupBy("order_id", "line_no")
-            .applyInPandasWithState(_first_delivery, DEDUPED_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
+
+def first_delivery_sink(folder: str):
+    """foreachBatch function appending the order lines first delivered in this batch.
+
+    Micro-batches cover whole committed day batches in load order, so a
+    line is new exactly when its first delivery is later than every load
+    time of the earlier micro-batches.  Each micro-batch records that
+    high-water mark beside its rows; a replayed batch rewrites both.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from retail_lens.sources.storage import list_names
+        spark = batch.sparkSession
+        marks = [n for n in list_names(spark, f"{folder}/_marks") if n.startswith("batch_id=")
+                 and int(n.split("=", 1)[1]) < batch_id]
+        new = batch
+        if marks:
+            mark = spark.read.parquet(*[f"{folder}/_marks/{n}" for n in marks]).agg(F.max("mark")).scalar()
+            new = batch.where(F.col("ingested_at") > mark)
+        new.drop("latest").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.agg(F.max("latest").alias("mark")).write.mode("overwrite").parquet(f"{folder}/_marks/batch_id={batch_id}")
+    return write
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str):
-    builder = first_delivery_stream(stream).writeStream.outputMode("append").foreachBatch(batch_folder_sink(sink))
+    builder = (first_delivery_stream(stream).writeStream.outputMode("update")
+               .foreachBatch(first_delivery_sink(sink)))
     return run_available(builder, checkpoint)
 
 
@@ -147,32 +164,45 @@ NEW_CUSTOMER_SCHEMA = ("user_id string, first_ingested_at timestamp_ntz, first_o
                        "first_order_at timestamp_ntz")
 
 
-def _first_sighting(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    batch = pd.concat(list(frames), ignore_index=True)
-    first_at = batch["ingested_at"].min()
-    at_first = batch[batch["ingested_at"] == first_at]
-    state.update((True,))
-    yield pd.DataFrame({
-        "user_id": [key[0]],
-        "first_ingested_at": [first_at],
-        "first_order_id": [at_first["order_id"].min()],
-        "first_order_at": [at_first["order_datetime"].min()],
-    })
-
-
 def new_customer_stream(stream: DataFrame) -> DataFrame:
-    """Each customer once, when first seen; seen customers live in checkpointed state."""
+    """Per customer, the first sighting; the state holds one row per customer seen.
+
+    ``min`` over a struct led by ``ingested_at`` picks the earliest load,
+    then the smallest order id, and separately the smallest non-NULL
+    purchase time among the rows of that load.
+    """
+    first_order = F.min(F.struct("ingested_at", "order_id"))
+    first_at = F.min(F.struct("ingested_at", F.col("order_datetime").isNull().alias("missing"), "order_datetime"))
     return (stream.where(F.col("user_id").isNotNull())
-            .select("user_id", "ingested_at", "order_id", "order_datetime")
-            .groupBy("user_id")
-            .applyInPandasWithState(_first_sighting, NEW_CUSTOMER_SCHEMA, "seen boolean", "append",
-                                    GroupStateTimeout.NoTimeout))
+            .groupBy("user_id").agg(first_order.alias("a"), first_at.alias("b"))
+            .select("user_id", F.col("a.ingested_at").alias("first_ingested_at"),
+                    F.col("a.order_id").alias("first_order_id"), F.col("b.order_datetime").alias("first_order_at")))
+
+
+def new_key_sink(folder: str, keys: list[str]):
+    """foreachBatch function appending only rows whose key no earlier batch wrote.
+
+    Batches arrive in load order, so a key's first emission carries its
+    first sighting; later emissions of the same key are dropped.  The
+    anti-join reads only batches before this one, so a replayed batch
+    rewrites the same rows.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        from retail_lens.sources.storage import list_names
+        spark = batch.sparkSession
+        done = [n for n in list_names(spark, folder) if n.startswith("batch_id=")
+                and int(n.split("=", 1)[1]) < batch_id]
+        new = batch
+        if done:
+            earlier = spark.read.parquet(*[f"{folder}/{n}" for n in done]).select(*keys)
+            new = batch.join(earlier, keys, "left_anti")
+        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+    return write
 
 
 def start_new_customers(stream: DataFrame, sink: str, checkpoint: str):
-    builder = new_customer_stream(stream).writeStream.outputMode("append").foreachBatch(batch_folder_sink(sink))
+    builder = (new_customer_stream(stream).writeStream.outputMode("update")
+               .foreachBatch(new_key_sink(sink, ["user_id"])))
     return run_available(builder, checkpoint)
 
 
