@@ -47,16 +47,6 @@ def sum0(c: str | Column) -> Column:
     return F.coalesce(F.sum(col(c)), F.lit(0))
 
 
-def sum0_double(c: str | Column) -> Column:
-    """Sum as double, 0.0 over no values."""
-    return F.coalesce(F.sum(col(c)), F.lit(0.0)).cast("double")
-
-
-def sum0_long(c: str | Column) -> Column:
-    """Integer sum as bigint, 0 over no values."""
-    return F.coalesce(F.sum(col(c)), F.lit(0)).cast("bigint")
-
-
 def month_key(ts: str | Column = "order_datetime") -> Column:
     """'YYYY-MM' of a timestamp; NULL stays NULL."""
     return F.date_format(col(ts), "yyyy-MM")
@@ -88,11 +78,6 @@ def age_band(age: str | Column = "age") -> Column:
     return expr
 
 
-def null_safe_differs(a: str | Column, b: str | Column) -> Column:
-    """True when the values differ, NULL equal to NULL."""
-    return ~col(a).eqNullSafe(col(b))
-
-
 def desc_then_key(value: str, key: str) -> list[Column]:
     """Ranking order: largest value first, ties to the smaller key, NULL key last."""
     return [F.desc(value), F.asc_nulls_last(key)]

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, ByteType, DecimalType, DoubleType, FloatType, IntegerType, LongType,
-                               ShortType, StringType, TimestampNTZType, TimestampType)
+                               ShortType, TimestampNTZType, TimestampType)
 
 from retail_lens.functions.columns import age_band, hour_of_day, month_key, weekday_name
 from retail_lens.functions.timestamps import DEFAULT_FORMATS, parse_timestamp
@@ -89,7 +89,3 @@ def engineer_features(df: DataFrame, roles: dict[str, str | None], strict: bool
         df = age_bands(df, roles["age"])
         roles["age_group"] = "age_group"
     return df, roles
-
-
-def is_text(df: DataFrame, column: str) -> bool:
-    return isinstance(df.schema[column].dataType, StringType)

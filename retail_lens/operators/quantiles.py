@@ -18,8 +18,6 @@ No step holds more than one range partition of distinct values in a task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,8 +64,3 @@ def approx_quantiles(values: DataFrame, column: str, probabilities: list[float],
     summary = values.agg(F.percentile_approx(F.col(column).cast("double"), probs, accuracy).alias("q"))
     return summary.select(F.posexplode("q").alias("i", column)).select(
         F.element_at(probs, F.col("i") + 1).alias("p"), F.col(column).cast("double").alias(column))
-
-
-def _check_probability(p: float) -> None:
-    if not 0 < p <= 1 or math.isnan(p):
-        raise ValueError(f"probability {p} outside (0, 1]")

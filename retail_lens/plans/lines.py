@@ -17,7 +17,7 @@ from retail_lens.operators import quality
 from retail_lens.operators.filters import apply_filters as filter_lines
 from retail_lens.operators.filters import facet_values as facet_value_rows
 from retail_lens.operators.filters import with_age_group
-from retail_lens.plans.sql_parts import AGE_BAND, MONTH, REVENUE, is_nan, nan_to_null as sql_nan_to_null
+from retail_lens.plans.sql_parts import AGE_BAND, MONTH, is_nan, nan_to_null as sql_nan_to_null
 from retail_lens.session import new_run_dir
 from retail_lens.sources import csv_export, storage, tables
 
