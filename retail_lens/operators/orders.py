@@ -64,14 +64,14 @@ def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
     The last bin is closed so the maximum falls in it; empty bins appear with
     count 0.  Constant input gives one bin ``[lo, lo]``; no values give no
-    rows.  Min and max are scalar subqueries of the same plan, so the input
-    is never collected and no row is joined to a statistics row.
+    rows.  Min, max and count are one scalar subquery of the same plan, so
+    the input is never collected and no row is joined to a statistics row.
     """
     x = F.col(column).cast("double")
     present = values.select(x.alias("x")).where(F.col("x").isNotNull())
-    stats = present.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.count("*").alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
+    stats = present.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"),
+                                 F.count("*").alias("n")).alias("s")).scalar()
+    lo, hi, n = stats.getField("lo"), stats.getField("hi"), stats.getField("n")
     width = (hi - lo) / bins
     binned = present.select(
         F.when(hi > lo, F.least(F.floor((F.col("x") - lo) * bins / (hi - lo)), F.lit(bins - 1)))
@@ -79,7 +79,7 @@ def histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame:
     counts = binned.groupBy("bin").agg(F.count("*").alias("count"))
     spark = values.sparkSession
     spine = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    spine = spine.where((F.col("bin") == 0) | (hi > lo)).where(stats.select("n").scalar() > 0)
+    spine = spine.where((F.col("bin") == 0) | (hi > lo)).where(n > 0)
     return (spine.join(counts, "bin", "left")
             .select("bin",
                     F.when(hi > lo, lo + F.col("bin") * width).otherwise(lo).cast("double").alias("lower"),

@@ -44,11 +44,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, creating a private one only if unset."""
+    """Return the session's checkpoint folder.
+
+    When ``spark.checkpoint.dir`` is unset, a private folder is created only
+    for a local-mode session (development and tests); on a cluster the
+    setting must name a shared folder, so this raises instead.
+    """
     current = work_root(spark, required=False)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        work_root(spark, required=True)
     local = tempfile.mkdtemp(prefix="retail-lens-checkpoints-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
