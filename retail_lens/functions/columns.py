@@ -86,3 +86,23 @@ def desc_then_key(value: str, key: str) -> list[Column]:
 def round_half_even_text(c: str | Column, digits: int) -> Column:
     """Number as text with ``digits`` decimals, half-even, no thousands separators."""
     return F.regexp_replace(F.format_number(col(c), digits), ",", "")
+
+
+def wall_clock_instant(ts: str | Column) -> Column:
+    """A ``timestamp`` whose instant is the wall-clock time read as UTC.
+
+    Event-time operators (watermarks, time windows) need ``timestamp``.
+    The conversion goes through the text of the wall-clock time with an
+    explicit ``Z``, so it never depends on the session time zone (not even
+    inside a daylight-saving gap) and hour windows line up with wall-clock
+    hours.
+    """
+    text = F.regexp_replace(col(ts).cast("string"), " ", "T")
+    return F.concat(text, F.lit("Z")).cast("timestamp")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """The wall-clock hour a timestamp falls in, as ``timestamp_ntz`` (zone-free)."""
+    t = col(ts)
+    text = F.format_string("%s %02d:00:00", F.to_date(t).cast("string"), F.hour(t))
+    return F.when(t.isNotNull(), text.try_cast("timestamp_ntz"))

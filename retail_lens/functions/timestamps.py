@@ -1,9 +1,12 @@
 """Timestamp parsing for sales extracts with varying formats.
 
-ISO dates and date-times (space or ``T`` separator) are tried first, then a
-list of formats in order: month-first before day-first, so an ambiguous
-``04/09/2024`` is 9 April.  Everything is a built-in expression; text that
-matches nothing gives NULL.
+ISO dates and date-times (space or ``T`` separator) are tried first, then
+the other shapes in order: month-first ``m/d/Y H:M`` before day-first
+``d/m/Y H:M`` (so an ambiguous ``04/09/2024 18:29`` is 9 April), then
+``Mon d, Y``.  Each shape is matched by a regular expression, rewritten to
+ISO text and cast with ``try_cast`` to ``timestamp_ntz``: no step goes
+through the session time zone, so wall-clock times in a daylight-saving gap
+survive, and impossible dates (month 13, 31 April) give NULL.
 """
 
 from __future__ import annotations
@@ -13,15 +16,45 @@ from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import col
 
-#: Formats tried after ISO, in order (Spark datetime patterns).
-DEFAULT_FORMATS = ["M/d/yyyy H:mm", "d/M/yyyy H:mm", "MMM d, yyyy"]
+#: Month abbreviations of the ``Mon d, Y`` shape, January first.
+MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+
+#: Shapes tried after ISO, in order.
+DEFAULT_FORMATS = ["month_first", "day_first", "month_name"]
 
 _ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+_NAMED = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
+
+
+def _iso(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:00", year.try_cast("int"), month.try_cast("int"),
+                           day.try_cast("int"), hour.try_cast("int"), minute.try_cast("int"))
+    return text.try_cast("timestamp_ntz")
+
+
+def _slashed(t: Column, month_group: int, day_group: int) -> Column:
+    def g(i):
+        return F.regexp_extract(t, _SLASHED, i)
+    return F.when(t.rlike(_SLASHED), _iso(g(3), g(month_group), g(day_group), g(4), g(5)))
+
+
+def _named(t: Column) -> Column:
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
+                             F.lower(F.regexp_extract(t, _NAMED, 1)))
+    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit(0), F.lit(0))
+    return F.when(t.rlike(_NAMED) & (month > 0), parsed)
+
+
+_SHAPES = {
+    "month_first": lambda t: _slashed(t, 1, 2),
+    "day_first": lambda t: _slashed(t, 2, 1),
+    "month_name": _named,
+}
 
 
 def parse_timestamp(text: str | Column, formats: list[str] = DEFAULT_FORMATS) -> Column:
     """The first successful parse of ``text`` as a timestamp without time zone."""
     t = F.trim(col(text))
     iso = F.when(t.rlike(_ISO), t.try_cast("timestamp_ntz"))
-    others = [F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
-    return F.coalesce(iso, *others)
+    return F.coalesce(iso, *[_SHAPES[name](t) for name in formats])

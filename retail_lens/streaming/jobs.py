@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_lens.functions.columns import month_key, revenue
+from retail_lens.functions.columns import hour_start, month_key, revenue, wall_clock_instant
 
 
 def line_stream(spark: SparkSession, lines_dir: str, schema: StructType) -> DataFrame:
@@ -214,15 +214,18 @@ def watermarked_hourly_stream(stream: DataFrame, delay: str = "2 days") -> DataF
     Lines older than the watermark when they arrive are dropped, so state
     stays bounded; each window is emitted once, in append mode.
     """
-    # Watermarks need an instant; the wall-clock purchase time is read in the
-    # session time zone and converted back for the output.
+    # Watermarks need an instant: the wall-clock purchase time is read as UTC,
+    # independent of the session time zone, and converted back for the output.
+    # Windows of the instant line up with wall-clock hours, so the output hour
+    # is taken from the purchase time itself (a zone-free grouping key that
+    # the window determines).
     return (stream.where(F.col("order_datetime").isNotNull())
-            .withColumn("event_time", F.col("order_datetime").cast("timestamp"))
+            .withColumn("event_time", wall_clock_instant("order_datetime"))
             .withWatermark("event_time", delay)
-            .groupBy(F.window("event_time", "1 hour").alias("w"))
+            .groupBy(F.window("event_time", "1 hour").alias("w"), hour_start("order_datetime").alias("window_start"))
             .agg(F.count("*").alias("lines"), F.coalesce(F.sum(revenue()), F.lit(0.0)).alias("revenue"))
-            .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                    F.col("w.end").cast("timestamp_ntz").alias("window_end"), "lines", "revenue"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                    "lines", "revenue"))
 
 
 def start_watermarked_hourly(stream: DataFrame, sink: str, checkpoint: str):

@@ -69,3 +69,23 @@ def test_upload_spelling_pattern():
     pat = re.compile(spelling_pattern(["order date", "date"]))
     assert all(pat.match(h) for h in ["order date", "order_date", "order-date", "orderdate", "date"])
     assert not pat.match("order  date") and not pat.match("order_dates")
+
+
+def test_parsing_and_calendar_do_not_depend_on_session_zone(spark):
+    from retail_lens.functions.columns import hour_start, month_key, wall_clock_instant, weekday_name
+    # 02:30 on 10 March 2024 does not exist in Los Angeles (daylight-saving gap).
+    df = spark.createDataFrame([("3/10/2024 02:30",), ("2024-03-10 02:30:15",)], "v string")
+    cols = [parse_timestamp("v").alias("t")]
+    probe = df.select(*cols).select("t", F.hour("t").alias("h"), month_key("t").alias("m"),
+                                    weekday_name("t").alias("w"), hour_start("t").alias("s"),
+                                    F.unix_micros(wall_clock_instant("t")).alias("u"))
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append(sorted(tuple(r) for r in probe.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0][0] == dt.datetime(2024, 3, 10, 2, 30) and results[0][0][1] == 2
