@@ -94,3 +94,31 @@ def test_report_reconciles_with_panels(spark, small_dir):
                                       "WHERE user_id IS NOT NULL AND channel IN ('In-Store POS', 'Online App'))").n[0]
     assert hist == orders
     assert len(by["weekday"]) <= 7 and all(r.metric == "revenue" for r in by["city"])
+
+
+def test_watermarked_stream_matches_brute_force(spark, small_dir):
+    """Replay in two halves: late lines are judged against the first half's watermark,
+    and only windows closed by the final watermark are emitted."""
+    import pandas as pd
+    from retail_lens.plans import arrivals
+
+    lines = duckdb_result(small_dir, "SELECT order_datetime, ingested_at, CASE WHEN lower(CAST(line_value_aed AS "
+                                     "VARCHAR)) LIKE '%nan%' THEN NULL ELSE line_value_aed END AS v FROM order_lines")
+    days = sorted(lines.ingested_at.dt.normalize().unique())
+    mid = days[len(days) // 2]
+    dated = lines[lines.order_datetime.notna()]
+    first = dated[dated.ingested_at < mid]
+    second = dated[dated.ingested_at >= mid]
+    delay = pd.Timedelta(days=2)
+    mark1 = first.order_datetime.max() - delay
+    kept = pd.concat([first, second[second.order_datetime >= mark1]])
+    mark2 = dated.order_datetime.max() - delay
+    kept = kept.assign(start=kept.order_datetime.dt.floor("h"))
+    expected = kept.groupby("start").agg(lines=("v", "size"), revenue=("v", "sum")).reset_index()
+    expected = expected[expected.start + pd.Timedelta(hours=1) <= mark2]
+    got = {r.window_start: (r.lines, r.revenue)
+           for r in arrivals.streaming_watermarked_hourly_revenue(spark, small_dir).collect()}
+    want = {pd.Timestamp(r.start).to_pydatetime(): (r.lines, r.revenue) for r in expected.itertuples()}
+    assert set(got) == set(want)
+    for k, (n, rev) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9, abs=1e-6)
