@@ -17,6 +17,7 @@ def ts(text):
     return dt.datetime.fromisoformat(text) if text else None
 
 
+# Made-up lines for the test: NULL keys, an undated line, an anonymous line, band edges.
 ROWS = [
     ("o1", ts("2024-01-01 09:00:00"), "c1", "A", "F", 17, 1, 10.0),
     ("o1", ts("2024-01-01 09:00:00"), "c1", "A", "F", 17, 2, 30.0),

@@ -15,6 +15,7 @@ def at(day, hour=10):
     return dt.datetime(2024, 1, day, hour)
 
 
+# Made-up arrivals for the test.
 ROWS = [
     ("a", 1, at(1), at(1, 11), 1.0),
     ("a", 1, at(1), at(1, 11), 1.0),       # exact copy
