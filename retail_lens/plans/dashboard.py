@@ -7,12 +7,14 @@ as stored, so "Marsa Nahr" and "marsa nahr" are different cities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import age_band, month_key, revenue
 from retail_lens.operators import aggregates, matrices, ranking
 from retail_lens.operators.filters import apply_filters
+from retail_lens.operators.timeseries import month_over_month, rolling_months
+from retail_lens.plans.report import digest
 from retail_lens.plans.sql_parts import AGE_BAND, MONTH, REVENUE, is_nan, share_with_others_sql, top_n_sql
 from retail_lens.sources import tables
 
@@ -85,7 +87,6 @@ FROM order_lines WHERE order_datetime IS NOT NULL GROUP BY 1"""
 
 def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue with the previous calendar month's revenue and growth percent."""
-    from retail_lens.operators.timeseries import month_over_month
     return month_over_month(_lines(spark, tables_dir), "order_datetime", revenue())
 
 
@@ -101,7 +102,6 @@ FROM m LEFT JOIN m p
 
 def rolling_three_month_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and month, revenue over that month and the two calendar months before it."""
-    from retail_lens.operators.timeseries import rolling_months
     return rolling_months(_lines(spark, tables_dir), "city", "order_datetime", revenue(), months=3)
 
 
@@ -255,7 +255,6 @@ FROM order_lines WHERE order_datetime IS NOT NULL GROUP BY 1, 2"""
 
 def channel_mix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per sales channel within each city and the channel's share of the city."""
-    from pyspark.sql import Window
     lines = _lines(spark, tables_dir).where(F.col("city").isNotNull())
     cells = lines.groupBy("city", "channel").agg(F.coalesce(F.sum(revenue()), F.lit(0.0)).alias("value"))
     city_total = F.sum("value").over(Window.partitionBy("city"))
@@ -490,7 +489,6 @@ def executive_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     One scan unpivots the three dimensions and sums per (dimension, key);
     the top five per dimension come from a window over those sums.
     """
-    from retail_lens.plans.report import digest
     return digest(_lines(spark, tables_dir), ["department", "category", "city"], revenue(), 5)
 
 
