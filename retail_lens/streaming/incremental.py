@@ -9,6 +9,10 @@ rewrites any day that was written but not recorded, replacing rather than
 adding its rows: nothing is lost and nothing doubled, whatever the point at
 which a run stopped.  Readers see only committed days.
 
+Each batch reads the source with a range filter on ``ingested_at``: when the
+source is clustered by load time, as an arrivals feed is, parquet statistics
+prune every read to the batch's files.
+
 During a catch-up (many pending days) several consecutive day batches may be
 written by one Spark job (``days_per_commit``); each keeps its own partition,
 and the commit's marker covers exactly those days, so the guarantees are
