@@ -176,9 +176,9 @@ FROM b LEFT JOIN w ON w.order_id = b.order_id AND w.line_no = b.line_no"""
 def net_revenue_by_month_after_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue of de-duplicated lines before and after corrections."""
     base = line_ops.dedupe_lines(_lines(spark, tables_dir), with_copies=False)
-    corrected = line_ops.apply_corrections(base, tables.line_corrections(spark, tables_dir))
-    before = base.select(*line_ops.LINE_KEY, F.col("line_value_aed").alias("gross_value"))
-    both = corrected.join(before, line_ops.LINE_KEY)
+    # The value before corrections rides along, so one join with the winners suffices.
+    with_gross = base.withColumn("gross_value", F.col("line_value_aed"))
+    both = line_ops.apply_corrections(with_gross, tables.line_corrections(spark, tables_dir))
     return (both.groupBy(month_key("order_datetime").alias("month"))
             .agg(F.coalesce(F.sum(nan_to_null("gross_value")), F.lit(0.0)).alias("gross"),
                  (F.coalesce(F.sum(nan_to_null("line_value_aed")), F.lit(0.0))
