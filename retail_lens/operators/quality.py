@@ -66,7 +66,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     def text(f):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            c = F.when(~F.isnan(c), c)
+            # NaN is not a value here, and -0.0 equals 0.0 as a number.
+            c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
         return c.cast("string")
 
     stacked = df.select(F.explode(F.array(*[
