@@ -153,7 +153,10 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
     singles = grouped.where(F.col("set").isin(singles_present)).select(
         "set", key_expr.alias("k"), value.alias("v"), "rev_sum", "rev_n", F.coalesce("qty_sum", F.lit(0)).alias("u"))
     by_set = Window.partitionBy("set")
-    ranked = singles.select(
+    # Only dimensions that are ranked, shared or captioned need the window;
+    # months and discounts (possibly many distinct values) stay unranked.
+    windowed = set(RANKED_TOP) | set(SHARED) | set(CAPTIONED)
+    ranked = singles.where(F.col("set").isin(sorted(windowed))).select(
         "*",
         F.row_number().over(by_set.orderBy(F.desc("v"), F.asc_nulls_last("k"))).alias("rank"),
         F.row_number().over(by_set.orderBy(F.desc("u"), F.asc_nulls_last("k"))).alias("urank"),
