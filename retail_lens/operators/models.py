@@ -17,6 +17,18 @@ from pyspark.sql import functions as F
 from retail_lens.functions.columns import nan_to_null, revenue
 
 
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """Give iterative training at least one partition per core.
+
+    Model fitting passes over its input many times; an input with fewer
+    partitions than the cluster's default parallelism (a small table, or a
+    shuffle that adaptive execution coalesced) is spread round-robin.
+    Large inputs already have more partitions and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def rfm_features(lines: DataFrame) -> DataFrame:
     """Per customer: recency (days before the last purchase in the data), frequency, monetary."""
     per_customer = (lines.where(F.col("user_id").isNotNull())
@@ -42,6 +54,7 @@ def segment_customers(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
+    logged = spread_for_training(logged)
     scored = pipe.fit(logged).transform(logged)
     spend = scored.groupBy("cluster").agg(F.avg("monetary").alias("spend"))
     order = spend.select("cluster", (F.row_number().over(Window.orderBy(F.desc("spend"), "cluster")) - 1)
@@ -71,7 +84,7 @@ def train_return_model(lines: DataFrame):
     Orders are split 80/20 by a hash of ``order_id`` (lines of one order stay
     together).  Returns ``(model, test_predictions)``.
     """
-    data = return_features(lines)
+    data = spread_for_training(return_features(lines))
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
