@@ -10,11 +10,26 @@ from retail_lens.session import new_run_dir
 from retail_lens.sources import storage, tables
 
 
+#: Versions recorded before this time form the first state of the current-customer table.
+PROFILE_CUTOFF = "2024-01-01 00:00:00"
+
+
 def customer_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest profile version per customer, upserted into the current-customer table."""
-    latest = profile_ops.latest_profiles(tables.customer_profiles(spark, tables_dir))
+    """Latest profile version per customer, kept as an upserted current-customer table.
+
+    The table first holds the state as of a cutoff; then every customer with
+    a version recorded after it is upserted by ``user_id`` with the latest
+    version over all of its versions.  Customers without newer versions keep
+    their row.
+    """
+    versions = tables.customer_profiles(spark, tables_dir)
+    cutoff = F.lit(PROFILE_CUTOFF).cast("timestamp_ntz")
     root = f"{new_run_dir(spark, 'customers')}/current"
-    return storage.upsert(spark, root, latest, ["user_id"])
+    storage.upsert(spark, root, profile_ops.latest_profiles(versions.where(F.col("updated_at") < cutoff)),
+                   ["user_id"])
+    changed = versions.where(F.col("updated_at") >= cutoff).select("user_id").distinct()
+    updates = profile_ops.latest_profiles(versions.join(changed, "user_id", "left_semi"))
+    return storage.upsert(spark, root, updates, ["user_id"])
 
 
 _LAST_VERSION = ("updated_at DESC NULLS LAST, source DESC NULLS LAST, gender DESC NULLS LAST, "
@@ -55,7 +70,7 @@ def merge_history(spark: SparkSession, root: str, new_versions: DataFrame) -> Da
 def customer_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type-2 history of customer attributes, merged into the history table in two time-ordered batches."""
     versions = tables.customer_profiles(spark, tables_dir)
-    cutoff = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    cutoff = F.lit(PROFILE_CUTOFF).cast("timestamp_ntz")
     root = f"{new_run_dir(spark, 'customers')}/history"
     merge_history(spark, root, versions.where(F.col("updated_at") < cutoff))
     history = merge_history(spark, root, versions.where(F.col("updated_at") >= cutoff))
