@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.plans.sql_parts import MONTH, REVENUE
-from retail_lens.session import new_run_dir
+from retail_lens.session import new_run_dir, output_folder
 from retail_lens.sources import tables
 from retail_lens.streaming import jobs
 from retail_lens.streaming.incremental import IncrementalLineLoader
@@ -27,8 +27,25 @@ def _loader(spark: SparkSession, tables_dir: str, run: str) -> IncrementalLineLo
     return IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), f"{run}/lines", CATCH_UP_DAYS)
 
 
+def load_lines_incrementally(spark: SparkSession, tables_dir: str, output_dir: str,
+                             days_per_commit: int = 1) -> DataFrame:
+    """Load every pending ingest day of ``order_lines`` into the lines table at ``output_dir``.
+
+    Resumes from the table's progress markers, so it can run on a schedule
+    or be restarted after any failure.  Returns the committed lines.
+    """
+    loader = IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), output_dir, days_per_commit)
+    loader.run()
+    return loader.read()
+
+
 def incremental_line_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all lines batch by batch, surviving a clean stop and a stop inside a batch."""
+    """Load all lines batch by batch, surviving a clean stop and a stop inside a batch.
+
+    Replays the whole history into a fresh lines table: one run stops after
+    three commits, the next dies after writing a batch but before recording
+    it, and a restarted run finishes the load.
+    """
     run = new_run_dir(spark, "incremental_load")
     first = _loader(spark, tables_dir, run)
     first.run(max_commits=3)                       # a run that stops after three commits
@@ -44,8 +61,8 @@ INCREMENTAL_LINE_LOAD_SQL = "SELECT order_id, line_no, ingested_at, sku_id, line
 
 
 def _replay(spark: SparkSession, tables_dir: str, job: str,
-            start: Callable[[DataFrame, str, str], object]) -> str:
-    run = new_run_dir(spark, job)
+            start: Callable[[DataFrame, str, str], object], output_dir: str | None = None) -> str:
+    run = output_folder(spark, job, output_dir)
     loader = _loader(spark, tables_dir, run)
     days = loader.source_days()
     lines_dir, sink, checkpoint = f"{run}/lines", f"{run}/sink", f"{run}/checkpoint"
@@ -56,9 +73,9 @@ def _replay(spark: SparkSession, tables_dir: str, job: str,
     return sink
 
 
-def streaming_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_hourly_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lines and revenue per purchase hour, maintained by a restartable stream."""
-    sink = _replay(spark, tables_dir, "streaming_hourly_revenue", jobs.start_hourly_revenue)
+    sink = _replay(spark, tables_dir, "streaming_hourly_revenue", jobs.start_hourly_revenue, output_dir)
     return jobs.read_hourly_revenue(spark, sink)
 
 
@@ -68,9 +85,9 @@ SELECT date_trunc('hour', order_datetime) AS window_start, CAST(count(*) AS BIGI
 FROM order_lines WHERE order_datetime IS NOT NULL GROUP BY 1"""
 
 
-def streaming_monthly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_monthly_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-month revenue, units, lines and distinct customers, maintained by restartable streams."""
-    sink = _replay(spark, tables_dir, "streaming_monthly_kpis", jobs.start_monthly_kpis)
+    sink = _replay(spark, tables_dir, "streaming_monthly_kpis", jobs.start_monthly_kpis, output_dir)
     return jobs.read_monthly_kpis(spark, sink)
 
 
@@ -81,9 +98,9 @@ SELECT {MONTH} AS order_month, CAST(coalesce(sum({REVENUE}), 0) AS DOUBLE) AS re
 FROM order_lines GROUP BY 1"""
 
 
-def streaming_dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_dedupe_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each order line once, its first delivery, appended to a clean lines table by a stream."""
-    sink = _replay(spark, tables_dir, "streaming_dedupe_lines", jobs.start_dedupe)
+    sink = _replay(spark, tables_dir, "streaming_dedupe_lines", jobs.start_dedupe, output_dir)
     return jobs.read_batch_rows(spark, sink, jobs.DEDUPED_SCHEMA)
 
 
@@ -93,9 +110,9 @@ SELECT order_id, line_no, ingested_at, sku_id, line_value_aed FROM (
 WHERE rn = 1"""
 
 
-def streaming_new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_new_customers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer once, when first seen, appended to a table by a stream."""
-    sink = _replay(spark, tables_dir, "streaming_new_customers", jobs.start_new_customers)
+    sink = _replay(spark, tables_dir, "streaming_new_customers", jobs.start_new_customers, output_dir)
     return jobs.read_batch_rows(spark, sink, jobs.NEW_CUSTOMER_SCHEMA)
 
 
@@ -107,9 +124,9 @@ FROM f JOIN order_lines l ON l.user_id = f.user_id AND l.ingested_at = f.first_i
 GROUP BY 1, 2"""
 
 
-def streaming_watermarked_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def streaming_watermarked_hourly_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly revenue with a two-day watermark on purchase time; lines arriving later are dropped."""
-    sink = _replay(spark, tables_dir, "streaming_watermarked_hourly_revenue", jobs.start_watermarked_hourly)
+    sink = _replay(spark, tables_dir, "streaming_watermarked_hourly_revenue", jobs.start_watermarked_hourly, output_dir)
     rows = jobs.read_batch_rows(spark, sink, "window_start timestamp_ntz, window_end timestamp_ntz, "
                                              "lines bigint, revenue double")
     return rows.select("window_start", "window_end", F.col("lines").cast("bigint"), F.col("revenue").cast("double"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.operators import profiles as profile_ops
-from retail_lens.session import new_run_dir
+from retail_lens.session import output_folder
 from retail_lens.sources import storage, tables
 
 
@@ -14,7 +14,7 @@ from retail_lens.sources import storage, tables
 PROFILE_CUTOFF = "2024-01-01 00:00:00"
 
 
-def customer_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_profile_latest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Latest profile version per customer, kept as an upserted current-customer table.
 
     The table first holds the state as of a cutoff; then every customer with
@@ -24,7 +24,7 @@ def customer_profile_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     versions = tables.customer_profiles(spark, tables_dir)
     cutoff = F.lit(PROFILE_CUTOFF).cast("timestamp_ntz")
-    root = f"{new_run_dir(spark, 'customers')}/current"
+    root = f"{output_folder(spark, 'customers', output_dir)}/current"
     storage.upsert(spark, root, profile_ops.latest_profiles(versions.where(F.col("updated_at") < cutoff)),
                    ["user_id"])
     changed = versions.where(F.col("updated_at") >= cutoff).select("user_id").distinct()
@@ -67,11 +67,11 @@ def merge_history(spark: SparkSession, root: str, new_versions: DataFrame) -> Da
     return storage.write_table(merged, target)
 
 
-def customer_profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_profile_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type-2 history of customer attributes, merged into the history table in two time-ordered batches."""
     versions = tables.customer_profiles(spark, tables_dir)
     cutoff = F.lit(PROFILE_CUTOFF).cast("timestamp_ntz")
-    root = f"{new_run_dir(spark, 'customers')}/history"
+    root = f"{output_folder(spark, 'customers', output_dir)}/history"
     merge_history(spark, root, versions.where(F.col("updated_at") < cutoff))
     history = merge_history(spark, root, versions.where(F.col("updated_at") >= cutoff))
     return history.select("user_id", "valid_from", "valid_to", "age", "gender", "nationality_group",

@@ -18,7 +18,7 @@ from retail_lens.operators.filters import apply_filters as filter_lines
 from retail_lens.operators.filters import facet_values as facet_value_rows
 from retail_lens.operators.filters import with_age_group
 from retail_lens.plans.sql_parts import AGE_BAND, MONTH, is_nan, nan_to_null as sql_nan_to_null
-from retail_lens.session import new_run_dir
+from retail_lens.session import output_folder
 from retail_lens.sources import csv_export, storage, tables
 
 KEY_COLUMNS = ["order_id", "line_no", "ingested_at"]
@@ -33,10 +33,13 @@ def prepared_lines(df: DataFrame) -> DataFrame:
     return calendar_features(df).withColumn("age_group", age_band("age"))
 
 
-def prepare_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Derive calendar fields and age bands for every line and write the prepared table."""
+def prepare_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Derive calendar fields and age bands for every line and write the prepared table.
+
+    The table goes to ``output_dir``, or to a fresh folder below ``spark.checkpoint.dir``.
+    """
     prepared = prepared_lines(_lines(spark, tables_dir))
-    table = storage.write_table(prepared, new_run_dir(spark, "prepared_lines"))
+    table = storage.write_table(prepared, output_folder(spark, "prepared_lines", output_dir))
     return table.select(*KEY_COLUMNS, "order_date", "order_month", "day_of_week", "hour_of_day", "age_group")
 
 
@@ -90,11 +93,11 @@ FACET_VALUES_SQL = "\nUNION ALL\n".join(
 EXPORT_SELECTION = {"city": ["Marsa Nahr", "Wadi Sahil"], "department": ["Grocery"]}
 
 
-def export_filtered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_filtered_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export one facet selection as headed UTF-8 CSV and return the file read back."""
     lines = _lines(spark, tables_dir)
     selected = calendar_features(filter_lines(lines, EXPORT_SELECTION))
-    folder = new_run_dir(spark, "export")
+    folder = output_folder(spark, "export", output_dir)
     csv_export.export_csv(selected, folder)
     back = csv_export.read_exported(spark, folder, selected.schema)
     return back.select(*KEY_COLUMNS, "city", "department", "brand", "line_value_aed")
@@ -107,10 +110,10 @@ WHERE city IN ('Marsa Nahr', 'Wadi Sahil') AND department = 'Grocery'"""
 
 # --- De-duplication and corrections ----------------------------------------
 
-def dedupe_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dedupe_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per order line, the latest delivery, with the number of copies; written as a table."""
     deduped = line_ops.dedupe_lines(_lines(spark, tables_dir))
-    table = storage.write_table(deduped, new_run_dir(spark, "deduped_lines"))
+    table = storage.write_table(deduped, output_folder(spark, "deduped_lines", output_dir))
     return table.select(*KEY_COLUMNS, "sku_id", "quantity", "line_value_aed", "copies")
 
 
@@ -134,7 +137,7 @@ def merge_corrections(spark: SparkSession, table_root: str, corrections: DataFra
     return storage.upsert(spark, table_root, changed, line_ops.LINE_KEY)
 
 
-def merge_line_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_line_corrections(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert return, void and reprice corrections into the de-duplicated lines.
 
     The de-duplicated lines are the table's first version; the corrected
@@ -144,7 +147,7 @@ def merge_line_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     base = line_ops.dedupe_lines(_lines(spark, tables_dir), with_copies=False)
     corrections = tables.line_corrections(spark, tables_dir)
-    run = new_run_dir(spark, "corrected_lines")
+    run = output_folder(spark, "corrected_lines", output_dir)
     table_root = f"{run}/lines"
     storage.upsert(spark, table_root, base.withColumn("last_correction_id", F.lit(None).cast("bigint")),
                    line_ops.LINE_KEY)
@@ -203,7 +206,7 @@ FROM m GROUP BY 1"""
 
 # --- Data quality -----------------------------------------------------------
 
-def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every line against the dictionary's rules; one row per line and failed rule.
 
     Lines are split in one write, partitioned by status: failing lines with
@@ -213,7 +216,7 @@ def validate_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     checked = lines.withColumn("failed_rules", quality.failed_rules(lines)).withColumn(
         "status", F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
-    folder = new_run_dir(spark, "validated_lines")
+    folder = output_folder(spark, "validated_lines", output_dir)
     checked.write.mode("overwrite").partitionBy("status").parquet(folder)
     quarantine = spark.read.parquet(folder).where(F.col("status") == "quarantine")
     return quarantine.select(*KEY_COLUMNS, F.explode("failed_rules").alias("rule"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.functions.text import CSV_FIELD, MISSING_TOKENS
-from retail_lens.session import new_run_dir
+from retail_lens.session import output_folder
 from retail_lens.sources import storage, tables, uploads
 
 
@@ -40,7 +40,7 @@ WITH {_CELLS_SQL}
 SELECT upload_id, role, header, position FROM roles"""
 
 
-def load_sales_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_sales_upload(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Typed sales lines from raw extracts; invalid lines quarantined, all lines returned.
 
     One write splits the lines by status: valid lines form the prepared
@@ -48,7 +48,7 @@ def load_sales_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantine.
     """
     loaded = uploads.load_lines(tables.csv_uploads(spark, tables_dir))
-    folder = new_run_dir(spark, "uploaded_lines")
+    folder = output_folder(spark, "uploaded_lines", output_dir)
     with_status = loaded.withColumn("status", F.when(F.col("valid"), F.lit("prepared")).otherwise(F.lit("quarantine")))
     storage.write_table(with_status, folder, partition_by=["status"])
     return spark.read.parquet(folder).drop("status")

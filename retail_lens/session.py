@@ -81,6 +81,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/retail_lens/{job}/{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
+    """``output_dir`` when the caller names one, else a fresh folder for this run."""
+    return output_dir.rstrip("/") if output_dir else new_run_dir(spark, job)
+
+
 def local_path(path: str) -> str | None:
     """The local file-system path behind ``path``, or None for remote stores."""
     if path.startswith("file:"):

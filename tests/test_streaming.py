@@ -59,3 +59,22 @@ def test_crash_inside_a_batch_is_not_seen_and_is_replaced(spark, source):
     assert rows(final.read()) == rows(source)
     months = {r[0] for r in spark.read.parquet(target).select("purchase_month").distinct().collect()}
     assert months == {"2024-01", None}
+
+
+def test_scheduled_load_into_named_table_is_idempotent(spark, small_dir):
+    from retail_lens.plans.arrivals import load_lines_incrementally
+    from retail_lens.sources import tables
+    target = tempfile.mkdtemp(prefix="named-") + "/lines"
+    first = load_lines_incrementally(spark, small_dir, target, days_per_commit=400)
+    again = load_lines_incrementally(spark, small_dir, target, days_per_commit=400)
+    source = tables.order_lines(spark, small_dir)
+    assert first.count() == again.count() == source.count()
+    assert again.exceptAll(source.select(*again.columns)).count() == 0
+
+
+def test_prepared_lines_go_to_the_named_folder(spark, small_dir):
+    from retail_lens.plans.lines import prepare_lines
+    target = tempfile.mkdtemp(prefix="prepared-") + "/t"
+    out = prepare_lines(spark, small_dir, target)
+    written = spark.read.parquet(target)
+    assert out.count() == written.count() and "age_group" in written.columns and "order_date" in written.columns
