@@ -44,30 +44,44 @@ class IncrementalLineLoader:
         self._days: list[dt.date] | None = None
 
     # progress ---------------------------------------------------------------
-    def committed_days(self) -> list[dt.date]:
-        """Days recorded as committed (a marker covers the source days of its range)."""
-        names = storage.list_names(self.spark, f"{self.target}/{PROGRESS}")
+    def committed_ranges(self) -> list[tuple[dt.date, dt.date]]:
+        """Day ranges recorded as committed, one per commit, in order."""
         ranges = []
-        for name in names:
+        for name in storage.list_names(self.spark, f"{self.target}/{PROGRESS}"):
             parts = name.split("_")
             if len(parts) == 2 and all(len(p) == 10 for p in parts):
                 ranges.append((dt.date.fromisoformat(parts[0]), dt.date.fromisoformat(parts[1])))
-        if not ranges:
-            return []
-        return [d for d in self.source_days() if any(lo <= d <= hi for lo, hi in ranges)]
+        return sorted(ranges)
+
+    def last_committed_day(self) -> dt.date | None:
+        ranges = self.committed_ranges()
+        return ranges[-1][1] if ranges else None
+
+    def pending_days(self) -> list[dt.date]:
+        """Days with arrivals after the last committed day, in order.
+
+        Only rows loaded after that day are read (a range filter that parquet
+        statistics prune when the source is clustered by load time), so a
+        scheduled run looks at new arrivals, not the whole history.  One row
+        per calendar day reaches the driver.
+        """
+        last = self.last_committed_day()
+        rows = self.source
+        if last is not None:
+            start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+            rows = rows.where(F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
+        days = (rows.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
+                .distinct().orderBy("d").collect())
+        return [r["d"] for r in days]
 
     def source_days(self) -> list[dt.date]:
-        """Calendar days with arrivals (one row per day: bounded by the calendar, not the data)."""
+        """All calendar days with arrivals (one row per day: bounded by the calendar)."""
         if self._days is None:
             rows = (self.source.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
                     .distinct().orderBy("d").collect())
             self._days = [r["d"] for r in rows]
         return self._days
 
-    def pending_days(self) -> list[dt.date]:
-        done = set(self.committed_days())
-        return [d for d in self.source_days() if d not in done]
-
     # batches ----------------------------------------------------------------
     def write_days(self, days: list[dt.date]) -> None:
         """Write the batches of ``days`` (replacing any earlier partial write of them)."""
@@ -109,7 +123,16 @@ class IncrementalLineLoader:
                                                         StructField("ingest_day", DateType())])
 
     def read(self) -> DataFrame:
-        """The lines table, committed days only, source columns as loaded."""
-        days = [d.isoformat() for d in self.committed_days()]
+        """The lines table, committed days only, source columns as loaded.
+
+        Commits cover consecutive pending days, so the committed days form
+        one range; the filter on the partition column prunes everything else,
+        including a batch that was written but never recorded.
+        """
         table = self.spark.read.schema(self.table_schema()).parquet(self.target)
-        return table.where(F.col("ingest_day").cast("string").isin(days)).drop("purchase_month", "ingest_day")
+        ranges = self.committed_ranges()
+        if not ranges:
+            return table.limit(0).drop("purchase_month", "ingest_day")
+        lo, hi = ranges[0][0], ranges[-1][1]
+        kept = table.where((F.col("ingest_day") >= F.lit(lo)) & (F.col("ingest_day") <= F.lit(hi)))
+        return kept.drop("purchase_month", "ingest_day")
