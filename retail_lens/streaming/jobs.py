@@ -128,13 +128,15 @@ def first_delivery_stream(stream: DataFrame) -> DataFrame:
                     "latest"))
 
 
-def first_delivery_sink(folder: str):
-    """foreachBatch function appending the order lines first delivered in this batch.
-
-    Micro-batches cover whole committed day batches in load order, so a
-    line is new exactly when its first delivery is later than every load
-    time of the earlier micro-batches.  Each micro-batch records that
-    high-water mark beside its rows; a replayed batch rewrites both.
+def first_seen_sink(folder: str, first: str = "ingested_at"):
+    """foreachBatch function appending the keys first seen in this micro-batch.
+
+    The stream's rows carry each key's first load time (``first``) and its
+    latest load time so far (``latest``).  Micro-batches cover whole
+    committed day batches in load order, so a key is new exactly when its
+    first load is later than every load time of the earlier micro-batches.
+    Each micro-batch records that high-water mark beside its rows; a
+    replayed batch rewrites both.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -143,7 +145,7 @@ def first_delivery_sink(folder: str):
         new = batch
         if marks:
             mark = spark.read.parquet(*[f"{folder}/_marks/{n}" for n in marks]).agg(F.max("mark")).scalar()
-            new = batch.where(F.col("ingested_at") > mark)
+            new = batch.where(F.col(first) > mark)
         new.drop("latest").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
         batch.agg(F.max("latest").alias("mark")).write.mode("overwrite").parquet(f"{folder}/_marks/batch_id={batch_id}")
     return write
@@ -151,7 +153,7 @@ def first_delivery_sink(folder: str):
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str):
     builder = (first_delivery_stream(stream).writeStream.outputMode("update")
-               .foreachBatch(first_delivery_sink(sink)))
+               .foreachBatch(first_seen_sink(sink)))
     return run_available(builder, checkpoint)
 
 
@@ -164,7 +166,7 @@ NEW_CUSTOMER_SCHEMA = ("user_id string, first_ingested_at timestamp_ntz, first_o
 
 
 def new_customer_stream(stream: DataFrame) -> DataFrame:
-    """Per customer, the first sighting; the state holds one row per customer seen.
+    """Per customer, the first sighting and latest load; the state holds one row per customer.
 
     ``min`` over a struct led by ``ingested_at`` picks the earliest load,
     then the smallest order id, and separately the smallest non-NULL
@@ -173,34 +175,15 @@ def new_customer_stream(stream: DataFrame) -> DataFrame:
     first_order = F.min(F.struct("ingested_at", "order_id"))
     first_at = F.min(F.struct("ingested_at", F.col("order_datetime").isNull().alias("missing"), "order_datetime"))
     return (stream.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(first_order.alias("a"), first_at.alias("b"))
+            .groupBy("user_id").agg(first_order.alias("a"), first_at.alias("b"), F.max("ingested_at").alias("latest"))
             .select("user_id", F.col("a.ingested_at").alias("first_ingested_at"),
-                    F.col("a.order_id").alias("first_order_id"), F.col("b.order_datetime").alias("first_order_at")))
-
-
-def new_key_sink(folder: str, keys: list[str]):
-    """foreachBatch function appending only rows whose key no earlier batch wrote.
-
-    Batches arrive in load order, so a key's first emission carries its
-    first sighting; later emissions of the same key are dropped.  The
-    anti-join reads only batches before this one, so a replayed batch
-    rewrites the same rows.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = [n for n in list_names(spark, folder) if n.startswith("batch_id=")
-                and int(n.split("=", 1)[1]) < batch_id]
-        new = batch
-        if done:
-            earlier = spark.read.parquet(*[f"{folder}/{n}" for n in done]).select(*keys)
-            new = batch.join(earlier, keys, "left_anti")
-        new.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-    return write
+                    F.col("a.order_id").alias("first_order_id"), F.col("b.order_datetime").alias("first_order_at"),
+                    "latest"))
 
 
 def start_new_customers(stream: DataFrame, sink: str, checkpoint: str):
     builder = (new_customer_stream(stream).writeStream.outputMode("update")
-               .foreachBatch(new_key_sink(sink, ["user_id"])))
+               .foreachBatch(first_seen_sink(sink, "first_ingested_at")))
     return run_available(builder, checkpoint)
 
 
