@@ -122,3 +122,16 @@ def test_watermarked_stream_matches_brute_force(spark, small_dir):
     assert set(got) == set(want)
     for k, (n, rev) in want.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9, abs=1e-6)
+
+
+def test_report_skips_panels_without_roles(spark):
+    from retail_lens.plans.report import executive_report
+    # Made-up two-column extract for the test: only a department and a sales amount.
+    df = spark.createDataFrame([("Grocery", 10.0), ("Bakery", 5.0), ("Grocery", None)], "department string, sales double")
+    rows = executive_report(df).collect()
+    panels = {r.panel for r in rows}
+    assert panels == {"kpis", "department", "department_top_contributor"}
+    kpis = {r.metric: r.value for r in rows if r.panel == "kpis"}
+    assert kpis == {"total_revenue": 15.0, "avg_order_value": 7.5}
+    top = [r for r in rows if r.panel == "department_top_contributor"][0]
+    assert top.key1 == "Grocery" and "**66.7%**" in top.text and top.text.endswith("of sales.")
