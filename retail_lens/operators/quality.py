@@ -43,41 +43,35 @@ def failed_rules(df: DataFrame) -> F.Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs (double columns) and exact distinct non-NULL values.
 
-    NULL and NaN counts come from one global aggregate.  Distinct values come
-    from one unpivot of every column to text, de-duplicated per
-    ``(column, value)`` before counting, so exact distinct counts of all
-    columns share a single shuffle.
+    One scan: every row is unpivoted into ``(column, kind, value as text)``
+    with ``kind`` one of value, null or nan, and counted per distinct triple
+    (partial aggregation collapses repeated values before the shuffle).  The
+    per-column figures are sums over those few groups per column.  -0.0 and
+    0.0 count as one value.
     """
     fields = df.schema.fields
-    counts = []
-    for f in fields:
-        c = F.col(f"`{f.name}`")
-        counts.append(F.count(F.when(c.isNull(), F.lit(1))).alias(f"n_{f.name}"))
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            counts.append(F.count(F.when(F.isnan(c), F.lit(1))).alias(f"x_{f.name}"))
-    totals = df.agg(F.count("*").alias("rows"), *counts)
-    per_column = totals.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col("rows").alias("rows"),
-                 F.col(f"n_{f.name}").alias("nulls"),
-                 (F.col(f"x_{f.name}") if isinstance(f.dataType, (DoubleType, FloatType)) else F.lit(0).cast("bigint"))
-                 .alias("nans"))
-        for f in fields])).alias("p")).select("p.*")
-
-    def text(f):
+
+    def entry(f):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            # NaN is not a value here, and -0.0 equals 0.0 as a number.
-            c = F.when(~F.isnan(c), F.when(c == 0, F.lit(0.0)).otherwise(c))
-        return c.cast("string")
-
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), text(f).alias("v")) for f in fields])).alias("s"))
-    distinct = (stacked.select("s.column_name", "s.v").where(F.col("v").isNotNull()).distinct()
-                .groupBy("column_name").agg(F.count("*").alias("distinct_values")))
-    return (per_column.join(distinct, "column_name", "left")
-            .select("column_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"),
-                    F.col("nans").cast("bigint"),
-                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
+            kind = F.when(c.isNull(), F.lit("null")).when(F.isnan(c), F.lit("nan")).otherwise(F.lit("value"))
+            text = F.when(kind == "value", F.when(c == 0, F.lit(0.0)).otherwise(c)).cast("string")
+        else:
+            kind = F.when(c.isNull(), F.lit("null")).otherwise(F.lit("value"))
+            text = c.cast("string")
+        return F.struct(F.lit(f.name).alias("column_name"), kind.alias("kind"), text.alias("v"))
+
+    stacked = df.select(F.explode(F.array(*[entry(f) for f in fields])).alias("s")).select("s.*")
+    groups = stacked.groupBy("column_name", "kind", "v").agg(F.count("*").alias("n"))
+    per_column = groups.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("kind") == "null", F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("kind") == "nan", F.col("n"))).alias("nans"),
+        F.count(F.when(F.col("kind") == "value", F.lit(1))).alias("distinct_values"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
+    return (names.join(F.broadcast(per_column), "column_name", "left")
+            .select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                     for c in ["rows", "nulls", "nans", "distinct_values"]]))
 
 
 def _norm_text(c):

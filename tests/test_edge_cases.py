@@ -175,3 +175,14 @@ def test_one_city_alone(edge):
     only_a = edge.where(F.col("city") == "A")
     assert ranking.top_groups(only_a, "city", "revenue").first().value == 40
     assert ranking.top_contributor(only_a, "city", "revenue").first().share_pct == 100.0
+
+
+def test_column_profile_counts_nulls_nans_and_signed_zero(spark):
+    from retail_lens.operators.quality import column_profile
+    # Made-up values for the test: NaN, NULL and both signs of zero.
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (float("nan"), None), (None, "A"), (2.5, "a ")],
+                               "x double, t string")
+    got = {r.column_name: (r.rows, r.nulls, r.nans, r.distinct_values) for r in column_profile(df).collect()}
+    assert got == {"x": (5, 1, 1, 2), "t": (5, 1, 0, 3)}
+    empty = {r.column_name: tuple(r)[1:] for r in column_profile(df.limit(0)).collect()}
+    assert empty == {"x": (0, 0, 0, 0), "t": (0, 0, 0, 0)}
