@@ -186,3 +186,19 @@ def test_column_profile_counts_nulls_nans_and_signed_zero(spark):
     assert got == {"x": (5, 1, 1, 2), "t": (5, 1, 0, 3)}
     empty = {r.column_name: tuple(r)[1:] for r in column_profile(df.limit(0)).collect()}
     assert empty == {"x": (0, 0, 0, 0), "t": (0, 0, 0, 0)}
+
+
+def test_month_over_month_and_rolling_with_gaps(spark):
+    from retail_lens.operators.timeseries import month_over_month, rolling_months
+    # Made-up lines for the test: no sales in February, zero revenue in April.
+    rows = [("A", dt.datetime(2024, 1, 5), 10.0), ("A", dt.datetime(2024, 3, 1), 30.0),
+            ("A", dt.datetime(2024, 4, 2), 0.0), ("A", dt.datetime(2024, 5, 9), 50.0),
+            ("B", dt.datetime(2023, 12, 31, 23), 7.0), ("B", dt.datetime(2024, 1, 1), 1.0)]
+    df = spark.createDataFrame(rows, "city string, t timestamp_ntz, v double")
+    mom = {r.order_month: (r.value, r.prev_value, r.growth_pct) for r in month_over_month(df, "t", "v").collect()}
+    assert mom["2024-03"] == (30.0, None, None)
+    assert mom["2024-01"] == (11.0, 7.0, pytest.approx(100 * 4 / 7))
+    assert mom["2024-05"] == (50.0, 0.0, None)
+    roll = {(r.city, r.month): r.rolling_value for r in rolling_months(df, "city", "t", "v", 3).collect()}
+    assert roll[("A", "2024-03")] == 40.0 and roll[("A", "2024-05")] == 80.0
+    assert roll[("B", "2024-01")] == 8.0 and ("A", "2024-02") not in roll
