@@ -202,3 +202,27 @@ def test_month_over_month_and_rolling_with_gaps(spark):
     roll = {(r.city, r.month): r.rolling_value for r in rolling_months(df, "city", "t", "v", 3).collect()}
     assert roll[("A", "2024-03")] == 40.0 and roll[("A", "2024-05")] == 80.0
     assert roll[("B", "2024-01")] == 8.0 and ("A", "2024-02") not in roll
+
+
+def test_as_of_profiles(spark):
+    from retail_lens.operators.profiles import as_of_profiles
+    # Made-up profile versions and lines for the test.
+    versions = spark.createDataFrame([
+        ("u1", dt.datetime(2024, 1, 1), 30, "Female", "G1", 0, "a.example", "pos"),
+        ("u1", dt.datetime(2024, 2, 1), 30, "Female", "G1", 1, "a.example", "app"),
+        ("u1", dt.datetime(2024, 2, 1), 31, "Male", "G1", 1, "a.example", "crm import"),
+    ], "user_id string, updated_at timestamp_ntz, age int, gender string, nationality_group string, "
+       "loyalty_member int, email_domain string, source string")
+    lines = spark.createDataFrame([
+        ("o1", 1, "u1", dt.datetime(2023, 12, 31)),
+        ("o2", 1, "u1", dt.datetime(2024, 1, 15)),
+        ("o3", 1, "u1", dt.datetime(2024, 2, 1)),
+        ("o4", 1, None, dt.datetime(2024, 2, 1)),
+        ("o5", 1, "u1", None),
+    ], "order_id string, line_no int, user_id string, order_datetime timestamp_ntz")
+    got = {r.order_id: (r.profile_updated_at, r.profile_gender, r.profile_loyalty_member)
+           for r in as_of_profiles(lines, versions).collect()}
+    assert got["o1"] == (None, None, None)
+    assert got["o2"] == (dt.datetime(2024, 1, 1), "Female", 0)
+    assert got["o3"] == (dt.datetime(2024, 2, 1), "Male", 1)   # "crm import" sorts after "app"
+    assert got["o4"] == (None, None, None) and got["o5"] == (None, None, None)
