@@ -226,3 +226,26 @@ def test_as_of_profiles(spark):
     assert got["o2"] == (dt.datetime(2024, 1, 1), "Female", 0)
     assert got["o3"] == (dt.datetime(2024, 2, 1), "Male", 1)   # "crm import" sorts after "app"
     assert got["o4"] == (None, None, None) and got["o5"] == (None, None, None)
+
+
+def test_connected_components_on_a_chain(spark):
+    from retail_lens.operators.baskets import connected_components
+    names = [f"n{i:02d}" for i in range(20)]
+    nodes = spark.createDataFrame([(n,) for n in names + ["z1", "z2"]], "node string")
+    # A path n19 - n18 - ... - n00 (many propagation rounds), a separate pair, and an isolated node.
+    edges = spark.createDataFrame([(names[i + 1], names[i]) for i in range(19)] + [("z2", "x9")],
+                                  "src string, dst string")
+    nodes = nodes.unionByName(spark.createDataFrame([("x9",)], "node string"))
+    got = {r.node: r.component for r in connected_components(nodes, edges).collect()}
+    assert all(got[n] == "n00" for n in names)
+    assert got["z2"] == "x9" and got["x9"] == "x9" and got["z1"] == "z1"
+
+
+def test_frequent_pairs_threshold_and_confidence(spark):
+    from retail_lens.operators.baskets import frequent_pairs
+    # Made-up baskets for the test: A+B in three orders, A+C in two, a repeated line in o1.
+    rows = [("o1", "A"), ("o1", "B"), ("o1", "B"), ("o2", "A"), ("o2", "B"), ("o3", "A"), ("o3", "B"),
+            ("o4", "A"), ("o4", "C"), ("o5", "A"), ("o5", "C"), ("o6", None)]
+    lines = spark.createDataFrame(rows, "order_id string, sku_id string")
+    got = [tuple(r) for r in frequent_pairs(lines, min_orders=3, min_support=0.0005).collect()]
+    assert got == [("A", "B", 3, 0.5, 0.6, 1.0)]
