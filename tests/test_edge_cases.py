@@ -249,3 +249,32 @@ def test_frequent_pairs_threshold_and_confidence(spark):
     lines = spark.createDataFrame(rows, "order_id string, sku_id string")
     got = [tuple(r) for r in frequent_pairs(lines, min_orders=3, min_support=0.0005).collect()]
     assert got == [("A", "B", 3, 0.5, 0.6, 1.0)]
+
+
+def test_dedupe_and_corrections(spark):
+    from retail_lens.operators.lines import apply_corrections, dedupe_lines, unmatched_corrections
+    # Made-up lines and corrections for the test.
+    lines = spark.createDataFrame([
+        ("o1", 1, dt.datetime(2024, 1, 1, 10), 0, None, 0.0, 10.0),
+        ("o1", 1, dt.datetime(2024, 1, 1, 10), 0, None, 0.0, 10.0),
+        ("o1", 1, dt.datetime(2024, 1, 3, 10), 0, None, 0.0, 12.0),
+        ("o2", 1, dt.datetime(2024, 1, 2, 10), 0, None, 0.0, 20.0),
+    ], "order_id string, line_no int, ingested_at timestamp_ntz, returned int, return_reason string, "
+       "return_value_aed double, line_value_aed double")
+    corrections = spark.createDataFrame([
+        (1, "o1", 1, dt.datetime(2024, 2, 1), "return", 1, "damaged", 12.0, None, "pos"),
+        (2, "o1", 1, dt.datetime(2024, 2, 1), "reprice", 0, None, None, 9.0, "app"),
+        (3, "o9", 1, dt.datetime(2024, 2, 1), "void", 0, None, None, 0.0, "pos"),
+    ], "correction_id bigint, order_id string, line_no int, corrected_at timestamp_ntz, action string, "
+       "returned int, return_reason string, return_value_aed double, line_value_aed double, source string")
+    base = dedupe_lines(lines)
+    got = {r.order_id: (r.line_value_aed, r.copies) for r in base.collect()}
+    assert got == {"o1": (12.0, 3), "o2": (20.0, 1)}
+    fixed = apply_corrections(base.drop("copies"), corrections)
+    rows = {r.order_id: r for r in fixed.collect()}
+    assert rows["o1"].last_correction_id == 2 and rows["o1"].line_value_aed == 9.0
+    assert rows["o1"].returned == 0 and rows["o1"].return_reason is None and rows["o1"].return_value_aed == 0.0
+    assert rows["o2"].last_correction_id is None and rows["o2"].line_value_aed == 20.0
+    again = apply_corrections(fixed.drop("last_correction_id"), corrections)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in fixed.collect())
+    assert [r.correction_id for r in unmatched_corrections(base, corrections).collect()] == [3]
