@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-#: Text is worked on in pieces of about this many bytes, so the arrays of one piece stay small
-#: whatever the batch size.  A longer text is one piece of its own and is always taken whole.
-PIECE_BYTES = 1 << 20
+#: Text is worked on in pieces of about this many bytes, and at most so many
+#: rows, so the arrays of one piece stay small whatever the batch size.  A longer text is one piece of its own and is always taken whole.
+PIECE_BYTES, PIECE_ROWS = 1 << 20, 1 << 15
 
 _TEXT = "__text"
 
@@ -59,7 +59,8 @@ def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int
     low = 0
     while low < len(texts):
         high = max(low + 1, int(np.searchsorted(ends, ends[low] + limit, "right")) - 1)
-        yield low, min(high, len(texts))
+        high = min(high, low + PIECE_ROWS, len(texts))
+        yield low, high
         low = high
 
 

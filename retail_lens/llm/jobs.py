@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.sources.tables import read_table
 
 from .decontamination import benchmark_overlap
+from .language_id import identify_language, learn_profiles
 from .licenses import NOTICES, PHRASES, license_matches
+from .mixture import mix_sources
+from .packing import pack_documents
+from .personal_data import personal_data
 from .shingle_join import similar_groups
+from .warc_archive import read_archive, write_archive
+from .winnowing import edit_sensitivity
+from .work_tables import WorkTables
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,3 +57,63 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def held_out(doc_id: str = "doc_id"):
+    """A quarter of the documents, chosen by a checksum of their id, on which accuracy is measured."""
+    return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the labels of those that are not held out."""
+    docs = documents(spark, tables_dir)
+    profiles = learn_profiles(docs.where(~held_out()))
+    return (identify_language(docs, profiles, ["doc_id"])
+            .select("doc_id", held_out().alias("held_out"), "lang_pred", "score"))
+
+
+def fingerprint_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of the document with its second half replaced."""
+    return edit_sensitivity(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
+def vocabulary_path() -> str:
+    """The byte-pair rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed sequences of 4,096 tokens."""
+    return pack_documents(documents(spark, tables_dir), vocabulary_path())
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to a content-addressed WARC archive and read back from it."""
+    folder = WorkTables(spark, "archived_pages").folder
+    write_archive(read_table(spark, tables_dir, "pages"), folder, captured="2024-01-01T00:00:00Z")
+    return read_archive(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+#: Kinds counted one by one; the others only appear among all spans.
+COUNTED_KINDS = ["email", "ip", "card", "phone"]
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of e-mail and IP addresses, card, phone and account numbers in every document."""
+    found = personal_data(documents(spark, tables_dir), ["doc_id"])
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counted = F.filter("spans", lambda s: s["kind"].isin(COUNTED_KINDS))
+    return found.select("doc_id", *map(count, COUNTED_KINDS), F.sha2(listed(counted), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A training order of all documents in which small sources are repeated up to twice."""
+    return mix_sources(documents(spark, tables_dir), max_repeats=2.0).select("doc_id", "source", "epoch", "mix_order")
