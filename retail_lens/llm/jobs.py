@@ -12,6 +12,7 @@ from retail_lens.sources.tables import read_table
 from .decontamination import benchmark_overlap
 from .language_id import identify_language, learn_profiles
 from .licenses import NOTICES, PHRASES, license_matches
+from .line_dedup import remove_repeated_lines
 from .mixture import mix_sources
 from .packing import pack_documents
 from .personal_data import personal_data
@@ -117,3 +118,8 @@ def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A training order of all documents in which small sources are repeated up to twice."""
     return mix_sources(documents(spark, tables_dir), max_repeats=2.0).select("doc_id", "source", "epoch", "mix_order")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line exactly or but for one word."""
+    return remove_repeated_lines(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")

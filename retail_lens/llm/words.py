@@ -144,3 +144,22 @@ class WordIndex:
         index = np.minimum(np.searchsorted(self.sorted, hashes[at]), len(self.sorted) - 1)
         same = self.sorted[index] == hashes[at]
         return at[same], index[same]
+
+
+class RangeHashes:
+    """Hashes of any ranges of a run of words, each read off running sums."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.up, self.down = _powers(1 << max(20, (len(hashes) + 1).bit_length()))
+        self.sums = np.append(np.uint64(0), np.cumsum(hashes * self.up[:len(hashes)], dtype=np.uint64))
+
+    def _plain(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        return (self.sums[stop] - self.sums[start]) * self.down[start]
+
+    def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Hash of the words from ``start`` up to ``stop``."""
+        return mix(self._plain(start, stop))
+
+    def without(self, start: np.ndarray, stop: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+        """Hash of the words from ``start`` up to ``stop`` but for the one at ``left_out``."""
+        return mix(self._plain(start, left_out) + self._plain(left_out + 1, stop) * self.up[left_out - start])
