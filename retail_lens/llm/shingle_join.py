@@ -1,9 +1,12 @@
 """Exact Jaccard self-join of documents on their word shingles.
 
-Finding candidates.  Two sets that are similar enough differ in few elements.  Cutting the hash space
-into more parts than they can differ leaves at least one part in which they are equal, so documents
-are filed under a key per part and only documents that share a key can be linked.  The number of
-parts follows from the set's size band.  Documents connected through shared keys form a cluster.
+Finding candidates.  Documents are filed under keys, and only documents that share a key can be linked.
+For a similarity of 0.9 or more, keys miss nothing: two such sets differ in few elements, so cutting
+the hash space into more parts than they can differ leaves a part in which they are equal.  The number
+of parts follows from the set's size band.  Below 0.9 such parts would hold too few shingles to tell
+documents apart; there a key joins several minimum hashes, and the number of keys makes the chance
+that two similar enough sets share none less than one in a million.  Documents connected through
+shared keys form a cluster.
 
 Comparing them.  A cluster's documents are compared in tiles of bounded size.  Within a tile they are
 sorted by size, so the possible partners of a document are the band of slightly larger ones; hashed
@@ -29,8 +32,12 @@ from .work_tables import WorkTables, broadcast_if_small
 #: Growth of set sizes from one size band to the next.
 BAND_RATIO = 1.5
 
-#: Parts that hold at most one shingle say little; so many of them are made up for by extra parts.
-SPARE_PARTS = 2
+#: Lowest percentage at which sets are filed by parts.
+PARTS_FROM = 90
+
+#: Minimum hashes in a key and number of keys below that.  At a Jaccard similarity of 0.8 a key is
+#: shared with a chance of 0.33, so 40 of them all differ with a chance of 1 in 8 million.
+HASHES, KEYS = 5, 40
 
 #: Most documents and shingles in a block of a cluster; a tile compares one or two blocks.
 BLOCK_DOCS, BLOCK_SHINGLES = 2048, 2_000_000
@@ -46,6 +53,27 @@ def band_edges(limit: int = 1 << 40) -> np.ndarray:
     return np.array(edges)
 
 
+def spare_parts(differ: np.ndarray) -> np.ndarray:
+    """Parts that hold at most one shingle say little; so many of them are made up for by extra parts."""
+    return np.minimum(differ, 2 + differ // 25)
+
+
+def hash_keys(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each set, and the set of each key, from its smallest elements under several hashes."""
+    full = np.flatnonzero(sizes)
+    if not len(full):
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    first = (np.cumsum(sizes) - sizes)[full]
+    factors = mix(np.arange(1, HASHES * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+    keys = []
+    for number in range(KEYS):
+        key = np.full(len(full), number, np.uint64)
+        for factor in factors[number * HASHES:(number + 1) * HASHES]:
+            key = mix(key + np.minimum.reduceat(values * factor, first))
+        keys.append(key)
+    return np.concatenate(keys), np.tile(full, KEYS)
+
+
 def part_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of each set, and the set of each key; sets of Jaccard >= percent/100 share at least one.
 
@@ -63,7 +91,7 @@ def part_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
         chosen = top - down >= low
         row, band = full[chosen], (top - down)[chosen]
         differ = (100 - percent) * (edges[band + 1] - 1) // percent
-        parts = differ + 1 + np.minimum(differ, SPARE_PARTS)
+        parts = differ + 1 + spare_parts(differ)
         at = np.repeat(first[row] - np.cumsum(sizes[row]) + sizes[row], sizes[row]) + np.arange(sizes[row].sum())
         own = values[at]
         start = np.cumsum(parts) - parts
@@ -76,7 +104,7 @@ def part_keys(values: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.n
         label = (np.repeat(band, parts) * (1 << 40) + number).astype(np.uint64)
         owner = np.repeat(np.arange(len(row)), parts)
         poor = counts <= 1
-        spare = np.bincount(owner[poor], minlength=len(row)) <= np.minimum(differ, SPARE_PARTS)
+        spare = np.bincount(owner[poor], minlength=len(row)) <= spare_parts(differ)
         use = ~(poor & spare[owner])
         keys.append(mix(sums[ends[1:]] - sums[ends[:-1]] + mix(label))[use])
         owners.append(row[owner[use]])
@@ -89,9 +117,9 @@ _FILED = "kind int, a bigint, b bigint, c bigint, n bigint"
 def _file(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Rows of three kinds for a run of documents ``(id, text)``.
 
-    0: id, two hashes of the shingle set and its size.  1: key and the smallest id filed under it in
-    this batch.  2: that id and another id under the same key.  So a key that a group of copies
-    shares leaves each batch once, however large the group.
+    0: id, two hashes of the shingle set and its size.  Documents of the batch that share keys form a
+    group, named for its smallest id.  2: that id and another of the group.  1: key and the group filed
+    under it.  So a key that many copies share leaves each batch once.
     """
     def rows(kind: int, *columns: np.ndarray) -> pa.RecordBatch:
         full = [pa.array(np.full(len(columns[0]), kind, np.int32))]
@@ -111,7 +139,7 @@ def _file(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Itera
                 [pa.array(np.zeros(high - low, np.int32)), ids.slice(low, high - low),
                  pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), pa.array(sizes)],
                 names=["kind", "a", "b", "c", "n"])
-            key, owner = part_keys(values, sizes, percent)
+            key, owner = part_keys(values, sizes, percent) if percent >= PARTS_FROM else hash_keys(values, sizes)
             keys.append(key)
             owners.append(owner + low)
         if not keys:
@@ -124,10 +152,29 @@ def _file(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Itera
         key, node = key[order], node[order]
         new = np.ones(len(key), bool)
         new[1:] = key[1:] != key[:-1]
-        yield rows(1, key[new], node[new])
         leader = node[new][np.cumsum(new) - 1]
-        links = np.unique(np.stack([leader[~new], node[~new]]), axis=1)
-        yield rows(2, np.ascontiguousarray(links[0]), np.ascontiguousarray(links[1]))
+        nodes, groups = _local_groups(leader[leader != node], node[leader != node])
+        if len(nodes):
+            at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+            node = np.where(nodes[at] == node, groups[at], node)
+        yield rows(1, key[new], node[new])
+        yield rows(2, groups[nodes != groups], nodes[nodes != groups])
+
+
+def _local_groups(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nodes of the edges, in ascending order, and the smallest node connected with each."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for a, b in np.unique(np.stack([one, two]), axis=1).T.tolist():
+        a, b = root(a), root(b)
+        parent[max(a, b)] = min(a, b)
+    nodes = sorted(parent)
+    return np.array(nodes, np.int64), np.array([root(n) for n in nodes], np.int64)
 
 
 def _bitmaps(values: np.ndarray, owner: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -208,8 +255,8 @@ def similar_groups(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     filed = tables.save("filed", docs.mapInArrow(partial(_file, length=length, percent=percent), _FILED))
     rows = filed.where("kind = 0").select(F.col("a").alias("id"), "b", "c", "n")
 
-    by_key = Window.partitionBy("a").orderBy("b")
-    shared = (filed.where("kind = 1").select(F.lag("b").over(by_key).alias("a"), "b").where("a <> b").distinct())
+    shared = (filed.where("kind = 1").select(F.min("b").over(Window.partitionBy("a")).alias("a"), "b")
+              .where("a <> b").distinct())
     near = shared.union(filed.where("kind = 2").select("a", "b").where("a <> b"))
     clusters = connected_components(near, tables, "clusters")
 
