@@ -116,7 +116,7 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, tables: WorkTables) -> D
     candidates = filed.join(tables.save("shared_halves", shared), "key", "left_semi").select("hash").distinct()
     first = tables.save("candidates", distinct.join(candidates, "hash", "left_semi").select("hash", "first"))
     chosen = tables.save("chosen", first.groupBy(F.col("first.id").alias("id")).agg(F.collect_set("first.line").alias("lines")))
-    varied = tables.save("varied", docs.join(broadcast_if_small(chosen), "id").select("text", "lines").mapInArrow(_vary, _VARIANTS))
+    varied = tables.save("varied", docs.join(broadcast_if_small(chosen, first), "id").select("text", "lines").mapInArrow(_vary, _VARIANTS))
     lines = varied.where("place < 0").select("hash", "sequence").dropDuplicates(["hash"])
     variants = varied.select("hash", "key", "place").join(first, "hash")
     variants = tables.save("variants", variants.distinct())
@@ -157,7 +157,7 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     gone = (lines.select("hash", "id", "line").join(broadcast_if_small(repeated), "hash")
             .where(F.col("near") | (F.struct("id", "line") > F.col("first")))
             .groupBy("id").agg(F.collect_set("line").alias("gone")))
-    kept = docs.join(broadcast_if_small(tables.save("gone", gone), 100_000), "id", "left")
+    kept = docs.join(tables.save("gone", gone), "id", "left")
     parts = F.split("text", "\n", -1)
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("gone")), lambda i: F.col("parts")[i])
     return (kept.withColumn("parts", parts)

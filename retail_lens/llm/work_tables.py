@@ -24,6 +24,9 @@ class WorkTables:
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows; else left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= rows else df
+def broadcast_if_small(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; else left to a shuffled join.
+
+    For rows that hold lists, ``counted`` is the table of what the lists hold.
+    """
+    return F.broadcast(df) if (df if counted is None else counted).count() <= BROADCAST_ROWS else df
