@@ -31,3 +31,9 @@ def csv_fields(line: str | Column) -> Column:
 def null_if_missing(value: Column, tokens: list[str] = MISSING_TOKENS) -> Column:
     """NULL for a missing-value token, else the value unchanged (spaces kept)."""
     return F.when(~value.isin(tokens), value)
+
+
+def number(text: Column) -> Column:
+    """A decimal number as double, or NULL; suffixes such as the F in ``12F`` are no part of a number."""
+    plain = F.trim(text)
+    return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), plain.try_cast("double"))

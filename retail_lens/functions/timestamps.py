@@ -1,9 +1,9 @@
 """Timestamp parsing for sales extracts with varying formats.
 
 ISO dates and date-times (space or ``T`` separator) are tried first, then
-the other shapes in order: month-first ``m/d/Y H:M`` before day-first
-``d/m/Y H:M`` (so an ambiguous ``04/09/2024 18:29`` is 9 April), then
-``Mon d, Y``.  Each shape is matched by a regular expression, rewritten to
+the other shapes in order: month-first ``m/d/Y`` before day-first ``d/m/Y``
+(so an ambiguous ``04/09/2024 18:29`` is 9 April), both with an optional time,
+then ``Mon d, Y`` with the month's name in full or short.  Each shape is matched by a regular expression, rewritten to
 ISO text and cast with ``try_cast`` to ``timestamp_ntz``: no step goes
 through the session time zone, so wall-clock times in a daylight-saving gap
 survive, and impossible dates (month 13, 31 April) give NULL.
@@ -16,33 +16,36 @@ from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import col
 
-#: Month abbreviations of the ``Mon d, Y`` shape, January first.
-MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+#: Month names of the ``Mon d, Y`` shape, January first; their first three letters stand for them too.
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december"]
 
 #: Shapes tried after ISO, in order.
 DEFAULT_FORMATS = ["month_first", "day_first", "month_name"]
 
 _ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-_NAMED = r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$"
+_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+_NAMED = r"^([A-Za-z]{3,9}) (\d{1,2}), (\d{4})$"
 
 
-def _iso(year: Column, month: Column, day: Column, hour: Column, minute: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d %02d:%02d:00", year.try_cast("int"), month.try_cast("int"),
-                           day.try_cast("int"), hour.try_cast("int"), minute.try_cast("int"))
+def _iso(year: Column, month: Column, day: Column, *time: Column) -> Column:
+    """The date at the given hour, minute and second, each 0 where its text is empty."""
+    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *[part.try_cast("int") for part in (year, month, day)],
+                           *[F.coalesce(part.try_cast("int"), F.lit(0)) for part in time])
     return text.try_cast("timestamp_ntz")
 
 
 def _slashed(t: Column, month_group: int, day_group: int) -> Column:
     def g(i):
         return F.regexp_extract(t, _SLASHED, i)
-    return F.when(t.rlike(_SLASHED), _iso(g(3), g(month_group), g(day_group), g(4), g(5)))
+    return F.when(t.rlike(_SLASHED), _iso(g(3), g(month_group), g(day_group), g(4), g(5), g(6)))
 
 
 def _named(t: Column) -> Column:
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
-                             F.lower(F.regexp_extract(t, _NAMED, 1)))
-    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit(0), F.lit(0))
+    name = F.lower(F.regexp_extract(t, _NAMED, 1))
+    month = F.greatest(*[F.array_position(F.array(*[F.lit(m) for m in names]), name)
+                         for names in (MONTHS, [m[:3] for m in MONTHS])])
+    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit(0), F.lit(0), F.lit(0))
     return F.when(t.rlike(_NAMED) & (month > 0), parsed)
 
 

@@ -64,7 +64,7 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 3, min_support: float = 0
                     (F.col("orders") / F.col("orders_b")).cast("double").alias("confidence_ba")))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node reachable from it.
 
     Iterative minimum-label propagation with pointer jumping: each round a
@@ -79,7 +79,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))).distinct()
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iterations):
+    changed = 1
+    while changed:
         via_edges = (both.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "nl"), "b")
                      .groupBy(F.col("a").alias("node")).agg(F.min("nl").alias("nl")))
         stepped = (labels.join(via_edges, "node", "left")
@@ -91,10 +92,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
     return labels.select("node", F.col("label").alias("component"))
 
 

@@ -1,13 +1,12 @@
 """Sales-line maintenance: de-duplication and corrections.
 
-The line key is ``(order_id, line_no)``.  Picking one row per key is an
-aggregate (``max_by`` over a struct of the row) rather than a window, so
-Spark combines copies on the map side before the shuffle.
+The line key is ``(order_id, line_no)``; a key has a handful of rows, so one
+sort per key ranks and counts its deliveries.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_KEY = ["order_id", "line_no"]
@@ -20,17 +19,12 @@ def dedupe_lines(lines: DataFrame, keep: str = "latest", with_copies: bool = Tru
     Rows equal in key and ``ingested_at`` are identical copies, so the
     choice is unique.  ``copies`` counts the source rows of the key.
     """
-    others = [c for c in lines.columns if c not in LINE_KEY]
-    row = F.struct(*[F.col(c) for c in others])
-    pick = F.max_by(row, F.col("ingested_at")) if keep == "latest" else F.min_by(row, F.col("ingested_at"))
-    aggs = [pick.alias("r")]
+    copies = Window.partitionBy(*LINE_KEY)
+    order = F.desc("ingested_at") if keep == "latest" else F.asc("ingested_at")
+    ranked = lines.withColumn("__rank", F.row_number().over(copies.orderBy(order)))
     if with_copies:
-        aggs.append(F.count("*").cast("bigint").alias("copies"))
-    out = lines.groupBy(*LINE_KEY).agg(*aggs)
-    cols = [F.col(k) for k in LINE_KEY] + [F.col(f"r.{c}").alias(c) for c in others]
-    if with_copies:
-        cols.append(F.col("copies"))
-    return out.select(*cols).select(*lines.columns, *(["copies"] if with_copies else []))
+        ranked = ranked.withColumn("copies", F.count("*").over(copies))
+    return ranked.where("__rank = 1").drop("__rank")
 
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:

@@ -1,10 +1,7 @@
 """Two-key revenue matrices in long form ``(row, col, value)``.
 
-A matrix covers every observed row key times every observed column key,
-with 0 for empty cells.  Column keys are collected to the driver (a bounded
-list, checked against ``max_columns``) and the cells are produced by Spark's
-pivot, i.e. one conditional sum per column inside a single aggregation; the
-rows are then unpivoted back to long form.  No grid is built by a join.
+A matrix covers every observed row key times every observed column key, with 0 for empty cells.  Lines
+are summed once per pair of keys; the grid is spanned from the keys of those sums.
 """
 
 from __future__ import annotations
@@ -14,41 +11,23 @@ from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import WEEKDAYS, col, hour_of_day, weekday_index
 
-MAX_PIVOT_COLUMNS = 10_000
 
-
-def _observed_columns(df: DataFrame, column: str, max_columns: int) -> list:
-    values = (df.select(column).where(F.col(column).isNotNull()).distinct()
-              .orderBy(column).limit(max_columns + 1).collect())
-    if len(values) > max_columns:
-        raise ValueError(f"{column} has more than {max_columns} values; use a long aggregate instead")
-    return [r[0] for r in values]
-
-
-def pivot_matrix(df: DataFrame, row: str, column: str, measure: str | Column,
-                 max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def pivot_matrix(df: DataFrame, row: str, column: str, measure: str | Column) -> DataFrame:
     """Sum over observed rows x observed columns, 0 for empty cells.
 
     Lines with either key NULL are dropped first.
     """
-    used = df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).select(
-        row, column, col(measure).alias("m"))
-    values = _observed_columns(used, column, max_columns)
-    if not values:
-        return used.select(row, column, F.lit(0.0).alias("value")).limit(0)
-    wide = used.groupBy(row).pivot(column, values).agg(F.coalesce(F.sum("m"), F.lit(0.0)))
-    names = [c for c in wide.columns if c != row]
-    cells = F.array(*[F.struct(F.lit(v).alias("k"), F.col(f"`{n}`").alias("v"))
-                      for v, n in zip(values, names)])
-    out = wide.select(row, F.explode(cells).alias("c"))
-    return out.select(row, F.col("c.k").cast(used.schema[column].dataType).alias(column),
-                      F.coalesce(F.col("c.v"), F.lit(0.0)).cast("double").alias("value"))
+    cells = (df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).groupBy(row, column)
+             .agg(F.coalesce(F.sum(col(measure)), F.lit(0.0)).cast("double").alias("value")))
+    columns = cells.agg(F.collect_set(column)).scalar()
+    grid = cells.select(row).distinct().select(row, F.explode(columns).alias(column))
+    return grid.join(cells, [row, column], "left").select(row, column, F.coalesce("value", F.lit(0.0)).alias("value"))
 
 
 def hour_matrix(df: DataFrame, row: str, timestamp: str, measure: str | Column) -> DataFrame:
     """``pivot_matrix`` of ``row`` by hour of ``timestamp`` (hours are at most 24)."""
     with_hour = df.where(F.col(timestamp).isNotNull()).withColumn("hour_of_day", hour_of_day(timestamp))
-    return pivot_matrix(with_hour, row, "hour_of_day", measure, max_columns=24)
+    return pivot_matrix(with_hour, row, "hour_of_day", measure)
 
 
 def daypart_matrix(df: DataFrame, timestamp: str, measure: str | Column) -> DataFrame:

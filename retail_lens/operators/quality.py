@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from retail_lens.functions.columns import nan_to_null
-from retail_lens.operators.joins import broadcast_if_small
 
 
 def rule_checks(df: DataFrame) -> dict[str, F.Column]:
@@ -85,15 +84,13 @@ CATALOG_ISSUES = ["null_sku", "unknown_sku", "department_mismatch", "category_mi
 def catalog_conformance(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines per catalog issue; all issues listed, 0 when none.
 
-    ``catalog`` is the product master, one row per SKU.  When its row count
-    is within the broadcast bound it is shipped to every line-scan task (the
-    SKU on a tenth of the lines then costs nothing extra); a larger catalog
-    is joined with a shuffle join instead.
+    ``catalog`` is the product master, one row per SKU; Spark broadcasts it
+    when its measured size allows.
     """
     cat = catalog.select(F.col("sku_id").alias("c_sku"), F.col("department").alias("c_department"),
                          F.col("category").alias("c_category"), F.col("brand").alias("c_brand"))
     joined = lines.select("sku_id", "department", "category", "brand").join(
-        broadcast_if_small(cat), F.col("sku_id") == F.col("c_sku"), "left")
+        cat, F.col("sku_id") == F.col("c_sku"), "left")
     matched = F.col("c_sku").isNotNull()
 
     def differs(a, b):

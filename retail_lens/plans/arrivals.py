@@ -19,39 +19,36 @@ from retail_lens.sources import tables
 from retail_lens.streaming import jobs
 from retail_lens.streaming.incremental import IncrementalLineLoader
 
-#: Day batches written per Spark job while catching up on history.
-CATCH_UP_DAYS = 184
-
 
 def _loader(spark: SparkSession, tables_dir: str, run: str) -> IncrementalLineLoader:
-    return IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), f"{run}/lines", CATCH_UP_DAYS)
+    return IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), f"{run}/lines")
 
 
-def load_lines_incrementally(spark: SparkSession, tables_dir: str, output_dir: str,
-                             days_per_commit: int = 1) -> DataFrame:
+def load_lines_incrementally(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Load every pending ingest day of ``order_lines`` into the lines table at ``output_dir``.
 
-    Resumes from the table's progress markers, so it can run on a schedule
-    or be restarted after any failure.  Returns the committed lines.
+    Resumes from the table's progress files, so it can run on a schedule or be restarted after any
+    failure; lines that arrive later on a day already loaded are added.  Returns the lines table.
     """
-    loader = IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), output_dir, days_per_commit)
+    loader = IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), output_dir)
     loader.run()
     return loader.read()
 
 
 def incremental_line_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all lines batch by batch, surviving a clean stop and a stop inside a batch.
+    """Load all lines day by day, surviving a clean stop and stops inside a day.
 
-    Replays the whole history into a fresh lines table: one run stops after
-    three commits, the next dies after writing a batch but before recording
-    it, and a restarted run finishes the load.
+    Replays the whole history into a fresh lines table: one run stops after three days, the next dies
+    with one day staged and another half committed, and a restarted run finishes the load.
     """
     run = new_run_dir(spark, "incremental_load")
     first = _loader(spark, tables_dir, run)
-    first.run(max_commits=3)                       # a run that stops after three commits
-    pending = first.pending_days()
+    first.run(max_days=3)
+    pending = first.pending_days()[:2]
     if pending:
-        first.write_days(pending[:CATCH_UP_DAYS])  # a run that dies before recording progress
+        for day, (rows, name) in first.stage(pending).items():
+            if day == pending[0]:
+                first.plan(day, rows, name)
     restarted = _loader(spark, tables_dir, run)
     restarted.run()
     return restarted.read().select("order_id", "line_no", "ingested_at", "sku_id", "line_value_aed")
@@ -64,7 +61,7 @@ def _replay(spark: SparkSession, tables_dir: str, job: str,
             start: Callable[[DataFrame, str, str], object], output_dir: str | None = None) -> str:
     run = output_folder(spark, job, output_dir)
     loader = _loader(spark, tables_dir, run)
-    days = loader.source_days()
+    days = loader.pending_days()
     lines_dir, sink, checkpoint = f"{run}/lines", f"{run}/sink", f"{run}/checkpoint"
     loader.run(until=days[len(days) // 2] if days else None)
     start(jobs.line_stream(spark, lines_dir, loader.table_schema()), sink, checkpoint)

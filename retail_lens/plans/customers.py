@@ -25,8 +25,9 @@ def customer_profile_latest(spark: SparkSession, tables_dir: str, output_dir: st
     versions = tables.customer_profiles(spark, tables_dir)
     cutoff = F.lit(PROFILE_CUTOFF).cast("timestamp_ntz")
     root = f"{output_folder(spark, 'customers', output_dir)}/current"
-    storage.upsert(spark, root, profile_ops.latest_profiles(versions.where(F.col("updated_at") < cutoff)),
-                   ["user_id"])
+    if storage.read_current(spark, root) is None:
+        storage.upsert(spark, root, profile_ops.latest_profiles(versions.where(F.col("updated_at") < cutoff)),
+                       ["user_id"])
     changed = versions.where(F.col("updated_at") >= cutoff).select("user_id").distinct()
     updates = profile_ops.latest_profiles(versions.join(changed, "user_id", "left_semi"))
     return storage.upsert(spark, root, updates, ["user_id"])

@@ -142,17 +142,19 @@ def merge_line_corrections(spark: SparkSession, tables_dir: str, output_dir: str
 
     The de-duplicated lines are the table's first version; the corrected
     lines are upserted by ``(order_id, line_no)`` as the next version, and
-    corrections that match no line go to a side table.  Re-running the merge
-    with the same corrections leaves the table unchanged.
+    corrections that match no line go to a side table.  Run again into the
+    same folder, it corrects the table that is there, so readers never see
+    corrections vanish.
     """
-    base = line_ops.dedupe_lines(_lines(spark, tables_dir), with_copies=False)
     corrections = tables.line_corrections(spark, tables_dir)
     run = output_folder(spark, "corrected_lines", output_dir)
     table_root = f"{run}/lines"
-    storage.upsert(spark, table_root, base.withColumn("last_correction_id", F.lit(None).cast("bigint")),
-                   line_ops.LINE_KEY)
+    if storage.read_current(spark, table_root) is None:
+        base = line_ops.dedupe_lines(_lines(spark, tables_dir), with_copies=False)
+        storage.upsert(spark, table_root, base.withColumn("last_correction_id", F.lit(None).cast("bigint")),
+                       line_ops.LINE_KEY)
     merged = merge_corrections(spark, table_root, corrections)
-    storage.write_table(line_ops.unmatched_corrections(base, corrections), f"{run}/unmatched_corrections")
+    storage.write_table(line_ops.unmatched_corrections(merged, corrections), f"{run}/unmatched_corrections")
     return merged.select("order_id", "line_no", "returned", "return_reason", "return_value_aed",
                          "line_value_aed", "last_correction_id")
 
@@ -178,7 +180,8 @@ FROM b LEFT JOIN w ON w.order_id = b.order_id AND w.line_no = b.line_no"""
 
 def net_revenue_by_month_after_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue of de-duplicated lines before and after corrections."""
-    base = line_ops.dedupe_lines(_lines(spark, tables_dir), with_copies=False)
+    needed = [*KEY_COLUMNS, "order_datetime", *line_ops.CORRECTED_FIELDS]
+    base = line_ops.dedupe_lines(_lines(spark, tables_dir).select(*needed), with_copies=False)
     # The value before corrections rides along, so one join with the winners suffices.
     with_gross = base.withColumn("gross_value", F.col("line_value_aed"))
     both = line_ops.apply_corrections(with_gross, tables.line_corrections(spark, tables_dir))

@@ -18,7 +18,7 @@ ROLE_SPELLINGS = [
     ("customer_id", 1, ["user id"]),
     ("gender", 0, ["gender", "sex"]),
     ("age", 0, ["age", "age years"]),
-    ("age_group", 0, ["age group", "agegroup"]),
+    ("age_group", 0, ["age group"]),
     ("city", 0, ["city", "location", "region"]),
     ("store_format", 0, ["store format", "format", "store type"]),
     ("department", 0, ["department", "dept"]),

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retail_lens.functions.text import number
 from retail_lens.operators.features import engineer_features
 from retail_lens.sources.roles import resolve_roles
 
@@ -53,7 +54,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     for c in df.columns:
         v = F.trim(F.col(f"`{c}`"))
         checks.append(F.count(F.when(v.isNotNull() & v.try_cast("bigint").isNull(), 1)).alias(f"i_{c}"))
-        checks.append(F.count(F.when(v.isNotNull() & v.try_cast("double").isNull(), 1)).alias(f"d_{c}"))
+        checks.append(F.count(F.when(v.isNotNull() & number(v).isNull(), 1)).alias(f"d_{c}"))
         checks.append(F.count(v).alias(f"n_{c}"))
     counts = df.agg(*checks).first()
     cols = []
@@ -62,7 +63,7 @@ def infer_types(df: DataFrame) -> DataFrame:
         if counts[f"n_{c}"] and counts[f"i_{c}"] == 0:
             cols.append(F.trim(v).cast("bigint").alias(c))
         elif counts[f"n_{c}"] and counts[f"d_{c}"] == 0:
-            cols.append(F.trim(v).cast("double").alias(c))
+            cols.append(number(v).alias(c))
         else:
             cols.append(v.alias(c))
     return df.select(*cols)

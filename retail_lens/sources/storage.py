@@ -73,6 +73,15 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(hpath, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move one file, creating the target's folder."""
+    fs, hsource, jvm = _fs_and_path(spark, source)
+    htarget = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(htarget.getParent())
+    if not fs.rename(hsource, htarget):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, hpath, _ = _fs_and_path(spark, folder)

@@ -17,28 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lens.functions.text import csv_fields, null_if_missing
+from retail_lens.functions.text import csv_fields, null_if_missing, number
 from retail_lens.functions.timestamps import parse_timestamp
-
-#: Accepted header spellings per role, words separated by single spaces.
-#: A role's first tier wins over its second (``user id`` only stands in
-#: for a customer when no customer spelling is present).
-ROLE_SPELLINGS = [
-    ("order_datetime", 0, ["order datetime", "order date", "txn date", "date"]),
-    ("customer_id", 0, ["customer id", "cust id", "customer"]),
-    ("customer_id", 1, ["user id"]),
-    ("gender", 0, ["gender", "sex"]),
-    ("age", 0, ["age", "age years"]),
-    ("city", 0, ["city", "location", "region"]),
-    ("department", 0, ["department", "dept"]),
-    ("category", 0, ["category", "product category"]),
-    ("brand", 0, ["brand"]),
-    ("quantity", 0, ["quantity", "qty", "units"]),
-    ("unit_price", 0, ["unit price after discount aed", "unit price", "price"]),
-    ("discount", 0, ["discount aed", "discount", "promo", "markdown"]),
-    ("line_value", 0, ["line value aed", "net sales", "revenue", "sales", "amount", "total price"]),
-    ("channel", 0, ["channel"]),
-]
+from retail_lens.sources.roles import ROLE_SPELLINGS
 
 #: Roles matched by exact header text only.
 EXACT_ROLES = [("order_id", "order_id")]
@@ -103,9 +84,9 @@ def load_lines(uploads: DataFrame, roles: DataFrame | None = None) -> DataFrame:
 
     raw = {role: field(role) for role in LOADED_ROLES}
     quantity = F.trim(raw["quantity"]).try_cast("int")
-    unit_price = F.trim(raw["unit_price"]).try_cast("double")
-    discount = F.trim(raw["discount"]).try_cast("double")
-    line_value = F.trim(raw["line_value"]).try_cast("double")
+    unit_price = number(raw["unit_price"])
+    discount = number(raw["discount"])
+    line_value = number(raw["line_value"])
     order_datetime = parse_timestamp(raw["order_datetime"])
     has_value = F.col("pos").getItem("line_value").isNotNull()
     has_discount = F.col("pos").getItem("discount").isNotNull()

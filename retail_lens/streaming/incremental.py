@@ -1,27 +1,24 @@
 """Exactly-once loading of arriving sales lines, one ingest day per batch.
 
-The source is taken in ``ingested_at`` order, one calendar day of
-``ingested_at`` per batch.  A batch is written into the lines table under
-its own partition ``ingest_day=D`` (inside ``purchase_month=YYYY-MM``), with
-dynamic partition overwrite, and only then recorded as committed by a marker
-file ``_progress/<first day>_<last day>`` naming the days the commit covers.  On restart the loader skips committed days and
-rewrites any day that was written but not recorded, replacing rather than
-adding its rows: nothing is lost and nothing doubled, whatever the point at
-which a run stopped.  Readers see only committed days.
-
-Each batch reads the source with a range filter on ``ingested_at``: when the
-source is clustered by load time, as an arrivals feed is, parquet statistics
-prune every read to the batch's files.
-
-During a catch-up (many pending days) several consecutive day batches may be
-written by one Spark job (``days_per_commit``); each keeps its own partition,
-and the commit's marker covers exactly those days, so the guarantees are
-unchanged.
+The source is taken in ``ingested_at`` order, one calendar day of ``ingested_at`` per batch.  A day goes
+through three steps, so that a stop at any point loses and doubles nothing:
+
+1. its rows are written to a hidden staging folder, where no reader or stream sees them;
+2. a plan file names the staged folder and its row count: from here on the day will be committed;
+3. the staged files are moved into the lines table and a marker records the day as committed.
+
+A restarted loader finishes planned days by moving the files that are left, and forgets staging
+folders without a plan.  Files in the table therefore never change, and a stream over them counts every
+line once.
+
+A day is looked at again whenever the source holds more rows of it than were committed, as when lines
+arrive late on the current day; only the missing rows are added then.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,90 +28,100 @@ from retail_lens.functions.columns import month_key
 from retail_lens.sources import storage
 
 PROGRESS = "_progress"
+STAGING = "_staging"
+
+#: Days staged by one Spark job when many are pending; each is committed on its own.
+STAGED_TOGETHER = 400
 
 
 class IncrementalLineLoader:
-    """Load ``source`` into the lines table at ``target`` batch by batch."""
+    """Load ``source`` into the lines table at ``target`` day by day."""
 
-    def __init__(self, spark: SparkSession, source: DataFrame, target: str, days_per_commit: int = 1):
+    def __init__(self, spark: SparkSession, source: DataFrame, target: str):
         self.spark = spark
         self.source = source
         self.target = target.rstrip("/")
-        self.days_per_commit = max(1, days_per_commit)
-        self._days: list[dt.date] | None = None
 
     # progress ---------------------------------------------------------------
-    def committed_ranges(self) -> list[tuple[dt.date, dt.date]]:
-        """Day ranges recorded as committed, one per commit, in order."""
-        ranges = []
+    def _entries(self, kind: str) -> list[tuple[dt.date, int, str]]:
+        """Day, row count and staging name of every progress file of one kind."""
+        found = []
         for name in storage.list_names(self.spark, f"{self.target}/{PROGRESS}"):
             parts = name.split("_")
-            if len(parts) == 2 and all(len(p) == 10 for p in parts):
-                ranges.append((dt.date.fromisoformat(parts[0]), dt.date.fromisoformat(parts[1])))
-        return sorted(ranges)
+            if len(parts) == 4 and parts[0] == kind:
+                found.append((dt.date.fromisoformat(parts[1]), int(parts[2]), parts[3]))
+        return sorted(found)
 
-    def last_committed_day(self) -> dt.date | None:
-        ranges = self.committed_ranges()
-        return ranges[-1][1] if ranges else None
+    def committed_rows(self) -> dict[dt.date, int]:
+        """Rows committed so far per day."""
+        rows: dict[dt.date, int] = {}
+        for day, count, _ in self._entries("done"):
+            rows[day] = rows.get(day, 0) + count
+        return rows
 
     def pending_days(self) -> list[dt.date]:
-        """Days with arrivals after the last committed day, in order.
+        """Days of which the source holds more rows than are committed, in order.
 
-        Only rows loaded after that day are read (a range filter that parquet
-        statistics prune when the source is clustered by load time), so a
-        scheduled run looks at new arrivals, not the whole history.  One row
-        per calendar day reaches the driver.
+        One count per calendar day reaches the driver; the scan reads ``ingested_at`` alone.
         """
-        last = self.last_committed_day()
-        rows = self.source
-        if last is not None:
-            start = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-            rows = rows.where(F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
-        days = (rows.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
-                .distinct().orderBy("d").collect())
-        return [r["d"] for r in days]
-
-    def source_days(self) -> list[dt.date]:
-        """All calendar days with arrivals (one row per day: bounded by the calendar)."""
-        if self._days is None:
-            rows = (self.source.select(F.to_date("ingested_at").alias("d")).where(F.col("d").isNotNull())
-                    .distinct().orderBy("d").collect())
-            self._days = [r["d"] for r in rows]
-        return self._days
+        committed = self.committed_rows()
+        counts = (self.source.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count("*").alias("n"))
+                  .where("day is not null").orderBy("day").collect())
+        return [r["day"] for r in counts if r["n"] > committed.get(r["day"], 0)]
 
     # batches ----------------------------------------------------------------
-    def write_days(self, days: list[dt.date]) -> None:
-        """Write the batches of ``days`` (replacing any earlier partial write of them)."""
+    def stage(self, days: list[dt.date]) -> dict[dt.date, tuple[int, str]]:
+        """Write the rows of ``days`` that are not committed yet; returns row count and folder per day."""
         start = dt.datetime.combine(days[0], dt.time())
         end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-        batch = (self.source
-                 .where((F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
-                        & (F.col("ingested_at") < F.lit(end).cast("timestamp_ntz")))
-                 .where(F.to_date("ingested_at").isin([d.isoformat() for d in days]))
-                 .withColumn("purchase_month", month_key("order_datetime"))
-                 .withColumn("ingest_day", F.date_format("ingested_at", "yyyy-MM-dd")))
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("purchase_month", "ingest_day").parquet(self.target))
-
-    def commit_days(self, days: list[dt.date]) -> None:
-        """Record ``days`` (consecutive pending days) as committed with one marker file."""
-        storage.touch(self.spark, f"{self.target}/{PROGRESS}/{days[0].isoformat()}_{days[-1].isoformat()}")
-
-    def run(self, max_commits: int | None = None, until: dt.date | None = None) -> int:
-        """Load pending days in order; stop after ``max_commits`` commits or before ``until``.
-
-        Returns the number of commits made.
+        rows = self.source.where((F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
+                                 & (F.col("ingested_at") < F.lit(end).cast("timestamp_ntz"))
+                                 & F.to_date("ingested_at").isin(days))
+        begun = [day for day in days if day in self.committed_rows()]
+        if begun:
+            known = self._table().where(F.col("ingest_day").isin(begun)).select(*self.source.columns)
+            rows = rows.exceptAll(known)
+        name = uuid.uuid4().hex
+        folder = f"{self.target}/{STAGING}/{name}"
+        (rows.withColumn("purchase_month", month_key("order_datetime"))
+         .withColumn("ingest_day", F.date_format("ingested_at", "yyyy-MM-dd"))
+         .repartition("ingest_day").sortWithinPartitions("ingest_day", "purchase_month")
+         .write.partitionBy("ingest_day", "purchase_month").parquet(folder))
+        staged = self.spark.read.schema(self.table_schema()).parquet(folder)
+        counts = {r["ingest_day"]: r["n"] for r in staged.groupBy("ingest_day").agg(F.count("*").alias("n")).collect()}
+        return {day: (counts.get(day, 0), name) for day in days}
+
+    def plan(self, day: dt.date, rows: int, name: str) -> None:
+        """Decide that the staged rows of ``day`` will be committed."""
+        storage.touch(self.spark, f"{self.target}/{PROGRESS}/plan_{day}_{rows}_{name}")
+
+    def commit(self, day: dt.date, rows: int, name: str) -> None:
+        """Move what is left of the planned files of ``day`` into the table, then record the day."""
+        staged = f"{self.target}/{STAGING}/{name}/ingest_day={day}"
+        for month in storage.list_names(self.spark, staged):
+            for file in storage.list_names(self.spark, f"{staged}/{month}"):
+                storage.move(self.spark, f"{staged}/{month}/{file}", f"{self.target}/{month}/ingest_day={day}/{file}")
+        storage.touch(self.spark, f"{self.target}/{PROGRESS}/done_{day}_{rows}_{name}")
+
+    def recover(self) -> None:
+        """Finish the days that an earlier run planned but did not record."""
+        done = set(self._entries("done"))
+        for entry in self._entries("plan"):
+            if entry not in done:
+                self.commit(*entry)
+
+    def run(self, max_days: int | None = None, until: dt.date | None = None) -> int:
+        """Load pending days in order; stop after ``max_days`` or before ``until``.
+
+        Returns the number of days committed.
         """
-        pending = [d for d in self.pending_days() if until is None or d < until]
-        commits = 0
-        for i in range(0, len(pending), self.days_per_commit):
-            if max_commits is not None and commits >= max_commits:
-                break
-            days = pending[i:i + self.days_per_commit]
-            self.write_days(days)
-            self.commit_days(days)
-            commits += 1
-        return commits
+        self.recover()
+        pending = [d for d in self.pending_days() if until is None or d < until][:max_days]
+        for i in range(0, len(pending), STAGED_TOGETHER):
+            for day, (rows, name) in self.stage(pending[i:i + STAGED_TOGETHER]).items():
+                self.plan(day, rows, name)
+                self.commit(day, rows, name)
+        return len(pending)
 
     # reading ----------------------------------------------------------------
     def table_schema(self) -> StructType:
@@ -122,17 +129,11 @@ class IncrementalLineLoader:
         return StructType(self.source.schema.fields + [StructField("purchase_month", StringType()),
                                                         StructField("ingest_day", DateType())])
 
-    def read(self) -> DataFrame:
-        """The lines table, committed days only, source columns as loaded.
+    def _table(self) -> DataFrame:
+        return self.spark.read.schema(self.table_schema()).parquet(self.target)
 
-        Commits cover consecutive pending days, so the committed days form
-        one range; the filter on the partition column prunes everything else,
-        including a batch that was written but never recorded.
-        """
-        table = self.spark.read.schema(self.table_schema()).parquet(self.target)
-        ranges = self.committed_ranges()
-        if not ranges:
-            return table.limit(0).drop("purchase_month", "ingest_day")
-        lo, hi = ranges[0][0], ranges[-1][1]
-        kept = table.where((F.col("ingest_day") >= F.lit(lo)) & (F.col("ingest_day") <= F.lit(hi)))
-        return kept.drop("purchase_month", "ingest_day")
+    def read(self) -> DataFrame:
+        """The lines table, source columns as loaded."""
+        if not self._entries("done"):
+            return self.source.limit(0)
+        return self._table().drop("purchase_month", "ingest_day")

@@ -1,23 +1,23 @@
 """Structured Streaming jobs over the lines table.
 
 The lines table written by ``IncrementalLineLoader`` is read as a file
-stream: every trigger picks up the files of newly committed day batches, so
-lines arrive in ``ingested_at`` order, batch by batch.  Each job keeps its
-state and progress in a checkpoint folder; a restarted job resumes from it.
+stream: every trigger picks up the files of newly committed days, and files
+never change once they are in the table.  Each job keeps its state and
+progress in a checkpoint folder; a restarted job resumes from it.
 
-Sinks are idempotent: a micro-batch writes its rows to a folder named after
-its batch id with overwrite, so a batch replayed after a failure replaces
-its own output instead of adding to it.
+Sinks are idempotent.  Totals are upserted into a table by window or month.
+Appended rows go to a folder named after the micro-batch with overwrite, so a
+batch replayed after a failure replaces its own output.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_lens.functions.columns import hour_start, month_key, revenue, wall_clock_instant
-from retail_lens.sources.storage import list_names
+from retail_lens.sources import storage
 
 
 def line_stream(spark: SparkSession, lines_dir: str, schema: StructType) -> DataFrame:
@@ -33,16 +33,21 @@ def batch_folder_sink(folder: str):
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    if not any(n.startswith("batch_id=") for n in list_names(spark, folder)):
+    if not any(n.startswith("batch_id=") for n in storage.list_names(spark, folder)):
         return spark.createDataFrame([], schema + ", batch_id int")
     return spark.read.parquet(folder)
 
 
-def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch per key: the current state of an update-mode sink."""
-    row = F.struct(*[F.col(c) for c in updates.columns if c not in keys and c != "batch_id"])
-    latest = updates.groupBy(*keys).agg(F.max_by(row, F.col("batch_id")).alias("r"))
-    return latest.select(*keys, "r.*")
+def upsert_sink(folder: str, keys: list[str]):
+    """foreachBatch function that keeps one current row per key in the table at ``folder``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        storage.upsert(batch.sparkSession, folder, batch, keys)
+    return write
+
+
+def read_upserted(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    table = storage.read_current(spark, folder)
+    return spark.createDataFrame([], schema) if table is None else table
 
 
 def run_available(query_builder, checkpoint: str):
@@ -63,14 +68,13 @@ def hourly_revenue_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_hourly_revenue(stream: DataFrame, sink: str, checkpoint: str):
-    builder = hourly_revenue_stream(stream).writeStream.outputMode("update").foreachBatch(batch_folder_sink(sink))
+    builder = hourly_revenue_stream(stream).writeStream.outputMode("update").foreachBatch(
+        upsert_sink(sink, ["window_start"]))
     return run_available(builder, checkpoint)
 
 
 def read_hourly_revenue(spark: SparkSession, sink: str) -> DataFrame:
-    updates = read_batches(spark, sink, "window_start timestamp_ntz, lines bigint, revenue double")
-    return latest_per_key(updates, ["window_start"]).select(
-        "window_start", F.col("lines").cast("bigint"), F.col("revenue").cast("double"))
+    return read_upserted(spark, sink, "window_start timestamp_ntz, lines bigint, revenue double")
 
 
 # --- monthly KPIs ------------------------------------------------------------
@@ -91,15 +95,13 @@ def monthly_customer_stream(stream: DataFrame) -> DataFrame:
 
 def start_monthly_kpis(stream: DataFrame, sink: str, checkpoint: str) -> None:
     run_available(monthly_totals_stream(stream).writeStream.outputMode("update")
-                  .foreachBatch(batch_folder_sink(f"{sink}/totals")), f"{checkpoint}/totals")
+                  .foreachBatch(upsert_sink(f"{sink}/totals", ["order_month"])), f"{checkpoint}/totals")
     run_available(monthly_customer_stream(stream).writeStream.outputMode("append")
                   .foreachBatch(batch_folder_sink(f"{sink}/customers")), f"{checkpoint}/customers")
 
 
 def read_monthly_kpis(spark: SparkSession, sink: str) -> DataFrame:
-    totals = latest_per_key(read_batches(spark, f"{sink}/totals",
-                                         "order_month string, revenue double, units bigint, lines bigint"),
-                            ["order_month"])
+    totals = read_upserted(spark, f"{sink}/totals", "order_month string, revenue double, units bigint, lines bigint")
     pairs = read_batches(spark, f"{sink}/customers", "order_month string, user_id string")
     customers = pairs.groupBy("order_month").agg(F.count("*").alias("customers"))
     joined = totals.join(customers, totals["order_month"].eqNullSafe(customers["order_month"]), "left")
@@ -113,47 +115,31 @@ def read_monthly_kpis(spark: SparkSession, sink: str) -> DataFrame:
 DEDUPED_SCHEMA = "order_id string, line_no int, ingested_at timestamp_ntz, sku_id string, line_value_aed double"
 
 
+def first_sightings(rows: DataFrame, keys: list[str], first: dict[str, Column]) -> DataFrame:
+    """Each key once, in the micro-batch that first holds it, with the ``first`` aggregates over that batch.
+
+    The state keeps the times of the first and the latest micro-batch per key.  They are equal only
+    while the key is new, whatever the order in which files arrive.
+    """
+    now = F.current_timestamp()  # one value per micro-batch, the same when a batch is replayed
+    return (rows.withColumn("seen", now).groupBy(*keys)
+            .agg(*[c.alias(name) for name, c in first.items()], F.min("seen").alias("since"), F.max("seen").alias("latest"))
+            .where("since = latest").drop("since", "latest"))
+
+
 def first_delivery_stream(stream: DataFrame) -> DataFrame:
-    """Per order line, its earliest delivery and its latest load time so far.
+    """Each order line once, as first delivered.
 
-    The state holds one row per order line seen.  Rows equal in key and
-    ``ingested_at`` are identical, so ``min`` over a struct led by
-    ``ingested_at`` is the first delivery.
+    Rows equal in key and ``ingested_at`` are identical, so ``min`` over a struct led by
+    ``ingested_at`` is the earliest delivery of a micro-batch.
     """
     first = F.min(F.struct("ingested_at", "sku_id", "line_value_aed"))
-    return (stream.groupBy("order_id", "line_no")
-            .agg(first.alias("f"), F.max("ingested_at").alias("latest"))
-            .select("order_id", "line_no", F.col("f.ingested_at").alias("ingested_at"),
-                    F.col("f.sku_id").alias("sku_id"), F.col("f.line_value_aed").alias("line_value_aed"),
-                    "latest"))
-
-
-def first_seen_sink(folder: str, first: str = "ingested_at"):
-    """foreachBatch function appending the keys first seen in this micro-batch.
-
-    The stream's rows carry each key's first load time (``first``) and its
-    latest load time so far (``latest``).  Micro-batches cover whole
-    committed day batches in load order, so a key is new exactly when its
-    first load is later than every load time of the earlier micro-batches.
-    Each micro-batch records that high-water mark beside its rows; a
-    replayed batch rewrites both.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        marks = [n for n in list_names(spark, f"{folder}/_marks") if n.startswith("batch_id=")
-                 and int(n.split("=", 1)[1]) < batch_id]
-        new = batch
-        if marks:
-            mark = spark.read.parquet(*[f"{folder}/_marks/{n}" for n in marks]).agg(F.max("mark")).scalar()
-            new = batch.where(F.col(first) > mark)
-        new.drop("latest").write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
-        batch.agg(F.max("latest").alias("mark")).write.mode("overwrite").parquet(f"{folder}/_marks/batch_id={batch_id}")
-    return write
+    return (first_sightings(stream, ["order_id", "line_no"], {"f": first})
+            .select("order_id", "line_no", "f.ingested_at", "f.sku_id", "f.line_value_aed"))
 
 
 def start_dedupe(stream: DataFrame, sink: str, checkpoint: str):
-    builder = (first_delivery_stream(stream).writeStream.outputMode("update")
-               .foreachBatch(first_seen_sink(sink)))
+    builder = first_delivery_stream(stream).writeStream.outputMode("update").foreachBatch(batch_folder_sink(sink))
     return run_available(builder, checkpoint)
 
 
@@ -166,24 +152,20 @@ NEW_CUSTOMER_SCHEMA = ("user_id string, first_ingested_at timestamp_ntz, first_o
 
 
 def new_customer_stream(stream: DataFrame) -> DataFrame:
-    """Per customer, the first sighting and latest load; the state holds one row per customer.
+    """Each customer once, when first seen.
 
-    ``min`` over a struct led by ``ingested_at`` picks the earliest load,
-    then the smallest order id, and separately the smallest non-NULL
-    purchase time among the rows of that load.
+    ``min`` over a struct led by ``ingested_at`` picks the earliest load, then the smallest order id,
+    and separately the smallest non-NULL purchase time among the rows of that load.
     """
     first_order = F.min(F.struct("ingested_at", "order_id"))
     first_at = F.min(F.struct("ingested_at", F.col("order_datetime").isNull().alias("missing"), "order_datetime"))
-    return (stream.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(first_order.alias("a"), first_at.alias("b"), F.max("ingested_at").alias("latest"))
+    return (first_sightings(stream.where(F.col("user_id").isNotNull()), ["user_id"], {"a": first_order, "b": first_at})
             .select("user_id", F.col("a.ingested_at").alias("first_ingested_at"),
-                    F.col("a.order_id").alias("first_order_id"), F.col("b.order_datetime").alias("first_order_at"),
-                    "latest"))
+                    F.col("a.order_id").alias("first_order_id"), F.col("b.order_datetime").alias("first_order_at")))
 
 
 def start_new_customers(stream: DataFrame, sink: str, checkpoint: str):
-    builder = (new_customer_stream(stream).writeStream.outputMode("update")
-               .foreachBatch(first_seen_sink(sink, "first_ingested_at")))
+    builder = new_customer_stream(stream).writeStream.outputMode("update").foreachBatch(batch_folder_sink(sink))
     return run_available(builder, checkpoint)
 
 

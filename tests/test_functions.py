@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import age_band, revenue
-from retail_lens.functions.text import csv_fields, null_if_missing
+from retail_lens.functions.text import csv_fields, null_if_missing, number
 from retail_lens.functions.timestamps import parse_timestamp
 from retail_lens.sources.roles import resolve_roles
 from retail_lens.sources.uploads import spelling_pattern
@@ -17,11 +17,12 @@ def one(spark, expr, value, ddl="v string"):
 
 def test_timestamp_formats(spark):
     midnight = dt.datetime(2024, 3, 4)
-    for text in ["2024-03-04", "3/4/2024 00:00", "Mar 4, 2024"]:
+    for text in ["2024-03-04", "3/4/2024", "3/4/2024 00:00", "Mar 4, 2024", "March 4, 2024"]:
         assert one(spark, parse_timestamp("v"), text) == midnight
     assert one(spark, parse_timestamp("v"), "13/04/2024 10:30") == dt.datetime(2024, 4, 13, 10, 30)
     assert one(spark, parse_timestamp("v"), "04/09/2024 18:29") == dt.datetime(2024, 4, 9, 18, 29)
     assert one(spark, parse_timestamp("v"), "2024-01-02T03:04:05") == dt.datetime(2024, 1, 2, 3, 4, 5)
+    assert one(spark, parse_timestamp("v"), "3/4/2024 10:30:15") == dt.datetime(2024, 3, 4, 10, 30, 15)
     for bad in ["junk", "soon", "2024-13-45", None]:
         assert one(spark, parse_timestamp("v"), bad) is None
 
@@ -46,6 +47,11 @@ def test_csv_fields_keep_quotes_commas_and_spaces(spark):
     assert one(spark, csv_fields("v"), ",") == ["", ""]
 
 
+def test_numbers_have_no_suffix(spark):
+    assert [one(spark, number(F.col("v")), t) for t in [" 12.5 ", "-1e3", ".5", "12F", "12D", "x", None]] == [
+        12.5, -1000.0, 0.5, None, None, None, None]
+
+
 def test_missing_tokens(spark):
     for token in ["", "NA", "N/A", "null", "NaN", "#N/A", "<NA>"]:
         assert one(spark, null_if_missing(F.col("v")), token) is None

@@ -1,4 +1,4 @@
-"""The day-batch loader: exactly once across clean stops, crashes inside a batch and restarts."""
+"""The day loader and the streams over its table: exactly once across stops, crashes and late arrivals."""
 
 import datetime as dt
 import tempfile
@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from retail_lens.streaming import jobs
 from retail_lens.streaming.incremental import IncrementalLineLoader
 
 SCHEMA = "order_id string, line_no int, order_datetime timestamp_ntz, ingested_at timestamp_ntz, value double"
@@ -36,37 +37,67 @@ def rows(df):
                                               "value").collect())
 
 
+def target_folder():
+    return tempfile.mkdtemp(prefix="lines-") + "/t"
+
+
 def test_stop_and_restart_load_everything_once(spark, source):
-    target = tempfile.mkdtemp(prefix="lines-") + "/t"
-    first = IncrementalLineLoader(spark, source, target, days_per_commit=1)
-    assert first.run(max_commits=2) == 2
+    target = target_folder()
+    first = IncrementalLineLoader(spark, source, target)
+    assert first.run(max_days=2) == 2
     assert rows(first.read()) == rows(source.where(F.to_date("ingested_at") <= dt.date(2024, 1, 2)))
-    again = IncrementalLineLoader(spark, source, target, days_per_commit=1)
+    again = IncrementalLineLoader(spark, source, target)
     again.run()
     assert rows(again.read()) == rows(source)
     assert again.run() == 0
 
 
-def test_crash_inside_a_batch_is_not_seen_and_is_replaced(spark, source):
-    target = tempfile.mkdtemp(prefix="lines-") + "/t"
-    loader = IncrementalLineLoader(spark, source, target, days_per_commit=2)
-    loader.run(max_commits=1)
-    pending = loader.pending_days()
-    loader.write_days(pending[:2])           # written, progress not recorded
-    assert rows(loader.read()) == rows(source.where(F.to_date("ingested_at") <= dt.date(2024, 1, 2)))
-    IncrementalLineLoader(spark, source, target, days_per_commit=1).run()
-    final = IncrementalLineLoader(spark, source, target)
-    assert rows(final.read()) == rows(source)
+def test_lines_that_arrive_later_on_a_loaded_day_are_added(spark, source):
+    target = target_folder()
+    IncrementalLineLoader(spark, source, target).run()
+    more = source.union(spark.createDataFrame([ROWS[0], ("e", 1, at(2), at(4, 23), 5.0)], SCHEMA))
+    later = IncrementalLineLoader(spark, more, target)
+    assert later.run() == 2 and rows(later.read()) == rows(more)
+
+
+def hourly(spark, loader, target):
+    stream = jobs.line_stream(spark, target, loader.table_schema()).withColumnRenamed("value", "line_value_aed")
+    jobs.start_hourly_revenue(stream, f"{target}-sink", f"{target}-checkpoint")
+    return {r.window_start: (r.lines, r.revenue) for r in jobs.read_hourly_revenue(spark, f"{target}-sink").collect()}
+
+
+def test_crash_inside_a_day_is_neither_seen_nor_counted_twice(spark, source):
+    target = target_folder()
+    loader = IncrementalLineLoader(spark, source, target)
+    loader.run(max_days=1)
+    staged = loader.stage(loader.pending_days())      # dies with all days staged and one planned
+    day = min(staged)
+    loader.plan(day, *staged[day])
+    assert rows(loader.read()) == rows(source.where(F.to_date("ingested_at") <= dt.date(2024, 1, 1)))
+    assert hourly(spark, loader, target) == {at(1): (2, 2.0)}
+    IncrementalLineLoader(spark, source, target).run()
+    assert rows(loader.read()) == rows(source)
+    assert hourly(spark, loader, target) == {at(1): (4, 7.0), at(30): (1, 0.0)}
     months = {r[0] for r in spark.read.parquet(target).select("purchase_month").distinct().collect()}
     assert months == {"2024-01", None}
 
 
+def test_a_key_is_kept_when_files_appear_out_of_order(spark):
+    folder = target_folder()
+    schema = "order_id string, line_no int, ingested_at timestamp_ntz, sku_id string, line_value_aed double"
+    for lines in [[("a", 1, at(3), "s", 1.0)], [("b", 1, at(2), "s", 2.0), ("a", 1, at(1), "s", 1.0)]]:
+        spark.createDataFrame(lines, schema).write.mode("append").parquet(folder)
+        jobs.start_dedupe(spark.readStream.schema(schema).parquet(folder), f"{folder}-sink", f"{folder}-checkpoint")
+    got = jobs.read_batch_rows(spark, f"{folder}-sink", jobs.DEDUPED_SCHEMA).collect()
+    assert sorted((r.order_id, r.ingested_at) for r in got) == [("a", at(3)), ("b", at(2))]
+
+
 def test_scheduled_load_into_named_table_is_idempotent(spark, small_dir):
     from retail_lens.plans.arrivals import load_lines_incrementally
     from retail_lens.sources import tables
     target = tempfile.mkdtemp(prefix="named-") + "/lines"
-    first = load_lines_incrementally(spark, small_dir, target, days_per_commit=400)
-    again = load_lines_incrementally(spark, small_dir, target, days_per_commit=400)
+    first = load_lines_incrementally(spark, small_dir, target)
+    again = load_lines_incrementally(spark, small_dir, target)
     source = tables.order_lines(spark, small_dir)
     assert first.count() == again.count() == source.count()
     assert again.exceptAll(source.select(*again.columns)).count() == 0
