@@ -30,28 +30,29 @@ def hour_matrix(df: DataFrame, row: str, timestamp: str, measure: str | Column)
     return pivot_matrix(with_hour, row, "hour_of_day", measure)
 
 
-def daypart_matrix(df: DataFrame, timestamp: str, measure: str | Column) -> DataFrame:
+def daypart_matrix(df: DataFrame, timestamp: str, measure: str | Column, by: tuple[str, ...] = ()) -> DataFrame:
     """Weekday x observed hour, weekdays forced Monday..Sunday.
 
     Empty cells of a weekday that has lines are 0; every cell of a weekday
-    without lines is NULL.  One aggregation per hour with fourteen
+    without lines is NULL.  With ``by``, one such matrix per value of those
+    columns, over the hours observed for it.  One aggregation per hour with fourteen
     conditional aggregates, then unpivoted.
     """
     m = col(measure)
     dated = df.where(F.col(timestamp).isNotNull()).select(
-        hour_of_day(timestamp).alias("hour_of_day"), weekday_index(timestamp).alias("d"), m.alias("m"))
+        *by, hour_of_day(timestamp).alias("hour_of_day"), weekday_index(timestamp).alias("d"), m.alias("m"))
     aggs = []
     for i in range(7):
         aggs.append(F.sum(F.when(F.col("d") == i, F.col("m"))).alias(f"s{i}"))
         aggs.append(F.count(F.when(F.col("d") == i, F.lit(1))).alias(f"n{i}"))
-    per_hour = dated.groupBy("hour_of_day").agg(*aggs)
-    # Whether a weekday has any line at all: a window over the (at most 24) hour rows.
-    everywhere = Window.partitionBy()
+    per_hour = dated.groupBy(*by, "hour_of_day").agg(*aggs)
+    # Whether a weekday has any line at all: a window over the (at most 24) hour rows of a matrix.
+    everywhere = Window.partitionBy(*by)
     totals = per_hour.select("*", *[F.sum(f"n{i}").over(everywhere).alias(f"t{i}") for i in range(7)])
     days = F.array(*[
         F.struct(F.lit(i).alias("day_index"), F.lit(name).alias("day_of_week"),
                  F.when(F.col(f"t{i}") > 0, F.coalesce(F.col(f"s{i}"), F.lit(0.0))).alias("value"))
         for i, name in enumerate(WEEKDAYS)])
-    return (totals.select("hour_of_day", F.explode(days).alias("c"))
-            .select(F.col("c.day_index").cast("int").alias("day_index"), "c.day_of_week",
+    return (totals.select(*by, "hour_of_day", F.explode(days).alias("c"))
+            .select(*by, F.col("c.day_index").cast("int").alias("day_index"), "c.day_of_week",
                     "hour_of_day", F.col("c.value").cast("double").alias("value")))

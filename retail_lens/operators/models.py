@@ -11,22 +11,17 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import nan_to_null, revenue
 
 
-def spread_for_training(df: DataFrame) -> DataFrame:
-    """Give iterative training at least one partition per core.
-
-    Model fitting passes over its input many times; an input with fewer
-    partitions than the cluster's default parallelism (a small table, or a
-    shuffle that adaptive execution coalesced) is spread round-robin.
-    Large inputs already have more partitions and are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+def spread_for_training(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows dealt by key and sorted, so that fitting starts from the same layout however they are stored."""
+    parts = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
 def rfm_features(lines: DataFrame) -> DataFrame:
@@ -37,7 +32,7 @@ def rfm_features(lines: DataFrame) -> DataFrame:
                          F.count_distinct("order_id").alias("frequency"),
                          F.coalesce(F.sum(revenue()), F.lit(0.0)).alias("monetary")))
     as_of = lines.agg(F.max("order_datetime")).scalar()
-    recency = F.coalesce(F.datediff(F.to_date(as_of), F.to_date("last_at")), F.lit(-1))
+    recency = F.datediff(F.to_date(as_of), F.to_date("last_at"))
     return per_customer.select("user_id", recency.cast("int").alias("recency_days"),
                                F.col("frequency").cast("bigint"), F.col("monetary").cast("double"))
 
@@ -46,21 +41,24 @@ def segment_customers(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means segments on log-scaled, standardised RFM features.
 
     Returns ``(user_id, recency_days, frequency, monetary, segment)``;
-    segments are renumbered by mean spend, 0 = highest.
+    segments are renumbered by mean spend, 0 = highest.  Customers without a
+    dated purchase have no recency: they are not clustered and get segment ``k``.
     """
-    rfm = rfm_features(lines)
-    logged = rfm.select("*", F.log1p(F.greatest(F.col("recency_days"), F.lit(0))).alias("r"),
+    everyone = rfm_features(lines)
+    rfm = everyone.where(F.col("recency_days").isNotNull())
+    logged = rfm.select("*", F.log1p("recency_days").alias("r"),
                         F.log1p("frequency").alias("f"), F.log1p(F.greatest("monetary", F.lit(0.0))).alias("m"))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
-    logged = spread_for_training(logged)
+    logged = spread_for_training(logged, ["user_id"])
     scored = pipe.fit(logged).transform(logged)
     spend = scored.groupBy("cluster").agg(F.avg("monetary").alias("spend"))
     order = spend.select("cluster", (F.row_number().over(Window.orderBy(F.desc("spend"), "cluster")) - 1)
                          .cast("int").alias("segment"))
     return (scored.join(F.broadcast(order), "cluster")
-            .select("user_id", "recency_days", "frequency", "monetary", "segment"))
+            .select("user_id", "recency_days", "frequency", "monetary", "segment")
+            .unionByName(everyone.where(F.col("recency_days").isNull()).withColumn("segment", F.lit(k))))
 
 
 CATEGORICAL = ["channel", "store_format", "department", "payment_method", "delivery_type", "device_type",
@@ -75,7 +73,7 @@ def return_features(lines: DataFrame) -> DataFrame:
     cols += [F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)).alias(c) for c in NUMERIC]
     split = (F.abs(F.xxhash64("order_id")) % 5 == 0).alias("is_test")
     return lines.where(F.col("returned").isin(0, 1)).select(
-        *cols, F.col("returned").cast("double").alias("label"), split)
+        "order_id", "line_no", *cols, F.col("returned").cast("double").alias("label"), split)
 
 
 def train_return_model(lines: DataFrame):
@@ -84,30 +82,34 @@ def train_return_model(lines: DataFrame):
     Orders are split 80/20 by a hash of ``order_id`` (lines of one order stay
     together).  Returns ``(model, test_predictions)``.
     """
-    data = spread_for_training(return_features(lines))
+    data = spread_for_training(return_features(lines), ["order_id", "line_no"]).persist()
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_ix" for c in CATEGORICAL],
                             handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                             outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + NUMERIC, outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[indexer, encoder, assembler, scaler, lr]).fit(data.where(~F.col("is_test")))
-    return model, model.transform(data.where(F.col("is_test")))
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01)
+    train = data.where(~F.col("is_test"))
+    rate = train.agg(F.avg("label")).first()[0] or 0.5
+    weighted = train.withColumn("weight", F.when(F.col("label") == 1, 0.5 / rate).otherwise(0.5 / max(1 - rate, 1e-9)))
+    model = Pipeline(stages=[indexer, encoder, assembler, scaler, lr]).fit(weighted)
+    data.unpersist()
+    return model, model.transform(return_features(lines).where(F.col("is_test")))
 
 
-def return_model_report(lines: DataFrame) -> DataFrame:
-    """Held-out quality of the return classifier: ``(metric, value)`` rows."""
-    spark = lines.sparkSession
+def return_scores(lines: DataFrame) -> DataFrame:
+    """Held-out lines with their predicted return score and the model's quality.
+
+    Rows ``(order_id, line_no, returned, score, test_auc)``.  Both classes weigh the same in training,
+    so 0.5 separates likelier from less likely returns; ``test_auc`` near 0.5 says that the attributes
+    do not tell returns apart.
+    """
     _, test = train_return_model(lines)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                         metricName="areaUnderROC").evaluate(test)
-    stats = test.agg(F.count("*").alias("test_rows"), F.avg("label").alias("test_return_rate"),
-                     F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("test_accuracy")).first()
-    rows = [("test_auc", float(auc)), ("test_rows", float(stats["test_rows"])),
-            ("test_return_rate", float(stats["test_return_rate"] or 0.0)),
-            ("test_accuracy", float(stats["test_accuracy"] or 0.0))]
-    return spark.createDataFrame(rows, "metric string, value double")
+    return test.select("order_id", "line_no", F.col("label").cast("int").alias("returned"),
+                       vector_to_array("probability")[1].alias("score"), F.lit(float(auc)).alias("test_auc"))
 
 
 def monthly_forecast(lines: DataFrame, key: str = "department", horizon: int = 3) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lens.functions.columns import col, desc_then_key, round_half_even_text, sum0
+from retail_lens.functions.columns import col, desc_then_key, revenue, round_half_even_text, sum0
 
 
 def grouped_sums(df: DataFrame, key: str, measure: str | Column, value: str = "value") -> DataFrame:
@@ -187,3 +187,27 @@ def top_n_per_group(df: DataFrame, group: str, key: str, measure: str | Column,
     return (sums.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= n)
             .select(group, "rank", key, F.col("value").cast("double").alias("value")))
+
+
+def catalog_segments(lines: DataFrame, catalog: DataFrame, core_share: float = 0.8) -> DataFrame:
+    """Catalog products ranked by revenue, sold or not, with their segment.
+
+    ``core`` products are those before which less than ``core_share`` of all revenue is earned, the
+    first always; other sold ones are ``tail``, the rest ``unsold``.  Windows run over the catalog,
+    whose size does not grow with sales.
+    """
+    sales = lines.where(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
+        F.round(F.coalesce(F.sum(revenue()), F.lit(0.0)), 2).alias("revenue"),
+        F.coalesce(F.sum(F.col("quantity").cast("bigint")), F.lit(0)).alias("units"),
+        F.max("order_datetime").alias("last_sold_at"), F.lit(True).alias("sold"))
+    products = catalog.select("sku_id").join(sales, "sku_id", "left").fillna({"revenue": 0.0, "units": 0})
+    order = Window.orderBy(F.desc("revenue"), "sku_id")
+    ranked = products.withColumns({
+        "rank": F.row_number().over(order).cast("int"),
+        "upto": F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "total": F.sum("revenue").over(Window.partitionBy())})
+    core = (F.col("rank") == 1) | (F.col("upto") - F.col("revenue") < core_share * F.col("total"))
+    return ranked.select(
+        "sku_id", "revenue", F.col("units").cast("bigint"), "last_sold_at", "rank",
+        F.when(F.col("total") != 0, 100 * F.col("upto") / F.col("total")).alias("cumulative_pct"),
+        F.when(F.col("sold").isNull(), "unsold").when(core, "core").otherwise("tail").alias("segment"))

@@ -510,3 +510,38 @@ SELECT CAST(row_number() OVER (ORDER BY value DESC, department ASC NULLS LAST) A
 FROM (SELECT department, CAST(coalesce(sum({REVENUE}), 0) AS DOUBLE) AS value FROM order_lines
       WHERE city IN ('Marsa Nahr', 'Wadi Sahil') GROUP BY department)
 ORDER BY value DESC, department ASC NULLS LAST LIMIT 15"""
+
+
+def weekday_hour_matrix_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weekday x hour matrix of every city, as the city facet would show it."""
+    lines = tables.order_lines(spark, tables_dir).where(F.col("city").isNotNull())
+    return matrices.daypart_matrix(lines, "order_datetime", revenue(), by=("city",))
+
+
+WEEKDAY_HOUR_MATRIX_BY_CITY_SQL = f"""
+WITH d AS (SELECT city, CAST(isodow(order_datetime) - 1 AS INTEGER) AS d, CAST(hour(order_datetime) AS INTEGER) AS h,
+                  {REVENUE} AS v FROM order_lines WHERE city IS NOT NULL AND order_datetime IS NOT NULL),
+cells AS (SELECT city, d, h, coalesce(sum(v), 0) AS v FROM d GROUP BY ALL),
+days AS (SELECT DISTINCT city, d FROM d), hours AS (SELECT DISTINCT city, h FROM d)
+SELECT hours.city, CAST(i AS INTEGER) AS day_index, dayname(DATE '2024-01-01' + CAST(i AS INTEGER)) AS day_of_week,
+       hours.h AS hour_of_day, CAST(CASE WHEN days.d IS NOT NULL THEN coalesce(cells.v, 0) END AS DOUBLE) AS value
+FROM hours CROSS JOIN range(7) t(i) LEFT JOIN days ON days.city = hours.city AND days.d = i
+LEFT JOIN cells ON cells.city = hours.city AND cells.d = i AND cells.h = hours.h"""
+
+
+def sku_tail_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog product with its sales, rank and segment: core products earn the first 80% of revenue."""
+    return ranking.catalog_segments(tables.order_lines(spark, tables_dir), tables.sku_catalog(spark, tables_dir))
+
+
+SKU_TAIL_REVIEW_SQL = f"""
+WITH s AS (SELECT sku_id, round(coalesce(sum({REVENUE}), 0), 2) AS revenue, coalesce(sum(quantity), 0) AS units,
+                  max(order_datetime) AS last_sold_at FROM order_lines GROUP BY 1),
+c AS (SELECT c.sku_id, coalesce(s.revenue, 0) AS revenue, coalesce(s.units, 0) AS units, s.last_sold_at,
+             s.sku_id IS NOT NULL AS sold FROM sku_catalog c LEFT JOIN s USING (sku_id)),
+r AS (SELECT *, row_number() OVER w AS rank, sum(revenue) OVER (w ROWS UNBOUNDED PRECEDING) AS upto,
+             sum(revenue) OVER () AS total FROM c WINDOW w AS (ORDER BY revenue DESC, sku_id))
+SELECT sku_id, CAST(revenue AS DOUBLE) AS revenue, CAST(units AS BIGINT) AS units, last_sold_at,
+       CAST(rank AS INTEGER) AS rank, CASE WHEN total <> 0 THEN 100 * upto / total END AS cumulative_pct,
+       CASE WHEN NOT sold THEN 'unsold' WHEN rank = 1 OR upto - revenue < 0.8 * total THEN 'core' ELSE 'tail' END AS segment
+FROM r"""

@@ -14,8 +14,8 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def return_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train a return classifier on 80% of orders and report its quality on the other 20%."""
-    return models.return_model_report(tables.order_lines(spark, tables_dir))
+    """Score the lines of a fifth of the orders for returns with a classifier trained on the others."""
+    return models.return_scores(tables.order_lines(spark, tables_dir))
 
 
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

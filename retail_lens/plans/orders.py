@@ -61,6 +61,20 @@ SELECT order_month, CAST(avg(is_new) AS DOUBLE) AS new_customer_share, CAST(coun
 FROM x GROUP BY 1"""
 
 
+#: The cities of the filtered new-customer share.
+SHARE_CITIES = ["Marsa Nahr", "Wadi Sahil"]
+
+
+def filtered_new_customer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New-customer share by month within a city selection; a first purchase is the first within it."""
+    selected = _lines(spark, tables_dir).where(F.col("city").isin(SHARE_CITIES))
+    return orders.new_customer_share(orders.first_purchase_flags(orders.order_rollup(selected, measure=revenue())))
+
+
+FILTERED_NEW_CUSTOMER_SHARE_SQL = NEW_CUSTOMER_SHARE_BY_MONTH_SQL.replace(
+    "FROM order_lines WHERE", "FROM order_lines WHERE city IN ('Marsa Nahr', 'Wadi Sahil') AND")
+
+
 def _histogram_sql(column: str) -> str:
     return f"""
 WITH o AS ({ORDER_ROLLUP_SQL}),

@@ -77,7 +77,8 @@ class IncrementalLineLoader:
         rows = self.source.where((F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
                                  & (F.col("ingested_at") < F.lit(end).cast("timestamp_ntz"))
                                  & F.to_date("ingested_at").isin(days))
-        begun = [day for day in days if day in self.committed_rows()]
+        committed = self.committed_rows()
+        begun = [day for day in days if day in committed]
         if begun:
             known = self._table().where(F.col("ingest_day").isin(begun)).select(*self.source.columns)
             rows = rows.exceptAll(known)

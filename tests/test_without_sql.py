@@ -50,18 +50,31 @@ def test_segments_cover_every_customer(spark, small_dir):
     customers = duckdb_result(small_dir, "SELECT count(DISTINCT user_id) AS n FROM order_lines").n[0]
     rows = seg.collect()
     assert len(rows) == customers and len({r.user_id for r in rows}) == customers
-    assert {r.segment for r in rows} <= set(range(4))
+    assert {r.segment for r in rows} <= set(range(5))
     spend = {}
     for r in rows:
         spend.setdefault(r.segment, []).append(r.monetary)
-    means = [np.mean(spend[s]) for s in sorted(spend)]
+    means = [np.mean(spend[s]) for s in sorted(spend) if s < 4]
     assert means == sorted(means, reverse=True)
 
 
-def test_return_model_held_out(spark, small_dir):
-    metrics = {r.metric: r.value for r in models.return_propensity_model(spark, small_dir).collect()}
-    assert metrics["test_rows"] > 0 and 0.0 <= metrics["test_auc"] <= 1.0
-    assert metrics["test_accuracy"] >= 1 - metrics["test_return_rate"] - 0.05
+def test_segments_do_not_depend_on_partitioning(spark, small_dir):
+    from retail_lens.operators.models import segment_customers
+    from retail_lens.sources.tables import order_lines
+    lines = order_lines(spark, small_dir)
+    one, two = (segment_customers(x).select("user_id", "segment") for x in (lines, lines.repartition(7)))
+    assert one.exceptAll(two).count() == 0
+
+
+def test_return_scores_find_a_known_signal(spark, small_dir):
+    from pyspark.sql import functions as F
+    from retail_lens.operators.models import return_scores
+    from retail_lens.sources.tables import order_lines
+    # Made-up labels for the test: lines of one channel are returned.
+    lines = order_lines(spark, small_dir).withColumn("returned", (F.coalesce("channel", F.lit("")) == "Web").cast("int"))
+    rows = return_scores(lines).collect()
+    assert rows and rows[0].test_auc > 0.95
+    assert all((r.score > 0.5) == (r.returned == 1) for r in rows)
 
 
 def test_forecast_matches_least_squares(spark, small_dir):
