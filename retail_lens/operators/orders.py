@@ -2,9 +2,7 @@
 
 Orders and customers grow with the data, so nothing here is broadcast by
 assumption: joins on customer are shuffle joins that adaptive execution may
-turn into broadcasts from measured sizes, and a customer with a very large
-share of the orders is handled by the skew-join split rather than by one
-window partition.
+turn into broadcasts from measured sizes.
 """
 
 from __future__ import annotations

@@ -74,7 +74,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move one file, creating the target's folder."""
+    """Move a file or folder to a name that is free, creating the folder above it."""
     fs, hsource, jvm = _fs_and_path(spark, source)
     htarget = jvm.org.apache.hadoop.fs.Path(target)
     fs.mkdirs(htarget.getParent())

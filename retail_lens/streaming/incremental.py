@@ -98,10 +98,14 @@ class IncrementalLineLoader:
 
     def commit(self, day: dt.date, rows: int, name: str) -> None:
         """Move what is left of the planned files of ``day`` into the table, then record the day."""
-        staged = f"{self.target}/{STAGING}/{name}/ingest_day={day}"
-        for month in storage.list_names(self.spark, staged):
-            for file in storage.list_names(self.spark, f"{staged}/{month}"):
-                storage.move(self.spark, f"{staged}/{month}/{file}", f"{self.target}/{month}/ingest_day={day}/{file}")
+        staged, target = f"{self.target}/{STAGING}/{name}/ingest_day={day}", f"{self.target}/ingest_day={day}"
+        months = storage.list_names(self.spark, staged)
+        if months and not storage.list_names(self.spark, target):
+            storage.move(self.spark, staged, target)  # a new day: its folder as a whole
+        else:
+            for month in months:
+                for file in storage.list_names(self.spark, f"{staged}/{month}"):
+                    storage.move(self.spark, f"{staged}/{month}/{file}", f"{target}/{month}/{file}")
         storage.touch(self.spark, f"{self.target}/{PROGRESS}/done_{day}_{rows}_{name}")
 
     def recover(self) -> None:
