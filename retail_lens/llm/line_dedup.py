@@ -64,33 +64,40 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["id", "line", "words", "hash", "halves"])
 
 
-_VARIANTS = "hash bigint, key bigint, place int, sequence array<bigint>"
+_VARIANTS = "id bigint, line int, hash bigint, key bigint, place int, sequence array<bigint>"
 
 
 def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen lines of each text ``(text, lines)`` with every word left out in turn.
+    """The chosen lines of each text ``(id, text, lines)`` with every word left out in turn.
 
-    ``place`` is the word left out; -1 marks the whole line, which also carries its words.
+    ``place`` is the word left out; -1 marks the whole line, which also carries its words.  Lines are
+    chosen by number and hash, as texts that share an id may have different lines at a number.
     """
     for batch in batches:
-        texts, chosen = texts_of(batch.column(0)), batch.column(1)
+        ids, texts, chosen = batch.column(0), texts_of(batch.column(1)), batch.column(2)
         for low, high in pieces(texts):
-            lines, owner, number = _lines(texts.slice(low, high - low))
-            first = np.searchsorted(owner, np.arange(high - low))
+            lines, owner, _ = _lines(texts.slice(low, high - low))
+            first = np.searchsorted(owner, np.arange(high - low + 1))
             wanted = chosen.slice(low, high - low)
-            at = np.repeat(first, np.asarray(wanted.value_lengths())) + np.asarray(wanted.flatten())
-            words = split_words(lines.take(pa.array(at)), NOT_BLANK)
+            text = np.repeat(np.arange(high - low), np.asarray(wanted.value_lengths()))
+            number, expected = (np.asarray(wanted.flatten().field(name)) for name in ("line", "hash"))
+            there = first[text] + number < first[text + 1]
+            text, number, expected = text[there], number[there], expected[there]
+            words = split_words(lines.take(pa.array(first[text] + number)), NOT_BLANK)
             start, stop, size = words.first[:-1], words.first[1:], words.counts
             ranges, line = RangeHashes(words.hashes), words.owners()
             whole = ranges.of(start, stop)
             left_out = np.arange(len(words.hashes))
             keys = ranges.without(start[line], stop[line], left_out)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(whole, whole[line]).view(np.int64)), pa.array(np.append(whole, keys).view(np.int64)),
+            rows = np.append(np.arange(len(size)), line)
+            varied = pa.RecordBatch.from_arrays(
+                [ids.take(pa.array(text[rows] + low)), pa.array(number[rows].astype(np.int32)),
+                 pa.array(whole[rows].view(np.int64)), pa.array(np.append(whole, keys).view(np.int64)),
                  pa.array(np.append(np.full(len(size), -1), left_out - start[line]).astype(np.int32)),
                  pa.concat_arrays([list_array(words.hashes.view(np.int64), size),
                                    pa.nulls(len(line), pa.list_(pa.int64()))])],
-                names=["hash", "key", "place", "sequence"])
+                names=["id", "line", "hash", "key", "place", "sequence"])
+            yield varied.filter(pa.array((whole.view(np.int64) == expected)[rows]))
 
 
 def within_one_word(one: list[int], two: list[int]) -> bool:
@@ -113,23 +120,23 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, tables: WorkTables) -> D
     """Hashes of the lines that differ by one word from a line whose first place is earlier."""
     filed = distinct.select("hash", F.explode("halves").alias("key"))
     shared = filed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
-    candidates = filed.join(tables.save("shared_halves", shared), "key", "left_semi").select("hash").distinct()
-    first = tables.save("candidates", distinct.join(candidates, "hash", "left_semi").select("hash", "first"))
-    chosen = tables.save("chosen", first.groupBy(F.col("first.id").alias("id")).agg(F.collect_set("first.line").alias("lines")))
-    varied = tables.save("varied", docs.join(broadcast_if_small(chosen, first), "id").select("text", "lines").mapInArrow(_vary, _VARIANTS))
+    candidates = filed.join(tables.save("shared_halves", shared).hint("merge"), "key", "left_semi").select("hash").distinct()
+    first = tables.save("candidates", distinct.join(candidates, "hash", "left_semi").select("hash", "first.*"))
+    chosen = tables.save("chosen", first.groupBy("id").agg(F.collect_set(F.struct("line", "hash")).alias("lines")))
+    varied = tables.save("varied", docs.join(broadcast_if_small(chosen, first), "id")
+                         .select("id", "text", "lines").mapInArrow(_vary, _VARIANTS))
     lines = varied.where("place < 0").select("hash", "sequence").dropDuplicates(["hash"])
-    variants = varied.select("hash", "key", "place").join(first, "hash")
-    variants = tables.save("variants", variants.distinct())
+    variants = varied.where("place >= 0").select("key", "place", F.struct("id", "line", "hash").alias("one"))
 
     # A word replaced: the same place left out.  A word inserted: one line whole, the other without it.
-    replaced = variants.where("place >= 0").groupBy("key", "place").agg(
-        F.min(F.struct("first", "hash")).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
-    whole, less = (variants.where(side).groupBy("key").agg(F.min(F.struct("first", "hash")).alias("earliest"))
-                   for side in ("place < 0", "place >= 0"))
-    pairs = (variants.join(tables.save("replaced", replaced), ["key", "place"])
-             .unionByName(variants.where("place >= 0").join(whole, "key"))
-             .unionByName(variants.where("place < 0").join(less, "key"))
-             .where("earliest.first < first").groupBy("hash").agg(F.min("earliest").alias("earliest"))
+    replaced = variants.groupBy("key", "place").agg(
+        F.min("one").alias("other"), F.max("one").alias("last")).where("other < last").drop("last")
+    whole = varied.where("place < 0").select("key", F.struct("id", "line", "hash").alias("other"))
+    pairs = (variants.join(tables.save("replaced", replaced).hint("merge"), ["key", "place"]).select("one", "other")
+             .unionByName(variants.join(whole.hint("merge"), "key").select("one", "other"))
+             .where("one.id <> other.id or one.line <> other.line")
+             .select(F.greatest("one", "other").alias("later"), F.least("one", "other").alias("earlier"))
+             .groupBy(F.col("later.hash").alias("hash")).agg(F.min("earlier").alias("earliest"))
              .select("hash", F.col("earliest.hash").alias("partner")))
     partner = lines.select(F.col("hash").alias("partner"), F.col("sequence").alias("other"))
     return pairs.join(lines, "hash").join(partner, "partner").select("hash", "sequence", "other").mapInArrow(_verify, "hash bigint")
@@ -157,7 +164,7 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     gone = (lines.select("hash", "id", "line").join(broadcast_if_small(repeated), "hash")
             .where(F.col("near") | (F.struct("id", "line") > F.col("first")))
             .groupBy("id").agg(F.collect_set("line").alias("gone")))
-    kept = docs.join(tables.save("gone", gone), "id", "left")
+    kept = docs.join(tables.save("gone", gone).hint("merge"), "id", "left")
     parts = F.split("text", "\n", -1)
     left = F.transform(F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("gone")), lambda i: F.col("parts")[i])
     return (kept.withColumn("parts", parts)

@@ -2,12 +2,13 @@
 
 import hashlib
 import os
+import random
 import re
 
 import numpy as np
 
 from retail_lens.llm.language_id import identify_language, learn_profiles
-from retail_lens.llm.line_dedup import remove_repeated_lines, within_one_word
+from retail_lens.llm.line_dedup import FUZZY_WORDS, remove_repeated_lines, within_one_word
 from retail_lens.llm.packing import Encoder, best_fit_decreasing, pack_documents
 from retail_lens.llm.personal_data import personal_data
 from retail_lens.llm.winnowing import K, WINDOW, code_points, edit_sensitivity, gram_hashes, winnow
@@ -79,6 +80,31 @@ def test_lines_repeat_exactly_or_but_for_one_word(spark):
     assert within_one_word([1, 2, 3], [1, 3]) and within_one_word([1, 2], [1, 5]) and not within_one_word([1, 2], [2, 1])
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    base = [[rng.choice("ba co di fu ge la me ni".split()) for _ in range(size)] for size in (7, 8, 9, 12) for _ in range(4)]
+
+    def line():  # made-up lines for the test, most of them near another one
+        words = list(rng.choice(base))
+        at = rng.randrange(len(words))
+        words[at:at + rng.randrange(2)] = rng.choice([[], ["po"], ["Ru"]])
+        return " ".join(words)
+
+    rows = [(i // 2 if i < 6 else i, "\n".join(line() for _ in range(rng.randrange(1, 9)))) for i in range(40)]
+    places = {}
+    for doc, text in rows:
+        for number, words in enumerate(text.lower().split("\n")):
+            key = tuple(words.split())
+            places[key] = min(places.get(key, (doc, number)), (doc, number))
+    near = {a for a in places for b in places
+            if places[b] < places[a] and min(len(a), len(b)) >= FUZZY_WORDS and within_one_word(list(a), list(b))}
+    gone = {(doc, number) for doc, text in rows for number, words in enumerate(text.lower().split("\n"))
+            if (key := tuple(words.split())) in near or places[key] < (doc, number)}
+    expected = [(doc, "\n".join(t for n, t in enumerate(text.split("\n")) if (doc, n) not in gone)) for doc, text in rows]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert sorted((r.id, r.text) for r in remove_repeated_lines(docs).collect()) == sorted(expected)
+
+
 def test_packing_loses_no_token(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     texts = ["", None, ENGLISH, GERMAN * 40, "a\n\n b  c  ", " lead", "tab\t\tend\n"]
