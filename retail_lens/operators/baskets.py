@@ -10,7 +10,7 @@ adaptive execution splits when one order is very large.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lens.session import ensure_checkpoint_dir
@@ -64,6 +64,28 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 3, min_support: float = 0
                     (F.col("orders") / F.col("orders_b")).cast("double").alias("confidence_ba")))
 
 
+def recommend_skus(lines: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:
+    """Per customer, the ``n`` SKUs that most often share a basket with one they own.
+
+    ``pairs`` are those of ``frequent_pairs``.  The score of a SKU is the highest confidence from an
+    owned SKU, ``because_sku`` (ties to the smaller id).  Owned SKUs are grouped along with the offered
+    ones, so that one shuffle both finds the best reason and drops what the customer already owns.
+    Returns ``(user_id, rank, sku_id, score, because_sku)``.
+    """
+    def rule(owned: str, offered: str, confidence: str):
+        return F.struct(F.col(owned).alias("because_sku"), F.col(offered).alias("sku_id"), F.col(confidence).alias("score"))
+
+    rules = pairs.select(F.inline(F.array(rule("sku_a", "sku_b", "confidence_ab"), rule("sku_b", "sku_a", "confidence_ba"))))
+    owned = lines.where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull()).select("user_id", "sku_id").distinct()
+    offered = (owned.withColumnRenamed("sku_id", "because_sku").join(rules, "because_sku")
+               .select("user_id", "sku_id", F.struct((-F.col("score")).alias("minus_score"), "because_sku").alias("reason")))
+    new = (offered.unionByName(owned, allowMissingColumns=True).groupBy("user_id", "sku_id")
+           .agg(F.min("reason").alias("reason"), F.max(F.col("reason").isNull()).alias("owned")).where("not owned"))
+    order = Window.partitionBy("user_id").orderBy("reason.minus_score", "sku_id")
+    return (new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "sku_id", (-F.col("reason.minus_score")).alias("score"), "reason.because_sku"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node reachable from it.
 

@@ -28,6 +28,24 @@ FROM p, n, s sa, s sb
 WHERE sa.sku_id = p.sku_a AND sb.sku_id = p.sku_b AND p.orders >= 3 AND p.orders >= 0.0005 * n.n"""
 
 
+def customer_sku_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each customer that often share a basket with what they already buy."""
+    return baskets.recommend_skus(tables.order_lines(spark, tables_dir), frequent_sku_pairs(spark, tables_dir))
+
+
+CUSTOMER_SKU_RECOMMENDATIONS_SQL = f"""
+WITH pairs AS ({FREQUENT_SKU_PAIRS_SQL}),
+rules AS (SELECT sku_a AS because_sku, sku_b AS sku_id, confidence_ab AS score FROM pairs
+          UNION ALL SELECT sku_b, sku_a, confidence_ba FROM pairs),
+owned AS (SELECT DISTINCT user_id, sku_id FROM order_lines WHERE user_id IS NOT NULL AND sku_id IS NOT NULL),
+reasons AS (SELECT o.user_id, r.*, row_number() OVER (PARTITION BY o.user_id, r.sku_id
+                                                      ORDER BY r.score DESC, r.because_sku) AS place
+            FROM owned o JOIN rules r ON o.sku_id = r.because_sku),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, sku_id) AS INTEGER) AS rank
+           FROM reasons WHERE place = 1 AND (user_id, sku_id) NOT IN (SELECT (user_id, sku_id) FROM owned))
+SELECT user_id, rank, sku_id, score, because_sku FROM ranked WHERE rank <= 10"""
+
+
 def sku_co_purchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of SKUs bought together in at least 3 orders (carrier bag excluded)."""
     return baskets.co_purchase_components(tables.order_lines(spark, tables_dir), [CARRIER_BAG_SKU], 3)
