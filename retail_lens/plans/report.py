@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from retail_lens.functions.columns import (
     WEEKDAYS, age_band, col, hour_of_day, month_key, nan_to_null, weekday_index)
 from retail_lens.operators import orders as order_ops
+from retail_lens.operators.aggregates import cohort_breakdown
+from retail_lens.operators.features import derive_line_value
 from retail_lens.operators.filters import apply_filters
+from retail_lens.operators.matrices import pivot_matrix
 from retail_lens.sources import tables
 from retail_lens.sources.roles import resolve_roles
 
@@ -75,6 +78,9 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
                      overrides: dict[str, str | None] | None = None) -> DataFrame:
     """Every dashboard panel whose roles exist, for one facet selection, as one long table.
 
+    Revenue is quantity x price - discount where its column is absent.  Matrices have 0 in their empty
+    cells; the text of a histogram's row names the edges of its bin.
+
     Rows ``(panel, key1, key2, metric, value, text)``.  All single- and
     two-key sums come from one scan: a ``GROUPING SETS`` aggregate over the
     selected lines, whose partial aggregation runs before the shuffle.  The
@@ -86,6 +92,9 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
     ``spark.catalog.clearCache()`` once the report has been consumed.
     """
     roles = resolve_roles(lines.columns, overrides)
+    if not roles["line_value"] and roles["quantity"] and roles["unit_price"]:
+        lines = derive_line_value(lines, roles["quantity"], roles["unit_price"], roles["discount"])
+        roles["line_value"] = "line_value"
     selected = apply_filters(_with_band(lines, roles), selection or {})
     revenue_col = roles["line_value"]
     if revenue_col is None:
@@ -206,16 +215,16 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
         parts.append(_long(cg.join(F.broadcast(kept), "category", "left_semi"), "category_by_gender",
                            F.col("category"), F.col("gender"), "revenue", value))
     if "gender" in keys and "age_group" in keys:
-        parts.append(_long(grouped.where(F.col("set") == "gender|age_group"), "gender_by_age_group",
-                           F.col("gender"), F.col("age_group"), "revenue", value))
+        ga = cohort_breakdown(grouped.where(F.col("set") == "gender|age_group"), "gender", "age_group", value)
+        parts.append(_long(ga, "gender_by_age_group", F.col("gender"), F.col("age_group"), "revenue", F.col("value")))
     if "city" in keys and "store_format" in keys:
-        cs = grouped.where((F.col("set") == "city|store_format") & F.col("city").isNotNull()
-                           & F.col("store_format").isNotNull())
-        parts.append(_long(cs, "city_by_store_format", F.col("city"), F.col("store_format"), "revenue", value))
+        cs = pivot_matrix(grouped.where(F.col("set") == "city|store_format"), "city", "store_format", value)
+        parts.append(_long(cs, "city_by_store_format", F.col("city"), F.col("store_format"), "revenue", F.col("value")))
     if "day_index" in keys:
         dh = grouped.where((F.col("set") == "day_index|hour_of_day") & F.col("day_index").isNotNull())
         names = F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.col("day_index") + 1)
-        parts.append(_long(dh, "weekday_by_hour", names, F.col("hour_of_day"), "revenue", value))
+        parts.append(_long(pivot_matrix(dh, "day_index", "hour_of_day", value), "weekday_by_hour", names,
+                           F.col("hour_of_day"), "revenue", F.col("value")))
         by_day = dh.groupBy("day_index").agg(F.sum(value).alias("v"))
         parts.append(_long(by_day, "weekday", F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]),
                                                              F.col("day_index") + 1), None, "revenue", F.col("v")))
@@ -231,22 +240,23 @@ def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None =
                        F.struct(F.lit("repeat_customer_rate").alias("m"), F.col("r").alias("v")))
         parts.append(_long(per_customer.select(F.explode(pair).alias("x")), "kpis", None, None,
                            F.col("x.m"), F.col("x.v")))
-    if roles.get("order_id") and customer:
+    if roles.get("order_id"):
         orders = order_ops.order_rollup(selected, order_id=roles["order_id"], customer=customer,
                                         timestamp=ts, measure=rev, quantity=roles.get("quantity"))
         if not has_qty:
             orders = orders.withColumn("order_units", F.lit(None).cast("bigint"))
         orders = orders.persist()
         orders.count()  # the roll-up feeds three panels and their min/max subqueries
-        if ts:
+        if ts and customer:
             share = order_ops.new_customer_share(order_ops.first_purchase_flags(orders))
             parts.append(_long(share, "new_customer_share", F.col("order_month"), None, "share",
                                F.col("new_customer_share")))
+        edges = F.concat_ws(" to ", F.col("lower").cast("string"), F.col("upper").cast("string"))
         hist = order_ops.histogram(orders, "order_revenue", 30)
-        parts.append(_long(hist, "order_revenue_histogram", F.col("bin"), None, "count", F.col("count")))
+        parts.append(_long(hist, "order_revenue_histogram", F.col("bin"), None, "count", F.col("count"), edges))
         if has_qty:
             hist_u = order_ops.histogram(orders, "order_units", 30)
-            parts.append(_long(hist_u, "order_units_histogram", F.col("bin"), None, "count", F.col("count")))
+            parts.append(_long(hist_u, "order_units_histogram", F.col("bin"), None, "count", F.col("count"), edges))
 
     out = parts[0]
     for p in parts[1:]:

@@ -27,11 +27,14 @@ NA_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL",
 
 READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "inferSchema": "false", "encoding": "UTF-8",
-                "nullValue": "\u0000never\u0000", "emptyValue": ""}
+                "nullValue": "\u0000never\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, values exactly as written."""
+    """Every field as text, values exactly as written.
+
+    Quoted fields may hold line breaks, so a file is read by one task; extracts of many files are read in parallel.
+    """
     return spark.read.options(**READ_OPTIONS).csv(path)
 
 
@@ -75,8 +78,11 @@ def conform_schema(df: DataFrame, roles: dict[str, str | None]) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, path: str, overrides: dict[str, str | None] | None = None,
-               strict: bool = True) -> tuple[DataFrame, dict[str, str | None]]:
-    """Read a headed sales CSV into typed lines with derived features and their role map."""
-    df = infer_types(null_tokens(standardize_columns(read_text_csv(spark, path))))
+               strict: bool = True, missing: list[str] = NA_TOKENS) -> tuple[DataFrame, dict[str, str | None]]:
+    """Read a headed sales CSV into typed lines with derived features and their role map.
+
+    Fields that are exactly one of the ``missing`` texts become NULL.
+    """
+    df = infer_types(null_tokens(standardize_columns(read_text_csv(spark, path)), missing))
     roles = resolve_roles(df.columns, overrides)
     return engineer_features(df, roles, strict=strict)

@@ -148,3 +148,17 @@ def test_report_skips_panels_without_roles(spark):
     assert kpis == {"total_revenue": 15.0, "avg_order_value": 7.5}
     top = [r for r in rows if r.panel == "department_top_contributor"][0]
     assert top.key1 == "Grocery" and "**66.7%**" in top.text and top.text.endswith("of sales.")
+
+
+def test_report_derives_revenue_and_fills_its_matrices(spark):
+    from retail_lens.plans.report import executive_report
+    # Made-up extract for the test: neither revenue nor customers.
+    df = spark.createDataFrame(
+        [("o1", "Here", "Web", 2, 5.0), ("o1", "Here", "Web", 1, 3.0), ("o2", "There", "Hyper", 1, 43.0)],
+        "order_id string, city string, store_format string, qty int, price double")
+    rows = executive_report(df).collect()
+    assert [r.value for r in rows if r.metric == "total_revenue"] == [56.0]
+    cells = {(r.key1, r.key2): r.value for r in rows if r.panel == "city_by_store_format"}
+    assert cells == {("Here", "Web"): 13.0, ("Here", "Hyper"): 0.0, ("There", "Web"): 0.0, ("There", "Hyper"): 43.0}
+    bins = {int(r.key1): (r.value, r.text) for r in rows if r.panel == "order_revenue_histogram"}
+    assert len(bins) == 30 and bins[0] == (1.0, "13.0 to 14.0") and bins[29] == (1.0, "42.0 to 43.0")
