@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import col, month_key
+from retail_lens.session import ensure_checkpoint_dir
 
 
 def order_rollup(df: DataFrame, order_id: str = "order_id", customer: str | None = "user_id",
@@ -39,11 +40,13 @@ def first_purchase_flags(orders: DataFrame) -> DataFrame:
     """Add each customer's first month and ``is_new`` to an order roll-up.
 
     ``first_month`` is the smallest non-NULL month of the customer; every
-    order in that month is new (NULL month equals a NULL first month).  The
-    first month is a partial aggregate per customer joined back on the
-    customer key.
+    order in that month is new (NULL month equals a NULL first month).  First
+    months are checkpointed before they are joined back: adaptive execution
+    splits a customer with very many orders only if no aggregate stands
+    between shuffle and join.
     """
-    firsts = orders.groupBy("user_id").agg(F.min("order_month").alias("first_month"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    firsts = orders.groupBy("user_id").agg(F.min("order_month").alias("first_month")).checkpoint()
     flagged = orders.join(firsts, "user_id", "left")
     return flagged.select(
         "order_id", "order_month", "user_id", "order_revenue", "order_units", "first_month",

@@ -56,3 +56,24 @@ def test_report_sums_come_from_one_grouping_sets_scan(spark, small_dir):
     grouped = [p.split("== Initial Plan ==")[0] for p in plans if "Expand" in p]
     assert len(grouped) == 1 and grouped[0].count("FileScan parquet") == 1
     spark.catalog.clearCache()
+
+
+def test_a_dominant_customer_is_split(spark):
+    from retail_lens.operators.orders import first_purchase_flags
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    # Made-up orders for the test: two thirds of them by one customer.
+    orders = spark.range(0, 60_000, 1, 8).selectExpr(
+        "string(id) order_id", "if(id % 7 = 0, '2024-01', '2024-02') order_month",
+        "if(id % 3 = 0, string(id % 999), 'hot') user_id", "double(id) order_revenue", "id order_units")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        flags = first_purchase_flags(orders)
+        assert len(flags.collect()) == 60_000
+        assert "skew=true" in flags._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
