@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lens.session import ensure_checkpoint_dir
+
 TRACKED = ["age", "gender", "nationality_group", "loyalty_member"]
 TIE_ORDER = ["source", "gender", "nationality_group", "age", "loyalty_member"]
 
@@ -88,15 +90,17 @@ def as_of_profiles(lines: DataFrame, profiles: DataFrame, timestamp: str = "orde
     An interval join: equality on ``user_id`` plus ``valid_from <= t <
     valid_to``, so each line matches at most one version and no pairs are
     emitted beyond that.  Lines without customer or time skip the join (and
-    so never pile up under a NULL key); a customer with very many lines is
-    split by the adaptive skew-join handling.
+    so never pile up under a NULL key).  The intervals are checkpointed, so that
+    both inputs of the join are plain shuffles and adaptive execution can split
+    a customer with very many lines.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     intervals = profile_intervals(profiles).select(
         F.col("user_id").alias("p_user_id"), "valid_from", "valid_to",
         F.col("valid_from").alias("profile_updated_at"),
         F.col("gender").alias("profile_gender"),
         F.col("nationality_group").alias("profile_nationality_group"),
-        F.col("loyalty_member").cast("int").alias("profile_loyalty_member"))
+        F.col("loyalty_member").cast("int").alias("profile_loyalty_member")).checkpoint()
     keyed = F.col("user_id").isNotNull() & F.col(timestamp).isNotNull()
     matchable = lines.where(keyed)
     cond = ((F.col("user_id") == F.col("p_user_id")) & (F.col(timestamp) >= F.col("valid_from"))

@@ -8,7 +8,6 @@ and RDD checkpoints survive the loss of any executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -84,12 +83,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     """``output_dir`` when the caller names one, else a fresh folder for this run."""
     return output_dir.rstrip("/") if output_dir else new_run_dir(spark, job)
-
-
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
