@@ -14,7 +14,6 @@ from retail_lens.functions.columns import age_band, month_key, revenue
 from retail_lens.operators import aggregates, matrices, ranking
 from retail_lens.operators.filters import apply_filters
 from retail_lens.operators.timeseries import month_over_month, rolling_months
-from retail_lens.plans.report import digest
 from retail_lens.plans.sql_parts import AGE_BAND, MONTH, REVENUE, is_nan, share_with_others_sql, top_n_sql
 from retail_lens.sources import tables
 
@@ -489,7 +488,7 @@ def executive_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     One scan unpivots the three dimensions and sums per (dimension, key);
     the top five per dimension come from a window over those sums.
     """
-    return digest(_lines(spark, tables_dir), ["department", "category", "city"], revenue(), 5)
+    return ranking.digest(_lines(spark, tables_dir), ["department", "category", "city"], revenue(), 5)
 
 
 EXECUTIVE_DIGEST_SQL = "\nUNION ALL\n".join(

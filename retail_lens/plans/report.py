@@ -1,277 +1,48 @@
-"""Report composition: the executive digest and the full executive report."""
+"""The dashboard as one long table: for a selection of sales lines and for every uploaded extract."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.functions.columns import (
-    WEEKDAYS, age_band, col, hour_of_day, month_key, nan_to_null, weekday_index)
-from retail_lens.operators import orders as order_ops
-from retail_lens.operators.aggregates import cohort_breakdown
+from retail_lens.functions.columns import age_band, nan_to_null
 from retail_lens.operators.features import derive_line_value
 from retail_lens.operators.filters import apply_filters
-from retail_lens.operators.matrices import pivot_matrix
-from retail_lens.sources import tables
+from retail_lens.operators.panels import NUMBERS, TEXTS, abilities, panel_rows, supported
+from retail_lens.plans import dashboard, orders
+from retail_lens.sources import tables, uploads
 from retail_lens.sources.roles import resolve_roles
 
 
-def digest(df: DataFrame, dimensions: list[str], measure: str | Column, n: int = 5) -> DataFrame:
-    """Top ``n`` groups by summed ``measure`` for each dimension: ``(dimension, rank, key, value)``.
-
-    NULL keys are kept as their own group; ties go to the smaller key, NULL
-    last.  One scan: each line is unpivoted into one row per dimension and
-    summed per (dimension, key) before the shuffle.
-    """
-    stacked = df.select(
-        F.explode(F.array(*[
-            F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("key"))
-            for d in dimensions])).alias("d"),
-        col(measure).alias("m"))
-    sums = (stacked.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.key").alias("key"))
-            .agg(F.coalesce(F.sum("m"), F.lit(0.0)).cast("double").alias("value")))
-    w = Window.partitionBy("dimension").orderBy(F.desc("value"), F.asc_nulls_last("key"))
-    return (sums.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= n)
-            .select("dimension", "rank", "key", "value"))
-
-
-LONG_SCHEMA = "panel string, key1 string, key2 string, metric string, value double, text string"
-
-#: Single-key panels: grouping key -> how many top groups the ranking shows.
-RANKED_TOP = {"department": 15, "city": 15, "brand": 15, "category": 25}
-#: Single-key panels shown as top-8 shares with an Others row.
-SHARED = ["channel", "nationality_group"]
-#: Single-key panels with a top-contributor caption.
-CAPTIONED = ["department", "city", "brand", "category", "channel", "nationality_group"]
-SINGLE_KEYS = ["department", "city", "brand", "category", "channel", "store_format", "nationality_group",
-               "order_month", "discount"]
-PAIR_KEYS = [("gender", "age_group"), ("day_index", "hour_of_day"), ("category", "gender"), ("city", "store_format")]
-
-
-def _long(df: DataFrame, panel: Column | str, key1: Column | None, key2: Column | None, metric: Column | str,
-          value: Column, text: Column | None = None) -> DataFrame:
-    def lit_or(c):
-        return F.lit(c) if isinstance(c, str) else c
-    return df.select(lit_or(panel).cast("string").alias("panel"),
-                     (key1 if key1 is not None else F.lit(None)).cast("string").alias("key1"),
-                     (key2 if key2 is not None else F.lit(None)).cast("string").alias("key2"),
-                     lit_or(metric).cast("string").alias("metric"), value.cast("double").alias("value"),
-                     (text if text is not None else F.lit(None)).cast("string").alias("text"))
-
-
-def _grouping_set_names(key_names: list[str], sets: list[list[str]]) -> Column:
-    """Name of the grouping set of each row ("" for the grand total, "a|b" for pairs)."""
-    expr = None
-    for names in sets:
-        mask = 0
-        for i, k in enumerate(key_names):
-            if k not in names:
-                mask |= 1 << (len(key_names) - 1 - i)
-        cond = F.col("gid") == mask
-        label = F.lit("|".join(names))
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr
-
-
 def executive_report(lines: DataFrame, selection: dict[str, list[str]] | None = None,
                      overrides: dict[str, str | None] | None = None) -> DataFrame:
-    """Every dashboard panel whose roles exist, for one facet selection, as one long table.
+    """Every dashboard panel whose columns exist, for one facet selection.
 
-    Revenue is quantity x price - discount where its column is absent.  Matrices have 0 in their empty
-    cells; the text of a histogram's row names the edges of its bin.
-
-    Rows ``(panel, key1, key2, metric, value, text)``.  All single- and
-    two-key sums come from one scan: a ``GROUPING SETS`` aggregate over the
-    selected lines, whose partial aggregation runs before the shuffle.  The
-    rankings, shares, captions, Pareto curve and matrices are computed from
-    that small grouped result with one window per panel family.  Customer
-    KPIs and order-level panels come from one customer aggregate and one
-    order roll-up.  The grouped result and the roll-up are persisted
-    (recomputable from lineage if an executor is lost); release them with
-    ``spark.catalog.clearCache()`` once the report has been consumed.
+    Rows ``(panel, key1, key2, metric, value, text)``: one per panel row and figure, where ``text`` is a
+    caption.  Columns are found by their headers; ``overrides`` names them otherwise.  Revenue is
+    quantity x price - discount where its column is absent.
     """
     roles = resolve_roles(lines.columns, overrides)
+    present = F.array(*[F.lit(r) for r, column in roles.items() if column]).cast("array<string>")
     if not roles["line_value"] and roles["quantity"] and roles["unit_price"]:
         lines = derive_line_value(lines, roles["quantity"], roles["unit_price"], roles["discount"])
         roles["line_value"] = "line_value"
-    selected = apply_filters(_with_band(lines, roles), selection or {})
-    revenue_col = roles["line_value"]
-    if revenue_col is None:
-        raise ValueError("the report needs a revenue column")
-    rev = nan_to_null(F.col(revenue_col).cast("double"))
-    ts = roles["order_datetime"]
-    keys: dict[str, Column] = {}
-    for role in ["department", "city", "brand", "category", "channel", "store_format", "nationality_group",
-                 "gender", "age_group"]:
-        if roles.get(role):
-            keys[role] = F.col(roles[role]).cast("string")
-    if ts:
-        keys["order_month"] = month_key(ts)
-        keys["day_index"] = weekday_index(ts)
-        keys["hour_of_day"] = hour_of_day(ts)
-    if roles.get("discount"):
-        keys["discount"] = nan_to_null(F.col(roles["discount"]).cast("double"))
-    has_qty = bool(roles.get("quantity"))
-    qty = F.col(roles["quantity"]).cast("bigint") if has_qty else F.lit(None).cast("bigint")
-    price = nan_to_null(F.col(roles["unit_price"]).cast("double")) if roles.get("unit_price") else None
-    prepared = selected.select(*[c.alias(k) for k, c in keys.items()], rev.alias("rev"), qty.alias("qty"),
-                               *([price.alias("price")] if price is not None else []))
-
-    key_names = list(keys)
-    sets = [[]] + [[k] for k in SINGLE_KEYS if k in keys] + [list(p) for p in PAIR_KEYS if all(k in keys for k in p)]
-    aggs = [F.sum("rev").alias("rev_sum"), F.count("rev").alias("rev_n"), F.sum("qty").alias("qty_sum"),
-            F.count("qty").alias("qty_n")]
-    if price is not None:
-        y, x = F.col("qty").cast("double"), F.col("price")
-        aggs += [F.regr_count(y, x).alias("fit_n"), F.regr_slope(y, x).alias("fit_slope"),
-                 F.regr_intercept(y, x).alias("fit_intercept"), F.regr_r2(y, x).alias("fit_r2"),
-                 F.var_pop(F.when(y.isNotNull(), x)).alias("fit_varx")]
-    grouped = (prepared.groupingSets([[F.col(k) for k in st] for st in sets], *[F.col(k) for k in key_names])
-               .agg(*aggs, F.grouping_id().alias("gid")))
-    grouped = grouped.withColumn("set", _grouping_set_names(key_names, sets)).persist()
-    grouped.count()  # materialise once; every panel below reads this small result
-
-    value = F.coalesce(F.col("rev_sum"), F.lit(0.0))
-    parts: list[DataFrame] = []
-
-    # KPIs and the price fit: one row, unpivoted.
-    total = grouped.where(F.col("set") == "")
-    kpis = [("total_revenue", value), ("avg_order_value", F.col("rev_sum") / F.col("rev_n"))]
-    if has_qty:
-        kpis += [("total_units", F.coalesce(F.col("qty_sum"), F.lit(0))),
-                 ("avg_units_per_order", F.col("qty_sum") / F.col("qty_n"))]
-    fit = []
-    if price is not None:
-        usable = (F.col("fit_n") >= 2) & (F.col("fit_varx") > 0)
-        fit = [("n", F.col("fit_n"))] + [(m, F.when(usable, F.col(f"fit_{m}"))) for m in ["slope", "intercept", "r2"]]
-    rows = F.array(*[F.struct(F.lit("kpis").alias("p"), F.lit(m).alias("m"), v.cast("double").alias("v"))
-                     for m, v in kpis],
-                   *[F.struct(F.lit("price_vs_quantity").alias("p"), F.lit(m).alias("m"), v.cast("double").alias("v"))
-                     for m, v in fit])
-    exploded = total.select(F.explode(rows).alias("r"))
-    parts.append(_long(exploded, F.col("r.p"), None, None, F.col("r.m"), F.col("r.v")))
-
-    # Single-key panels: one windowed frame with ranks and per-panel totals.
-    singles_present = [k for k in SINGLE_KEYS if k in keys]
-    key_expr = None
-    for k in singles_present:
-        cond = F.col("set") == k
-        key_expr = F.when(cond, F.col(k).cast("string")) if key_expr is None else key_expr.when(
-            cond, F.col(k).cast("string"))
-    singles = grouped.where(F.col("set").isin(singles_present)).select(
-        "set", key_expr.alias("k"), value.alias("v"), "rev_sum", "rev_n", F.coalesce("qty_sum", F.lit(0)).alias("u"))
-    by_set = Window.partitionBy("set")
-    # Only dimensions that are ranked, shared or captioned need the window;
-    # months and discounts (possibly many distinct values) stay unranked.
-    windowed = set(RANKED_TOP) | set(SHARED) | set(CAPTIONED)
-    ranked = singles.where(F.col("set").isin(sorted(windowed))).select(
-        "*",
-        F.row_number().over(by_set.orderBy(F.desc("v"), F.asc_nulls_last("k"))).alias("rank"),
-        F.row_number().over(by_set.orderBy(F.desc("u"), F.asc_nulls_last("k"))).alias("urank"),
-        F.sum("v").over(by_set).alias("set_total"))
-    top_n = F.coalesce(*[F.when(F.col("set") == k, F.lit(n)) for k, n in RANKED_TOP.items()], F.lit(0))
-    top = ranked.where(F.col("rank") <= top_n)
-    parts.append(_long(top, F.col("set"), F.col("k"), F.col("rank"), "revenue", F.col("v")))
-    if "category" in keys:
-        cat = top.where(F.col("set") == "category")
-        run = F.sum("v").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0))
-        whole = F.sum("v").over(Window.partitionBy())
-        parts.append(_long(cat, "category_pareto", F.col("k"), F.col("rank"), "cumulative_pct",
-                           F.when(whole != 0, run * 100.0 / whole)))
-        if has_qty:
-            units = ranked.where((F.col("set") == "category") & (F.col("urank") <= 15))
-            parts.append(_long(units, "units_by_category", F.col("k"), F.col("urank"), "units", F.col("u")))
-    shared = ranked.where(F.col("set").isin([k for k in SHARED if k in keys]))
-    if SHARED and any(k in keys for k in SHARED):
-        share = F.when(F.col("set_total") != 0, F.col("v") * 100.0 / F.col("set_total"))
-        parts.append(_long(shared.where(F.col("rank") <= 8), F.concat(F.col("set"), F.lit("_share")), F.col("k"),
-                           F.col("rank"), "share_pct", share))
-        others = shared.groupBy("set").agg(F.coalesce(F.sum(F.when(F.col("rank") > 8, F.col("v"))), F.lit(0.0)).alias("v"),
-                                           F.sum("v").alias("set_total"), F.least(F.count("*"), F.lit(8)).alias("n"))
-        parts.append(_long(others, F.concat(F.col("set"), F.lit("_share")), F.lit("Others"), F.col("n") + 1,
-                           "share_pct", F.when(F.col("set_total") != 0, F.col("v") * 100.0 / F.col("set_total"))))
-    named = ranked.where(F.col("set").isin([k for k in CAPTIONED if k in keys]) & F.col("k").isNotNull())
-    lead = named.groupBy("set").agg(F.min_by("k", F.struct(-F.col("v"), F.col("k"))).alias("k"),
-                                    F.max("v").alias("v"), F.sum("v").alias("t"))
-    pct = F.when(F.col("t") == 0, F.lit(0.0)).otherwise(F.col("v") * 100.0 / F.col("t"))
-    note = F.concat(F.lit("Top contributor: **"), F.col("k"), F.lit("** at **"),
-                    F.regexp_replace(F.format_number(pct, 1), ",", ""), F.lit(f"%** of {revenue_col}."))
-    parts.append(_long(lead, F.concat(F.col("set"), F.lit("_top_contributor")), F.col("k"), None, "share_pct",
-                       pct, note))
-    averaged = singles.where(F.col("set").isin("channel", "store_format"))
-    parts.append(_long(averaged, F.concat(F.lit("avg_value_by_"), F.col("set")), F.col("k"), None, "aov",
-                       F.col("rev_sum") / F.col("rev_n")))
-    parts.append(_long(singles.where(F.col("set") == "order_month"), "monthly_trend", F.col("k"), None,
-                       "revenue", F.col("v")))
-    parts.append(_long(singles.where((F.col("set") == "discount") & F.col("k").isNotNull()), "discount_response",
-                       F.col("k"), None, "aov", F.col("rev_sum") / F.col("rev_n")))
+    if roles["age"] and not roles["age_group"]:
+        lines = lines.withColumn("age_group", age_band(roles["age"]))
+        roles["age_group"] = "age_group"
+    selected = apply_filters(lines, selection or {})
+    sources = roles | {"revenue": roles["line_value"], "user_id": roles["customer_id"]}
 
-    # Two-key panels.
-    if "category" in keys and "gender" in keys:
-        kept = (singles.where((F.col("set") == "category") & F.col("k").isNotNull())
-                .orderBy(F.desc("v"), F.asc("k")).limit(12).select(F.col("k").alias("category")))
-        cg = grouped.where(F.col("set") == "category|gender")
-        parts.append(_long(cg.join(F.broadcast(kept), "category", "left_semi"), "category_by_gender",
-                           F.col("category"), F.col("gender"), "revenue", value))
-    if "gender" in keys and "age_group" in keys:
-        ga = cohort_breakdown(grouped.where(F.col("set") == "gender|age_group"), "gender", "age_group", value)
-        parts.append(_long(ga, "gender_by_age_group", F.col("gender"), F.col("age_group"), "revenue", F.col("value")))
-    if "city" in keys and "store_format" in keys:
-        cs = pivot_matrix(grouped.where(F.col("set") == "city|store_format"), "city", "store_format", value)
-        parts.append(_long(cs, "city_by_store_format", F.col("city"), F.col("store_format"), "revenue", F.col("value")))
-    if "day_index" in keys:
-        dh = grouped.where((F.col("set") == "day_index|hour_of_day") & F.col("day_index").isNotNull())
-        names = F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]), F.col("day_index") + 1)
-        parts.append(_long(pivot_matrix(dh, "day_index", "hour_of_day", value), "weekday_by_hour", names,
-                           F.col("hour_of_day"), "revenue", F.col("value")))
-        by_day = dh.groupBy("day_index").agg(F.sum(value).alias("v"))
-        parts.append(_long(by_day, "weekday", F.element_at(F.array(*[F.lit(w) for w in WEEKDAYS]),
-                                                             F.col("day_index") + 1), None, "revenue", F.col("v")))
-        by_hour = dh.groupBy("hour_of_day").agg(F.sum(value).alias("v"))
-        parts.append(_long(by_hour, "hour", F.col("hour_of_day"), None, "revenue", F.col("v")))
+    def field(name: str, kind: str) -> Column:
+        column = F.col(sources[name]) if sources[name] else F.lit("" if name == "user_id" else None)
+        return (nan_to_null(column.cast(kind)) if kind == "double" else column.cast(kind)).alias(name)
 
-    # Customers and orders.
-    customer = roles.get("customer_id")
-    if customer:
-        per_customer = (selected.where(F.col(customer).isNotNull()).groupBy(customer).agg(F.count("*").alias("n"))
-                        .agg(F.count("*").alias("c"), F.avg((F.col("n") > 1).cast("double")).alias("r")))
-        pair = F.array(F.struct(F.lit("unique_customers").alias("m"), F.col("c").cast("double").alias("v")),
-                       F.struct(F.lit("repeat_customer_rate").alias("m"), F.col("r").alias("v")))
-        parts.append(_long(per_customer.select(F.explode(pair).alias("x")), "kpis", None, None,
-                           F.col("x.m"), F.col("x.v")))
-    if roles.get("order_id"):
-        orders = order_ops.order_rollup(selected, order_id=roles["order_id"], customer=customer,
-                                        timestamp=ts, measure=rev, quantity=roles.get("quantity"))
-        if not has_qty:
-            orders = orders.withColumn("order_units", F.lit(None).cast("bigint"))
-        orders = orders.persist()
-        orders.count()  # the roll-up feeds three panels and their min/max subqueries
-        if ts and customer:
-            share = order_ops.new_customer_share(order_ops.first_purchase_flags(orders))
-            parts.append(_long(share, "new_customer_share", F.col("order_month"), None, "share",
-                               F.col("new_customer_share")))
-        edges = F.concat_ws(" to ", F.col("lower").cast("string"), F.col("upper").cast("string"))
-        hist = order_ops.histogram(orders, "order_revenue", 30)
-        parts.append(_long(hist, "order_revenue_histogram", F.col("bin"), None, "count", F.col("count"), edges))
-        if has_qty:
-            hist_u = order_ops.histogram(orders, "order_units", 30)
-            parts.append(_long(hist_u, "order_units_histogram", F.col("bin"), None, "count", F.col("count"), edges))
+    standard = selected.select(*[field(c, "string") for c in TEXTS], *[field(c, "double") for c in NUMBERS],
+                               field("order_datetime", "timestamp_ntz"))
+    return supported(panel_rows(standard, measure_name=roles["line_value"] or "revenue"), abilities(present))
 
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
-
-def _with_band(lines: DataFrame, roles: dict) -> DataFrame:
-    if roles.get("age_group") or not roles.get("age"):
-        return lines
-    roles["age_group"] = "age_group"
-    return lines.withColumn("age_group", age_band(roles["age"]))
-
-
-#: The facet selection used by the registered report job.
+#: The facet selection of the in-store and app report.
 REPORT_SELECTION = {"channel": ["In-Store POS", "Online App"]}
 
 
@@ -279,3 +50,74 @@ def executive_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The executive report over ``order_lines`` for in-store and app sales."""
     return executive_report(tables.order_lines(spark, tables_dir), REPORT_SELECTION)
 
+
+def executive_report_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The figures of the executive report for two cities, without captions."""
+    return executive_report(tables.order_lines(spark, tables_dir), {"city": orders.SHARE_CITIES}).drop("text")
+
+
+#: Panel -> its own SQL, its key columns and its figures.
+PANEL_SQL = {
+    "sales_kpis": (dashboard.SALES_KPIS_SQL, [],
+                   ["total_revenue", "avg_order_value", "total_units", "avg_units_per_order"]),
+    "customer_kpis": (dashboard.CUSTOMER_KPIS_SQL, [], ["unique_customers", "repeat_customer_rate"]),
+    "top_departments_by_revenue": (dashboard.TOP_DEPARTMENTS_BY_REVENUE_SQL, ["rank", "department"], ["value"]),
+    "top_cities_by_revenue": (dashboard.TOP_CITIES_BY_REVENUE_SQL, ["rank", "city"], ["value"]),
+    "top_brands_by_revenue": (dashboard.TOP_BRANDS_BY_REVENUE_SQL, ["rank", "brand"], ["value"]),
+    "top_categories_by_units": (dashboard.TOP_CATEGORIES_BY_UNITS_SQL, ["rank", "category"], ["units"]),
+    "top_contributor_by_dimension": (dashboard.TOP_CONTRIBUTOR_BY_DIMENSION_SQL, ["dimension", "key"],
+                                     ["value", "share_pct"]),
+    "category_gender_split": (dashboard.CATEGORY_GENDER_SPLIT_SQL, ["category", "gender"], ["value"]),
+    "category_pareto": (dashboard.CATEGORY_PARETO_SQL, ["rank", "category"], ["value", "cumulative_pct"]),
+    "monthly_revenue_trend": (dashboard.MONTHLY_REVENUE_TREND_SQL, ["order_month"], ["value"]),
+    "gender_age_revenue": (dashboard.GENDER_AGE_REVENUE_SQL, ["gender", "age_group"], ["value"]),
+    "avg_line_value_by_segment": (dashboard.AVG_LINE_VALUE_BY_SEGMENT_SQL, ["dimension", "key"], ["aov"]),
+    "price_quantity_fit": (dashboard.PRICE_QUANTITY_FIT_SQL, [],
+                           ["n", "slope", "intercept", "r2", "min_price", "max_price"]),
+    "weekday_revenue_profile": (dashboard.WEEKDAY_REVENUE_PROFILE_SQL, ["day_index"], ["value"]),
+    "hourly_revenue_profile": (dashboard.HOURLY_REVENUE_PROFILE_SQL, ["hour_of_day"], ["value"]),
+    "weekday_hour_matrix": (dashboard.WEEKDAY_HOUR_MATRIX_SQL, ["day_index", "hour_of_day"], ["value"]),
+    "city_store_format_matrix": (dashboard.CITY_STORE_FORMAT_MATRIX_SQL, ["city", "store_format"], ["value"]),
+    "channel_share_with_others": (dashboard.CHANNEL_SHARE_WITH_OTHERS_SQL, ["rank", "key"], ["value", "share_pct"]),
+    "nationality_share_with_others": (dashboard.NATIONALITY_SHARE_WITH_OTHERS_SQL, ["rank", "key"],
+                                      ["value", "share_pct"]),
+    "discount_response": (f"SELECT *, row_number() OVER (ORDER BY discount) AS place "
+                          f"FROM ({dashboard.DISCOUNT_RESPONSE_SQL})", ["place"], ["discount", "aov"]),
+    "order_revenue_histogram": (orders.ORDER_REVENUE_HISTOGRAM_SQL, ["bin"], ["lower", "upper", "count"]),
+    "order_units_histogram": (orders.ORDER_UNITS_HISTOGRAM_SQL, ["bin"], ["lower", "upper", "count"]),
+    "new_customer_share_by_month": (orders.NEW_CUSTOMER_SHARE_BY_MONTH_SQL, ["order_month"],
+                                    ["new_customer_share", "orders"]),
+}
+
+
+def long_panel_sql(panel: str, figures: list[str] | None = None) -> str:
+    """A panel's own SQL, turned into one row per figure."""
+    sql, keys, metrics = PANEL_SQL[panel]
+    key1, key2 = [f"CAST({k} AS VARCHAR)" for k in keys] + ["CAST(NULL AS VARCHAR)"] * (2 - len(keys))
+    return "\nUNION ALL\n".join(
+        f"SELECT '{panel}' AS panel, {key1} AS key1, {key2} AS key2, '{m}' AS metric, CAST({m} AS DOUBLE) AS value "
+        f"FROM ({sql})" for m in figures or metrics)
+
+
+EXECUTIVE_REPORT_PANELS_SQL = (
+    "WITH order_lines AS (SELECT * FROM main.order_lines WHERE city IN ('Marsa Nahr', 'Wadi Sahil'))\n"
+    + "\nUNION ALL\n".join(long_panel_sql(p) for p in PANEL_SQL))
+
+
+def upload_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard of every uploaded extract, with the panels that its columns allow.
+
+    Invalid lines are left out.  One job computes all extracts together.
+    """
+    raw = tables.csv_uploads(spark, tables_dir)
+    roles = uploads.resolve_roles(raw)
+    lines = uploads.typed_lines(raw, roles).where("valid")
+    named = F.array_contains("roles", "customer_id")
+    banded = F.array_contains("roles", "age_group")
+    standard = lines.withColumns({
+        "user_id": F.when(named, F.col("customer_id")).otherwise(""),
+        "age_group": F.when(banded, F.col("age_group")).otherwise(age_band("age")),
+        **{c: nan_to_null(F.col(c).cast("double")) for c in NUMBERS}})
+    able = roles.groupBy("upload_id").agg(abilities(F.collect_set("role")).alias("able"))
+    rows = panel_rows(standard.select("upload_id", "order_datetime", *TEXTS, *NUMBERS), by=("upload_id",))
+    return supported(rows.join(able, "upload_id"), F.col("able")).drop("able", "text")

@@ -58,23 +58,30 @@ def resolve_roles(uploads: DataFrame) -> DataFrame:
             .select("upload_id", "role", "b.header", "b.position"))
 
 
-LOADED_ROLES = ["order_id", "order_datetime", "customer_id", "city", "department",
-                "quantity", "unit_price", "discount", "line_value"]
+#: Roles whose values stay text.
+TEXT_ROLES = ["order_id", "customer_id", "gender", "age_group", "city", "store_format", "department", "category",
+              "brand", "sku_id", "channel", "payment", "nationality_group"]
+#: Roles whose values are parsed; a line is invalid if one of them fails to parse.
+CHECKED_ROLES = ["order_datetime", "quantity", "unit_price", "discount", "line_value"]
 
 
-def load_lines(uploads: DataFrame, roles: DataFrame | None = None) -> DataFrame:
-    """Typed sales lines from raw extracts, one row per non-blank data line.
+def load_lines(uploads: DataFrame) -> DataFrame:
+    """The main fields of ``typed_lines``."""
+    return typed_lines(uploads, resolve_roles(uploads)).select(
+        "upload_id", "line_no", "order_id", "order_datetime", "customer_id", "city", "department", "quantity",
+        "unit_price", "discount", "revenue", "valid")
+
+
+def typed_lines(uploads: DataFrame, roles: DataFrame) -> DataFrame:
+    """Typed sales lines from raw extracts, one row per non-blank data line, with all roles.
 
     ``revenue`` is the line-value field when the upload has one, else
     ``quantity * unit_price - discount`` (the discount only when the upload
     has that role); any NULL operand gives NULL.  ``valid`` is false when a
-    present value failed to parse.
+    present value failed to parse; an ``age`` that does is NULL.  ``roles`` lists the upload's roles.
     """
-    if roles is None:
-        roles = resolve_roles(uploads)
-    positions = (roles.where(F.col("role").isin(LOADED_ROLES))
-                 .groupBy("upload_id").agg(F.map_from_entries(F.collect_list(
-                     F.struct("role", "position"))).alias("pos")))
+    positions = roles.groupBy("upload_id").agg(F.map_from_entries(F.collect_list(
+        F.struct("role", "position"))).alias("pos"))
     data = uploads.where((F.col("line_no") > 1) & (F.trim(F.col("raw_line")) != ""))
     joined = data.join(positions, "upload_id", "left").withColumn("fields", csv_fields("raw_line"))
 
@@ -82,7 +89,7 @@ def load_lines(uploads: DataFrame, roles: DataFrame | None = None) -> DataFrame:
         p = F.col("pos").getItem(role)
         return F.when(p.isNotNull(), null_if_missing(F.element_at(F.col("fields"), p)))
 
-    raw = {role: field(role) for role in LOADED_ROLES}
+    raw = {role: field(role) for role in [*TEXT_ROLES, *CHECKED_ROLES, "age"]}
     quantity = F.trim(raw["quantity"]).try_cast("int")
     unit_price = number(raw["unit_price"])
     discount = number(raw["discount"])
@@ -94,13 +101,9 @@ def load_lines(uploads: DataFrame, roles: DataFrame | None = None) -> DataFrame:
         F.col("quantity") * F.col("unit_price"))
     typed = joined.select(
         "upload_id", "line_no",
-        raw["order_id"].alias("order_id"),
-        order_datetime.alias("order_datetime"),
-        raw["customer_id"].alias("customer_id"),
-        raw["city"].alias("city"),
-        raw["department"].alias("department"),
-        quantity.alias("quantity"),
-        unit_price.alias("unit_price"),
+        *[raw[role].alias(role) for role in TEXT_ROLES],
+        F.map_keys("pos").alias("roles"), number(raw["age"]).alias("age"),
+        order_datetime.alias("order_datetime"), quantity.alias("quantity"), unit_price.alias("unit_price"),
         discount.alias("discount"),
         line_value.alias("line_value"),
         has_value.alias("has_value"), has_discount.alias("has_discount"),
@@ -110,7 +113,6 @@ def load_lines(uploads: DataFrame, roles: DataFrame | None = None) -> DataFrame:
          & (raw["discount"].isNull() | discount.isNotNull())
          & (raw["line_value"].isNull() | line_value.isNotNull())).alias("valid"))
     return typed.select(
-        "upload_id", "line_no", "order_id", "order_datetime", "customer_id", "city", "department",
-        "quantity", "unit_price", "discount",
+        "upload_id", "line_no", *TEXT_ROLES, "roles", "age", "order_datetime", "quantity", "unit_price", "discount",
         F.when(F.col("has_value"), F.col("line_value")).otherwise(derived).cast("double").alias("revenue"),
         F.coalesce("valid", F.lit(True)).alias("valid"))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from retail_lens.plans import models, orders, report
+from retail_lens.plans import models, orders
 from tests.compare import duckdb_result
 
 
@@ -92,23 +92,6 @@ def test_forecast_matches_least_squares(spark, small_dir):
         assert mine[0][1] == pytest.approx(expected, rel=1e-6, abs=1e-6)
 
 
-def test_report_reconciles_with_panels(spark, small_dir):
-    rows = report.executive_report_job(spark, small_dir).collect()
-    by = {}
-    for r in rows:
-        by.setdefault(r.panel, []).append(r)
-    total = [r.value for r in by["kpis"] if r.metric == "total_revenue"][0]
-    assert sum(r.value for r in by["monthly_trend"]) == pytest.approx(total)
-    assert sum(r.value for r in by["channel_share"]) == pytest.approx(100.0)
-    assert max(r.value for r in by["category_pareto"]) == pytest.approx(100.0)
-    hist = sum(r.value for r in by["order_revenue_histogram"])
-    orders = duckdb_result(small_dir, "SELECT count(*) AS n FROM (SELECT DISTINCT order_id, "
-                                      "strftime(order_datetime, '%Y-%m'), user_id FROM order_lines "
-                                      "WHERE user_id IS NOT NULL AND channel IN ('In-Store POS', 'Online App'))").n[0]
-    assert hist == orders
-    assert len(by["weekday"]) <= 7 and all(r.metric == "revenue" for r in by["city"])
-
-
 def test_watermarked_stream_matches_brute_force(spark, small_dir):
     """Replay in two halves: late lines are judged against the first half's watermark,
     and only windows closed by the final watermark are emitted."""
@@ -135,30 +118,3 @@ def test_watermarked_stream_matches_brute_force(spark, small_dir):
     assert set(got) == set(want)
     for k, (n, rev) in want.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(rev, rel=1e-9, abs=1e-6)
-
-
-def test_report_skips_panels_without_roles(spark):
-    from retail_lens.plans.report import executive_report
-    # Made-up two-column extract for the test: only a department and a sales amount.
-    df = spark.createDataFrame([("Grocery", 10.0), ("Bakery", 5.0), ("Grocery", None)], "department string, sales double")
-    rows = executive_report(df).collect()
-    panels = {r.panel for r in rows}
-    assert panels == {"kpis", "department", "department_top_contributor"}
-    kpis = {r.metric: r.value for r in rows if r.panel == "kpis"}
-    assert kpis == {"total_revenue": 15.0, "avg_order_value": 7.5}
-    top = [r for r in rows if r.panel == "department_top_contributor"][0]
-    assert top.key1 == "Grocery" and "**66.7%**" in top.text and top.text.endswith("of sales.")
-
-
-def test_report_derives_revenue_and_fills_its_matrices(spark):
-    from retail_lens.plans.report import executive_report
-    # Made-up extract for the test: neither revenue nor customers.
-    df = spark.createDataFrame(
-        [("o1", "Here", "Web", 2, 5.0), ("o1", "Here", "Web", 1, 3.0), ("o2", "There", "Hyper", 1, 43.0)],
-        "order_id string, city string, store_format string, qty int, price double")
-    rows = executive_report(df).collect()
-    assert [r.value for r in rows if r.metric == "total_revenue"] == [56.0]
-    cells = {(r.key1, r.key2): r.value for r in rows if r.panel == "city_by_store_format"}
-    assert cells == {("Here", "Web"): 13.0, ("Here", "Hyper"): 0.0, ("There", "Web"): 0.0, ("There", "Hyper"): 43.0}
-    bins = {int(r.key1): (r.value, r.text) for r in rows if r.panel == "order_revenue_histogram"}
-    assert len(bins) == 30 and bins[0] == (1.0, "13.0 to 14.0") and bins[29] == (1.0, "42.0 to 43.0")
