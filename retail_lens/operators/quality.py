@@ -42,35 +42,32 @@ def failed_rules(df: DataFrame) -> F.Column:
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs (double columns) and exact distinct non-NULL values.
 
-    One scan: every row is unpivoted into ``(column, kind, value as text)``
-    with ``kind`` one of value, null or nan, and counted per distinct triple
-    (partial aggregation collapses repeated values before the shuffle).  The
-    per-column figures are sums over those few groups per column.  -0.0 and
-    0.0 count as one value.
+    Rows, NULLs and NaNs are counted in one aggregate without keys.  For the distinct values, each row is
+    unpivoted into its non-NULL values; repeated values of a column collapse before the shuffle.  -0.0 and 0.0 count as one value.
     """
     fields = df.schema.fields
 
-    def entry(f):
+    def is_nan(f):
+        real = isinstance(f.dataType, (DoubleType, FloatType))
+        return F.isnan(F.col(f"`{f.name}`")) if real else F.lit(False)
+
+    def text(f):
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            kind = F.when(c.isNull(), F.lit("null")).when(F.isnan(c), F.lit("nan")).otherwise(F.lit("value"))
-            text = F.when(kind == "value", F.when(c == 0, F.lit(0.0)).otherwise(c)).cast("string")
-        else:
-            kind = F.when(c.isNull(), F.lit("null")).otherwise(F.lit("value"))
-            text = c.cast("string")
-        return F.struct(F.lit(f.name).alias("column_name"), kind.alias("kind"), text.alias("v"))
-
-    stacked = df.select(F.explode(F.array(*[entry(f) for f in fields])).alias("s")).select("s.*")
-    groups = stacked.groupBy("column_name", "kind", "v").agg(F.count("*").alias("n"))
-    per_column = groups.groupBy("column_name").agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("kind") == "null", F.col("n"))).alias("nulls"),
-        F.sum(F.when(F.col("kind") == "nan", F.col("n"))).alias("nans"),
-        F.count(F.when(F.col("kind") == "value", F.lit(1))).alias("distinct_values"))
-    names = df.sparkSession.createDataFrame([(f.name,) for f in fields], "column_name string")
-    return (names.join(F.broadcast(per_column), "column_name", "left")
-            .select("column_name", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-                                     for c in ["rows", "nulls", "nans", "distinct_values"]]))
+            c = F.when(c == 0, F.lit(0.0)).when(~F.isnan(c), c)
+        return c.cast("string")
+
+    counts = df.agg(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.count("*").alias("rows"),
+                 F.count_if(F.col(f"`{f.name}`").isNull()).alias("nulls"), F.count_if(is_nan(f)).alias("nans"))
+        for f in fields]).alias("c")).select(F.inline("c"))
+    values = df.select(F.posexplode(F.array(*[text(f) for f in fields])).alias("i", "v")).where("v IS NOT NULL")
+    distinct = values.distinct().groupBy("i").agg(F.count("*").alias("distinct_values"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    named = distinct.select(names[F.col("i")].alias("column_name"), "distinct_values")
+    return (counts.join(F.broadcast(named), "column_name", "left")  # one row per column
+            .select("column_name", "rows", "nulls", "nans",
+                    F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
 
 def _norm_text(c):
