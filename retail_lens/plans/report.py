@@ -10,6 +10,7 @@ from retail_lens.operators.features import derive_line_value
 from retail_lens.operators.filters import apply_filters
 from retail_lens.operators.panels import NUMBERS, TEXTS, abilities, panel_rows, supported
 from retail_lens.plans import dashboard, orders
+from retail_lens.session import ensure_checkpoint_dir
 from retail_lens.sources import tables, uploads
 from retail_lens.sources.roles import resolve_roles
 
@@ -107,8 +108,9 @@ EXECUTIVE_REPORT_PANELS_SQL = (
 def upload_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard of every uploaded extract, with the panels that its columns allow.
 
-    Invalid lines are left out.  One job computes all extracts together.
+    Invalid lines are left out.  All extracts are computed together, from lines that are parsed once.
     """
+    ensure_checkpoint_dir(spark)
     raw = tables.csv_uploads(spark, tables_dir)
     roles = uploads.resolve_roles(raw)
     lines = uploads.typed_lines(raw, roles).where("valid")
@@ -118,6 +120,7 @@ def upload_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id": F.when(named, F.col("customer_id")).otherwise(""),
         "age_group": F.when(banded, F.col("age_group")).otherwise(age_band("age")),
         **{c: nan_to_null(F.col(c).cast("double")) for c in NUMBERS}})
+    parsed = standard.select("upload_id", "order_datetime", *TEXTS, *NUMBERS).checkpoint()
     able = roles.groupBy("upload_id").agg(abilities(F.collect_set("role")).alias("able"))
-    rows = panel_rows(standard.select("upload_id", "order_datetime", *TEXTS, *NUMBERS), by=("upload_id",))
+    rows = panel_rows(parsed, by=("upload_id",))
     return supported(rows.join(able, "upload_id"), F.col("able")).drop("able", "text")
