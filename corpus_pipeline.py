@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from retail_lens.llm.decontamination import benchmark_overlap
 from retail_lens.llm.jobs import vocabulary_path
-from retail_lens.llm.language_id import UNDETERMINED, identify_language, learn_profiles
+from retail_lens.llm.language_id import in_known_language, learn_profiles
 from retail_lens.llm.mixture import mix_sources
 from retail_lens.llm.packing import pack_documents
 from retail_lens.llm.shingle_join import similar_groups
@@ -20,9 +20,8 @@ from retail_lens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language of the labelled ones; texts without letters go."""
-    found = identify_language(docs, learn_profiles(docs), docs.columns)
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Documents in a language of the labelled ones; texts in others and texts without letters go."""
+    return in_known_language(docs, learn_profiles(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import append_columns, offsets_of, pieces, texts_of
@@ -24,6 +24,12 @@ PROFILE_SIZE = 300
 
 UNDETERMINED = "und"
 
+#: A score is too low if it lies so many interquartile ranges below the first quartile of labelled texts.
+FENCE = 2.5
+
+#: Labelled texts needed to learn a bound from, and the bound where there are fewer.
+LEAST_TEXTS, USUAL_BOUND = 50, 0.35
+
 _WIDE = np.uint64(48)
 
 
@@ -139,3 +145,32 @@ def identify_language(docs: DataFrame, profiles: LanguageProfiles, keep: list[st
     language is known.  Rows are never moved or merged.
     """
     return append_columns(docs, text, keep, "lang_pred string, score double", profiles.identify)
+
+
+def in_known_language(docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", language: str = "lang") -> DataFrame:
+    """The documents that are written in one of the known languages.
+
+    Every text resembles some profile most, so its score decides: it must not lie far below the scores
+    of labelled texts found to be in that language.  Short texts score otherwise than long ones, so a
+    text only goes if it is too low both among all of these and among those of about its length.  Texts
+    without letters go.
+    """
+    def size(of: str) -> Column:
+        return F.length(F.bin(F.length(F.col(f"`{of}`"))))
+
+    labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")).dropna()
+    scored = identify_language(labelled.withColumn("size", size("text")), profiles, ["size"])
+    quarter = F.percentile_approx("score", [0.25, 0.75])
+    fence = F.when(F.count("*") >= LEAST_TEXTS, quarter[0] - FENCE * (quarter[1] - quarter[0])).otherwise(USUAL_BOUND)
+    fences = (scored.where(F.col("lang_pred") != UNDETERMINED).rollup("lang_pred", "size")
+              .agg(fence.alias("fence")).where("lang_pred is not null"))
+    entry = F.when(F.col("size").isNotNull(), F.struct("size", "fence"))
+    bounds = fences.groupBy(F.col("lang_pred").alias("__language")).agg(
+        F.max(F.when(F.col("size").isNull(), F.col("fence"))).alias("__all"),
+        F.map_from_entries(F.collect_list(entry)).alias("__by_size"))
+    found = identify_language(docs, profiles, docs.columns, text=text)
+    same_size = F.coalesce(F.try_element_at("__by_size", size(text)), F.lit(USUAL_BOUND))
+    return (found.where(F.col("lang_pred") != UNDETERMINED)
+            .join(F.broadcast(bounds), F.col("lang_pred") == F.col("__language"), "left")
+            .where(F.col("score") >= F.least(F.coalesce("__all", F.lit(USUAL_BOUND)), same_size))
+            .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from retail_lens.llm.language_id import identify_language, learn_profiles
+from retail_lens.llm.language_id import identify_language, in_known_language, learn_profiles
 from retail_lens.llm.line_dedup import FUZZY_WORDS, remove_repeated_lines, within_one_word
 from retail_lens.llm.packing import Encoder, best_fit_decreasing, pack_documents
 from retail_lens.llm.personal_data import personal_data
@@ -29,6 +29,23 @@ def test_languages_and_texts_without_letters(spark):
     assert {r.lang_pred for r in identify_language(docs, nothing, []).collect()} == {"und"}
 
 
+def test_texts_in_unlabelled_languages_go(spark):
+    rng = random.Random(3)
+    # Made-up texts for the test: words of one language in random order, from two words to several hundred.
+    labelled = [(" ".join(rng.choices(words.split(), k=size)), name) for words, name in ((ENGLISH, "en"), (GERMAN, "de"))
+                for size in [2, 3, 5, 8, 20, 60, 400] * 12]
+    known = [("the weather was there", None), ("die häuser sind nicht schnell", None)]
+    foreign = [("wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw", None),
+               ("все люди рождаются свободными и равными в своем достоинстве и правах", None),
+               ("kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan", None), ("123 !!", "de")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(labelled + known + foreign)], "doc_id int, text string, lang string")
+    kept = in_known_language(docs, learn_profiles(docs))
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(len(labelled + known)))
+    few = docs.where(f"doc_id in (6, 90) or doc_id >= {len(labelled)}")  # one labelled text a language
+    assert {r.text for r in in_known_language(few, learn_profiles(few)).collect()}.isdisjoint(t for t, _ in foreign)
+
+
 def test_winnowing_takes_the_rightmost_minimum_of_every_window():
     for text in ["", "ab", ENGLISH, ENGLISH * 5, "a" * 500, "ab" * 300]:
         points = code_points(text)
