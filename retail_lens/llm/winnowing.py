@@ -132,6 +132,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
 
+def _in_blocks(keyed: DataFrame, first: list[int]) -> DataFrame:
+    """Adds ``bounds``, the ascending numbers ``first``, and ``block``, how many of them are at most ``key``."""
+    size = len(first)
+    bounds = F.array(*[F.lit(x).cast("bigint") for x in first])
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
+    block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        (at + step <= size) & (F.try_element_at("bounds", at + step) <= F.col("key")), at + step).otherwise(at))
+    return keyed.withColumn("bounds", bounds).withColumn("block", block)
+
+
 def edit_sensitivity(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", blocks: int = 256) -> DataFrame:
     """How far each document's fingerprint moves when its second half is replaced.
 
@@ -145,17 +155,15 @@ def edit_sensitivity(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     """
     docs = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
     shares = [i / blocks for i in range(blocks)]
-    first = docs.agg(F.percentile_approx(F.coalesce("id", F.lit(-2**63)), shares, 100 * blocks)).first()[0]
-    if not first:
+    keyed = docs.withColumn("key", F.coalesce("id", F.lit(-2**63)))
+    near = keyed.agg(F.percentile_approx("key", shares, 100 * blocks)).first()[0]
+    if not near:
         return docs.sparkSession.createDataFrame([], _COMPARED)
-    first = sorted(set(first))
+    # Percentiles of large ids are rounded, so they only cut ranges; a block starts at an id that exists.
+    ranges = _in_blocks(keyed.select("key"), sorted(set(near))).groupBy("block").agg(F.min("key").alias("first"))
+    first = sorted(row["first"] for row in ranges.collect())
     size = len(first)
-    bounds = F.array(*[F.lit(x).cast("bigint") for x in first])
-    steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
-    key = F.coalesce("id", F.lit(-2**63))
-    block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
-        (at + step <= size) & (F.try_element_at("bounds", at + step) <= F.col("key")), at + step).otherwise(at))
-    placed = docs.withColumn("key", key).withColumn("bounds", bounds).withColumn("block", block)
+    placed = _in_blocks(keyed, first)
     opens = F.try_element_at("bounds", F.col("block")) == F.col("key")
     before = F.when(F.col("block") == 1, size).otherwise(F.col("block") - 1)
     copies = F.when(opens, F.array(F.struct(F.col("block").alias("block"), F.lit(0).alias("ahead")),

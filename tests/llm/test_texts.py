@@ -70,6 +70,16 @@ def test_edited_texts_follow_the_next_document(spark):
     assert edit_sensitivity(docs.limit(0)).count() == 0
 
 
+def test_edited_texts_of_very_large_ids(spark):
+    ids = [-2**63 + 5, -2**53 - 1, 2**53 + 1, *(2**63 - 1 - 700 * i for i in reversed(range(12)))]
+    docs = spark.createDataFrame([(x, f"text {i}") for i, x in enumerate(ids)], "doc_id bigint, text string").repartition(3)
+    for blocks in (1, 4, 64):
+        got = {r.id: r.edited_sha256 for r in edit_sensitivity(docs, blocks=blocks).collect()}
+        texts = [f"text {i}" for i in range(len(ids))]
+        assert got == {x: hashlib.sha256((own[:len(own) - len(own) // 2] + after[:len(own) // 2]).encode()).hexdigest()
+                       for x, own, after in zip(ids, texts, texts[1:] + texts[:1])}
+
+
 def test_personal_data_places_and_checks(spark):
     # Made-up addresses and numbers for the test.
     texts = ["ü mail me@x.example.com, a@b.c_d@e.f", "10.0.0.256 1.2.3.4.5.6.7.8 007.0.0.1", "4111 1111-1111 1111 4111111111111112",
