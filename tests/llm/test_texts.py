@@ -80,6 +80,17 @@ def test_edited_texts_of_very_large_ids(spark):
                        for x, own, after in zip(ids, texts, texts[1:] + texts[:1])}
 
 
+def test_account_numbers_before_other_words(spark):
+    # Made-up texts for the test around example account numbers.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    texts = {f"{german} Please": [german], f"{german} 2024": [german], f"to {german} BIC COBADEFF": [german],
+             f"{british} {german} A1": [british, german], f"{german}1": [], f"{german}Please": [], "NO93 8601 1117 947 OSLO": ["NO93 8601 1117 947"],
+             "DE88370400440532013000 Please": [], "MT84MALT011000012345MTLCAST001S 7": ["MT84MALT011000012345MTLCAST001S"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = {r.text: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in personal_data(docs, ["text"]).collect()}
+    assert got == {t: [(t.index(n), t.index(n) + len(n)) for n in found] for t, found in texts.items()}
+
+
 def test_personal_data_places_and_checks(spark):
     # Made-up addresses and numbers for the test.
     texts = ["ü mail me@x.example.com, a@b.c_d@e.f", "10.0.0.256 1.2.3.4.5.6.7.8 007.0.0.1", "4111 1111-1111 1111 4111111111111112",
