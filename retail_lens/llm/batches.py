@@ -12,13 +12,13 @@ from pyspark.sql.types import StructField, StructType
 
 #: Text is worked on in pieces of about this many bytes, and at most so many
 #: rows, so the arrays of one piece stay small whatever the batch size.  A longer text is one piece of its own and is always taken whole.
-PIECE_BYTES, PIECE_ROWS = 1 << 20, 1 << 15
+PIECE_BYTES, PIECE_ROWS = 1 << 18, 1 << 15
 
 _TEXT = "__text"
 
 
 def append_columns(df: DataFrame, text: str, keep: list[str], schema: str,
-                   compute: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+                   compute: Callable[[pa.Array], list[pa.Array]], *, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """The ``keep`` columns of ``df`` followed by columns computed from its ``text`` column.
 
     ``schema`` declares the new columns; ``compute`` gets the texts of a run of rows (a large_string
@@ -27,13 +27,15 @@ def append_columns(df: DataFrame, text: str, keep: list[str], schema: str,
     """
     added = StructType.fromDDL(schema)
     keep = [c for c in keep if c.lower() not in {f.name.lower() for f in added}]
-    source = df.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").alias(_TEXT))
-    fields = [StructField(f.name, f.dataType, True) for f in source.schema.fields[:-1]]
+    apart = [] if text in keep else [F.col(f"`{text}`").alias(_TEXT)]  # a kept text is handed over once
+    at = len(keep) if apart else keep.index(text)
+    source = df.select(*[F.col(f"`{c}`") for c in keep], *apart)
+    fields = [StructField(f.name, f.dataType, True) for f in source.schema.fields[:len(keep)]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = texts_of(batch.column(len(keep)))
-            for low, high in pieces(texts):
+            texts = texts_of(batch.column(at))
+            for low, high in pieces(texts, piece_bytes):
                 new = compute(texts.slice(low, high - low))
                 old = [batch.column(i).slice(low, high - low) for i in range(len(keep))]
                 yield pa.RecordBatch.from_arrays(old + new, names=keep + added.names)

@@ -14,10 +14,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import append_columns, offsets_of, pieces, texts_of
+from .work_tables import WorkTables
 
 #: N-grams in a profile, of a language or of a document.
 PROFILE_SIZE = 300
@@ -30,6 +31,12 @@ FENCE = 2.5
 #: Labelled texts needed to learn a bound from, and the bound where there are fewer.
 LEAST_TEXTS, USUAL_BOUND = 50, 0.35
 
+#: Bytes of text whose n-grams are counted at a time, and texts identified at a time.
+SLICE_BYTES = 1 << 17
+
+#: Counted n-grams of slices that are held before they are merged.
+MERGED_AT = 1 << 20
+
 _WIDE = np.uint64(48)
 
 
@@ -47,32 +54,75 @@ def _letters() -> np.ndarray:
 def ngrams(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Label, n-gram and count, by label and n-gram, over texts labelled with numbers below 2**16.
 
-    Runs of other characters than letters count as one gap, and a gap stands before each text.
+    Runs of other characters than letters count as one gap, and a gap stands before each text.  Texts
+    are read in slices, so a long one needs little more memory than its distinct n-grams.
     """
+    found = []
+    for grams in _slices(texts, labels.astype(np.uint64)):
+        grams.sort()
+        new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
+        found.append((grams[new], np.diff(np.append(new, len(grams)))))
+        if sum(len(values) for values, _ in found[1:]) > MERGED_AT:
+            found = [_merged(found)]
+    values, counts = _merged(found)
+    return (values >> _WIDE).astype(np.int64), values & np.uint64((1 << 48) - 1), counts
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of all parts in ascending order, with their counts added up."""
+    if len(parts) == 1:
+        return parts[0]
+    if not parts:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    values, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.argsort(values, kind="stable")
+    values, counts = values[order], counts[order]
+    new = np.flatnonzero(np.append(True, values[1:] != values[:-1])) if len(values) else np.empty(0, np.int64)
+    return values[new], np.add.reduceat(counts, new) if len(new) else counts
+
+
+def _slices(texts: pa.Array, labels: np.ndarray) -> Iterator[np.ndarray]:
+    """Labelled n-grams of the texts, slice by slice; those across a cut belong to the later slice."""
     ends = offsets_of(texts)
-    data = texts.buffers()[2]
-    if data is None or ends[-1] == ends[0]:
-        return np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64)
-    data = np.frombuffer(data, np.uint8, int(ends[-1] - ends[0]), int(ends[0]))
-    points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    start = np.append(0, np.cumsum((data & 0xC0) != 0x80))[ends - ends[0]]
-    letters = np.insert(_letters()[points], start[:-1], 0).astype(np.uint64)
-    owner = np.repeat(labels, np.diff(start) + 1).astype(np.uint64)
-    keep = letters > 0
-    keep[1:] |= letters[:-1] > 0
-    letters, owner = letters[keep], owner[keep]
-    text = np.repeat(np.arange(len(labels)), np.diff(start) + 1)[keep]
+    size = int(ends[-1] - ends[0])
+    if not size:
+        return
+    data, starts = np.frombuffer(texts.buffers()[2], np.uint8, size, int(ends[0])), ends[:-1] - ends[0]
+    letters, text = np.empty(0, np.uint16), np.empty(0, np.int64)
+    low = 0
+    while low < size:
+        high = min(low + SLICE_BYTES, size)
+        while high < size and data[high] & 0xC0 == 0x80:
+            high += 1
+        part = data[low:high]
+        points = np.frombuffer(part.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
+        first, last = np.searchsorted(starts, [low, high])
+        begin = np.append(0, np.cumsum((part & 0xC0) != 0x80))[starts[first:last] - low]
+        added = np.insert(_letters()[points], begin, 0)
+        gaps = begin + np.arange(last - first)
+        owner = np.zeros(len(added), np.int64)
+        owner[gaps] = 1
+        owner = np.cumsum(owner) + (first - 1)
+        keep = added > 0
+        keep[1:] |= added[:-1] > 0
+        keep[0] |= len(letters) > 0 and letters[-1] > 0
+        keep[gaps] = True
+        known = len(letters)
+        letters, text = np.append(letters, added[keep]), np.append(text, owner[keep])
+        yield _joined(letters.astype(np.uint64), text, labels[text] << _WIDE, known)
+        letters, text, low = letters[-2:], text[-2:], high
+
+
+def _joined(letters: np.ndarray, text: np.ndarray, top: np.ndarray, known: int) -> np.ndarray:
+    """N-grams that end after the first ``known`` letters, at most two, each below its text's label."""
     two = letters[:-1] << np.uint64(16) | letters[1:]
     three = two[:-1] << np.uint64(16) | letters[2:]
     inside = text[:-1] == text[1:]
     within = inside[:-1] & inside[1:]
-    top = owner << _WIDE
-    grams = np.concatenate([(top | letters)[letters > 0], (top[:-1] | two)[inside], (top[:-2] | three)[within]])
-    grams.sort()
-    new = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])) if len(grams) else np.empty(0, np.int64)
-    counts = np.diff(np.append(new, len(grams)))
-    found = grams[new]
-    return (found >> _WIDE).astype(np.int64), found & np.uint64((1 << 48) - 1), counts
+    inside[:max(known - 1, 0)] = False
+    one = letters > 0
+    one[:known] = False
+    return np.concatenate([(top | letters)[one], (top[:-1] | two)[inside], (top[:-2] | three)[within]])
 
 
 @dataclass
@@ -137,14 +187,16 @@ def learn_profiles(docs: DataFrame, *, text: str = "text", language: str = "lang
     return LanguageProfiles(languages, grams, ranks)
 
 
-def identify_language(docs: DataFrame, profiles: LanguageProfiles, keep: list[str], *, text: str = "text") -> DataFrame:
-    """The ``keep`` columns of every document with ``lang_pred`` and ``score``.
+def identify_language(docs: DataFrame, profiles: LanguageProfiles, keep: list[str], *, text: str = "text",
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """The ``keep`` columns of every document with its language and a score, named by ``names``.
 
-    ``score`` is 1 for a text whose n-grams rank exactly as in the profile and 0 for one that shares
+    The score is 1 for a text whose n-grams rank exactly as in the profile and 0 for one that shares
     none with it.  NULL texts and texts without letters get ``und`` and 0, as does every text if no
     language is known.  Rows are never moved or merged.
     """
-    return append_columns(docs, text, keep, "lang_pred string, score double", profiles.identify)
+    schema = "`{}` string, `{}` double".format(*names)
+    return append_columns(docs, text, keep, schema, profiles.identify, piece_bytes=SLICE_BYTES)
 
 
 def in_known_language(docs: DataFrame, profiles: LanguageProfiles, *, text: str = "text", language: str = "lang") -> DataFrame:
@@ -152,25 +204,22 @@ def in_known_language(docs: DataFrame, profiles: LanguageProfiles, *, text: str
 
     Every text resembles some profile most, so its score decides: it must not lie far below the scores
     of labelled texts found to be in that language.  Short texts score otherwise than long ones, so a
-    text only goes if it is too low both among all of these and among those of about its length.  Texts
-    without letters go.
+    text only goes if it is too low both among all of these and among those of about its length.  NULL
+    texts and texts without letters go.  Repeated rows stay or go together, and all columns keep their
+    values.  Scores are written to the shared folder once, for the bounds and for the choice.
     """
-    def size(of: str) -> Column:
-        return F.length(F.bin(F.length(F.col(f"`{of}`"))))
-
-    labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("language")).dropna()
-    scored = identify_language(labelled.withColumn("size", size("text")), profiles, ["size"])
-    quarter = F.percentile_approx("score", [0.25, 0.75])
+    scored = identify_language(docs, profiles, docs.columns, text=text, names=("__language", "__score"))
+    scored = WorkTables(docs.sparkSession, "languages").save("scored", scored.where(F.col("__language") != UNDETERMINED))
+    size = F.length(F.bin(F.length(F.col(f"`{text}`"))))
+    labelled = scored.where(F.col(f"`{language}`").isNotNull()).select("__language", "__score", size.alias("size"))
+    quarter = F.percentile_approx("__score", [0.25, 0.75])
     fence = F.when(F.count("*") >= LEAST_TEXTS, quarter[0] - FENCE * (quarter[1] - quarter[0])).otherwise(USUAL_BOUND)
-    fences = (scored.where(F.col("lang_pred") != UNDETERMINED).rollup("lang_pred", "size")
-              .agg(fence.alias("fence")).where("lang_pred is not null"))
+    fences = labelled.rollup("__language", "size").agg(fence.alias("fence")).where("__language is not null")
     entry = F.when(F.col("size").isNotNull(), F.struct("size", "fence"))
-    bounds = fences.groupBy(F.col("lang_pred").alias("__language")).agg(
+    bounds = fences.groupBy(F.col("__language").alias("__of")).agg(
         F.max(F.when(F.col("size").isNull(), F.col("fence"))).alias("__all"),
         F.map_from_entries(F.collect_list(entry)).alias("__by_size"))
-    found = identify_language(docs, profiles, docs.columns, text=text)
-    same_size = F.coalesce(F.try_element_at("__by_size", size(text)), F.lit(USUAL_BOUND))
-    return (found.where(F.col("lang_pred") != UNDETERMINED)
-            .join(F.broadcast(bounds), F.col("lang_pred") == F.col("__language"), "left")
-            .where(F.col("score") >= F.least(F.coalesce("__all", F.lit(USUAL_BOUND)), same_size))
+    same_size = F.coalesce(F.try_element_at("__by_size", size), F.lit(USUAL_BOUND))
+    return (scored.join(F.broadcast(bounds), F.col("__language") == F.col("__of"), "left")
+            .where(F.col("__score") >= F.least(F.coalesce("__all", F.lit(USUAL_BOUND)), same_size))
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

@@ -19,24 +19,37 @@ from .work_tables import WorkTables, broadcast_if_small
 #: Blocks into which a source's permuted documents are cut, by the leading bits of their key.
 BLOCK_BITS = 12
 
+#: Highest exponent: beyond it, sources but the largest have next to no weight, and powers of shares underflow.
+LARGEST_EXPONENT = 64.0
+
 #: Exponents tried in one pass over the source totals, and the number of passes.
 _PROBES, _PASSES = 32, 5
 
 
 def _bisect(totals: DataFrame, measure: Callable[[Column], Column], enough: Callable[[float], bool]) -> float:
-    """Smallest exponent in 0 to 1 at which ``measure`` is ``enough``, if it is from some exponent on.
+    """Smallest exponent from 0 on at which ``measure`` is ``enough``, if it is from some exponent on.
 
     Each pass measures several exponents at once, so the totals of any number of sources stay in Spark.
+    Raises ``ValueError`` if not even ``LARGEST_EXPONENT`` is enough.
     """
-    low, high = 0.0, 1.0
-    for _ in range(_PASSES):
-        tried = [low + (high - low) * i / _PROBES for i in range(_PROBES + 1)]
+    def first_enough(tried: list[float]) -> int | None:
         found = totals.agg(*[measure(F.pow("share", F.lit(x))).alias(str(i)) for i, x in enumerate(tried)]).first()
-        first = next((i for i, value in enumerate(found) if value is None or enough(value)), _PROBES)
+        return next((i for i, value in enumerate(found) if value is None or enough(value)), None)
+
+    tried = [0.0, 1.0]
+    while tried[-1] < LARGEST_EXPONENT:
+        tried.append(tried[-1] * 2)
+    first = first_enough(tried)
+    if first is None:
+        raise ValueError("no weights of these sources reach the target")
+    for _ in range(_PASSES):
         if first == 0:
             return tried[0]
         low, high = tried[first - 1], tried[first]
-    return high
+        tried = [low + (high - low) * i / _PROBES for i in range(1, _PROBES)] + [high]
+        tried.insert(0, low)
+        first = first_enough(tried)
+    return tried[first]
 
 
 def mixing_plan(sizes: DataFrame, tables: WorkTables, *, max_repeats: float | None = 2.0,
@@ -46,6 +59,7 @@ def mixing_plan(sizes: DataFrame, tables: WorkTables, *, max_repeats: float | No
     ``sizes`` has a row ``(source, tokens, key)`` per document, with ``key`` its random place in the
     source's permutation.  The budget is the smallest that uses every document at least once.  A
     document is used ``epochs`` times, and once more if its key is at most ``last_key`` (NULL: none).
+    A ``target_entropy`` that no weights reach raises ``ValueError``.
     """
     totals = sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
     totals = tables.save("totals", totals)
@@ -104,14 +118,14 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     tokens = F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(r"\S++")), F.lit(0)).cast("bigint")
     sizes = tables.save("sizes", docs.select(F.col(f"`{source}`").alias("source"), tokens.alias("tokens"), key.alias("key")))
     plan = mixing_plan(sizes, tables, max_repeats=max_repeats, target_entropy=target_entropy)
-    plan = broadcast_if_small(plan.select(F.col("source").alias("__source"), "epochs", "last_key", "repeats"))
+    plan = broadcast_if_small(plan.select(*[F.col(c).alias(f"__{c}") for c in ("source", "epochs", "last_key", "repeats")]))
     place = key.bitwiseXOR(F.lit(-2**63))
-    uses = (F.coalesce("epochs", F.lit(1)) + F.when(place <= F.col("last_key"), 1).otherwise(0)).cast("int")
+    epochs = F.coalesce("__epochs", F.lit(1))
+    uses = (epochs + F.when(place <= F.col("__last_key"), 1).otherwise(0)).cast("int")
     used = (docs.select(*[F.col(f"`{c}`") for c in columns])
             .join(plan, F.col(f"`{source}`").eqNullSafe(F.col("__source")), "left")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1))))
-    shuffled = F.xxhash64(F.col("epoch"), key)
-    within = F.when(F.col("epoch") < F.coalesce("epochs", F.lit(1)), F.shiftrightunsigned(shuffled, 11) / 2.0**53).otherwise(
-        (F.shiftrightunsigned(key, 11) / 2.0**53))
-    return used.select(*[F.col(f"`{c}`") for c in columns], "epoch",
-                       F.least(F.lit(1.0), (F.col("epoch") + within) / F.coalesce("repeats", F.lit(1.0))).alias("mix_order"))
+            .withColumn("__epoch", F.explode(F.sequence(F.lit(0), uses - 1))))
+    whole = F.shiftrightunsigned(F.xxhash64(F.col("__epoch"), key), 11) / 2.0**53
+    within = F.when(F.col("__epoch") < epochs, whole).otherwise(F.shiftrightunsigned(key, 11) / 2.0**53)
+    order = F.least(F.lit(1.0), (F.col("__epoch") + within) / F.coalesce("__repeats", F.lit(1.0)))
+    return used.select(*[F.col(f"`{c}`") for c in columns], F.col("__epoch").alias("epoch"), order.alias("mix_order"))

@@ -28,7 +28,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 GROUP_TOKENS = 4_000_000
 
 #: Encoded words kept at hand by a task.
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000
 
 
 class Encoder(dict):

@@ -7,7 +7,7 @@ a polynomial over its bytes, read off running sums.  Words are told apart by 64-
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +57,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 _VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@cache
+@lru_cache(2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``size`` powers of the step and of its inverse."""
     up = np.full(size, _STEP, np.uint64)
@@ -82,7 +82,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     stops[:-1] &= ~inside[1:]
     stops[edges - 1] = inside[edges - 1]
     start, stop = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    up, down = _powers(1 << max(20, size.bit_length()))
+    up, down = _powers(1 << max(18, size.bit_length()))
     sums = np.zeros(size + 1, np.uint64)
     np.cumsum(_VALUES[data] * up[:size], out=sums[1:])
     return Words(mix((sums[stop] - sums[start]) * down[start]), np.searchsorted(start, ends))
@@ -150,7 +150,7 @@ class RangeHashes:
     """Hashes of any ranges of a run of words, each read off running sums."""
 
     def __init__(self, hashes: np.ndarray):
-        self.up, self.down = _powers(1 << max(20, (len(hashes) + 1).bit_length()))
+        self.up, self.down = _powers(1 << max(18, (len(hashes) + 1).bit_length()))
         self.sums = np.append(np.uint64(0), np.cumsum(hashes * self.up[:len(hashes)], dtype=np.uint64))
 
     def _plain(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:

@@ -60,3 +60,13 @@ def test_mixture_reaches_a_target_entropy(spark):
     shares = [n / len(used) for used in [mix_sources(docs, target_entropy=1.0).toPandas()]
               for n in collections.Counter(used["source"]).values()]
     assert abs(-sum(p * math.log(p) for p in shares) - 1.0) < 0.02
+
+
+def test_mixture_sharpens_weights_and_rejects_unreachable_targets(spark):
+    import pytest
+    rows = [(i, "word", "abcd"[min(i % 16, 3)], 7) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, repeats bigint")
+    used = mix_sources(docs, target_entropy=0.3).toPandas()
+    assert used["source"].value_counts(normalize=True)["d"] > 0.9 and set(used["repeats"]) == {7}
+    with pytest.raises(ValueError):
+        mix_sources(docs, target_entropy=-1.0)
