@@ -17,6 +17,7 @@ from .mixture import mix_sources
 from .packing import pack_documents
 from .personal_data import personal_data
 from .shingle_join import similar_groups
+from .simhash import simhash_groups
 from .warc_archive import read_archive, write_archive
 from .winnowing import edit_sensitivity
 from .work_tables import WorkTables
@@ -123,3 +124,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line exactly or but for one word."""
     return remove_repeated_lines(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
+
+
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its similarity fingerprint and the group that near fingerprints connect it to."""
+    return simhash_groups(documents(spark, tables_dir)).select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
