@@ -11,6 +11,7 @@ from retail_lens.sources.tables import read_table
 
 from .decontamination import benchmark_overlap
 from .language_id import identify_language, learn_profiles
+from .lexical_search import index_documents, search
 from .licenses import NOTICES, PHRASES, license_matches
 from .line_dedup import remove_repeated_lines
 from .mixture import mix_sources
@@ -130,3 +131,10 @@ def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its similarity fingerprint and the group that near fingerprints connect it to."""
     return simhash_groups(documents(spark, tables_dir)).select(
         F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def passage_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    tables = WorkTables(spark, "passage_search")
+    index, vocabulary = index_documents(documents(spark, tables_dir), tables)
+    return search(index, vocabulary, read_table(spark, tables_dir, "benchmark"), tables)
