@@ -19,6 +19,7 @@ from .packing import pack_documents
 from .personal_data import personal_data
 from .shingle_join import similar_groups
 from .simhash import simhash_groups
+from .token_alignment import align_tokens
 from .warc_archive import read_archive, write_archive
 from .winnowing import edit_sensitivity
 from .work_tables import WorkTables
@@ -80,9 +81,9 @@ def fingerprint_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edit_sensitivity(documents(spark, tables_dir)).withColumnRenamed("id", "doc_id")
 
 
-def vocabulary_path() -> str:
-    """The byte-pair rank file in the folder that the environment variable TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_path(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A file, by default that of byte-pair ranks, in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,3 +139,9 @@ def passage_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = WorkTables(spark, "passage_search")
     index, vocabulary = index_documents(documents(spark, tables_dir), tables)
     return search(index, vocabulary, read_table(spark, tables_dir, "benchmark"), tables)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a word-piece tokenizer align in every document."""
+    files = vocabulary_path("byte_bpe_50k.json"), vocabulary_path("piece_bpe_32k.model")
+    return align_tokens(documents(spark, tables_dir), *files, ["doc_id"])
