@@ -16,6 +16,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -33,6 +34,9 @@ SLICE_CHARS = 1 << 16
 #: Most frequent pairs whose counts every task holds; no other pair has more than this fraction of all links.
 FREQUENT_PAIRS = 1 << 16
 
+#: Bits of an id: a pair is the first id above the second, and has room for a text's number above it.
+ID_BITS = 24
+
 #: Neither tokenizer merges across a single space between such characters, so texts can be cut there.
 _CUT = re.compile(r"(?<=[a-z0-9.,]) (?=[A-Za-z0-9])")
 
@@ -116,15 +120,16 @@ class Alignment:
                 *self._distinct(self.regular, lost), *self._distinct(self.pairs, lost)]
 
     @staticmethod
-    def _distinct(parts: list[np.ndarray], lost: np.ndarray) -> list[pa.Array]:
-        """Per text, the distinct values among rows ``(text, value, count)`` and their counts."""
-        text, value, count = np.concatenate([np.empty((3, 0), np.int64), *parts], axis=1)
-        order = np.lexsort((value, text))
-        order = order[~lost[text[order]]]
-        text, value, count = text[order], value[order], count[order]
-        new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (value[1:] != value[:-1]))[:len(text)])
-        sizes = np.bincount(text[new], minlength=len(lost))
-        return [list_array(value[new], sizes), list_array(np.add.reduceat(count, new) if len(new) else count, sizes)]
+    def _distinct(parts: list[tuple[np.ndarray, np.ndarray]], lost: np.ndarray) -> list[pa.Array]:
+        """Per text, the distinct values below the text's number in the keys of ``(keys, counts)``, and their counts."""
+        key, count = (np.concatenate([np.empty(0, np.int64), *column]) for column in (zip(*parts) if parts else ((), ())))
+        order = np.argsort(key, kind="stable")  # nearly sorted: only texts of several slices need merging
+        order = order[~lost[key[order] >> 2 * ID_BITS]]
+        key, count = key[order], count[order]
+        new = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
+        sizes = np.bincount(key[new] >> 2 * ID_BITS, minlength=len(lost))
+        return [list_array(key[new] & (1 << 2 * ID_BITS) - 1, sizes),
+                list_array(np.add.reduceat(count, new) if len(new) else count, sizes)]
 
     def _align(self, held: list[tuple[int, tuple[list[int], list[int]] | None]]) -> None:
         """Align slices of texts, adding to the results of their texts."""
@@ -134,7 +139,7 @@ class Alignment:
         held = [(i, ids) for i, ids in held if self.digests[i] is not False]
         if not held:
             return
-        sides = [np.fromiter((t for _, ids in held for t in ids[side]), np.int64) for side in (0, 1)]
+        sides = [np.fromiter(chain.from_iterable(ids[side] for _, ids in held), np.int64) for side in (0, 1)]
         owner = np.array([i for i, _ in held])
         text = np.repeat(owner, [len(ids[0]) for _, ids in held])
         ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.tokenizers.lengths, sides)]
@@ -152,9 +157,8 @@ class Alignment:
         self.totals[3] += np.bincount(text[left], minlength=len(self.digests))
         alone = (sizes[0] == 1) & (sizes[1] == 1)
         regular = alone[group[0][left]] & (self.tokenizers.same[one] == two)
-        for found, chosen, value in ((self.regular, regular, one), (self.pairs, ~regular, one << 32 | two)):
-            rows, counts = np.unique(np.stack([text[left[chosen]], value[chosen]]), axis=1, return_counts=True)
-            found.append(np.vstack([rows, counts]))
+        for found, chosen, value in ((self.regular, regular, one), (self.pairs, ~regular, one << ID_BITS | two)):
+            found.append(np.unique(text[left[chosen]] << 2 * ID_BITS | value[chosen], return_counts=True))
 
         written = np.empty(len(sides[0]) + len(sides[1]), np.int64)
         written[np.arange(len(sides[0])) + (np.cumsum(sizes[1]) - sizes[1])[group[0]]] = 2 * sides[0] + closes[0]
@@ -182,7 +186,7 @@ def _count_regular(batches: Iterator[pa.RecordBatch], same: np.ndarray) -> Itera
     for batch in batches:
         np.add.at(counts, np.asarray(batch.column(0).flatten()), np.asarray(batch.column(1).flatten()))
     used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used << 32 | same[used]), pa.array(counts[used])], names=["pair", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(used << ID_BITS | same[used]), pa.array(counts[used])], names=["pair", "n"])
 
 
 class PairCounts:
@@ -192,7 +196,7 @@ class PairCounts:
         rows = rows.sort_by("pair")
         self.pairs, self.counts = np.asarray(rows["pair"]), np.asarray(rows["n"])
         self.best = np.asarray(rows["best"])
-        self.of_first = self.find(np.arange(len(same)) << 32 | np.maximum(same, 0))[0]
+        self.of_first = self.find(np.arange(len(same)) << ID_BITS | np.maximum(same, 0))[0]
 
     def find(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of each pair, and whether it is known."""
@@ -256,12 +260,12 @@ def align_tokens(docs: DataFrame, first: str, second: str, keep: list[str], *, t
     links = F.explode(F.arrays_zip(F.col("pairs").alias("pair"), F.col("pairs_n").alias("n")))
     counts = regular.union(aligned.select(links.alias("link")).select("link.pair", "link.n")).groupBy("pair").agg(F.sum("n").alias("n"))
     counts = tables.save("counts", counts)
-    second_id = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1))
+    second_id = F.col("pair").bitwiseAND(F.lit((1 << ID_BITS) - 1))
     highest = counts.groupBy(second_id.alias("second")).agg(F.max("n").alias("highest"))  # at most one row per id
     counts = (counts.join(F.broadcast(highest), second_id == F.col("second"))
               .select("pair", "n", (F.col("n") == F.col("highest")).alias("best")))
 
-    mapped = spark.createDataFrame([(int(a) << 32 | int(b),) for a, b in enumerate(same) if b >= 0], "pair bigint")
+    mapped = spark.createDataFrame([(int(a) << ID_BITS | int(b),) for a, b in enumerate(same) if b >= 0], "pair bigint")
     known = counts.join(F.broadcast(mapped), "pair").union(counts.orderBy(F.desc("n"), "pair").limit(FREQUENT_PAIRS)).distinct()
     known = spark.sparkContext.broadcast(PairCounts(known.toArrow(), same))
     summed = tables.save("summed", aligned.select("row", "regular", "regular_n", "pairs", "pairs_n").mapInArrow(
