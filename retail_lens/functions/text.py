@@ -33,7 +33,13 @@ def null_if_missing(value: Column, tokens: list[str] = MISSING_TOKENS) -> Column
     return F.when(~value.isin(tokens), value)
 
 
-def number(text: Column) -> Column:
+def whole_number(text: str | Column, kind: str = "bigint") -> Column:
+    """A whole number, or NULL; text of another form is never cast, since failing casts are slow."""
+    plain = F.trim(col(text))
+    return F.when(plain.rlike(r"^[+-]?[0-9]{1,19}$"), plain.try_cast(kind))
+
+
+def number(text: str | Column) -> Column:
     """A decimal number as double, or NULL; suffixes such as the F in ``12F`` are no part of a number."""
-    plain = F.trim(text)
+    plain = F.trim(col(text))
     return F.when(plain.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), plain.try_cast("double"))

@@ -31,7 +31,7 @@ _NAMED = r"^([A-Za-z]{3,9}) (\d{1,2}), (\d{4})$"
 def _iso(year: Column, month: Column, day: Column, *time: Column) -> Column:
     """The date at the given hour, minute and second, each 0 where its text is empty."""
     text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *[part.try_cast("int") for part in (year, month, day)],
-                           *[F.coalesce(part.try_cast("int"), F.lit(0)) for part in time])
+                           *[F.when(part == "", 0).otherwise(part.try_cast("int")) for part in time])
     return text.try_cast("timestamp_ntz")
 
 
@@ -45,7 +45,7 @@ def _named(t: Column) -> Column:
     name = F.lower(F.regexp_extract(t, _NAMED, 1))
     month = F.greatest(*[F.array_position(F.array(*[F.lit(m) for m in names]), name)
                          for names in (MONTHS, [m[:3] for m in MONTHS])])
-    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit(0), F.lit(0), F.lit(0))
+    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit("0"), F.lit("0"), F.lit("0"))
     return F.when(t.rlike(_NAMED) & (month > 0), parsed)
 
 

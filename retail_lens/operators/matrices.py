@@ -10,15 +10,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import WEEKDAYS, col, hour_of_day, weekday_index
+from retail_lens.session import ensure_checkpoint_dir
 
 
 def pivot_matrix(df: DataFrame, row: str, column: str, measure: str | Column) -> DataFrame:
     """Sum over observed rows x observed columns, 0 for empty cells.
 
-    Lines with either key NULL are dropped first.
+    Lines with either key NULL are dropped first.  The sums are checkpointed, so the lines are read once
+    although the grid needs the sums three times.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cells = (df.where(F.col(row).isNotNull() & F.col(column).isNotNull()).groupBy(row, column)
-             .agg(F.coalesce(F.sum(col(measure)), F.lit(0.0)).cast("double").alias("value")))
+             .agg(F.coalesce(F.sum(col(measure)), F.lit(0.0)).cast("double").alias("value"))
+             .checkpoint())
     columns = cells.agg(F.collect_set(column)).scalar()
     grid = cells.select(row).distinct().select(row, F.explode(columns).alias(column))
     return grid.join(cells, [row, column], "left").select(row, column, F.coalesce("value", F.lit(0.0)).alias("value"))

@@ -1,9 +1,8 @@
-"""Jobs over arriving lines: the exactly-once loader and the streaming aggregates.
+"""Jobs over arriving lines: the exactly-once load and the streaming aggregates.
 
-Each job replays the history of ``order_lines`` as arrivals: the loader
-commits the first half of the ingest days, the streaming job processes what
-has arrived and stops, the loader commits the rest, and the job restarts
-from its checkpoint.  The result is what the restarted job's sink holds.
+Each job replays the history of ``order_lines`` as arrivals: the first half of the ingest days lands, the
+stream processes it and stops, the rest lands, and the stream restarts from its checkpoint.  The result is
+what the restarted stream's sink holds.
 """
 
 from __future__ import annotations
@@ -12,67 +11,57 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_lens.plans.sql_parts import MONTH, REVENUE
-from retail_lens.session import new_run_dir, output_folder
+from retail_lens.session import output_folder
 from retail_lens.sources import tables
 from retail_lens.streaming import jobs
-from retail_lens.streaming.incremental import IncrementalLineLoader
+from retail_lens.streaming.incremental import land_lines, landed_stream, load_landed_lines
+from retail_lens.streaming.jobs import read_batches
 
 
-def _loader(spark: SparkSession, tables_dir: str, run: str) -> IncrementalLineLoader:
-    return IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), f"{run}/lines")
+#: Ingest days that a replay loads at a time.
+REPLAYED_DAYS = 200
 
 
-def load_lines_incrementally(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
-    """Load every pending ingest day of ``order_lines`` into the lines table at ``output_dir``.
-
-    Resumes from the table's progress files, so it can run on a schedule or be restarted after any
-    failure; lines that arrive later on a day already loaded are added.  Returns the lines table.
-    """
-    loader = IncrementalLineLoader(spark, tables.order_lines(spark, tables_dir), output_dir)
-    loader.run()
-    return loader.read()
+def _replay(spark: SparkSession, tables_dir: str, run: str, process: Callable[[str, StructType], object]) -> None:
+    """Let the history land below ``run`` in two parts, and ``process`` the landing folder after each."""
+    lines, landing = tables.order_lines(spark, tables_dir), f"{run}/landing"
+    middle = lines.agg(F.date_add(F.to_date(F.min("ingested_at")), F.floor(
+        F.date_diff(F.max("ingested_at"), F.min("ingested_at")) / 2).cast("int"))).first()[0]
+    for since, until in [(None, middle), (middle, None)] if middle else [(None, None)]:
+        land_lines(lines, landing, since, until)
+        process(landing, lines.schema)
 
 
-def incremental_line_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all lines day by day, surviving a clean stop and stops inside a day.
+def incremental_line_load(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load all lines by ingest day into a table partitioned by purchase month, stopped and restarted in between.
 
-    Replays the whole history into a fresh lines table: one run stops after three days, the next dies
-    with one day staged and another half committed, and a restarted run finishes the load.
+    For scheduled loads call ``streaming.incremental.load_landed_lines`` on the folder where lines land.
     """
-    run = new_run_dir(spark, "incremental_load")
-    first = _loader(spark, tables_dir, run)
-    first.run(max_days=3)
-    pending = first.pending_days()[:2]
-    if pending:
-        for day, (rows, name) in first.stage(pending).items():
-            if day == pending[0]:
-                first.plan(day, rows, name)
-    restarted = _loader(spark, tables_dir, run)
-    restarted.run()
-    return restarted.read().select("order_id", "line_no", "ingested_at", "sku_id", "line_value_aed")
+    run = output_folder(spark, "incremental_load", output_dir)
+    _replay(spark, tables_dir, run, lambda landing, schema: load_landed_lines(
+        spark, landing, f"{run}/table", schema, days_per_batch=REPLAYED_DAYS))
+    loaded = read_batches(spark, f"{run}/table/lines", tables.order_lines(spark, tables_dir).schema)
+    return loaded.select("order_id", "line_no", "ingested_at", "sku_id", "line_value_aed")
 
 
 INCREMENTAL_LINE_LOAD_SQL = "SELECT order_id, line_no, ingested_at, sku_id, line_value_aed FROM order_lines"
 
 
-def _replay(spark: SparkSession, tables_dir: str, job: str,
+def _stream(spark: SparkSession, tables_dir: str, job: str,
             start: Callable[[DataFrame, str, str], object], output_dir: str | None = None) -> str:
+    """Run a streaming job over the replayed history; returns the folder of its sink."""
     run = output_folder(spark, job, output_dir)
-    loader = _loader(spark, tables_dir, run)
-    days = loader.pending_days()
-    lines_dir, sink, checkpoint = f"{run}/lines", f"{run}/sink", f"{run}/checkpoint"
-    loader.run(until=days[len(days) // 2] if days else None)
-    start(jobs.line_stream(spark, lines_dir, loader.table_schema()), sink, checkpoint)
-    loader.run()
-    start(jobs.line_stream(spark, lines_dir, loader.table_schema()), sink, checkpoint)
-    return sink
+    _replay(spark, tables_dir, run, lambda landing, schema: start(
+        landed_stream(spark, landing, schema), f"{run}/sink", f"{run}/checkpoint"))
+    return f"{run}/sink"
 
 
 def streaming_hourly_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lines and revenue per purchase hour, maintained by a restartable stream."""
-    sink = _replay(spark, tables_dir, "streaming_hourly_revenue", jobs.start_hourly_revenue, output_dir)
+    sink = _stream(spark, tables_dir, "streaming_hourly_revenue", jobs.start_hourly_revenue, output_dir)
     return jobs.read_hourly_revenue(spark, sink)
 
 
@@ -84,7 +73,7 @@ FROM order_lines WHERE order_datetime IS NOT NULL GROUP BY 1"""
 
 def streaming_monthly_kpis(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-month revenue, units, lines and distinct customers, maintained by restartable streams."""
-    sink = _replay(spark, tables_dir, "streaming_monthly_kpis", jobs.start_monthly_kpis, output_dir)
+    sink = _stream(spark, tables_dir, "streaming_monthly_kpis", jobs.start_monthly_kpis, output_dir)
     return jobs.read_monthly_kpis(spark, sink)
 
 
@@ -97,7 +86,7 @@ FROM order_lines GROUP BY 1"""
 
 def streaming_dedupe_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each order line once, its first delivery, appended to a clean lines table by a stream."""
-    sink = _replay(spark, tables_dir, "streaming_dedupe_lines", jobs.start_dedupe, output_dir)
+    sink = _stream(spark, tables_dir, "streaming_dedupe_lines", jobs.start_dedupe, output_dir)
     return jobs.read_batch_rows(spark, sink, jobs.DEDUPED_SCHEMA)
 
 
@@ -109,7 +98,7 @@ WHERE rn = 1"""
 
 def streaming_new_customers(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each customer once, when first seen, appended to a table by a stream."""
-    sink = _replay(spark, tables_dir, "streaming_new_customers", jobs.start_new_customers, output_dir)
+    sink = _stream(spark, tables_dir, "streaming_new_customers", jobs.start_new_customers, output_dir)
     return jobs.read_batch_rows(spark, sink, jobs.NEW_CUSTOMER_SCHEMA)
 
 
@@ -123,7 +112,7 @@ GROUP BY 1, 2"""
 
 def streaming_watermarked_hourly_revenue(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly revenue with a two-day watermark on purchase time; lines arriving later are dropped."""
-    sink = _replay(spark, tables_dir, "streaming_watermarked_hourly_revenue", jobs.start_watermarked_hourly, output_dir)
+    sink = _stream(spark, tables_dir, "streaming_watermarked_hourly_revenue", jobs.start_watermarked_hourly, output_dir)
     rows = jobs.read_batch_rows(spark, sink, "window_start timestamp_ntz, window_end timestamp_ntz, "
                                              "lines bigint, revenue double")
     return rows.select("window_start", "window_end", F.col("lines").cast("bigint"), F.col("revenue").cast("double"))

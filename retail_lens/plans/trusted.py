@@ -13,10 +13,12 @@ COLUMNS = ["order_id", "line_no", "order_datetime", "city", "department", "categ
            "gender", "nationality_group", "quantity", "line_value_aed", "returned", "return_value_aed"]
 
 
-def trusted_sales_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def trusted_table(spark: SparkSession, tables_dir: str, columns: list[str] | None = None,
+                  output_dir: str | None = None) -> DataFrame:
     """One corrected row per order line, spellings unified, product and customer gaps filled; written as a table.
 
-    The city spellings are written first, so that Spark knows their size when it plans the join.
+    Only ``columns`` are written, or all.  The city spellings are written first, so that Spark knows their
+    size when it plans the join.
     """
     lines = tables.order_lines(spark, tables_dir)
     folder = output_folder(spark, "trusted_lines", output_dir)
@@ -24,7 +26,12 @@ def trusted_sales_lines(spark: SparkSession, tables_dir: str, output_dir: str |
     result = trusted.trusted_lines(lines, tables.line_corrections(spark, tables_dir),
                                    tables.sku_catalog(spark, tables_dir), tables.customer_profiles(spark, tables_dir),
                                    cities)
-    return storage.write_table(result, f"{folder}/lines").select(*COLUMNS)
+    return storage.write_table(result.select(*columns or result.columns), f"{folder}/lines")
+
+
+def trusted_sales_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The sales lines that reports can trust, with the fields that they use."""
+    return trusted_table(spark, tables_dir, output_dir=output_dir).select(*COLUMNS)
 
 
 TRUSTED_SALES_LINES_SQL = f"""

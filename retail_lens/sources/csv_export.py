@@ -40,9 +40,12 @@ READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV part files."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    """Write ``df`` as a folder of headed CSV part files, of at most ``rows_per_file`` rows unless that is 0.
+
+    A file whose fields hold line breaks is read by one task, so smaller files are read back faster.
+    """
+    df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_exported(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

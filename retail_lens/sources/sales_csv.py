@@ -6,7 +6,7 @@
    without trimming values;
 2. strip spaces around headers (``standardize_columns``);
 3. turn the missing-value tokens into NULL;
-4. type each column from one aggregate of cast failures: integer if every
+4. type each column from counts of the values that do not parse: integer if every
    value is an integer, double if every value is a number, text otherwise;
 5. resolve column roles from the headers and derive the features the roles
    allow (timestamps, calendar fields, revenue, age bands).
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lens.functions.text import number
+from retail_lens.functions.text import number, whole_number
 from retail_lens.operators.features import engineer_features
 from retail_lens.sources.roles import resolve_roles
 
@@ -50,31 +50,30 @@ def null_tokens(df: DataFrame, tokens: list[str] = NA_TOKENS) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast text columns to bigint or double when every non-NULL value parses as one.
 
-    One aggregate over the data counts, per column, the values that fail
-    each cast; the choice is made on the driver from those counts.
+    One pass over the values of all columns counts, per column, those that are no whole number and those
+    that are no number; the choice is made on the driver from those counts.
     """
-    checks = []
-    for c in df.columns:
-        v = F.trim(F.col(f"`{c}`"))
-        checks.append(F.count(F.when(v.isNotNull() & v.try_cast("bigint").isNull(), 1)).alias(f"i_{c}"))
-        checks.append(F.count(F.when(v.isNotNull() & number(v).isNull(), 1)).alias(f"d_{c}"))
-        checks.append(F.count(v).alias(f"n_{c}"))
-    counts = df.agg(*checks).first()
+    values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns])).alias("i", "v")).where("v is not null")
+    counts = {r.i: r for r in values.groupBy("i").agg(
+        F.count_if(whole_number("v").isNull()).alias("not_whole"), F.count_if(number("v").isNull()).alias("no_number")).collect()}
     cols = []
-    for c in df.columns:
+    for i, c in enumerate(df.columns):
         v = F.col(f"`{c}`")
-        if counts[f"n_{c}"] and counts[f"i_{c}"] == 0:
-            cols.append(F.trim(v).cast("bigint").alias(c))
-        elif counts[f"n_{c}"] and counts[f"d_{c}"] == 0:
-            cols.append(number(v).alias(c))
-        else:
-            cols.append(v.alias(c))
+        if i in counts and counts[i].not_whole == 0:
+            v = whole_number(v)
+        elif i in counts and counts[i].no_number == 0:
+            v = number(v)
+        cols.append(v.alias(c))
     return df.select(*cols)
 
 
-def conform_schema(df: DataFrame, roles: dict[str, str | None]) -> DataFrame:
-    """The columns that play a role, renamed to the role."""
-    return df.select(*[F.col(f"`{col}`").alias(role) for role, col in roles.items() if col])
+def conform_schema(df: DataFrame, roles: dict[str, str | None], others: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The columns that play a role, renamed to the role, and then the ``others`` under their own names.
+
+    A role that no column plays is left out.
+    """
+    return df.select(*[F.col(f"`{col}`").alias(role) for role, col in roles.items() if col],
+                     *[F.col(f"`{c}`") for c in others])
 
 
 def load_sales(spark: SparkSession, path: str, overrides: dict[str, str | None] | None = None,

@@ -67,21 +67,6 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str])
     return write_table(merged, target)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (durable once ``close`` returns)."""
-    fs, hpath, _ = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a name that is free, creating the folder above it."""
-    fs, hsource, jvm = _fs_and_path(spark, source)
-    htarget = jvm.org.apache.hadoop.fs.Path(target)
-    fs.mkdirs(htarget.getParent())
-    if not fs.rename(hsource, htarget):
-        raise OSError(f"cannot move {source} to {target}")
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of ``folder`` (empty when it does not exist)."""
     fs, hpath, _ = _fs_and_path(spark, folder)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lens.functions.text import csv_fields, null_if_missing, number
+from retail_lens.functions.text import csv_fields, null_if_missing, number, whole_number
 from retail_lens.functions.timestamps import parse_timestamp
 from retail_lens.sources.roles import ROLE_SPELLINGS
 
@@ -90,7 +90,7 @@ def typed_lines(uploads: DataFrame, roles: DataFrame) -> DataFrame:
         return F.when(p.isNotNull(), null_if_missing(F.element_at(F.col("fields"), p)))
 
     raw = {role: field(role) for role in [*TEXT_ROLES, *CHECKED_ROLES, "age"]}
-    quantity = F.trim(raw["quantity"]).try_cast("int")
+    quantity = whole_number(raw["quantity"], "int")
     unit_price = number(raw["unit_price"])
     discount = number(raw["discount"])
     line_value = number(raw["line_value"])

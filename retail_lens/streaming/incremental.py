@@ -1,144 +1,52 @@
-"""Exactly-once loading of arriving sales lines, one ingest day per batch.
+"""Exactly-once loading of arriving sales lines by a stream.
 
-The source is taken in ``ingested_at`` order, one calendar day of ``ingested_at`` per batch.  A day goes
-through three steps, so that a stop at any point loses and doubles nothing:
-
-1. its rows are written to a hidden staging folder, where no reader or stream sees them;
-2. a plan file names the staged folder and its row count: from here on the day will be committed;
-3. the staged files are moved into the lines table and a marker records the day as committed.
-
-A restarted loader finishes planned days by moving the files that are left, and forgets staging
-folders without a plan.  Files in the table therefore never change, and a stream over them counts every
-line once.
-
-A day is looked at again whenever the source holds more rows of it than were committed, as when lines
-arrive late on the current day; only the missing rows are added then.
+Lines arrive as files in a landing folder, kept apart by calendar day of ``ingested_at``; files never
+change, and late lines of a day come as further files.  Each run streams the files that are new since the
+last one into the lines table, some days at a time.  Spark's checkpoint keeps the progress.  A micro-batch
+writes a folder of its own and replaces it when it is repeated after a stop, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from retail_lens.functions.columns import month_key
-from retail_lens.sources import storage
-
-PROGRESS = "_progress"
-STAGING = "_staging"
-
-#: Days staged by one Spark job when many are pending; each is committed on its own.
-STAGED_TOGETHER = 400
-
-
-class IncrementalLineLoader:
-    """Load ``source`` into the lines table at ``target`` day by day."""
-
-    def __init__(self, spark: SparkSession, source: DataFrame, target: str):
-        self.spark = spark
-        self.source = source
-        self.target = target.rstrip("/")
-
-    # progress ---------------------------------------------------------------
-    def _entries(self, kind: str) -> list[tuple[dt.date, int, str]]:
-        """Day, row count and staging name of every progress file of one kind."""
-        found = []
-        for name in storage.list_names(self.spark, f"{self.target}/{PROGRESS}"):
-            parts = name.split("_")
-            if len(parts) == 4 and parts[0] == kind:
-                found.append((dt.date.fromisoformat(parts[1]), int(parts[2]), parts[3]))
-        return sorted(found)
-
-    def committed_rows(self) -> dict[dt.date, int]:
-        """Rows committed so far per day."""
-        rows: dict[dt.date, int] = {}
-        for day, count, _ in self._entries("done"):
-            rows[day] = rows.get(day, 0) + count
-        return rows
-
-    def pending_days(self) -> list[dt.date]:
-        """Days of which the source holds more rows than are committed, in order.
-
-        One count per calendar day reaches the driver; the scan reads ``ingested_at`` alone.
-        """
-        committed = self.committed_rows()
-        counts = (self.source.groupBy(F.to_date("ingested_at").alias("day")).agg(F.count("*").alias("n"))
-                  .where("day is not null").orderBy("day").collect())
-        return [r["day"] for r in counts if r["n"] > committed.get(r["day"], 0)]
+from retail_lens.streaming.jobs import batch_folder_sink, read_batches, run_available
 
-    # batches ----------------------------------------------------------------
-    def stage(self, days: list[dt.date]) -> dict[dt.date, tuple[int, str]]:
-        """Write the rows of ``days`` that are not committed yet; returns row count and folder per day."""
-        start = dt.datetime.combine(days[0], dt.time())
-        end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-        rows = self.source.where((F.col("ingested_at") >= F.lit(start).cast("timestamp_ntz"))
-                                 & (F.col("ingested_at") < F.lit(end).cast("timestamp_ntz"))
-                                 & F.to_date("ingested_at").isin(days))
-        committed = self.committed_rows()
-        begun = [day for day in days if day in committed]
-        if begun:
-            known = self._table().where(F.col("ingest_day").isin(begun)).select(*self.source.columns)
-            rows = rows.exceptAll(known)
-        name = uuid.uuid4().hex
-        folder = f"{self.target}/{STAGING}/{name}"
-        (rows.withColumn("purchase_month", month_key("order_datetime"))
-         .withColumn("ingest_day", F.date_format("ingested_at", "yyyy-MM-dd"))
-         .repartition("ingest_day").sortWithinPartitions("ingest_day", "purchase_month")
-         .write.partitionBy("ingest_day", "purchase_month").parquet(folder))
-        staged = self.spark.read.schema(self.table_schema()).parquet(folder)
-        counts = {r["ingest_day"]: r["n"] for r in staged.groupBy("ingest_day").agg(F.count("*").alias("n")).collect()}
-        return {day: (counts.get(day, 0), name) for day in days}
+DAY = "ingest_day"
 
-    def plan(self, day: dt.date, rows: int, name: str) -> None:
-        """Decide that the staged rows of ``day`` will be committed."""
-        storage.touch(self.spark, f"{self.target}/{PROGRESS}/plan_{day}_{rows}_{name}")
 
-    def commit(self, day: dt.date, rows: int, name: str) -> None:
-        """Move what is left of the planned files of ``day`` into the table, then record the day."""
-        staged, target = f"{self.target}/{STAGING}/{name}/ingest_day={day}", f"{self.target}/ingest_day={day}"
-        months = storage.list_names(self.spark, staged)
-        if months and not storage.list_names(self.spark, target):
-            storage.move(self.spark, staged, target)  # a new day: its folder as a whole
-        else:
-            for month in months:
-                for file in storage.list_names(self.spark, f"{staged}/{month}"):
-                    storage.move(self.spark, f"{staged}/{month}/{file}", f"{target}/{month}/{file}")
-        storage.touch(self.spark, f"{self.target}/{PROGRESS}/done_{day}_{rows}_{name}")
+def land_lines(lines: DataFrame, landing: str, since: dt.date | None = None, until: dt.date | None = None) -> None:
+    """Add the lines ingested from ``since`` on and before ``until`` to the landing folder.
 
-    def recover(self) -> None:
-        """Finish the days that an earlier run planned but did not record."""
-        done = set(self._entries("done"))
-        for entry in self._entries("plan"):
-            if entry not in done:
-                self.commit(*entry)
+    A day becomes one file, or several if it is large.
+    """
+    rows = lines.withColumn(DAY, F.to_date("ingested_at"))
+    if since:
+        rows = rows.where(F.col(DAY) >= F.lit(since))
+    if until:
+        rows = rows.where(F.col(DAY) < F.lit(until))
+    rows.hint("rebalance", F.col(DAY)).write.mode("append").partitionBy(DAY).parquet(landing)
 
-    def run(self, max_days: int | None = None, until: dt.date | None = None) -> int:
-        """Load pending days in order; stop after ``max_days`` or before ``until``.
 
-        Returns the number of days committed.
-        """
-        self.recover()
-        pending = [d for d in self.pending_days() if until is None or d < until][:max_days]
-        for i in range(0, len(pending), STAGED_TOGETHER):
-            for day, (rows, name) in self.stage(pending[i:i + STAGED_TOGETHER]).items():
-                self.plan(day, rows, name)
-                self.commit(day, rows, name)
-        return len(pending)
+def landed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """The landed lines as a stream, oldest files first; ``schema`` is that of the lines."""
+    reader = spark.readStream.schema(StructType([*schema.fields, StructField(DAY, DateType())]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing).drop(DAY)
 
-    # reading ----------------------------------------------------------------
-    def table_schema(self) -> StructType:
-        """Schema of the lines table: the source columns, then the two partition columns."""
-        return StructType(self.source.schema.fields + [StructField("purchase_month", StringType()),
-                                                        StructField("ingest_day", DateType())])
 
-    def _table(self) -> DataFrame:
-        return self.spark.read.schema(self.table_schema()).parquet(self.target)
+def load_landed_lines(spark: SparkSession, landing: str, target: str, schema: StructType, days_per_batch: int = 1) -> DataFrame:
+    """Load what has landed since the last run into the lines table at ``target``, and return the table.
 
-    def read(self) -> DataFrame:
-        """The lines table, source columns as loaded."""
-        if not self._entries("done"):
-            return self.source.limit(0)
-        return self._table().drop("purchase_month", "ingest_day")
+    The table is partitioned by month of purchase.  A backlog is worked off ``days_per_batch`` files at a time.
+    """
+    lines = landed_stream(spark, landing, schema, days_per_batch).withColumn("purchase_month", month_key("order_datetime"))
+    sink = batch_folder_sink(f"{target}/lines", partition_by=["purchase_month"])
+    run_available(lines.writeStream.foreachBatch(sink), f"{target}/checkpoint")
+    return read_batches(spark, f"{target}/lines", schema).select(*schema.names)

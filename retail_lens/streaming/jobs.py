@@ -1,8 +1,7 @@
-"""Structured Streaming jobs over the lines table.
+"""Structured Streaming jobs over arriving sales lines.
 
-The lines table written by ``IncrementalLineLoader`` is read as a file
-stream: every trigger picks up the files of newly committed days, and files
-never change once they are in the table.  Each job keeps its state and
+The landing folder is read as a file stream: every run picks up the files
+that are new, and files never change.  Each job keeps its state and
 progress in a checkpoint folder; a restarted job resumes from it.
 
 Sinks are idempotent.  Totals are upserted into a table by window or month.
@@ -20,22 +19,18 @@ from retail_lens.functions.columns import hour_start, month_key, revenue, wall_c
 from retail_lens.sources import storage
 
 
-def line_stream(spark: SparkSession, lines_dir: str, schema: StructType) -> DataFrame:
-    """The lines table as a stream; ``schema`` is the table's, partition columns last."""
-    return spark.readStream.schema(schema).parquet(lines_dir).drop("purchase_month", "ingest_day")
-
-
-def batch_folder_sink(folder: str):
+def batch_folder_sink(folder: str, partition_by: list[str] | tuple[str, ...] = ()):
     """foreachBatch function writing each micro-batch to ``folder/batch_id=N``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{folder}/batch_id={batch_id}")
     return write
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
+    """All micro-batches written so far, with the columns of ``schema``."""
     if not any(n.startswith("batch_id=") for n in storage.list_names(spark, folder)):
-        return spark.createDataFrame([], schema + ", batch_id int")
-    return spark.read.parquet(folder)
+        return spark.createDataFrame([], schema)
+    return spark.read.option("basePath", folder).parquet(f"{folder}/batch_id=*").drop("batch_id")
 
 
 def upsert_sink(folder: str, keys: list[str]):
@@ -144,7 +139,7 @@ def start_dedupe(stream: DataFrame, sink: str, checkpoint: str):
 
 
 def read_batch_rows(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    return read_batches(spark, sink, schema).drop("batch_id")
+    return read_batches(spark, sink, schema)
 
 
 NEW_CUSTOMER_SCHEMA = ("user_id string, first_ingested_at timestamp_ntz, first_order_id string, "

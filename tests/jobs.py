@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 
-MODULES = ["dashboard", "orders", "lines", "customers", "baskets", "uploads", "trusted", "report", "arrivals"]
+MODULES = ["dashboard", "orders", "lines", "customers", "baskets", "uploads", "trusted", "insights", "sales_files", "report", "arrivals"]
 
 #: Jobs that replay history through the loader and streams: slower, tested separately.
 ARRIVAL_JOBS = {"incremental_line_load", "streaming_hourly_revenue", "streaming_monthly_kpis",

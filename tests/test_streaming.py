@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from retail_lens.streaming import jobs
-from retail_lens.streaming.incremental import IncrementalLineLoader
+from retail_lens.streaming import incremental, jobs
+from retail_lens.streaming.incremental import land_lines, landed_stream, load_landed_lines
 
 SCHEMA = "order_id string, line_no int, order_datetime timestamp_ntz, ingested_at timestamp_ntz, value double"
 
@@ -41,45 +41,46 @@ def target_folder():
     return tempfile.mkdtemp(prefix="lines-") + "/t"
 
 
-def test_stop_and_restart_load_everything_once(spark, source):
+def test_restarts_load_everything_once_and_late_lines_too(spark, source):
     target = target_folder()
-    first = IncrementalLineLoader(spark, source, target)
-    assert first.run(max_days=2) == 2
-    assert rows(first.read()) == rows(source.where(F.to_date("ingested_at") <= dt.date(2024, 1, 2)))
-    again = IncrementalLineLoader(spark, source, target)
-    again.run()
-    assert rows(again.read()) == rows(source)
-    assert again.run() == 0
-
-
-def test_lines_that_arrive_later_on_a_loaded_day_are_added(spark, source):
+    land_lines(source, f"{target}/landing", until=dt.date(2024, 1, 3))
+    loaded = load_landed_lines(spark, f"{target}/landing", target, source.schema)
+    assert rows(loaded) == rows(source.where(F.to_date("ingested_at") < dt.date(2024, 1, 3)))
+    land_lines(source, f"{target}/landing", since=dt.date(2024, 1, 3))
+    late = spark.createDataFrame([ROWS[0], ("e", 1, at(2), at(1, 23), 5.0)], SCHEMA)  # of a day that is loaded
+    land_lines(late, f"{target}/landing")
+    for _ in range(2):
+        loaded = load_landed_lines(spark, f"{target}/landing", target, source.schema)
+        assert rows(loaded) == rows(source.union(late))
+    table = spark.read.parquet(f"{target}/lines")
+    assert {r[0] for r in table.select("purchase_month").distinct().collect()} == {"2024-01", None}
+
+
+def test_a_stop_inside_a_batch_neither_loses_nor_doubles_lines(spark, source, monkeypatch):
     target = target_folder()
-    IncrementalLineLoader(spark, source, target).run()
-    more = source.union(spark.createDataFrame([ROWS[0], ("e", 1, at(2), at(4, 23), 5.0)], SCHEMA))
-    later = IncrementalLineLoader(spark, more, target)
-    assert later.run() == 2 and rows(later.read()) == rows(more)
+    land_lines(source, f"{target}/landing")
+    sink = jobs.batch_folder_sink(f"{target}/lines", partition_by=["purchase_month"])
 
+    def dies(batch, batch_id):
+        sink(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing, before the progress was recorded")
 
-def hourly(spark, loader, target):
-    stream = jobs.line_stream(spark, target, loader.table_schema()).withColumnRenamed("value", "line_value_aed")
-    jobs.start_hourly_revenue(stream, f"{target}-sink", f"{target}-checkpoint")
-    return {r.window_start: (r.lines, r.revenue) for r in jobs.read_hourly_revenue(spark, f"{target}-sink").collect()}
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "batch_folder_sink", lambda *args, **kwargs: dies)
+        with pytest.raises(Exception):
+            load_landed_lines(spark, f"{target}/landing", target, source.schema)
+    assert rows(load_landed_lines(spark, f"{target}/landing", target, source.schema)) == rows(source)
 
 
-def test_crash_inside_a_day_is_neither_seen_nor_counted_twice(spark, source):
+def test_a_restarted_stream_counts_each_line_once(spark, source):
     target = target_folder()
-    loader = IncrementalLineLoader(spark, source, target)
-    loader.run(max_days=1)
-    staged = loader.stage(loader.pending_days())      # dies with all days staged and one planned
-    day = min(staged)
-    loader.plan(day, *staged[day])
-    assert rows(loader.read()) == rows(source.where(F.to_date("ingested_at") <= dt.date(2024, 1, 1)))
-    assert hourly(spark, loader, target) == {at(1): (2, 2.0)}
-    IncrementalLineLoader(spark, source, target).run()
-    assert rows(loader.read()) == rows(source)
-    assert hourly(spark, loader, target) == {at(1): (4, 7.0), at(30): (1, 0.0)}
-    months = {r[0] for r in spark.read.parquet(target).select("purchase_month").distinct().collect()}
-    assert months == {"2024-01", None}
+    for since, until in [(None, dt.date(2024, 1, 2)), (dt.date(2024, 1, 2), None)]:
+        land_lines(source, f"{target}/landing", since, until)
+        stream = landed_stream(spark, f"{target}/landing", source.schema).withColumnRenamed("value", "line_value_aed")
+        jobs.start_hourly_revenue(stream, f"{target}-sink", f"{target}-checkpoint")
+    got = {r.window_start: (r.lines, r.revenue) for r in jobs.read_hourly_revenue(spark, f"{target}-sink").collect()}
+    assert got == {at(1): (4, 7.0), at(30): (1, 0.0)}
 
 
 def test_a_key_is_kept_when_files_appear_out_of_order(spark):
@@ -92,17 +93,6 @@ def test_a_key_is_kept_when_files_appear_out_of_order(spark):
     assert sorted((r.order_id, r.ingested_at) for r in got) == [("a", at(3)), ("b", at(2))]
 
 
-def test_scheduled_load_into_named_table_is_idempotent(spark, small_dir):
-    from retail_lens.plans.arrivals import load_lines_incrementally
-    from retail_lens.sources import tables
-    target = tempfile.mkdtemp(prefix="named-") + "/lines"
-    first = load_lines_incrementally(spark, small_dir, target)
-    again = load_lines_incrementally(spark, small_dir, target)
-    source = tables.order_lines(spark, small_dir)
-    assert first.count() == again.count() == source.count()
-    assert again.exceptAll(source.select(*again.columns)).count() == 0
-
-
 def test_prepared_lines_go_to_the_named_folder(spark, small_dir):
     from retail_lens.plans.lines import prepare_lines
     target = tempfile.mkdtemp(prefix="prepared-") + "/t"
