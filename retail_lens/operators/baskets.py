@@ -10,6 +10,7 @@ adaptive execution splits when one order is very large.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -131,3 +132,33 @@ def co_purchase_components(lines: DataFrame, exclude: list[str], min_orders: int
     comp = connected_components(nodes, edges)
     sizes = comp.groupBy("component").agg(F.count("*").cast("bigint").alias("size"))
     return comp.join(sizes, "component").select(F.col("node").alias("sku_id"), "component", "size")
+
+
+def follow_up_patterns(lines: DataFrame, min_support: float = 0.05) -> DataFrame:
+    """Products bought one after another on different dates by at least ``min_support`` of all customers.
+
+    Patterns have two or more different products and any length.  Products that too few customers bought are
+    dropped first, since no pattern can hold them; few products are left, so a customer's history is
+    small even if their account is on a large part of all lines.
+    """
+    ensure_checkpoint_dir(lines.sparkSession)
+    bought = (lines.dropna(subset=["user_id", "order_datetime", "sku_id"])
+              .select("user_id", F.to_date("order_datetime").alias("day"), "sku_id").distinct().checkpoint())
+    customers = bought.agg(F.count_distinct("user_id")).first()[0]
+    frequent = (bought.groupBy("sku_id").agg(F.count_distinct("user_id").alias("n"))
+                .where(F.col("n") >= min_support * customers).select("sku_id"))
+    visits = bought.join(frequent, "sku_id").groupBy("user_id", "day").agg(F.collect_set("sku_id").alias("skus"))
+    history = F.transform(F.array_sort(F.collect_list(F.struct("day", "skus"))), lambda visit: visit["skus"])
+    sequences = visits.groupBy("user_id").agg(history.alias("sequence"))
+    # Support is relative to the customers given, so those without a frequent product take part with an empty history.
+    everyone = bought.select("user_id").distinct().join(sequences, "user_id", "left").select(
+        F.coalesce("sequence", F.array().cast("array<array<string>>")).alias("sequence"))
+    found = PrefixSpan(minSupport=min_support, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(everyone)
+    chains = (found.where(F.forall("sequence", lambda skus: F.size(skus) == 1))
+              .select(F.flatten("sequence").alias("skus"), "freq").where(F.size(F.array_distinct("skus")) == F.size("skus")))
+    chains = chains.checkpoint()
+    before = chains.select(F.col("skus").alias("before"), F.col("freq").alias("first"))
+    return (chains.where(F.size("skus") > 1)
+            .join(before, F.slice("skus", 1, F.size("skus") - 1) == F.col("before"))
+            .select(F.array_join("skus", " > ").alias("pattern"), F.size("skus").alias("length"),
+                    F.col("freq").alias("customers"), (F.col("freq") / F.col("first")).alias("follow_share")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retail_lens.functions.columns import month_key, sum0
+from retail_lens.functions.columns import month_key, nan_to_null, sum0
 from retail_lens.session import ensure_checkpoint_dir
 
 
@@ -136,3 +136,56 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("customers"))
     names = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, F.lit(c)) for c in CUBE])
     return cube.select(names.alias("grouped_by"), *CUBE, "lines", "revenue", "units", "orders", "customers")
+
+
+#: Type of the two amounts of a line that a correction can change.
+AMOUNTS = "struct<line_value_aed: double, return_value_aed: double>"
+
+
+def close_after(at: str | Column) -> Column:
+    """The first midnight after ``at`` that starts a month."""
+    return F.add_months(F.trunc(at, "month"), 1)
+
+
+def revenue_by_close(lines: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Net revenue of every purchase month as it stood at each later month-end close.
+
+    A close sees what was recorded before it.  A line's contribution changes only at closes after a new
+    delivery or correction of it, so just these changes are summed and then added up over the closes;
+    no line is looked at once per close.
+    """
+    value, key = F.struct("line_value_aed", "return_value_aed"), ["order_id", "line_no"]
+    delivered = lines.select(*key, close_after("ingested_at").alias("close_date"), F.col("ingested_at").alias("at"), F.struct(
+        month_key("order_datetime").alias("month"), value.alias("v")).alias("line")).groupBy(*key, "close_date").agg(
+        F.max_by("line", "at").alias("line"), F.lit(None).cast(AMOUNTS).alias("fix"))
+    corrected = corrections.select(*key, close_after("corrected_at").alias("close_date"), F.struct("corrected_at", "correction_id").alias("at"),
+                                   value.alias("fix")).groupBy(*key, "close_date").agg(
+        F.lit(None).cast(delivered.schema["line"].dataType).alias("line"), F.max_by("fix", "at").alias("fix"))
+    history = Window.partitionBy(*key).orderBy("close_date")
+    events = delivered.unionByName(corrected).groupBy(*key, "close_date").agg(F.max("line").alias("line"), F.max("fix").alias("fix"))
+    states = events.select(*key, "close_date", F.last("line", True).over(history).alias("line"), F.last("fix", True).over(history).alias("fix"))
+
+    def amount(field: str) -> Column:
+        current = F.coalesce(F.col(f"fix.{field}"), F.col(f"line.v.{field}"))
+        return F.coalesce(nan_to_null(current), F.lit(0.0)).cast("decimal(20,4)")
+
+    now = F.struct(F.col("line.month").alias("month"), F.lit(1).alias("lines"), (amount("line_value_aed") - amount("return_value_aed")).alias("net"))
+    changes = states.select(*key, "close_date", now.alias("now")).withColumn("old", F.lag("now").over(history))
+    undone = F.struct(F.col("old.month").alias("month"), F.lit(-1).alias("lines"), (-F.col("old.net")).alias("net"))
+    moved = (changes.select("close_date", F.explode(F.array(F.col("now"), undone)).alias("m")).where("m.month is not null")
+             .groupBy("close_date", "m.month").agg(F.sum("m.lines").alias("lines"), F.sum("m.net").alias("net")))
+
+    ensure_checkpoint_dir(lines.sparkSession)
+    moved = moved.checkpoint()  # one row per month and close
+    ends = (lines.agg(F.min("ingested_at").alias("a"), F.max("ingested_at").alias("b"))
+            .join(corrections.agg(F.max("corrected_at").alias("c")))
+            .select(F.struct(close_after("a").alias("low"), close_after(F.greatest("b", "c")).alias("high"))).scalar())
+    closes = F.explode(F.sequence(ends.getField("low"), ends.getField("high"), F.expr("interval 1 month")))
+    by_close = Window.partitionBy("month").orderBy("close_date")
+    stood = (moved.select("month").distinct().select("month", closes.alias("close_date"))
+             .join(moved, ["month", "close_date"], "left")
+             .select("month", "close_date", F.sum("lines").over(by_close).alias("lines"), F.sum("net").over(by_close).alias("net"))
+             .where((F.col("lines") > 0) & (F.col("month") < F.date_format("close_date", "yyyy-MM")))
+             .withColumn("revenue", F.round("net", 2)))
+    return stood.select("close_date", "month", "lines", F.col("revenue").cast("double").alias("revenue"),
+                        (F.col("revenue") - F.lag("revenue").over(by_close)).cast("double").alias("change"))

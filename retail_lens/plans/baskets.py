@@ -62,3 +62,8 @@ reach(node, r) AS (SELECT sku_id, sku_id FROM nodes
                    UNION SELECT reach.node, u.c FROM reach JOIN u ON u.a = reach.r),
 comp AS (SELECT node AS sku_id, min(r) AS component FROM reach GROUP BY 1)
 SELECT sku_id, component, CAST(count(*) OVER (PARTITION BY component) AS BIGINT) AS size FROM comp"""
+
+
+def follow_up_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that at least 5% of all customers bought one after another on later visits."""
+    return baskets.follow_up_patterns(tables.order_lines(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retail_lens.functions.columns import age_band, revenue
 from retail_lens.operators import insights, summaries
 from retail_lens.operators.lines import apply_corrections, dedupe_lines
-from retail_lens.plans.sql_parts import AGE_BAND, MONTH
+from retail_lens.plans.sql_parts import AGE_BAND, MONTH, nan_to_null
 from retail_lens.plans.trusted import TRUSTED_SALES_LINES_SQL, trusted_table
 from retail_lens.session import output_folder
 from retail_lens.sources import storage, tables
@@ -141,3 +141,24 @@ def revenue_audit_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     valued = lines.select("order_id", "line_no", revenue().alias("line_value_aed"))
     return (summaries.value_sample(valued, "line_value_aed", ["order_id", "line_no"], AUDITED_LINES)
             .withColumnRenamed("represents", "represents_aed"))
+
+
+def revenue_by_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's net revenue as it stood at every later month-end close, and how it was restated."""
+    return insights.revenue_by_close(tables.order_lines(spark, tables_dir), tables.line_corrections(spark, tables_dir))
+
+
+REVENUE_BY_CLOSE_SQL = f"""
+WITH e AS (SELECT date_trunc('month', min(ingested_at)) + INTERVAL 1 MONTH AS a, date_trunc('month', greatest(max(ingested_at),
+             (SELECT max(corrected_at) FROM line_corrections))) + INTERVAL 1 MONTH AS b FROM order_lines),
+c AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 MONTH)) AS DATE) AS close_date FROM e),
+l AS (SELECT close_date, order_lines.* FROM c JOIN order_lines ON ingested_at < close_date
+      QUALIFY row_number() OVER (PARTITION BY close_date, order_id, line_no ORDER BY ingested_at DESC) = 1),
+w AS (SELECT close_date, line_corrections.* FROM c JOIN line_corrections ON corrected_at < close_date
+      QUALIFY row_number() OVER (PARTITION BY close_date, order_id, line_no ORDER BY corrected_at DESC, correction_id DESC) = 1),
+n AS (SELECT l.close_date, {MONTH} AS month, {nan_to_null("coalesce(w.line_value_aed, l.line_value_aed)")} AS v,
+             {nan_to_null("coalesce(w.return_value_aed, l.return_value_aed)")} AS r
+      FROM l LEFT JOIN w USING (close_date, order_id, line_no)),
+s AS (SELECT close_date, month, count(*) AS lines, round(coalesce(sum(v), 0) - coalesce(sum(r), 0), 2) AS revenue FROM n
+      WHERE month < strftime(close_date, '%Y-%m') GROUP BY 1, 2)
+SELECT *, round(revenue - lag(revenue) OVER (PARTITION BY month ORDER BY close_date), 2) AS change FROM s"""

@@ -1,10 +1,12 @@
 """Explanations and summaries on rows with known answers, and their promises over whole tables."""
 
 import datetime as dt
+import itertools
+import random
 
 import pytest
 
-from retail_lens.operators import insights, summaries
+from retail_lens.operators import baskets, insights, summaries
 from retail_lens.plans import insights as jobs
 from tests.compare import duckdb_result
 
@@ -59,3 +61,45 @@ def test_audit_sample_stands_for_all_revenue(spark, small_dir):
     assert abs(sum(r.represents_aed for r in drawn) / sum(values) - 1) < 0.15
     few = spark.createDataFrame([("a", 5.0), ("b", 0.0), ("c", None), ("d", 1.0)], "k string, v double")
     assert {tuple(r) for r in summaries.value_sample(few, "v", ["k"], 2).collect()} == {("a", 5.0, 5.0), ("d", 1.0, 1.0)}
+
+
+def plain_patterns(rows, support):
+    """Every chain of different products, tried one by one on each customer's dates."""
+    dates = {}
+    for user, day, sku in rows:
+        if user and day and sku:
+            dates.setdefault(user, {}).setdefault(sku, set()).add(day.date())
+
+    def shows(bought, chain):
+        last = dt.date.min
+        for sku in chain:
+            last = min((d for d in bought.get(sku, ()) if d > last), default=None)
+            if last is None:
+                return False
+        return True
+
+    skus = {sku for bought in dates.values() for sku in bought}
+    counts = {c: sum(shows(b, c) for b in dates.values()) for n in (1, 2, 3, 4) for c in itertools.permutations(sorted(skus), n)}
+    return {(" > ".join(c), len(c), n, n / counts[c[:-1]]) for c, n in counts.items() if len(c) > 1 and n >= support * len(dates)}
+
+
+def test_follow_up_patterns_equal_trying_all_chains(spark):
+    rng = random.Random(7)
+    rows = [(f"u{rng.randrange(12)}", dt.datetime(2024, 1, rng.randint(1, 6), rng.randrange(24)), rng.choice("aaabcde")) for _ in range(110)]
+    rows += [rows[0], (None, rows[0][1], "a"), ("u1", None, "b"), ("u1", rows[0][1], None), ("rare", dt.datetime(2024, 1, 1), "z")]
+    lines = spark.createDataFrame(rows, "user_id string, order_datetime timestamp_ntz, sku_id string")
+    got = {tuple(r) for r in baskets.follow_up_patterns(lines, min_support=0.3).collect()}
+    assert got == plain_patterns(rows, 0.3) and any(r[1] == 3 for r in got)
+    assert baskets.follow_up_patterns(lines.limit(0)).count() == 0
+
+
+def test_a_close_is_never_changed_by_what_comes_after_it(spark):
+    at = lambda month, day=5: dt.datetime(2024, month, day)
+    lines = spark.createDataFrame(
+        [("o", 1, at(1), at(1), 10.0, 0.0), ("o", 1, at(1), at(3), 12.0, 0.0), ("o", 2, at(1), at(2, 1), 5.0, None), ("o", 2, at(1), at(2, 1), 5.0, None)],
+        "order_id string, line_no int, order_datetime timestamp_ntz, ingested_at timestamp_ntz, line_value_aed double, return_value_aed double")
+    fixes = spark.createDataFrame([(1, "o", 1, at(2), None, 4.0), (2, "x", 1, at(4), 1.0, 1.0)],
+                                  "correction_id bigint, order_id string, line_no int, corrected_at timestamp_ntz, line_value_aed double, return_value_aed double")
+    got = sorted(tuple(r) for r in insights.revenue_by_close(lines, fixes).collect())
+    assert got == [(dt.date(2024, 2, 1), "2024-01", 1, 10.0, None), (dt.date(2024, 3, 1), "2024-01", 2, 11.0, 1.0),
+                   (dt.date(2024, 4, 1), "2024-01", 2, 13.0, 2.0), (dt.date(2024, 5, 1), "2024-01", 2, 13.0, 0.0)]
