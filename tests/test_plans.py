@@ -1,5 +1,6 @@
 """Physical plans: no Python in the hot path, filters reach the scan, results survive repartitioning."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import revenue
@@ -71,3 +72,10 @@ def test_a_dominant_customer_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("job", [dashboard.city_store_format_matrix, dashboard.channel_hour_matrix])
+def test_matrices_read_the_lines_once(spark, small_dir, job):
+    """The sums are checkpointed in one pass, so the final plan reads no table at all."""
+    plan = plan_text(job(spark, small_dir))
+    assert "FileScan" not in plan and "ExistingRDD" in plan

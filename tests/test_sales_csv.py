@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lens.operators.features import derive_line_value, parse_timestamps
 from retail_lens.sources.csv_export import export_csv, read_exported
-from retail_lens.sources.sales_csv import load_sales
+from retail_lens.sources.sales_csv import conform_schema, infer_types, load_sales
 
 # Made-up sales rows for the test, with awkward text on purpose.
 ROWS = [
@@ -61,3 +61,16 @@ def test_parse_timestamps_strict_and_offsets(spark):
         raise AssertionError("expected a parse error")
     except ValueError:
         pass
+
+
+def test_conform_schema_names_columns_by_role(spark):
+    df = spark.createDataFrame([(1, "x", 2.0, "k")], "Qty int, Dept string, `Net Sales` double, note string")
+    roles = {"line_value": "Net Sales", "city": None, "quantity": "Qty"}
+    got = conform_schema(df, roles, ["note"])
+    assert got.columns == ["line_value", "quantity", "note"] and tuple(got.first()) == (2.0, 1, "k")
+
+
+def test_types_follow_all_values_of_a_column(spark):
+    rows = [("1", "1.5", "12F", None, " 7 ", "9" * 19), ("-2", "3", "4", None, None, "1")]
+    got = infer_types(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string"))
+    assert dict(got.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "string", "e": "bigint", "f": "double"}
