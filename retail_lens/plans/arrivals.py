@@ -7,6 +7,7 @@ what the restarted stream's sink holds.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,18 +20,24 @@ from retail_lens.sources import tables
 from retail_lens.streaming import jobs
 from retail_lens.streaming.incremental import land_lines, landed_stream, load_landed_lines
 from retail_lens.streaming.jobs import read_batches
+from retail_lens.streaming.refunds import read_checked_refunds, start_refund_check
 
 
 #: Ingest days that a replay loads at a time.
 REPLAYED_DAYS = 200
 
 
+def _halves(lines: DataFrame) -> list[tuple[dt.date | None, dt.date | None]]:
+    """First day and day after the last of the two halves of the history; None is open."""
+    middle = lines.agg(F.date_add(F.to_date(F.min("ingested_at")), F.floor(
+        F.date_diff(F.max("ingested_at"), F.min("ingested_at")) / 2).cast("int"))).first()[0]
+    return [(None, middle), (middle, None)] if middle else [(None, None)]
+
+
 def _replay(spark: SparkSession, tables_dir: str, run: str, process: Callable[[str, StructType], object]) -> None:
     """Let the history land below ``run`` in two parts, and ``process`` the landing folder after each."""
     lines, landing = tables.order_lines(spark, tables_dir), f"{run}/landing"
-    middle = lines.agg(F.date_add(F.to_date(F.min("ingested_at")), F.floor(
-        F.date_diff(F.max("ingested_at"), F.min("ingested_at")) / 2).cast("int"))).first()[0]
-    for since, until in [(None, middle), (middle, None)] if middle else [(None, None)]:
+    for since, until in _halves(lines):
         land_lines(lines, landing, since, until)
         process(landing, lines.schema)
 
@@ -116,3 +123,36 @@ def streaming_watermarked_hourly_revenue(spark: SparkSession, tables_dir: str, o
     rows = jobs.read_batch_rows(spark, sink, "window_start timestamp_ntz, window_end timestamp_ntz, "
                                              "lines bigint, revenue double")
     return rows.select("window_start", "window_end", F.col("lines").cast("bigint"), F.col("revenue").cast("double"))
+
+
+def streaming_refund_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every refund with its latest sale of the 30 days before it, and whether it refunds more than that.
+
+    Sales and corrections arrive side by side; the streams that match them are stopped and restarted in between.
+    """
+    run = output_folder(spark, "streaming_refund_check", output_dir)
+    sales = tables.order_lines(spark, tables_dir).select("order_id", "line_no", "ingested_at", "line_value_aed")
+    corrections = tables.line_corrections(spark, tables_dir)
+    for since, until in _halves(sales):
+        land_lines(sales, f"{run}/sales", since, until)
+        land_lines(corrections, f"{run}/corrections", since, until, time="corrected_at")
+        start_refund_check(landed_stream(spark, f"{run}/corrections", corrections.schema),
+                           landed_stream(spark, f"{run}/sales", sales.schema), f"{run}/sink", f"{run}/checkpoint")
+    return read_checked_refunds(spark, f"{run}/sink")
+
+
+STREAMING_REFUND_CHECK_SQL = """
+WITH refund AS (SELECT DISTINCT correction_id, order_id, line_no, corrected_at,
+                       CASE WHEN lower(CAST(return_value_aed AS VARCHAR)) NOT LIKE '%nan%' THEN return_value_aed END AS refunded
+                FROM line_corrections WHERE action = 'return'),
+sale AS (SELECT DISTINCT order_id, line_no, ingested_at,
+                CASE WHEN lower(CAST(line_value_aed AS VARCHAR)) NOT LIKE '%nan%' THEN line_value_aed END AS value
+         FROM order_lines),
+matched AS (SELECT r.*, s.ingested_at, s.value,
+                   row_number() OVER (PARTITION BY correction_id ORDER BY s.ingested_at DESC NULLS LAST) AS place
+            FROM refund r LEFT JOIN sale s ON s.order_id = r.order_id AND s.line_no = r.line_no
+             AND s.ingested_at BETWEEN r.corrected_at - INTERVAL 720 HOUR AND r.corrected_at)
+SELECT correction_id, order_id, line_no, ingested_at AS sale_ingested_at, value AS sale_value_aed,
+       CASE WHEN ingested_at IS NULL THEN 'no_recent_sale' WHEN refunded IS NULL OR value IS NULL THEN 'unknown'
+            WHEN refunded > value THEN 'too_high' ELSE 'ok' END AS status
+FROM matched WHERE place = 1"""

@@ -20,12 +20,13 @@ from retail_lens.streaming.jobs import batch_folder_sink, read_batches, run_avai
 DAY = "ingest_day"
 
 
-def land_lines(lines: DataFrame, landing: str, since: dt.date | None = None, until: dt.date | None = None) -> None:
-    """Add the lines ingested from ``since`` on and before ``until`` to the landing folder.
+def land_lines(lines: DataFrame, landing: str, since: dt.date | None = None, until: dt.date | None = None,
+               time: str = "ingested_at") -> None:
+    """Add the lines that arrived, by their column ``time``, from ``since`` on and before ``until`` to the landing folder.
 
     A day becomes one file, or several if it is large.
     """
-    rows = lines.withColumn(DAY, F.to_date("ingested_at"))
+    rows = lines.withColumn(DAY, F.to_date(time))
     if since:
         rows = rows.where(F.col(DAY) >= F.lit(since))
     if until:

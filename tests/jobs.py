@@ -8,7 +8,7 @@ MODULES = ["dashboard", "orders", "lines", "customers", "baskets", "uploads", "t
 
 #: Jobs that replay history through the loader and streams: slower, tested separately.
 ARRIVAL_JOBS = {"incremental_line_load", "streaming_hourly_revenue", "streaming_monthly_kpis",
-                "streaming_dedupe_lines", "streaming_new_customers"}
+                "streaming_dedupe_lines", "streaming_new_customers", "streaming_refund_check"}
 
 
 def jobs_with_sql() -> dict[str, tuple]:

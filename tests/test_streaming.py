@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from retail_lens.streaming import incremental, jobs
 from retail_lens.streaming.incremental import land_lines, landed_stream, load_landed_lines
+from retail_lens.streaming.refunds import read_checked_refunds, start_refund_check
 
 SCHEMA = "order_id string, line_no int, order_datetime timestamp_ntz, ingested_at timestamp_ntz, value double"
 
@@ -93,6 +94,29 @@ def test_a_key_is_kept_when_files_appear_out_of_order(spark):
     assert sorted((r.order_id, r.ingested_at) for r in got) == [("a", at(3)), ("b", at(2))]
 
 
+@pytest.mark.parametrize("sales_first", [True, False])
+def test_refunds_are_matched_however_the_streams_interleave(spark, sales_first):
+    folder = target_folder()
+    # Made-up sales and refunds for the test.
+    sales = [("a", 1, at(1), 10.0), ("a", 1, at(1), 10.0), ("a", 1, at(5), 4.0), ("b", 1, at(2), float("nan")), ("c", 1, at(9), 3.0)]
+    refunds = [(1, "a", 1, at(3), "return", 9.0), (2, "a", 1, at(6), "return", 9.0), (2, "a", 1, at(6), "return", 9.0),
+               (3, "b", 1, at(6), "return", 1.0), (4, "c", 1, at(8), "return", 1.0), (5, "c", 1, at(9), "void", None),
+               (6, "a", 1, at(5) + dt.timedelta(hours=720), "return", 4.0),
+               (7, "a", 1, at(5) + dt.timedelta(hours=720, microseconds=1), "return", 4.0)]
+    parts = {"sales": (sales, "order_id string, line_no int, ingested_at timestamp_ntz, line_value_aed double"),
+             "corrections": (refunds, "correction_id bigint, order_id string, line_no int, corrected_at timestamp_ntz, "
+                                      "action string, return_value_aed double")}
+    spark.createDataFrame([], parts["corrections"][1]).write.parquet(f"{folder}/corrections")
+    spark.createDataFrame([], parts["sales"][1]).write.parquet(f"{folder}/sales")
+    for name in ["sales", "corrections"] if sales_first else ["corrections", "sales"]:
+        spark.createDataFrame(*parts[name]).write.mode("append").parquet(f"{folder}/{name}")
+        streams = [spark.readStream.schema(parts[n][1]).parquet(f"{folder}/{n}") for n in ("corrections", "sales")]
+        start_refund_check(*streams, f"{folder}/sink", f"{folder}/checkpoint")
+    got = {r.correction_id: (r.sale_ingested_at, r.status) for r in read_checked_refunds(spark, f"{folder}/sink").collect()}
+    assert got == {1: (at(1), "ok"), 2: (at(5), "too_high"), 3: (at(2), "unknown"), 4: (None, "no_recent_sale"),
+                   6: (at(5), "ok"), 7: (None, "no_recent_sale")}
+
+
 def test_prepared_lines_go_to_the_named_folder(spark, small_dir):
     from retail_lens.plans.lines import prepare_lines
     target = tempfile.mkdtemp(prefix="prepared-") + "/t"
