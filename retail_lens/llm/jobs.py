@@ -103,7 +103,10 @@ COUNTED_KINDS = ["email", "ip", "card", "phone"]
 
 
 def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and places of e-mail and IP addresses, card, phone and account numbers in every document."""
+    """Counts and places of e-mail and IP addresses, card, phone and account numbers and secrets in every document.
+
+    ``scores`` holds how sure each of ``spans`` is (0 to 1), in the same order.
+    """
     found = personal_data(documents(spark, tables_dir), ["doc_id"])
 
     def listed(spans):
@@ -115,7 +118,7 @@ def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     counted = F.filter("spans", lambda s: s["kind"].isin(COUNTED_KINDS))
     return found.select("doc_id", *map(count, COUNTED_KINDS), F.sha2(listed(counted), 256).alias("base_sha256"),
-                        listed(F.col("spans")).alias("spans"))
+                        listed(F.col("spans")).alias("spans"), F.transform("spans", lambda s: s["score"]).alias("scores"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

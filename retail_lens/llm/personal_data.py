@@ -64,6 +64,12 @@ _IBAN = "|".join(rf"(?:{'|'.join(codes.split())})[0-9]{{2}}(?:\x20?+[A-Z0-9]){{{
 
 _RANGE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
+#: A card number as it is usually written: in four groups of four digits or in one piece.
+_CARD = r"(?:[0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}[\x20-][0-9]{4}|[0-9]{13,19}+)(?![0-9])"
+
+#: What stands before the value of a key, token or password.
+_NAMED = r"(?i:token|secret|passw(?:or)?d|key)[\x22\x27]?\x20{0,2}[=:]\x20{0,2}[\x22\x27]?"
+
 #: In the order in which spans with one start are listed.
 KINDS = [
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
@@ -75,6 +81,11 @@ KINDS = [
          lambda v: F.length(_digits(v)).between(9, 15), 0.7, "phone|call|tel|mobile|fax|whatsapp"),
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])", "",
          _valid_iban, 0.8, "iban|account|bank|transfer|konto"),
+    # Numbers side by side look like one long number to the kind above, so each is tried alone.
+    Kind("adjoining_card", rf"(?<![0-9])(?:(?<=[0-9][\x20-]){_CARD}|{_CARD}(?=[\x20-][0-9]))", "",
+         _valid_card, 0.6, "card|visa|master|credit|pay"),
+    Kind("secret", rf"(?<![A-Za-z0-9_+/-])(?=[A-Za-z0-9_+/-]{{16}})(?<={_NAMED})[A-Za-z0-9_+/-]++", "",
+         lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"), 0.8, "token|secret|password|api"),
 ]
 
 

@@ -99,13 +99,24 @@ def test_personal_data_places_and_checks(spark):
     got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data(docs, ["doc_id"]).collect()}
     assert got[0] == [("email", 7, 23), ("email", 25, 30), ("email", 30, 36)]
     assert got[1] == [("ip", 11, 18), ("ip", 19, 26), ("ip", 27, 36)]
-    assert got[2] == [] or all(kind == "card" for kind, _, _ in got[2])
+    assert got[2] == [("adjoining_card", 0, 19)]
     assert got[3] == [("phone", 0, 17)]
     assert ("iban", 8, 35) in got[4]
     assert got[5] == got[6] == got[7] == []
     assert got[8] == [("ip", m.start(), m.end()) for m in re.finditer("1.1.1.1", texts[8])]
 
 
+def test_secrets_and_scores(spark):
+    # Made-up keys and numbers for the test.
+    key = "0a1b2c3d4e5f6a7b8c9d"
+    texts = {f'x token = "{key}"': [("secret", 11, 31, 0.9)], f"API_KEY:{key}!": [("secret", 8, 28, 0.9)], f"commit {key}": [],
+             "key = onlylettersinthisword": [], f"token = {key[:15]}": [],
+             "pay 4111111111111111": [("card", 4, 20, 0.85)], "see 4111111111111111": [("card", 4, 20, 0.7)],
+             "see 4111111111111111 5500005555555559": [("adjoining_card", 4, 20, 0.6), ("adjoining_card", 21, 37, 0.6)]}
+    found = personal_data(spark.createDataFrame([(t,) for t in texts], "text string"), ["text"])
+    assert {r.text: [(s.kind, s.start, s.end, round(s.score, 6)) for s in r.spans] for r in found.collect()} == texts
+
+
 def test_lines_repeat_exactly_or_but_for_one_word(spark):
     line = "one two three four five six seven eight nine"
     rows = [(1, f"{line}\nshort line\n\nkept"), (2, f"{line.upper()}\n\nshort  line\nshort lines"),
