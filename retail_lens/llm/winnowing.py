@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import texts_of
@@ -25,6 +26,9 @@ K, WINDOW = 25, 40
 #: Window minima are taken over stretches of so many hashes, so that a position fits 24 bits.
 _STRETCH = (1 << 24) - WINDOW
 
+#: Bytes of text in a range of neighbouring documents, and the fewest ranges, so that small tables use all cores too.
+BLOCK_BYTES, LEAST_BLOCKS = 1 << 29, 256
+
 _BASE = 0x9E3779B97F4A7C15
 _PLACE = np.uint64((1 << 24) - 1)
 
@@ -132,31 +136,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
 
+def _constants(numbers: list, of: str) -> Column:
+    """An array of numbers as one constant, however many there are."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{of}>")
+
+
 def _in_blocks(keyed: DataFrame, first: list[int]) -> DataFrame:
     """Adds ``bounds``, the ascending numbers ``first``, and ``block``, how many of them are at most ``key``."""
     size = len(first)
-    bounds = F.array(*[F.lit(x).cast("bigint") for x in first])
+    bounds = _constants(first, "bigint")
     steps = F.array(*[F.lit(1 << i) for i in reversed(range(size.bit_length()))])
     block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
         (at + step <= size) & (F.try_element_at("bounds", at + step) <= F.col("key")), at + step).otherwise(at))
     return keyed.withColumn("bounds", bounds).withColumn("block", block)
 
 
-def edit_sensitivity(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", blocks: int = 256) -> DataFrame:
+def edit_sensitivity(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", blocks: int | None = None) -> DataFrame:
     """How far each document's fingerprint moves when its second half is replaced.
 
     The edited text has its last half (rounded down) replaced by as many characters from the start of
     the next document by id; the first document follows the last.  Returns one row per document with
     the digests of both fingerprints and their likeness, and its likeness to the next document.
 
-    Neighbours are found in ``blocks`` ranges of ids: each range also gets the first document of the
-    next one, so every text is moved once and no task holds more than two texts.  NULL ids sort first;
-    rows that share an id follow each other in the order of their texts; NULL texts count as empty.
+    Neighbours are found in ``blocks`` ranges of ids, by default one for every ``BLOCK_BYTES`` of text: each
+    range also gets the first document of the next one, so every text is moved once and no task holds more
+    than two texts.  NULL ids sort first; rows that share an id follow each other in the order of their
+    texts; NULL texts count as empty.
     """
     docs = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    shares = [i / blocks for i in range(blocks)]
+    if blocks is None:
+        blocks = max(LEAST_BLOCKS, ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / BLOCK_BYTES))
+    shares = _constants([i / blocks for i in range(blocks)], "double")
     keyed = docs.withColumn("key", F.coalesce("id", F.lit(-2**63)))
-    near = keyed.agg(F.percentile_approx("key", shares, 100 * blocks)).first()[0]
+    near = keyed.agg(F.percentile_approx("key", shares, F.lit(20 * blocks))).first()[0]
     if not near:
         return docs.sparkSession.createDataFrame([], _COMPARED)
     # Percentiles of large ids are rounded, so they only cut ranges; a block starts at an id that exists.
@@ -169,7 +181,9 @@ def edit_sensitivity(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "te
     copies = F.when(opens, F.array(F.struct(F.col("block").alias("block"), F.lit(0).alias("ahead")),
                                    F.struct(before.alias("block"), F.lit(1).alias("ahead")))
                     ).otherwise(F.array(F.struct(F.col("block").alias("block"), F.lit(0).alias("ahead"))))
+    # Many ranges get a task each; the tasks of few ones are left to adaptive execution.
+    tasks = max(size, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if size > LEAST_BLOCKS else None
     return (placed.select(F.explode(copies).alias("place"), "id", "text")
             .select("place.block", "place.ahead", "id", "text")
-            .repartition("block").sortWithinPartitions("block", "ahead", "id", "text")
+            .repartition(*filter(None, [tasks]), "block").sortWithinPartitions("block", "ahead", "id", "text")
             .mapInArrow(_compare, _COMPARED))

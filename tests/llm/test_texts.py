@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from retail_lens.llm import winnowing
 from retail_lens.llm.language_id import identify_language, in_known_language, learn_profiles
 from retail_lens.llm.line_dedup import FUZZY_WORDS, remove_repeated_lines, within_one_word
 from retail_lens.llm.packing import Encoder, best_fit_decreasing, pack_documents
@@ -80,6 +81,15 @@ def test_edited_texts_of_very_large_ids(spark):
                        for x, own, after in zip(ids, texts, texts[1:] + texts[:1])}
 
 
+def test_ranges_follow_the_size_of_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i} " * 9) for i in range(60)], "doc_id bigint, text string")
+    whole = sorted(edit_sensitivity(docs).collect())
+    monkeypatch.setattr(winnowing, "BLOCK_BYTES", 200)
+    monkeypatch.setattr(winnowing, "LEAST_BLOCKS", 2)
+    many = edit_sensitivity(docs)
+    assert sorted(many.collect()) == whole and many.rdd.getNumPartitions() > 20
+
+
 def test_account_numbers_before_other_words(spark):
     # Made-up texts for the test around example account numbers.
     german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
