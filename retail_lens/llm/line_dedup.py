@@ -23,7 +23,7 @@ from .batches import list_array, pieces, texts_of
 from .words import NOT_BLANK, RangeHashes, mix, split_words
 from .work_tables import WorkTables, broadcast_if_small
 
-#: Lines of fewer words are only removed if an earlier line has exactly their words.
+#: By default, lines of fewer words are only removed if an earlier line has exactly their words.
 FUZZY_WORDS = 8
 
 
@@ -39,7 +39,7 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 _FILED = "id bigint, line int, words int, hash bigint, halves array<bigint>"
 
 
-def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file(batches: Iterator[pa.RecordBatch], fuzzy_words: int) -> Iterator[pa.RecordBatch]:
     """Every line that has words, with the hash of its words and the keys of its halves.
 
     A partner has as many words, or one more or less; the halves are cut by the smaller count.
@@ -56,7 +56,7 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 half = least // 2
                 label = mix(least.astype(np.uint64) * np.uint64(2))
                 keys += [ranges.of(start, start + half) ^ label, ranges.of(stop - (least - half), stop) ^ ~label]
-            fuzzy = size >= FUZZY_WORDS
+            fuzzy = size >= fuzzy_words
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner[full] + low)), pa.array(number[full].astype(np.int32)),
                  pa.array(size.astype(np.int32)), pa.array(ranges.of(start, stop).view(np.int64)),
@@ -142,11 +142,12 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, tables: WorkTables) -> D
     return pairs.join(lines, "hash").join(partner, "partner").select("hash", "sequence", "other").mapInArrow(_verify, "hash bigint")
 
 
-def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
+                          fuzzy_words: int = FUZZY_WORDS) -> DataFrame:
     """``(id, text, n_lines, n_removed)``: every document without the lines that repeat earlier ones.
 
     Lines are ordered by document id, then place.  A line goes if an earlier one has the same words
-    (white space and the case of A-Z aside), or, from ``FUZZY_WORDS`` words on, differs by one word.
+    (white space and the case of A-Z aside), or, from ``fuzzy_words`` words on, differs by one word.
     The earliest of equal lines stays unless a line before it is near.  Lines without words stay.
 
     NULL texts stay NULL, with 0 lines.  Rows with a NULL id stay whole, and no line is removed on
@@ -154,7 +155,8 @@ def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     """
     tables = WorkTables(docs.sparkSession, "remove_repeated_lines")
     docs = docs.select(F.col(f"`{doc_id}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
-    lines = tables.save("lines", docs.where("id is not null").mapInArrow(_file, _FILED))
+    lines = tables.save("lines", docs.where("id is not null").mapInArrow(
+        lambda batches: _file(batches, fuzzy_words), _FILED))
     distinct = tables.save("distinct", lines.groupBy("hash").agg(
         F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last"),
         F.first("halves").alias("halves")))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from retail_lens.llm import winnowing
 from retail_lens.llm.language_id import identify_language, in_known_language, learn_profiles
@@ -139,9 +140,10 @@ def test_lines_repeat_exactly_or_but_for_one_word(spark):
     assert within_one_word([1, 2, 3], [1, 3]) and within_one_word([1, 2], [1, 5]) and not within_one_word([1, 2], [2, 1])
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("fuzzy_words", [FUZZY_WORDS, 3, 1])
+def test_repeated_lines_equal_brute_force(spark, fuzzy_words):
     rng = random.Random(11)
-    base = [[rng.choice("ba co di fu ge la me ni".split()) for _ in range(size)] for size in (7, 8, 9, 12) for _ in range(4)]
+    base = [[rng.choice("ba co di fu ge la me ni".split()) for _ in range(size)] for size in (7, 8, 9, 12, *[fuzzy_words] * (fuzzy_words < 7)) for _ in range(4)]
 
     def line():  # made-up lines for the test, most of them near another one
         words = list(rng.choice(base))
@@ -156,12 +158,12 @@ def test_repeated_lines_equal_brute_force(spark):
             key = tuple(words.split())
             places[key] = min(places.get(key, (doc, number)), (doc, number))
     near = {a for a in places for b in places
-            if places[b] < places[a] and min(len(a), len(b)) >= FUZZY_WORDS and within_one_word(list(a), list(b))}
+            if places[b] < places[a] and min(len(a), len(b)) >= fuzzy_words and within_one_word(list(a), list(b))}
     gone = {(doc, number) for doc, text in rows for number, words in enumerate(text.lower().split("\n"))
-            if (key := tuple(words.split())) in near or places[key] < (doc, number)}
+            if (key := tuple(words.split())) and (key in near or places[key] < (doc, number))}
     expected = [(doc, "\n".join(t for n, t in enumerate(text.split("\n")) if (doc, n) not in gone)) for doc, text in rows]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
-    assert sorted((r.id, r.text) for r in remove_repeated_lines(docs).collect()) == sorted(expected)
+    assert sorted((r.id, r.text) for r in remove_repeated_lines(docs, fuzzy_words=fuzzy_words).collect()) == sorted(expected)
 
 
 def test_packing_loses_no_token(spark):
