@@ -36,7 +36,19 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return texts_of(lines.flatten()), owner, np.arange(counts.sum()) - first[owner]
 
 
-_FILED = "id bigint, line int, words int, hash bigint, halves array<bigint>"
+class LineHashes:
+    """Hashes of 16 bytes that tell lines apart; with 8, a corpus of 10^12 lines would hold pairs of different lines taken for equal."""
+
+    def __init__(self, ranges: RangeHashes, hashes: np.ndarray):
+        self.ranges, self.others = ranges, RangeHashes(mix(~hashes))
+
+    def of(self, start: np.ndarray, stop: np.ndarray) -> pa.Array:
+        both = np.stack([self.ranges.of(start, stop), self.others.of(start, stop)], axis=1)
+        ends = np.arange(len(both) + 1, dtype=np.int32) * 16
+        return pa.Array.from_buffers(pa.binary(), len(both), [None, pa.py_buffer(ends), pa.py_buffer(both)])
+
+
+_FILED = "id bigint, line int, words int, hash binary, halves array<bigint>"
 
 
 def _file(batches: Iterator[pa.RecordBatch], fuzzy_words: int) -> Iterator[pa.RecordBatch]:
@@ -59,12 +71,12 @@ def _file(batches: Iterator[pa.RecordBatch], fuzzy_words: int) -> Iterator[pa.Re
             fuzzy = size >= fuzzy_words
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner[full] + low)), pa.array(number[full].astype(np.int32)),
-                 pa.array(size.astype(np.int32)), pa.array(ranges.of(start, stop).view(np.int64)),
+                 pa.array(size.astype(np.int32)), LineHashes(ranges, words.hashes).of(start, stop),
                  list_array(np.stack(keys, axis=1)[fuzzy].ravel().view(np.int64), np.where(fuzzy, len(keys), 0))],
                 names=["id", "line", "words", "hash", "halves"])
 
 
-_VARIANTS = "id bigint, line int, hash bigint, key bigint, place int, sequence array<bigint>"
+_VARIANTS = "id bigint, line int, hash binary, key bigint, place int, sequence array<bigint>"
 
 
 def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,24 +92,25 @@ def _vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = np.searchsorted(owner, np.arange(high - low + 1))
             wanted = chosen.slice(low, high - low)
             text = np.repeat(np.arange(high - low), np.asarray(wanted.value_lengths()))
-            number, expected = (np.asarray(wanted.flatten().field(name)) for name in ("line", "hash"))
+            lines_wanted = wanted.flatten()
+            number, expected = np.asarray(lines_wanted.field("line")), lines_wanted.field("hash")
             there = first[text] + number < first[text + 1]
-            text, number, expected = text[there], number[there], expected[there]
+            text, number, expected = text[there], number[there], expected.filter(pa.array(there))
             words = split_words(lines.take(pa.array(first[text] + number)), NOT_BLANK)
             start, stop, size = words.first[:-1], words.first[1:], words.counts
             ranges, line = RangeHashes(words.hashes), words.owners()
-            whole = ranges.of(start, stop)
+            whole, hashes = ranges.of(start, stop), LineHashes(ranges, words.hashes).of(start, stop)
             left_out = np.arange(len(words.hashes))
             keys = ranges.without(start[line], stop[line], left_out)
             rows = np.append(np.arange(len(size)), line)
             varied = pa.RecordBatch.from_arrays(
                 [ids.take(pa.array(text[rows] + low)), pa.array(number[rows].astype(np.int32)),
-                 pa.array(whole[rows].view(np.int64)), pa.array(np.append(whole, keys).view(np.int64)),
+                 hashes.take(pa.array(rows)), pa.array(np.append(whole, keys).view(np.int64)),
                  pa.array(np.append(np.full(len(size), -1), left_out - start[line]).astype(np.int32)),
                  pa.concat_arrays([list_array(words.hashes.view(np.int64), size),
                                    pa.nulls(len(line), pa.list_(pa.int64()))])],
                 names=["id", "line", "hash", "key", "place", "sequence"])
-            yield varied.filter(pa.array((whole.view(np.int64) == expected)[rows]))
+            yield varied.filter(pc.equal(hashes, expected).take(pa.array(rows)))
 
 
 def within_one_word(one: list[int], two: list[int]) -> bool:
@@ -119,7 +132,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _near_repeats(docs: DataFrame, distinct: DataFrame, tables: WorkTables) -> DataFrame:
     """Hashes of the lines that differ by one word from a line whose first place is earlier."""
     filed = distinct.select("hash", F.explode("halves").alias("key"))
-    shared = filed.groupBy("key").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("key")
+    line = F.xxhash64("hash")  # a number, so that Spark aggregates without sorting
+    shared = filed.groupBy("key").agg(F.min(line).alias("a"), F.max(line).alias("b")).where("a <> b").select("key")
     candidates = filed.join(tables.save("shared_halves", shared).hint("merge"), "key", "left_semi").select("hash").distinct()
     first = tables.save("candidates", distinct.join(candidates, "hash", "left_semi").select("hash", "first.*"))
     chosen = tables.save("chosen", first.groupBy("id").agg(F.collect_set(F.struct("line", "hash")).alias("lines")))
@@ -139,7 +153,7 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, tables: WorkTables) -> D
              .groupBy(F.col("later.hash").alias("hash")).agg(F.min("earlier").alias("earliest"))
              .select("hash", F.col("earliest.hash").alias("partner")))
     partner = lines.select(F.col("hash").alias("partner"), F.col("sequence").alias("other"))
-    return pairs.join(lines, "hash").join(partner, "partner").select("hash", "sequence", "other").mapInArrow(_verify, "hash bigint")
+    return pairs.join(lines, "hash").join(partner, "partner").select("hash", "sequence", "other").mapInArrow(_verify, "hash binary")
 
 
 def remove_repeated_lines(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
