@@ -85,9 +85,10 @@ def test_benchmark_overlap_equals_brute_force(spark):
         expected.append((len(words), len(hit), sorted(found)))
     table = spark.createDataFrame([(i, t, "old") for i, t in enumerate(docs)], "doc_id int, text string, n_hit string")
     bench = spark.createDataFrame(items, "item_id int, text string")
-    for block_chars in (10_000, 300):  # one pass, and several
-        got = benchmark_overlap(table, bench, table.columns, block_chars=block_chars).orderBy("doc_id").collect()
+    for filter_bits in (1 << 28, 64):  # few shingles that are no prefix enter the join, or nearly all
+        got = benchmark_overlap(table, bench, table.columns, filter_bits=filter_bits).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_hit, r.item_ids) for r in got] == expected
+        assert [sum(h.end - h.start for h in r.hits) for r in got] == [n_hit for _, n_hit, _ in expected]
     assert benchmark_overlap(table, bench.limit(0), ["doc_id"]).where("n_hit > 0").count() == 0
 
 
