@@ -11,9 +11,6 @@ from retail_lens.session import ensure_checkpoint_dir, output_folder
 from retail_lens.sources import sales_csv, tables
 from retail_lens.sources.csv_export import export_csv
 
-#: Rows of a file, so that many tasks can read an export.
-ROWS_PER_FILE = 50_000
-
 ROLES = ["customer_id", "city", "brand", "quantity", "unit_price", "discount", "line_value"]
 DERIVED = ["order_date", "order_month", "day_of_week", "hour_of_day", "age_group"]
 COLUMNS = ["order_id", "line_no", "ingested_at", "order_datetime", *ROLES, "device_type", "campaign", "return_reason", *DERIVED]
@@ -27,7 +24,7 @@ def load_sales(spark: SparkSession, tables_dir: str, output_dir: str | None = No
     """Order lines exported as headed CSV files and loaded back, their columns named by role."""
     ensure_checkpoint_dir(spark)
     folder = output_folder(spark, "sales_files", output_dir)
-    export_csv(tables.order_lines(spark, tables_dir), folder, rows_per_file=ROWS_PER_FILE)
+    export_csv(tables.order_lines(spark, tables_dir), folder)
     lines, roles = sales_csv.load_sales(spark, folder, missing=MISSING_TOKENS)
     played = {role: roles[role] for role in ["order_id", "order_datetime", *ROLES]}
     lines = sales_csv.conform_schema(lines, played, [c for c in COLUMNS if c not in played])

@@ -40,10 +40,14 @@ READ_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> None:
+#: Rows of a file, so that many tasks can read an export.
+ROWS_PER_FILE = 50_000
+
+
+def export_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as a folder of headed CSV part files, of at most ``rows_per_file`` rows unless that is 0.
 
-    A file whose fields hold line breaks is read by one task, so smaller files are read back faster.
+    A file whose fields may hold line breaks is read by one task, so what a task reads is bounded by the rows of a file.
     """
     df.write.mode("overwrite").options(**WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 

@@ -74,3 +74,11 @@ def test_types_follow_all_values_of_a_column(spark):
     rows = [("1", "1.5", "12F", None, " 7 ", "9" * 19), ("-2", "3", "4", None, None, "1")]
     got = infer_types(spark.createDataFrame(rows, "a string, b string, c string, d string, e string, f string"))
     assert dict(got.dtypes) == {"a": "bigint", "b": "double", "c": "string", "d": "string", "e": "bigint", "f": "double"}
+
+
+def test_an_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
+    folder = str(tmp_path / "export")
+    df = spark.range(120_000).coalesce(1)
+    export_csv(df, folder)
+    assert len(list((tmp_path / "export").glob("part-*"))) == 3
+    assert read_exported(spark, folder, df.schema).agg({"id": "sum"}).first()[0] == sum(range(120_000))
