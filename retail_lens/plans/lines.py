@@ -212,16 +212,15 @@ FROM m GROUP BY 1"""
 def validate_order_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every line against the dictionary's rules; one row per line and failed rule.
 
-    Lines are split in one write, partitioned by status: failing lines with
-    their rule names go to the quarantine folder, passing lines to the clean
-    lines folder.
+    Failing lines with their rule names go to the quarantine folder, passing
+    lines to the clean lines folder.  Each folder is written on its own: one
+    write into both would sort all lines by status first.
     """
     lines = _lines(spark, tables_dir)
-    checked = lines.withColumn("failed_rules", quality.failed_rules(lines)).withColumn(
-        "status", F.when(F.size("failed_rules") > 0, F.lit("quarantine")).otherwise(F.lit("clean")))
+    checked = lines.withColumn("failed_rules", quality.failed_rules(lines))
     folder = output_folder(spark, "validated_lines", output_dir)
-    checked.write.mode("overwrite").partitionBy("status").parquet(folder)
-    quarantine = spark.read.parquet(folder).where(F.col("status") == "quarantine")
+    storage.write_table(checked.where(F.size("failed_rules") == 0), f"{folder}/status=clean")
+    quarantine = storage.write_table(checked.where(F.size("failed_rules") > 0), f"{folder}/status=quarantine")
     return quarantine.select(*KEY_COLUMNS, F.explode("failed_rules").alias("rule"))
 
 
