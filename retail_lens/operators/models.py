@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from retail_lens.functions.columns import nan_to_null, revenue
 
 
-def spread_for_training(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows dealt by key and sorted, so that fitting starts from the same layout however they are stored."""
-    parts = df.sparkSession.sparkContext.defaultParallelism
+#: Most rows, on average, of a part of the training data.
+ROWS_PER_PART = 500_000
+
+
+def spread_for_training(df: DataFrame, keys: list[str], rows_per_part: int = ROWS_PER_PART) -> DataFrame:
+    """The rows dealt by key and sorted, so that fitting starts from the same layout however they are stored.
+
+    There is a part for each core, and more where parts would have more than ``rows_per_part`` rows.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // rows_per_part))
     return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
