@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,21 +123,43 @@ def second_purchase_curve(lines: DataFrame) -> DataFrame:
 CUBE = ["department", "channel", "city", "order_month"]
 
 
+#: Lines, on average, whose orders or customers a task counts for all subsets of the cube.
+LINES_PER_TASK = 200_000
+
+
+def holders_by_subset(lines: DataFrame, holder: str, count: str) -> DataFrame:
+    """Distinct non-NULL values of ``holder`` for every subset of the ``CUBE`` dimensions: ``(grouped_by, *CUBE, count)``.
+
+    All combinations of one holder are brought together before the subsets multiply them, so its groups are told
+    apart within a task, and only counts leave it.  Tasks are small enough to do so in memory.
+    """
+    def group(subset: tuple[str, ...]) -> Column:
+        values = [(F.col(c) if c in subset else F.lit(None).cast("string")).alias(c) for c in CUBE]
+        return F.struct(F.lit(",".join(subset)).alias("grouped_by"), *values)
+
+    subsets = [subset for n in range(len(CUBE) + 1) for subset in combinations(CUBE, n)]
+    held = lines.where(F.col(holder).isNotNull()).select(holder, *CUBE).distinct()
+    together = held.repartition(-(-lines.count() // LINES_PER_TASK) or 1, holder)
+    groups = together.select(holder, F.inline(F.array(*[group(subset) for subset in subsets]))).distinct()
+    return groups.groupBy("grouped_by", *CUBE).agg(F.count("*").alias(count))
+
+
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, revenue, units, orders and customers for every subset of the ``CUBE`` dimensions.
 
-    ``grouped_by`` names the subset; other dimensions are NULL.  Lines are summed per order before the
-    subsets multiply them.
+    ``grouped_by`` names the subset; other dimensions are NULL.  Lines are summed per combination before the
+    subsets multiply them; orders and customers are counted apart (see ``holders_by_subset``).
     """
     dated = lines.withColumn("order_month", month_key("order_datetime"))
-    orders = dated.groupBy(*CUBE, "order_id", "user_id").agg(
+    sums = dated.groupBy(*CUBE).agg(
         F.count("*").alias("lines"), F.sum("line_value_aed").alias("revenue"), F.sum("quantity").alias("units"))
-    cube = orders.cube(*CUBE).agg(
-        *[F.grouping(c).alias(f"all_{c}") for c in CUBE], F.sum("lines").alias("lines"),
-        sum0("revenue").cast("double").alias("revenue"), sum0("units").cast("bigint").alias("units"),
-        F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("customers"))
-    names = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, F.lit(c)) for c in CUBE])
-    return cube.select(names.alias("grouped_by"), *CUBE, "lines", "revenue", "units", "orders", "customers")
+    names = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    totals = sums.cube(*CUBE).agg(names.alias("grouped_by"), *[F.sum(c).alias(c) for c in ("lines", "revenue", "units")])
+    parts = (totals.unionByName(holders_by_subset(dated, "order_id", "orders"), allowMissingColumns=True)
+             .unionByName(holders_by_subset(dated, "user_id", "customers"), allowMissingColumns=True))
+    return parts.groupBy("grouped_by", *CUBE).agg(
+        F.sum("lines").alias("lines"), sum0("revenue").cast("double").alias("revenue"), sum0("units").cast("bigint").alias("units"),
+        sum0("orders").cast("bigint").alias("orders"), sum0("customers").cast("bigint").alias("customers"))
 
 
 #: Type of the two amounts of a line that a correction can change.

@@ -103,3 +103,19 @@ def test_a_close_is_never_changed_by_what_comes_after_it(spark):
     got = sorted(tuple(r) for r in insights.revenue_by_close(lines, fixes).collect())
     assert got == [(dt.date(2024, 2, 1), "2024-01", 1, 10.0, None), (dt.date(2024, 3, 1), "2024-01", 2, 11.0, 1.0),
                    (dt.date(2024, 4, 1), "2024-01", 2, 13.0, 2.0), (dt.date(2024, 5, 1), "2024-01", 2, 13.0, 0.0)]
+
+
+def test_cube_counts_orders_and_customers_across_groups_without_multiplying_lines(spark):
+    at = lambda month: dt.datetime(2024, month, 5)
+    rows = [("d1", "Web", "c", at(1), "o1", "u", 1, 2.0), ("d2", "Web", "c", at(1), "o1", "u", 2, 3.0), ("d1", None, "c", at(2), "o2", "u", 1, None),
+            ("d1", "Web", "c", at(1), "o3", None, None, 4.0), (None, "Web", "c", None, "o3", None, 1, 1.0)]
+    lines = spark.createDataFrame(rows, "department string, channel string, city string, order_datetime timestamp_ntz, "
+                                        "order_id string, user_id string, quantity int, line_value_aed double")
+    cube = insights.sales_cube(lines)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in cube.collect()}
+    assert got["", None, None, None, None] == (5, 10.0, 5, 3, 1)
+    assert got["department", "d1", None, None, None] == (3, 6.0, 2, 3, 1) and got["department", None, None, None, None] == (1, 1.0, 1, 1, 0)
+    assert got["channel,order_month", None, None, None, "2024-02"] == (1, 0.0, 1, 1, 1)
+    assert len(got) == cube.count() and len({k[0] for k in got}) == 16
+    expanded = [line for line in cube._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Expand" in line]
+    assert expanded and not any("order_id" in line or "user_id" in line for line in expanded)

@@ -79,3 +79,20 @@ def test_matrices_read_the_lines_once(spark, small_dir, job):
     """The sums are checkpointed in one pass, so the final plan reads no table at all."""
     plan = plan_text(job(spark, small_dir))
     assert "FileScan" not in plan and "ExistingRDD" in plan
+
+
+def test_validated_lines_are_split_without_sorting_them(spark, small_dir, tmp_path):
+    lines.validate_order_lines(spark, small_dir, str(tmp_path / "checked"))
+    source = tables.order_lines(spark, small_dir)
+    both = spark.read.parquet(str(tmp_path / "checked"))
+    assert both.count() == source.count() and {r.status for r in both.select("status").distinct().collect()} == {"clean", "quarantine"}
+    assert both.where("(status = 'clean') != (size(failed_rules) = 0)").count() == 0
+    for status in ("clean", "quarantine"):  # each is a table of its own, which a write that sorts by status does not give
+        assert (tmp_path / "checked" / f"status={status}" / "_SUCCESS").exists()
+
+
+def test_training_data_gets_more_parts_as_it_grows(spark):
+    from retail_lens.operators.models import spread_for_training
+    rows = spark.range(1000)
+    assert spread_for_training(rows, ["id"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread_for_training(rows, ["id"], rows_per_part=50).rdd.getNumPartitions() == 20
