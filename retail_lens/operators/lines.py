@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lens.operators.keys import key_hash, repeated_keys, split_by_keys
+
 LINE_KEY = ["order_id", "line_no"]
 CORRECTED_FIELDS = ["returned", "return_reason", "return_value_aed", "line_value_aed"]
 
@@ -18,7 +20,16 @@ def dedupe_lines(lines: DataFrame, keep: str = "latest", with_copies: bool = Tru
 
     Rows equal in key and ``ingested_at`` are identical copies, so the
     choice is unique.  ``copies`` counts the source rows of the key.
+    Only lines that may have several deliveries are shuffled.
     """
+    several, single = split_by_keys(lines, LINE_KEY, repeated_keys(lines, LINE_KEY))
+    if with_copies:
+        single = single.withColumn("copies", F.lit(1).cast("bigint"))
+    return single.unionByName(choose_delivery(several, keep, with_copies))
+
+
+def choose_delivery(lines: DataFrame, keep: str = "latest", with_copies: bool = False) -> DataFrame:
+    """``dedupe_lines`` for lines most of which have several deliveries: all of them are shuffled."""
     copies = Window.partitionBy(*LINE_KEY)
     order = F.desc("ingested_at") if keep == "latest" else F.asc("ingested_at")
     ranked = lines.withColumn("__rank", F.row_number().over(copies.orderBy(order)))
@@ -55,6 +66,12 @@ def apply_corrections(base: DataFrame, corrections: DataFrame) -> DataFrame:
     return joined.select(*cols, F.col("last_correction_id").cast("bigint"))
 
 
+def corrected_keys(corrections: DataFrame, lines: DataFrame) -> DataFrame:
+    """``(hash)`` of the keys that ``corrections`` name, as ``split_by_keys`` takes them for ``lines``."""
+    return corrections.select(key_hash(LINE_KEY, like=lines).alias("hash"))
+
+
 def unmatched_corrections(base: DataFrame, corrections: DataFrame) -> DataFrame:
     """Corrections whose line key is not in ``base``."""
-    return corrections.join(base.select(*LINE_KEY), LINE_KEY, "left_anti")
+    named, _ = split_by_keys(base.select(*LINE_KEY), LINE_KEY, corrected_keys(corrections, base))
+    return corrections.join(named, LINE_KEY, "left_anti")

@@ -17,8 +17,9 @@ from retail_lens.operators import quality
 from retail_lens.operators.filters import apply_filters as filter_lines
 from retail_lens.operators.filters import facet_values as facet_value_rows
 from retail_lens.operators.filters import with_age_group
+from retail_lens.operators.keys import split_by_keys
 from retail_lens.plans.sql_parts import AGE_BAND, MONTH, is_nan, nan_to_null as sql_nan_to_null
-from retail_lens.session import output_folder
+from retail_lens.session import ensure_checkpoint_dir, output_folder
 from retail_lens.sources import csv_export, storage, tables
 
 KEY_COLUMNS = ["order_id", "line_no", "ingested_at"]
@@ -129,11 +130,14 @@ def merge_corrections(spark: SparkSession, table_root: str, corrections: DataFra
 
     Only corrected lines are rewritten into the new version; applying the
     same corrections again yields the same values (a correction's non-NULL
-    fields overwrite, its NULL fields keep the line's value).
+    fields overwrite, its NULL fields keep the line's value).  Lines that no
+    correction names are neither joined nor shuffled.
     """
-    current = storage.read_current(spark, table_root)
-    corrected = line_ops.apply_corrections(current.drop("last_correction_id"), corrections)
-    changed = corrected.where(F.col("last_correction_id").isNotNull())
+    ensure_checkpoint_dir(spark)
+    current = storage.read_current(spark, table_root).drop("last_correction_id")
+    named, _ = split_by_keys(current, line_ops.LINE_KEY, line_ops.corrected_keys(corrections, current))
+    corrected = line_ops.apply_corrections(named, corrections)
+    changed = corrected.where(F.col("last_correction_id").isNotNull()).checkpoint()  # the upsert reads it more than once
     return storage.upsert(spark, table_root, changed, line_ops.LINE_KEY)
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from retail_lens.operators.keys import key_hash, split_by_keys
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> DataFrame:
@@ -53,15 +55,16 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: list[str])
     """Merge ``updates`` into the versioned table at ``root`` by ``keys``.
 
     Rows of the current version whose key appears in ``updates`` are
-    replaced, other rows are kept, new keys are inserted.  Returns the new
-    version read back.
+    replaced, other rows are kept, new keys are inserted.  Only rows whose
+    key may be among the updates are shuffled.  Returns the new version read back.
     """
     current = read_current(spark, root)
     if current is None:
         merged = updates
     else:
-        kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(updates)
+        named, others = split_by_keys(current, keys, updates.select(key_hash(keys, like=current).alias("hash")))
+        kept = named.join(updates.select(*keys), [named[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
+        merged = others.unionByName(kept).unionByName(updates)
     versions = list_versions(spark, root)
     target = f"{root}/version={(versions[-1] + 1 if versions else 1):08d}"
     return write_table(merged, target)

@@ -96,3 +96,31 @@ def test_training_data_gets_more_parts_as_it_grows(spark):
     rows = spark.range(1000)
     assert spread_for_training(rows, ["id"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread_for_training(rows, ["id"], rows_per_part=50).rdd.getNumPartitions() == 20
+
+
+def optimized_text(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_split_by_keys_misses_no_key_and_loses_no_row(spark):
+    from retail_lens.operators.keys import key_hash, repeated_keys, split_by_keys
+
+    rows = spark.range(3000).selectExpr("concat('o', id div 3) AS order_id", "cast(id % 3 AS int) AS line_no")
+    rows = rows.unionByName(rows.where("order_id < 'o2'")).unionByName(rows.selectExpr("cast(null AS string) AS order_id", "line_no").limit(2))
+    several, single = split_by_keys(rows, ["order_id", "line_no"], repeated_keys(rows, ["order_id", "line_no"]))
+    assert several.count() + single.count() == rows.count()
+    assert single.count() == single.distinct().count() > 2000
+    # Keys of another number type are found as well.
+    named = spark.createDataFrame([("o7", 1)], "order_id string, line_no bigint")
+    found, _ = split_by_keys(rows, ["order_id", "line_no"], named.select(key_hash(["order_id", "line_no"], like=rows).alias("hash")))
+    assert ("o7", 1) in {tuple(r) for r in found.collect()}
+
+
+def test_lines_delivered_once_are_not_shuffled(spark, small_dir):
+    from retail_lens.operators.lines import dedupe_lines
+    from retail_lens.sources import tables
+
+    lines = tables.order_lines(spark, small_dir)
+    for df in [dedupe_lines(lines)]:
+        plan = optimized_text(df)
+        assert "Join LeftAnti" in plan and "Window" in plan[:plan.index("Join LeftSemi")]
