@@ -65,26 +65,45 @@ def frequent_pairs(lines: DataFrame, min_orders: int = 3, min_support: float = 0
                     (F.col("orders") / F.col("orders_b")).cast("double").alias("confidence_ba")))
 
 
+#: Customers whose products a task compares at a time, so that its memory stays the same however many there are.
+CUSTOMERS_PER_TASK = 5000
+
+
+def deal_by_customer(rows: DataFrame, customers: int) -> DataFrame:
+    """``rows`` dealt by ``user_id``, with at most some ``CUSTOMERS_PER_TASK`` of the ``customers`` to a task."""
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(least, customers // CUSTOMERS_PER_TASK), "user_id")
+
+
 def recommend_skus(lines: DataFrame, pairs: DataFrame, n: int = 10) -> DataFrame:
     """Per customer, the ``n`` SKUs that most often share a basket with one they own.
 
     ``pairs`` are those of ``frequent_pairs``.  The score of a SKU is the highest confidence from an
-    owned SKU, ``because_sku`` (ties to the smaller id).  Owned SKUs are grouped along with the offered
-    ones, so that one shuffle both finds the best reason and drops what the customer already owns.
+    owned SKU, ``because_sku`` (ties to the smaller id).  Only owned SKUs are shuffled: pairs are few,
+    since their support bounds their number whatever the number of orders, so they are sent to the
+    customers, and all that is offered to a customer is compared where it arises.
     Returns ``(user_id, rank, sku_id, score, because_sku)``.
     """
     def rule(owned: str, offered: str, confidence: str):
         return F.struct(F.col(owned).alias("because_sku"), F.col(offered).alias("sku_id"), F.col(confidence).alias("score"))
 
-    rules = pairs.select(F.inline(F.array(rule("sku_a", "sku_b", "confidence_ab"), rule("sku_b", "sku_a", "confidence_ba"))))
-    owned = lines.where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull()).select("user_id", "sku_id").distinct()
-    offered = (owned.withColumnRenamed("sku_id", "because_sku").join(rules, "because_sku")
-               .select("user_id", "sku_id", F.struct((-F.col("score")).alias("minus_score"), "because_sku").alias("reason")))
-    new = (offered.unionByName(owned, allowMissingColumns=True).groupBy("user_id", "sku_id")
-           .agg(F.min("reason").alias("reason"), F.max(F.col("reason").isNull()).alias("owned")).where("not owned"))
-    order = Window.partitionBy("user_id").orderBy("reason.minus_score", "sku_id")
-    return (new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
-            .select("user_id", "rank", "sku_id", (-F.col("reason.minus_score")).alias("score"), "reason.because_sku"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    best_first = Window.partitionBy("sku_id").orderBy(F.desc("score"), "because_sku")
+    rules = (pairs.select(F.inline(F.array(rule("sku_a", "sku_b", "confidence_ab"), rule("sku_b", "sku_a", "confidence_ba"))))
+             .withColumn("place", F.row_number().over(best_first)).checkpoint())
+    offers = rules.groupBy(F.col("because_sku").alias("owned_sku")).agg(F.collect_list(F.struct("sku_id", "place")).alias("offers"))
+    customers = lines.agg(F.approx_count_distinct("user_id")).first()[0]
+    owned = (lines.where(F.col("user_id").isNotNull() & F.col("sku_id").isNotNull())
+             .select("user_id", F.col("sku_id").alias("owned_sku")).distinct())
+    # An owned SKU takes part at place 0, before every reason to offer it.
+    itself = F.array(F.struct(F.col("owned_sku").alias("sku_id"), F.lit(0).alias("place")))
+    new = (deal_by_customer(owned, customers).join(F.broadcast(offers), "owned_sku", "left")
+           .select("user_id", F.inline(F.concat(itself, F.coalesce("offers", F.array().cast("array<struct<sku_id:string,place:int>>")))))
+           .groupBy("user_id", "sku_id").agg(F.min("place").alias("place")).where("place > 0"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "sku_id")
+    return (new.join(F.broadcast(rules), ["sku_id", "place"])
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("user_id", "rank", "sku_id", "score", "because_sku"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -124,3 +124,10 @@ def test_lines_delivered_once_are_not_shuffled(spark, small_dir):
     for df in [dedupe_lines(lines)]:
         plan = optimized_text(df)
         assert "Join LeftAnti" in plan and "Window" in plan[:plan.index("Join LeftSemi")]
+
+
+def test_recommendations_are_compared_where_they_arise(spark, small_dir):
+    from retail_lens.plans.baskets import customer_sku_recommendations
+
+    before_any_shuffle = plan_text(customer_sku_recommendations(spark, small_dir)).split("Exchange hashpartitioning")[0]
+    assert "Window" in before_any_shuffle and "Generate inline" in before_any_shuffle
