@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lens.functions.columns import col, nan_to_null
-from retail_lens.operators.lines import LINE_KEY, apply_corrections, dedupe_lines
+from retail_lens.operators.keys import key_hash, repeated_keys, split_by_keys
+from retail_lens.operators.lines import LINE_KEY, apply_corrections, choose_delivery, corrected_keys, dedupe_lines
 from retail_lens.operators.profiles import as_of_profiles
 
 PRODUCT_FIELDS = ["department", "category", "brand"]
@@ -44,12 +45,16 @@ def trusted_lines(lines: DataFrame, corrections: DataFrame, catalog: DataFrame,
 
     Product fields come from the catalog and fall back to the line's own trimmed text; cities take
     the spelling given in ``cities`` (see ``common_spellings``); missing customer fields come from the
-    profile valid at purchase; NaN becomes NULL.  Full-width rows are shuffled once, by line key: only
-    the keys of lines with customer gaps travel to the profiles and back.
+    profile valid at purchase; NaN becomes NULL.  Only lines with several deliveries, corrections or
+    customer gaps are shuffled, once and by line key; all others are written as they are read.
     """
-    corrected = apply_corrections(dedupe_lines(lines, with_copies=False), corrections).drop("last_correction_id")
+    gaps = customer_gaps(lines, profiles).checkpoint()
+    touched = (repeated_keys(lines, LINE_KEY).unionByName(corrected_keys(corrections, lines))
+               .unionByName(gaps.select(key_hash(LINE_KEY).alias("hash"))))
+    several, plain = split_by_keys(lines, LINE_KEY, touched)
+    mended = apply_corrections(choose_delivery(several), corrections).drop("last_correction_id").join(gaps, LINE_KEY, "left")
     products = catalog.select("sku_id", *[F.col(c).alias(f"catalog_{c}") for c in PRODUCT_FIELDS])
-    joined = (corrected.join(customer_gaps(lines, profiles), LINE_KEY, "left")
+    joined = (mended.unionByName(plain, allowMissingColumns=True)
               .join(products, "sku_id", "left")
               .join(cities, F.lower(F.trim("city")) == F.col("folded"), "left"))
     values = {name: nan_to_null(name) for name, dtype in lines.dtypes if dtype == "double"}

@@ -118,10 +118,14 @@ def test_split_by_keys_misses_no_key_and_loses_no_row(spark):
 
 def test_lines_delivered_once_are_not_shuffled(spark, small_dir):
     from retail_lens.operators.lines import dedupe_lines
+    from retail_lens.operators.trusted import trusted_lines
     from retail_lens.sources import tables
 
     lines = tables.order_lines(spark, small_dir)
-    for df in [dedupe_lines(lines)]:
+    cities = spark.createDataFrame([], "folded string, spelling string")
+    trusted = trusted_lines(lines, tables.line_corrections(spark, small_dir), tables.sku_catalog(spark, small_dir),
+                            tables.customer_profiles(spark, small_dir), cities)
+    for df in [dedupe_lines(lines), trusted]:
         plan = optimized_text(df)
         assert "Join LeftAnti" in plan and "Window" in plan[:plan.index("Join LeftSemi")]
 
