@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.functions.text import number, whole_number
@@ -30,6 +30,10 @@ READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhi
                 "nullValue": "\u0000never\u0000", "emptyValue": "", "multiLine": "true"}
 
 
+#: Rows that are looked at before all others to find columns of text.
+FIRST_ROWS = 1000
+
+
 def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every field as text, values exactly as written.
 
@@ -50,12 +54,21 @@ def null_tokens(df: DataFrame, tokens: list[str] = NA_TOKENS) -> DataFrame:
 def infer_types(df: DataFrame) -> DataFrame:
     """Cast text columns to bigint or double when every non-NULL value parses as one.
 
-    One pass over the values of all columns counts, per column, those that are no whole number and those
-    that are no number; the choice is made on the driver from those counts.
+    Values that are no whole number and values that are no number are counted per column; the choice is made
+    on the driver from those counts.  One value that is no number settles that a column is text, so columns
+    with such a value among the first rows are left out of the pass over all rows.
     """
-    values = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns])).alias("i", "v")).where("v is not null")
-    counts = {r.i: r for r in values.groupBy("i").agg(
-        F.count_if(whole_number("v").isNull()).alias("not_whole"), F.count_if(number("v").isNull()).alias("no_number")).collect()}
+    def count(rows: DataFrame, columns: list[int]) -> dict[int, Row]:
+        def counts(i: int) -> Column:
+            v = F.col(f"`{df.columns[i]}`")
+            not_whole = v.isNotNull() & whole_number(v).isNull()
+            return F.struct(F.count(v).alias("filled"), F.count_if(not_whole).alias("not_whole"),
+                            F.count_if(not_whole & number(v).isNull()).alias("no_number"))
+        row = rows.agg(*[counts(i).alias(str(i)) for i in columns]).first() if columns else ()
+        return {i: c for i, c in zip(columns, row) if c.filled}
+
+    first = count(df.limit(FIRST_ROWS), list(range(len(df.columns))))
+    counts = count(df, [i for i in range(len(df.columns)) if i not in first or first[i].no_number == 0])
     cols = []
     for i, c in enumerate(df.columns):
         v = F.col(f"`{c}`")

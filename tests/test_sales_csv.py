@@ -82,3 +82,12 @@ def test_an_export_is_cut_into_files_of_bounded_size(spark, tmp_path):
     export_csv(df, folder)
     assert len(list((tmp_path / "export").glob("part-*"))) == 3
     assert read_exported(spark, folder, df.schema).agg({"id": "sum"}).first()[0] == sum(range(120_000))
+
+
+def test_infer_types_reads_on_after_the_first_rows(spark, monkeypatch):
+    from retail_lens.sources import sales_csv
+
+    monkeypatch.setattr(sales_csv, "FIRST_ROWS", 2)
+    rows = [("1", "x", None, "1"), ("2", "3", None, "2"), ("3", "4", "5", "2.5"), ("late text", "5", "6", None)]
+    got = infer_types(spark.createDataFrame(rows, "a string, b string, c string, d string").coalesce(1))
+    assert [t for _, t in got.dtypes] == ["string", "string", "bigint", "double"]
