@@ -4,6 +4,8 @@ catalog conformance, spelling variants and load lateness.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -39,11 +41,16 @@ def failed_rules(df: DataFrame) -> F.Column:
                               for name, cond in checks.items()]), lambda x: x.isNotNull())
 
 
+#: Columns whose distinct values a task gathers together.
+COLUMNS_AT_A_TIME = 5
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, NaNs (double columns) and exact distinct non-NULL values.
 
     Rows, NULLs and NaNs are counted in one aggregate without keys.  For the distinct values, each row is
-    unpivoted into its non-NULL values; repeated values of a column collapse before the shuffle.  -0.0 and 0.0 count as one value.
+    unpivoted into its non-NULL values; repeated values of a column collapse before the shuffle.  A task does so for a few
+    columns at a time, since it has to remember the values it has seen.  -0.0 and 0.0 count as one value.
     """
     fields = df.schema.fields
 
@@ -61,8 +68,13 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(F.lit(f.name).alias("column_name"), F.count("*").alias("rows"),
                  F.count_if(F.col(f"`{f.name}`").isNull()).alias("nulls"), F.count_if(is_nan(f)).alias("nans"))
         for f in fields]).alias("c")).select(F.inline("c"))
-    values = df.select(F.posexplode(F.array(*[text(f) for f in fields])).alias("i", "v")).where("v IS NOT NULL")
-    distinct = values.distinct().groupBy("i").agg(F.count("*").alias("distinct_values"))
+
+    def distinct_values(first: int) -> DataFrame:
+        values = df.select(F.posexplode(F.array(*[text(f) for f in fields[first:first + COLUMNS_AT_A_TIME]])).alias("i", "v"))
+        return (values.where("v IS NOT NULL").distinct().groupBy((F.col("i") + first).alias("i"))
+                .agg(F.count("*").alias("distinct_values")))
+
+    distinct = reduce(DataFrame.unionByName, [distinct_values(i) for i in range(0, len(fields), COLUMNS_AT_A_TIME)])
     names = F.array(*[F.lit(f.name) for f in fields])
     named = distinct.select(names[F.col("i")].alias("column_name"), "distinct_values")
     return (counts.join(F.broadcast(named), "column_name", "left")  # one row per column

@@ -135,3 +135,12 @@ def test_recommendations_are_compared_where_they_arise(spark, small_dir):
 
     before_any_shuffle = plan_text(customer_sku_recommendations(spark, small_dir)).split("Exchange hashpartitioning")[0]
     assert "Window" in before_any_shuffle and "Generate inline" in before_any_shuffle
+
+
+def test_column_profile_gathers_few_columns_at_a_time(spark):
+    from retail_lens.operators.quality import column_profile
+
+    df = spark.range(20).selectExpr(*[f"id % {i + 1} AS c{i}" for i in range(12)])
+    profile = column_profile(df)
+    assert optimized_text(profile).count("Generate posexplode") == 3
+    assert {r.column_name: r.distinct_values for r in profile.collect()} == {f"c{i}": i + 1 for i in range(12)}
