@@ -28,9 +28,9 @@ REPLAYED_DAYS = 200
 
 
 def _halves(lines: DataFrame) -> list[tuple[dt.date | None, dt.date | None]]:
-    """First day and day after the last of the two halves of the history; None is open."""
-    middle = lines.agg(F.date_add(F.to_date(F.min("ingested_at")), F.floor(
-        F.date_diff(F.max("ingested_at"), F.min("ingested_at")) / 2).cast("int"))).first()[0]
+    """First day and day after the last of the two halves of the days that have lines; None is open."""
+    days = [r.day for r in lines.select(F.to_date("ingested_at").alias("day")).distinct().sort("day").collect()]
+    middle = days[len(days) // 2] if days else None
     return [(None, middle), (middle, None)] if middle else [(None, None)]
 
 
