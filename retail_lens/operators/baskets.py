@@ -10,7 +10,12 @@ adaptive execution splits when one order is very large.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import PrefixSpan
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -153,31 +158,82 @@ def co_purchase_components(lines: DataFrame, exclude: list[str], min_orders: int
     return comp.join(sizes, "component").select(F.col("node").alias("sku_id"), "component", "size")
 
 
+def count_followers(histories: Iterator[pa.RecordBatch], tried: dict[tuple[int, ...], list[int]], width: int) -> Iterator[pa.RecordBatch]:
+    """How many customers show each pattern of ``tried`` followed by each of its products.
+
+    ``histories`` has a row per customer with the lists ``products``, numbers below ``width``, and ``days``.  A pattern is followed
+    from product to product, keeping the customers who show it and the earliest day on which each of
+    them completed it.  Returns ``(pattern, product, customers)``, patterns by their place in ``tried``.
+    """
+    steps = defaultdict(set)
+    for pattern in tried:
+        for i, product in enumerate(pattern):
+            steps[pattern[:i]].add(product)
+    counts = {pattern: np.zeros(len(products), np.int64) for pattern, products in tried.items()}
+    for batch in histories:
+        products, days = batch.column("products"), batch.column("days")
+        owner = np.repeat(np.arange(len(batch)), products.value_lengths())
+        dates, day = np.unique(days.flatten(), return_inverse=True)
+        bought = np.sort((owner * width + products.flatten().to_numpy()) * len(dates) + day)
+        last = np.full(len(batch) * width, -1, np.int32)
+        last[bought // len(dates)] = bought % len(dates)  # in order of days, so the last one stays
+        last = last.reshape(len(batch), width)
+        reached = [((), np.arange(len(batch)), np.full(len(batch), -1, np.int32))]
+        while reached:
+            pattern, who, since = reached.pop()
+            if pattern in tried:
+                counts[pattern] += np.count_nonzero(last[who][:, tried[pattern]] > since[:, None], axis=0)
+            for product in steps.get(pattern, ()):
+                again = last[who, product] > since
+                buyers = who[again]
+                following = np.searchsorted(bought, (buyers * width + product) * len(dates) + since[again], side="right")
+                reached.append(((*pattern, product), buyers, (bought[following] % len(dates)).astype(np.int32)))
+    yield pa.RecordBatch.from_pydict({
+        "pattern": np.repeat(np.arange(len(tried), dtype=np.int32), [len(products) for products in tried.values()]),
+        "product": np.concatenate([np.asarray(products, np.int32) for products in tried.values()]),
+        "customers": np.concatenate(list(counts.values()))})
+
+
 def follow_up_patterns(lines: DataFrame, min_support: float = 0.05) -> DataFrame:
     """Products bought one after another on different dates by at least ``min_support`` of all customers.
 
     Patterns have two or more different products and any length.  Products that too few customers bought are
     dropped first, since no pattern can hold them; few products are left, so a customer's history is
-    small even if their account is on a large part of all lines.
+    small even if their account is on a large part of all lines.  Patterns then grow by one product at a
+    time.  A product is tried behind a pattern only if it also follows the pattern without its first
+    product, which at least as many customers show.  Tasks count over their own customers and only counts
+    are shuffled.  How many patterns there are depends on the support and not on the number of customers,
+    so they are kept on the driver.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
+    spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
     bought = (lines.dropna(subset=["user_id", "order_datetime", "sku_id"])
-              .select("user_id", F.to_date("order_datetime").alias("day"), "sku_id").distinct().checkpoint())
+              .select("user_id", F.unix_date(F.to_date("order_datetime")).alias("day"), "sku_id"))
     customers = bought.agg(F.count_distinct("user_id")).first()[0]
-    frequent = (bought.groupBy("sku_id").agg(F.count_distinct("user_id").alias("n"))
-                .where(F.col("n") >= min_support * customers).select("sku_id"))
-    visits = bought.join(frequent, "sku_id").groupBy("user_id", "day").agg(F.collect_set("sku_id").alias("skus"))
-    history = F.transform(F.array_sort(F.collect_list(F.struct("day", "skus"))), lambda visit: visit["skus"])
-    sequences = visits.groupBy("user_id").agg(history.alias("sequence"))
-    # Support is relative to the customers given, so those without a frequent product take part with an empty history.
-    everyone = bought.select("user_id").distinct().join(sequences, "user_id", "left").select(
-        F.coalesce("sequence", F.array().cast("array<array<string>>")).alias("sequence"))
-    found = PrefixSpan(minSupport=min_support, maxPatternLength=2**31 - 1).findFrequentSequentialPatterns(everyone)
-    chains = (found.where(F.forall("sequence", lambda skus: F.size(skus) == 1))
-              .select(F.flatten("sequence").alias("skus"), "freq").where(F.size(F.array_distinct("skus")) == F.size("skus")))
-    chains = chains.checkpoint()
-    before = chains.select(F.col("skus").alias("before"), F.col("freq").alias("first"))
-    return (chains.where(F.size("skus") > 1)
-            .join(before, F.slice("skus", 1, F.size("skus") - 1) == F.col("before"))
-            .select(F.array_join("skus", " > ").alias("pattern"), F.size("skus").alias("length"),
-                    F.col("freq").alias("customers"), (F.col("freq") / F.col("first")).alias("follow_share")))
+    enough = F.col("customers") >= min_support * customers
+    frequent = bought.groupBy("sku_id").agg(F.count_distinct("user_id").alias("customers")).where(enough).collect()
+    skus = [row.sku_id for row in frequent]
+    products = spark.createDataFrame(list(enumerate(skus)), "product int, sku_id string")
+    purchases = bought.join(F.broadcast(products), "sku_id").select("user_id", "product", "day").distinct()
+    histories = (deal_by_customer(purchases, customers).groupBy("user_id")
+                 .agg(F.collect_list("product").alias("products"), F.collect_list("day").alias("days"))
+                 .select("products", "days").checkpoint())
+
+    shown = {(product,): row.customers for product, row in enumerate(frequent)}
+    followers = {(): list(range(len(skus)))}
+    longest = list(shown)
+    while longest:
+        tried = {pattern: [p for p in followers.get(pattern[1:], ()) if p != pattern[0]] for pattern in longest}
+        tried = {pattern: products for pattern, products in tried.items() if products}
+        longest = []
+        if tried:
+            counts = histories.mapInArrow(partial(count_followers, tried=tried, width=len(skus)), "pattern int, product int, customers bigint")
+            patterns = list(tried)
+            for row in counts.groupBy("pattern", "product").agg(F.sum("customers").alias("customers")).where(enough).collect():
+                before = patterns[row.pattern]
+                followers.setdefault(before, []).append(row.product)
+                longest.append((*before, row.product))
+                shown[longest[-1]] = row.customers
+    rows = [(" > ".join(skus[p] for p in pattern), len(pattern), n, n / shown[pattern[:-1]])
+            for pattern, n in shown.items() if len(pattern) > 1]
+    return spark.createDataFrame(rows, "pattern string, length int, customers bigint, follow_share double")

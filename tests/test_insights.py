@@ -93,6 +93,16 @@ def test_follow_up_patterns_equal_trying_all_chains(spark):
     assert baskets.follow_up_patterns(lines.limit(0)).count() == 0
 
 
+def test_customers_who_buy_the_same_every_day_do_not_multiply_follow_up_patterns(spark):
+    day = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [(user, day(n), sku) for user in ("u1", "u2", "u3") for n in range(60) for sku in ("bread", "milk")]
+    rows += [("u1", day(20), "jam"), ("u2", day(30), "jam"), ("u1", day(40), "tea"), ("u2", day(31), "tea"), ("u3", day(5), "tea")]
+    lines = spark.createDataFrame(rows, "user_id string, order_datetime timestamp_ntz, sku_id string")
+    got = [tuple(r) for r in baskets.follow_up_patterns(lines, min_support=0.5).collect()]
+    assert len(got) == len(set(got)) and set(got) == plain_patterns(rows, 0.5)
+    assert ("milk > jam > tea > bread", 4, 2, 1.0) in got
+
+
 def test_a_close_is_never_changed_by_what_comes_after_it(spark):
     at = lambda month, day=5: dt.datetime(2024, month, day)
     lines = spark.createDataFrame(
