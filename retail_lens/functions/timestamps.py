load_sales: check purchase times in the pass that finds column types

Symptom: after writing the CSV files, load_sales read all of them three times: to find column types, to look for purchase times that do not parse, and for the lines themselves.
Evidence: over 3,457,721 lines the event log shows a pass of its own for the strict time check: 978 MB read and 35 CPU seconds, after 48 for the types.
Fix: the pass that finds types also counts purchase times that do not parse. If all parse, the column becomes a timestamp there; if not, the strict check runs and raises an error as before. Types that the first rows rule out are no longer tried on every value, which pays for the additional column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1930 -> 1148 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 31.28 -> 21.23 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9484 -> 5877 s, shuffle 0.19 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 189.13 -> 128.36 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1724 -> 1275 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 31.17 -> 21.16 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -61,3 +61,8 @@ def parse_timestamp(text: str | Column, formats: list[str] = DEFAULT_FORMATS) ->
     t = F.trim(col(text))
     iso = F.when(t.rlike(_ISO), t.try_cast("timestamp_ntz"))
     return F.coalesce(iso, *[_SHAPES[name](t) for name in formats])
+
+
+def parse_wall_clock(text: str | Column, formats: list[str] = DEFAULT_FORMATS) -> Column:
+    """Like ``parse_timestamp``, for text that may end in a time-zone offset, which is dropped."""
+    return parse_timestamp(F.regexp_replace(col(text), r"(Z|[+-]\d{2}:?\d{2})$", ""), formats)

@@ -19,7 +19,7 @@ from pyspark.sql.types import (BooleanType, ByteType, DecimalType, DoubleType, F
                                ShortType, TimestampNTZType, TimestampType)
 
 from retail_lens.functions.columns import age_band, hour_of_day, month_key, weekday_name
-from retail_lens.functions.timestamps import DEFAULT_FORMATS, parse_timestamp
+from retail_lens.functions.timestamps import DEFAULT_FORMATS, parse_wall_clock
 
 _NUMERIC = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType, BooleanType)
 
@@ -38,8 +38,7 @@ def parse_timestamps(df: DataFrame, column: str, formats: list[str] = DEFAULT_FO
     if isinstance(dtype, TimestampType):
         return df.withColumn(column, F.col(column).cast("timestamp_ntz"))
     text = F.col(column).cast("string")
-    wall = F.regexp_replace(text, r"(Z|[+-]\d{2}:?\d{2})$", "")
-    parsed = parse_timestamp(wall, formats)
+    parsed = parse_wall_clock(text, formats)
     if strict:
         bad = df.where(text.isNotNull() & parsed.isNull()).select(text.alias("v")).limit(1).collect()
         if bad:

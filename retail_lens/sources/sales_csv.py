@@ -6,18 +6,20 @@
    without trimming values;
 2. strip spaces around headers (``standardize_columns``);
 3. turn the missing-value tokens into NULL;
-4. type each column from counts of the values that do not parse: integer if every
-   value is an integer, double if every value is a number, text otherwise;
-5. resolve column roles from the headers and derive the features the roles
-   allow (timestamps, calendar fields, revenue, age bands).
+4. resolve column roles from the headers;
+5. type each column from counts of the values that do not parse: integer if every
+   value is an integer, double if every value is a number, text otherwise; the
+   purchase time becomes a timestamp if every value is a time;
+6. derive the features the roles allow (timestamps, calendar fields, revenue, age bands).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lens.functions.text import number, whole_number
+from retail_lens.functions.timestamps import parse_wall_clock
 from retail_lens.operators.features import engineer_features
 from retail_lens.sources.roles import resolve_roles
 
@@ -51,31 +53,36 @@ def null_tokens(df: DataFrame, tokens: list[str] = NA_TOKENS) -> DataFrame:
     return df.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
-def infer_types(df: DataFrame) -> DataFrame:
+def infer_types(df: DataFrame, timestamp: str | None = None) -> DataFrame:
     """Cast text columns to bigint or double when every non-NULL value parses as one.
 
-    Values that are no whole number and values that are no number are counted per column; the choice is made
-    on the driver from those counts.  One value that is no number settles that a column is text, so columns
-    with such a value among the first rows are left out of the pass over all rows.
+    The column ``timestamp`` is cast to a timestamp instead if every value parses as a time.
+
+    Values that do not parse are counted per column; the choice is made on the driver from those counts.
+    One such value settles that a type does not fit, so the pass over all rows leaves out the types, and the
+    columns, for which there is one among the first rows.
     """
-    def count(rows: DataFrame, columns: list[int]) -> dict[int, Row]:
-        def counts(i: int) -> Column:
-            v = F.col(f"`{df.columns[i]}`")
-            not_whole = v.isNotNull() & whole_number(v).isNull()
-            return F.struct(F.count(v).alias("filled"), F.count_if(not_whole).alias("not_whole"),
-                            F.count_if(not_whole & number(v).isNull()).alias("no_number"))
-        row = rows.agg(*[counts(i).alias(str(i)) for i in columns]).first() if columns else ()
-        return {i: c for i, c in zip(columns, row) if c.filled}
-
-    first = count(df.limit(FIRST_ROWS), list(range(len(df.columns))))
-    counts = count(df, [i for i in range(len(df.columns)) if i not in first or first[i].no_number == 0])
+    def unparsed(rows: DataFrame, parsers: dict[str, list]) -> dict[str, list[int]]:
+        """Of each column, the number of values, and after each of its parsers how many are still not parsed."""
+        def counts(c: str) -> Column:
+            v = F.col(f"`{c}`")
+            left = [v.isNotNull()]
+            for parse in parsers[c]:
+                left.append(left[-1] & parse(v).isNull())
+            return F.array(*[F.count_if(x) for x in left])
+        row = rows.agg(*[counts(c).alias(str(i)) for i, c in enumerate(parsers)]).first() if parsers else ()
+        return dict(zip(parsers, row))
+
+    parsers = {c: [parse_wall_clock] if c == timestamp else [whole_number, number] for c in df.columns}
+    first = unparsed(df.limit(FIRST_ROWS), parsers)
+    parsers = {c: [parse for parse, left in zip(parsers[c], first[c][1:]) if left == 0] for c in df.columns}
+    counts = unparsed(df, {c: p for c, p in parsers.items() if p})
     cols = []
-    for i, c in enumerate(df.columns):
+    for c in df.columns:
         v = F.col(f"`{c}`")
-        if i in counts and counts[i].not_whole == 0:
-            v = whole_number(v)
-        elif i in counts and counts[i].no_number == 0:
-            v = number(v)
+        values, *left = counts.get(c, [0])
+        if values and 0 in left:
+            v = parsers[c][left.index(0)](v)
         cols.append(v.alias(c))
     return df.select(*cols)
 
@@ -95,6 +102,7 @@ def load_sales(spark: SparkSession, path: str, overrides: dict[str, str | None]
 
     Fields that are exactly one of the ``missing`` texts become NULL.
     """
-    df = infer_types(null_tokens(standardize_columns(read_text_csv(spark, path)), missing))
+    df = null_tokens(standardize_columns(read_text_csv(spark, path)), missing)
     roles = resolve_roles(df.columns, overrides)
+    df = infer_types(df, roles["order_datetime"] if strict else None)  # so that the strict check needs no pass of its own
     return engineer_features(df, roles, strict=strict)

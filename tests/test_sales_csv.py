@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from retail_lens.operators.features import derive_line_value, parse_timestamps
@@ -91,3 +92,27 @@ def test_infer_types_reads_on_after_the_first_rows(spark, monkeypatch):
     rows = [("1", "x", None, "1"), ("2", "3", None, "2"), ("3", "4", "5", "2.5"), ("late text", "5", "6", None)]
     got = infer_types(spark.createDataFrame(rows, "a string, b string, c string, d string").coalesce(1))
     assert [t for _, t in got.dtypes] == ["string", "string", "bigint", "double"]
+
+
+def test_purchase_times_are_checked_in_the_pass_that_finds_types(spark, tmp_path, monkeypatch):
+    from retail_lens.sources import sales_csv
+
+    features, types = sales_csv.engineer_features, []
+    monkeypatch.setattr(sales_csv, "engineer_features", lambda df, *args, **kwargs: (
+        types.append(dict(df.dtypes)["order_date"]), features(df, *args, **kwargs))[1])
+    monkeypatch.setattr(sales_csv, "FIRST_ROWS", 2)
+
+    def loaded(*times, strict=True):
+        # Made-up times for the test.
+        (tmp_path / "sales.csv").write_text("order_id,order_date\n" + "".join(f"o,{t}\n" for t in times))
+        lines, _ = load_sales(spark, str(tmp_path), strict=strict)
+        return [(r.order_date, r.order_month) for r in lines.collect()]
+
+    day = dt.date(2024, 3, 4)
+    assert loaded("2024-03-04T09:00:00+04:00", "", "3/4/2024 10:30", "2024-03-04") == [(day, "2024-03"), (None, None), *[(day, "2024-03")] * 2]
+    assert types == ["timestamp_ntz"]
+    assert loaded("", "") == [(None, None)] * 2
+    for times in [("2024-03-04", "2024-03-04", "junk"), ("7", "8", "9"), ("7", "8", "2024-03-04")]:
+        with pytest.raises(ValueError):
+            loaded(*times)
+    assert loaded("2024-03-04", "junk", "7", strict=False) == [(day, "2024-03"), (None, None), (None, None)]
