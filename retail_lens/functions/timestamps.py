load_sales: parse slashed and named dates with one replacement each

Symptom: reading the loaded lines took longer than any other step of load_sales, though it only parses and renames columns.
Evidence: the code that Spark generated for this step had a method of 11,721 bytes, and the JVM only interprets methods above 8,000 bytes. Most of it took dates such as 3/4/2024 apart and formatted them anew, field by field.
Fix: such dates are turned into ISO text and then cast, without formatting each field. The largest method has 6,698 bytes now. The old and the new parser agree on 101,963 valid and invalid texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1930 -> 1148 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 31.28 -> 21.23 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9484 -> 5877 s, shuffle 0.19 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 189.13 -> 128.36 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1724 -> 1275 s, shuffle 0.03 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 31.17 -> 21.16 GB, longest task 34 -> 34 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -24,34 +24,25 @@ MONTHS = ["january", "february", "march", "april", "may", "june", "july", "augus
 DEFAULT_FORMATS = ["month_first", "day_first", "month_name"]
 
 _ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
-_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?$"
+_SLASHED = r"^(\d{1,2})/(\d{1,2})/(\d{4})( \d{1,2}:\d{2}(?::\d{2})?)?$"
 _NAMED = r"^([A-Za-z]{3,9}) (\d{1,2}), (\d{4})$"
 
 
-def _iso(year: Column, month: Column, day: Column, *time: Column) -> Column:
-    """The date at the given hour, minute and second, each 0 where its text is empty."""
-    text = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *[part.try_cast("int") for part in (year, month, day)],
-                           *[F.when(part == "", 0).otherwise(part.try_cast("int")) for part in time])
-    return text.try_cast("timestamp_ntz")
-
-
-def _slashed(t: Column, month_group: int, day_group: int) -> Column:
-    def g(i):
-        return F.regexp_extract(t, _SLASHED, i)
-    return F.when(t.rlike(_SLASHED), _iso(g(3), g(month_group), g(day_group), g(4), g(5), g(6)))
+def _slashed(t: Column, iso: str) -> Column:
+    return F.when(t.rlike(_SLASHED), F.regexp_replace(t, _SLASHED, iso).try_cast("timestamp_ntz"))
 
 
 def _named(t: Column) -> Column:
     name = F.lower(F.regexp_extract(t, _NAMED, 1))
     month = F.greatest(*[F.array_position(F.array(*[F.lit(m) for m in names]), name)
                          for names in (MONTHS, [m[:3] for m in MONTHS])])
-    parsed = _iso(F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2), F.lit("0"), F.lit("0"), F.lit("0"))
-    return F.when(t.rlike(_NAMED) & (month > 0), parsed)
+    parsed = F.concat_ws("-", F.regexp_extract(t, _NAMED, 3), month, F.regexp_extract(t, _NAMED, 2))
+    return F.when(t.rlike(_NAMED), parsed.try_cast("timestamp_ntz"))
 
 
 _SHAPES = {
-    "month_first": lambda t: _slashed(t, 1, 2),
-    "day_first": lambda t: _slashed(t, 2, 1),
+    "month_first": lambda t: _slashed(t, "$3-$1-$2$4"),
+    "day_first": lambda t: _slashed(t, "$3-$2-$1$4"),
     "month_name": _named,
 }
 

@@ -116,3 +116,12 @@ def test_purchase_times_are_checked_in_the_pass_that_finds_types(spark, tmp_path
         with pytest.raises(ValueError):
             loaded(*times)
     assert loaded("2024-03-04", "junk", "7", strict=False) == [(day, "2024-03"), (None, None), (None, None)]
+
+
+def test_loading_is_generated_as_code_that_the_jvm_compiles(spark, small_dir):
+    from retail_lens.plans.sales_files import load_sales as load_exported
+
+    plan = load_exported(spark, small_dir)._jdf.queryExecution().executedPlan()
+    stages = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$").codegenStringSeq(plan)
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000  # bytes; larger methods are only interpreted
